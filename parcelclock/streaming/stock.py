@@ -1,0 +1,78 @@
+"""What is in stock right now."""
+
+from functools import cached_property
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from parcelclock.entities.stock import found_in_stock
+from parcelclock.operators.joins import lookup_join
+from parcelclock.paths import Folder
+from parcelclock.sinks.keyed import KeyedTable, ReplacingTable
+from parcelclock.streaming.job import StreamJob, StreamSource
+
+
+class ItemAvailability(StreamJob):
+    """Each old-system order's products, and how many their latest checks found in stock.
+
+    A newer check can take a product out of stock again, so the counts cannot be merged. The job
+    keeps each line's latest check, and counts afresh the orders that a batch touches.
+    """
+
+    name = "item_availability"
+
+    @cached_property
+    def lines(self) -> KeyedTable:
+        """One row per order line that has been checked."""
+        schema = """
+            id bigint, order_id bigint, ucode string, logged_at timestamp_ntz,
+            found_at timestamp_ntz
+        """
+        return KeyedTable(self.spark, self.folder / "lines", schema, _latest_checks)
+
+    @cached_property
+    def orders(self) -> ReplacingTable:
+        """One row per order with a checked line."""
+        schema = "order_id bigint, total_ucodes bigint, green_now bigint, checked_at timestamp_ntz"
+        return ReplacingTable(self.spark, self.folder / "orders", schema, ["order_id"])
+
+    def arrivals(self) -> DataFrame:
+        checks = self.tables.stream("quantity_logs").where(F.isnotnull("logged_at"))
+        return checks.select(
+            F.col("medicine_notes_id").alias("id"),
+            "logged_at",
+            F.when(found_in_stock(), F.col("logged_at")).alias("found_at"),
+        )
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        notes = self.tables["medicine_notes"].where(F.isnotnull("order_id"))
+        self.lines.upsert(batch_id, lookup_join(batch, notes, "id", "inner"))
+        in_stock = F.col("found_at") == F.col("logged_at")
+        counts = (
+            self.lines.touched(batch_id, "order_id")
+            .groupBy("order_id", "ucode")
+            .agg(F.bool_or(in_stock).alias("green"), F.max("logged_at").alias("logged_at"))
+            .groupBy("order_id")
+            .agg(
+                F.count("ucode").alias("total_ucodes"),
+                F.count_if(F.col("green") & F.isnotnull("ucode")).alias("green_now"),
+                F.max("logged_at").alias("checked_at"),
+            )
+        )
+        self.orders.upsert(batch_id, counts)
+
+    def result(self) -> DataFrame:
+        return self.orders.read()
+
+
+def _latest_checks(checks: DataFrame) -> DataFrame:
+    """Per line: when it was last checked, and when a check last found it."""
+    latest = (F.max(name).alias(name) for name in ("logged_at", "found_at"))
+    return checks.groupBy("id", "order_id", "ucode").agg(*latest)
+
+
+def stream_item_availability(
+    spark: SparkSession, source: StreamSource, folder: Folder | None = None
+) -> DataFrame:
+    """Bring each order's count of products now in stock up to date with the checks that arrived."""
+    return ItemAvailability(spark, source, folder).run()
