@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 
 from parcelclock.jobs import activity, extracts, merges, nightly, staging
 from parcelclock.models import breach_risk, delay_effects, delivery_time, service_tiers, volume
-from parcelclock.plans.analyses import breaches, last_mile, order_groups, stock
-from parcelclock.plans.audits import clocks, keys
+from parcelclock.plans.analyses import breaches, last_mile, losses, order_groups, stock
+from parcelclock.plans.audits import clocks, keys, published
 from parcelclock.plans.dashboards import adherence, flow, revenue
 from parcelclock.plans.report import feeds, sections, variants
 from parcelclock.streaming import availability, completions, overdue, parcels, task_activity, wallet
+from parcelclock.streaming.job import StreamJob
 
 Query = Callable[..., DataFrame]
 
@@ -61,6 +62,8 @@ SUBJECTS: dict[str, tuple[Query, ...]] = {
         clocks.late_arrival_profile,
         clocks.milestone_order_violations,
         clocks.delivery_time_disagreement,
+        published.report_null_profile,
+        published.report_restatements,
     ),
     "Dashboards": (
         adherence.daily_city_scorecard,
@@ -88,6 +91,8 @@ SUBJECTS: dict[str, tuple[Query, ...]] = {
         stock.top_unavailable_products,
         stock.availability_at_billing,
         stock.stockout_spells,
+        losses.cancellation_stages,
+        losses.cold_chain_exposure,
         order_groups.linked_order_groups,
     ),
     "Streams": (
@@ -112,3 +117,17 @@ SUBJECTS: dict[str, tuple[Query, ...]] = {
 QUERIES: dict[str, Query] = {
     query.__name__: query for queries in SUBJECTS.values() for query in queries
 }
+
+STREAMS: dict[str, type[StreamJob]] = {
+    job.name: job
+    for job in (
+        parcels.ShipmentMilestones,
+        parcels.FirstMileState,
+        task_activity.HourlyTaskStatus,
+        task_activity.TaskActivityBursts,
+        completions.TaskCompletions,
+        wallet.WalletCredits,
+        availability.ItemAvailability,
+        overdue.OverdueOrders,
+    )
+}

@@ -12,6 +12,9 @@ CONSUMER_CLIENTS = ("PE", "MP", "MP-OTC", "MP-MARG")
 TRADE_CATEGORIES = ("B2B_CD", "B2B2B_CD")
 NEW_SYSTEM_SOURCE = "PRODUCT_OMS"
 
+# Of the three cities on an order, the one by which orders are grouped.
+CITY = "delivery_city_name"
+
 
 def is_priority() -> Column:
     """Whether an order row was sold with priority delivery."""

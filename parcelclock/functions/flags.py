@@ -1,6 +1,6 @@
 """Flags, labels and ratios with a fixed answer for nulls."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,9 +18,15 @@ def matched_flag(looked_up: ColumnOrName) -> Column:
     return flag(F.isnotnull(looked_up))
 
 
-def not_among(value: ColumnOrName, excluded: Sequence[str]) -> Column:
+def among(value: ColumnOrName, listed: Collection) -> Column:
+    """Whether the value is listed. Unlike ``IN`` it is never null, and None finds the nulls."""
+    found = column(value).isin([item for item in listed if item is not None])
+    return F.isnull(value) | found if None in listed else F.isnotnull(value) & found
+
+
+def not_among(value: ColumnOrName, excluded: Collection) -> Column:
     """True unless the value is one of ``excluded``. A null passes, which ``NOT IN`` would drop."""
-    return F.isnull(value) | ~column(value).isin(*excluded)
+    return ~among(value, excluded)
 
 
 def label_ladder(rules: Mapping[str, Column], default: str | None = None) -> Column:

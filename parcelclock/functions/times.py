@@ -52,7 +52,7 @@ def _origin() -> Column:
 
 
 def whole_seconds(time: ColumnOrName) -> Column:
-    """A time as a count of seconds, without its fraction."""
+    """A time as a count of seconds without its fraction, which ``unix_timestamp`` can round up."""
     return (column(time) - _origin()).cast("bigint")
 
 
@@ -102,7 +102,8 @@ def working_minutes(
     def worked_until(time: ColumnOrName) -> Column:
         since_opening = whole_seconds(time) - opens * HOUR_SECONDS
         full_days = F.floor(since_opening / DAY_SECONDS)
-        return full_days * open_seconds + F.least(since_opening % DAY_SECONDS, F.lit(open_seconds))
+        last_day = F.least(F.pmod(since_opening, DAY_SECONDS), F.lit(open_seconds))
+        return full_days * open_seconds + last_day
 
     return (worked_until(end) - worked_until(start)) / 60
 
@@ -112,7 +113,7 @@ def minutes_to_work(
 ) -> Column:
     """The minutes that pass from a start until a positive number of working minutes are done."""
     day_minutes, open_minutes = 24 * 60, (closes - opens) * 60
-    since_opening = (whole_seconds(start) - opens * HOUR_SECONDS) % DAY_SECONDS / 60
+    since_opening = F.pmod(whole_seconds(start) - opens * HOUR_SECONDS, DAY_SECONDS) / 60
     done_at = F.least(since_opening, F.lit(open_minutes)) + column(work)
     nights = F.ceil(done_at / open_minutes) - 1
     return done_at + nights * (day_minutes - open_minutes) - since_opening

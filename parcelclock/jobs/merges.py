@@ -36,10 +36,11 @@ def milestone_table(spark: SparkSession, path: Folder) -> KeyedTable:
     return KeyedTable(spark, path, schema, combine)
 
 
-def merge_logs(table: KeyedTable, batch_id: int, tasks: DataFrame, task_logs: DataFrame) -> None:
+def merge_logs(
+    table: KeyedTable, tasks: DataFrame, task_logs: DataFrame, batch_id: int | None = None
+) -> None:
     """Merge a batch of raw logs. Any readable log gives its shipment a row, whatever its status."""
-    logs = timed_logs(task_logs).where(F.isnotnull("logged_at"))
-    table.upsert(batch_id, shipment_milestones(tasks, logs, how="inner"))
+    table.upsert(shipment_milestones(tasks, timed_logs(task_logs), how="inner"), batch_id)
 
 
 def milestone_changes(table: KeyedTable, since_batch: int) -> DataFrame:
@@ -60,11 +61,16 @@ def milestone_incremental_merge(
     built_through: date = date(2024, 6, 10),
     folder: Folder | None = None,
 ) -> DataFrame:
-    """Build milestones from the logs filed by a day, merge in the later ones, and show changes."""
+    """Build milestones from the logs filed by a day, merge in the later ones, and show changes.
+
+    In a folder that already holds the first build, only the later logs are read.
+    """
     tables = open_tables(spark, source)
     table = milestone_table(spark, job_folder(spark, "milestones", folder) / "shipment_milestones")
-    for batch_id, logs in enumerate(split_by_filing_day(tables["task_logs"], [built_through])):
-        merge_logs(table, batch_id, shipment_tasks(tables), logs)
+    earlier, later = split_by_filing_day(tables["task_logs"], [built_through])
+    if table.next_batch() == 0:
+        merge_logs(table, shipment_tasks(tables), earlier)
+    merge_logs(table, shipment_tasks(tables), later)
     return milestone_changes(table, since_batch=1)
 
 
@@ -79,9 +85,9 @@ def snapshot_table(spark: SparkSession, path: Folder) -> KeyedTable:
     return KeyedTable(spark, path, _SNAPSHOT_SCHEMA, current_rows)
 
 
-def upsert_shipments(table: KeyedTable, batch_id: int, shipments: DataFrame) -> None:
-    """Apply a batch of filed shipment rows to the snapshot."""
-    table.upsert(batch_id, shipments.withColumn("first_dt", F.col("dt")))
+def upsert_shipments(table: KeyedTable, shipments: DataFrame) -> None:
+    """Apply a batch of filed shipment rows to the snapshot. Applying it again changes nothing."""
+    table.upsert(shipments.withColumn("first_dt", F.col("dt")))
 
 
 def shipment_snapshot_upsert(
@@ -93,8 +99,8 @@ def shipment_snapshot_upsert(
     """Upsert all filed shipment rows in batches that end on the given days; return the snapshot."""
     shipments = open_tables(spark, source)["shipments"]
     table = snapshot_table(spark, job_folder(spark, "snapshot", folder) / "shipment_snapshot")
-    for batch_id, rows in enumerate(split_by_filing_day(shipments, batch_ends)):
-        upsert_shipments(table, batch_id, rows)
+    for rows in split_by_filing_day(shipments, batch_ends):
+        upsert_shipments(table, rows)
     return table.read()
 
 

@@ -42,9 +42,9 @@ def run_report(
     folder = job_folder(spark, "report", folder)
     target = target or FolderTable(spark, folder / REPORT_TABLE)
 
-    staged = stage_tables(spark, source, window, folder, resume=resume)
-    sources = ReportSources(open_tables(spark, source), window, staged)
-    report = priority_report(sources, estimate_as_fallback)
+    tables = open_tables(spark, source, validate=True)
+    staged = stage_tables(spark, tables, window, folder, resume=resume)
+    report = priority_report(ReportSources(tables, window, staged), estimate_as_fallback)
     if keep_history:
         publish_window(report, target, window)
     else:

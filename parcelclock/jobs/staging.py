@@ -19,7 +19,7 @@ def stage_tables(
     names: Iterable[str] = tuple(STAGES),
     resume: bool = False,
 ) -> dict[str, DataFrame]:
-    """Rebuild helper tables in ``<folder>/staging``. ``resume`` keeps this window's finished ones."""
+    """Rebuild helper tables in ``<folder>/staging``; ``resume`` keeps this window's whole ones."""
     tables = open_tables(spark, source)
     area = StagingArea(spark, job_folder(spark, "report", folder) / "staging", run=str(window))
     return area.stage({name: STAGES[name](tables, window) for name in names}, resume)

@@ -14,6 +14,7 @@ from parcelclock.functions.flags import flag
 from parcelclock.functions.times import minutes_between, working_minutes
 from parcelclock.models.examples import (
     DEFAULT_TRAINING_END,
+    TRAINING_PASSES,
     delivered_orders,
     feature_hasher,
     placement_features,
@@ -57,8 +58,7 @@ class BreachRiskModel:
             labelCol="breached",
             regParam=_PENALTY / training.count(),
             standardization=False,
-            maxIter=60,
-            tol=1e-5,
+            maxIter=TRAINING_PASSES,
         )
         return cls(Pipeline(stages=[feature_hasher(features), regression]).fit(training))
 
@@ -81,15 +81,16 @@ class BreachRiskModel:
 def breach_risk_model(
     spark: SparkSession,
     source: Source,
-    train_before: date = DEFAULT_TRAINING_END,
+    split_day: date = DEFAULT_TRAINING_END,
     folder: Folder | None = None,
 ) -> DataFrame:
     """Train and save a breach model on earlier orders, and score the later ones with it."""
     judged = delivered_orders(open_tables(spark, source)).where(F.isnotnull("deadline"))
     labelled = judged.withColumn("breached", flag(is_breached()))
-    examples = stored(labelled, job_folder(spark, "examples"))
-    earlier = F.col("placed_at") < train_before
+    examples = stored(labelled, "examples")
+    earlier = F.col("placed_at") < split_day
 
     model = BreachRiskModel.fit(examples.where(earlier))
     model.save(job_folder(spark, "models", folder) / "breach_risk")
-    return model.score(examples.where(~earlier)).select("order_id", "breached", "breach_probability")
+    scored = model.score(examples.where(~earlier))
+    return scored.select("order_id", "breached", "breach_probability")

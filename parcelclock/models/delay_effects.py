@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelclock.entities.shipments import delivery_durations
-from parcelclock.paths import job_folder, stored
+from parcelclock.paths import stored
 from parcelclock.sources import Source, open_tables
 
 _FACTORS = {"partner": "partner_id", "pincode": "delivery_pincode"}
@@ -28,7 +28,7 @@ def adjusted_delay_effects(spark: SparkSession, source: Source, penalty: float =
         .agg(F.count("*").alias("weight"), F.avg(F.log("seconds")).alias("label"))
         .select(levels.alias("levels"), "weight", "label")
     )
-    effects = ridge_effects(stored(cells, job_folder(spark, "delay-cells")), penalty)
+    effects = ridge_effects(stored(cells, "delay-cells"), penalty)
     name_and_value = F.split("level", "=", 2)
     return effects.select(
         name_and_value[0].alias("factor"),

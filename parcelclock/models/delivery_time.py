@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from parcelclock.functions.times import minutes_between, minutes_to_work, working_minutes
 from parcelclock.models.examples import (
     DEFAULT_TRAINING_END,
+    TRAINING_PASSES,
     delivered_orders,
     feature_hasher,
     placement_features,
@@ -55,7 +56,7 @@ class DeliveryTimeModel:
         )
         training = union_all([rows.where(~held_out), prior])
         regression = LinearRegression(
-            regParam=_PENALTY / training.count(), standardization=False, maxIter=60, tol=1e-5
+            regParam=_PENALTY / training.count(), standardization=False, maxIter=TRAINING_PASSES
         )
         pipeline = Pipeline(stages=[feature_hasher(features), regression]).fit(training)
 
@@ -95,15 +96,15 @@ def _to_label(worked: Column) -> Column:
 def delivery_time_model(
     spark: SparkSession,
     source: Source,
-    train_before: date = DEFAULT_TRAINING_END,
+    split_day: date = DEFAULT_TRAINING_END,
     folder: Folder | None = None,
 ) -> DataFrame:
     """Train and save a delivery-time model on earlier orders, and score the later ones with it."""
     timed = delivered_orders(open_tables(spark, source)).withColumn(
         "actual_minutes", minutes_between("placed_at", "last_delivery")
     )
-    examples = stored(timed.where("actual_minutes > 0"), job_folder(spark, "examples"))
-    earlier = F.col("placed_at") < train_before
+    examples = stored(timed.where("actual_minutes > 0"), "examples")
+    earlier = F.col("placed_at") < split_day
 
     model = DeliveryTimeModel.fit(examples.where(earlier))
     model.save(job_folder(spark, "models", folder) / "delivery_time")

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from parcelclock.entities.shipments import distinct_pairs, went_out_again
 from parcelclock.functions.flags import flag
 from parcelclock.functions.times import exact_seconds_between
-from parcelclock.paths import job_folder, stored
+from parcelclock.paths import stored
 from parcelclock.session import side_by_side
 from parcelclock.sources import Source, Tables, open_tables
 
 _MEASURES = ("mean_minutes", "reattempt_share")
+_RUN_TIMES = ("first_ofd_time", "latest_ofd_time", "delivered_time")
 _STARTS = 4
 
 
@@ -24,15 +25,15 @@ def pincode_service_clusters(
     """Cluster pincodes into tiers by last-mile time and repeat attempts; tier 1 is the fastest."""
     profiles = pincode_profiles(open_tables(spark, source))
     served = profiles.where(F.col("deliveries") >= min_deliveries)
-    return with_tiers(stored(served, job_folder(spark, "pincodes")), tiers, seed)
+    return with_tiers(stored(served, "pincodes"), tiers, seed)
 
 
 def pincode_profiles(tables: Tables) -> DataFrame:
-    """Per pincode: its deliveries, their mean minutes since last going out, and the repeat share."""
+    """Per pincode: its deliveries, their mean minutes since last going out, and repeat share."""
     runs = (
         tables["shipments"]
         .where("delivered_time > latest_ofd_time AND first_ofd_time IS NOT NULL")
-        .select("reference_id", "shipment_id", "first_ofd_time", "latest_ofd_time", "delivered_time")
+        .select("reference_id", "shipment_id", *_RUN_TIMES)
     )
     places = tables["order_facts"].select("reference_id", "delivery_pincode").dropna()
     seconds = F.sum(exact_seconds_between("latest_ofd_time", "delivered_time")).cast("double")
@@ -50,7 +51,7 @@ def pincode_profiles(tables: Tables) -> DataFrame:
 
 
 def with_tiers(profiles: DataFrame, tiers: int, seed: int) -> DataFrame:
-    """Add each profile's ``tier``: the tightest of several k-means runs on standardised measures."""
+    """Add each profile's ``tier``, from the tightest of several k-means runs."""
     moments = profiles.agg(
         *(F.struct(F.avg(name), F.stddev_pop(name)).alias(name) for name in _MEASURES)
     ).first()

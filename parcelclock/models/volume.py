@@ -2,75 +2,104 @@
 
 from datetime import date
 
-import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from parcelclock.entities.orders import priority_orders
-from parcelclock.functions.flags import or_zero
+from parcelclock.entities.orders import CITY, priority_orders
+from parcelclock.functions.flags import or_zero, ratio
 from parcelclock.functions.times import day_of
-from parcelclock.paths import job_folder, stored
+from parcelclock.operators.unions import union_all
+from parcelclock.paths import stored
 from parcelclock.sources import Source, open_tables
 
-CITY = "delivery_city_name"
-
 _HISTORY_DAYS = 84
 _SHARE_HALF_LIFE_DAYS = 28
 _DAYS_FOR_A_TREND = 28
-_FITTING_PASSES = 6
 
 
 def order_volume_forecast(
-    spark: SparkSession, source: Source, first_day: date = date(2024, 6, 17), horizon: int = 14
+    spark: SparkSession, source: Source, split_day: date = date(2024, 6, 17), horizon: int = 14
 ) -> DataFrame:
-    """Forecast each city's daily orders from those placed before ``first_day``, beside the actual.
+    """Forecast each city's daily orders from those placed before ``split_day``, beside the actual.
 
     Most cities are too small to show a weekly pattern of their own. So the total is forecast, and
     divided by the cities' recent shares.
     """
-    day = F.datediff(day_of("order_placed_at"), F.lit(first_day)).alias("day")
+    day = F.datediff(day_of("order_placed_at"), F.lit(split_day)).alias("day")
     orders = priority_orders(open_tables(spark, source)).select(CITY, day, "order_id").dropna()
     counted = orders.groupBy(CITY, "day").agg(F.count_distinct("order_id").alias("orders"))
-    daily = stored(counted, job_folder(spark, "daily-orders"))
+    daily = stored(counted, "daily-orders")
     history = daily.where("day < 0")
 
-    recent = history.where(F.col("day") >= -_HISTORY_DAYS).groupBy("day").sum("orders")
-    known = dict(recent.collect())
-    days = np.arange(min(known, default=-1), 0)
-    totals = np.array([known.get(day, 0) for day in days], dtype=float)
-    weighted_total = totals @ 2 ** (days / _SHARE_HALF_LIFE_DAYS)
-    per_weight = forecast_totals(totals, horizon) / (weighted_total or 1.0)
-
-    weight = F.when(F.col("day") >= -_HISTORY_DAYS, F.pow(2.0, F.col("day") / _SHARE_HALF_LIFE_DAYS))
+    coming = F.collect_list(F.struct("day", "total"))
+    totals = forecast_totals(history, horizon).agg(coming).scalar()
+    weight = F.sum(F.col("orders") * F.pow(2.0, F.col("day") / _SHARE_HALF_LIFE_DAYS))
     return (
         history.groupBy(CITY)
-        .agg(or_zero(F.sum(F.col("orders") * weight)).alias("weight"))
-        .select("*", F.posexplode(F.lit(per_weight.tolist())).alias("day", "per_weight"))
+        .agg(ratio(weight, F.sum(weight).over(Window.partitionBy())).alias("share"))
+        .withColumn("totals", totals)
+        .select(CITY, "share", F.inline("totals"))
         .join(daily, [CITY, "day"], "left")
         .select(
             CITY,
-            F.date_add(F.lit(first_day), "day").alias("order_date"),
+            F.date_add(F.lit(split_day), "day").alias("order_date"),
             or_zero("orders").alias("actual_orders"),
-            (F.col("weight") * F.col("per_weight")).alias("forecast_orders"),
+            or_zero(F.col("share") * F.col("total")).alias("forecast_orders"),
         )
     )
 
 
-def forecast_totals(totals: np.ndarray, horizon: int) -> np.ndarray:
-    """Continue a daily series as a straight trend times a weekly pattern.
+def forecast_totals(history: DataFrame, horizon: int) -> DataFrame:
+    """The ``total`` of each ``day`` from 0 on: a straight trend times a weekly pattern.
 
-    Each pass pulls days that lie far from the fit, such as a sale, back toward it.
+    The windows run over one row per day of twelve weeks and the horizon, whatever the volume.
     """
-    days = np.arange(-len(totals), horizon)
-    weekday, past = days % 7, days < 0
-    line = np.vander(days, 2 if len(totals) >= _DAYS_FOR_A_TREND else 1).astype(float)
-    pattern, tamed = np.ones(7), totals
-    for _ in range(_FITTING_PASSES):
-        design = (line * pattern[weekday, None])[past]
-        trend = np.maximum(line @ np.linalg.lstsq(design, tamed, rcond=None)[0], 0)
-        seen, expected = (np.bincount(weekday[past], y, 7) + 1 for y in (tamed, trend[past]))
-        pattern = seen / expected
-        fitted = trend * pattern[weekday]
-        tolerance = 3 * np.median(np.abs(totals - fitted[past])) + 1
-        tamed = np.clip(totals, fitted[past] - tolerance, fitted[past] + tolerance)
-    return fitted[~past]
+    whole, weekday = Window.partitionBy(), Window.partitionBy(F.pmod("day", 7))
+    day, orders = F.col("day"), F.col("orders")
+    past_day = F.when(day < 0, day)
+
+    # Comparing only like weekdays keeps the weekly pattern out of the slope.
+    apart = past_day - F.avg(past_day).over(weekday)
+    slope = ratio(F.sum(F.col("apart") * orders).over(whole), F.sum(F.pow("apart", 2)).over(whole))
+    slope = or_zero(F.when(F.count(past_day).over(whole) >= _DAYS_FOR_A_TREND, slope))
+    trend = F.avg(orders).over(whole) + slope * (day - F.avg(past_day).over(whole))
+
+    def smoothed_sum(value: Column) -> Column:
+        return or_zero(F.sum(F.when(day < 0, value)).over(weekday)) + 1
+
+    return (
+        _without_exceptional_days(_daily_totals(history, horizon))
+        .withColumn("apart", apart)
+        .withColumn("trend", F.greatest(trend, F.lit(0.0)))
+        .withColumn("total", F.col("trend") * smoothed_sum(orders) / smoothed_sum(F.col("trend")))
+        .where(day >= 0)
+        .select("day", "total")
+    )
+
+
+def _daily_totals(history: DataFrame, horizon: int) -> DataFrame:
+    """Every day from the first recent order to the horizon. Days to come have null ``orders``."""
+    calendar = history.sparkSession.range(-_HISTORY_DAYS, horizon, numPartitions=1)
+    recent = history.where(F.col("day") >= -_HISTORY_DAYS)
+    return (
+        union_all([recent, calendar.selectExpr("int(id) AS day", "if(id < 0, 0, NULL) AS orders")])
+        .groupBy("day")
+        .agg(F.sum("orders").alias("orders"))
+        .withColumn("so_far", F.sum("orders").over(Window.orderBy("day")))
+        .where("so_far > 0")
+    )
+
+
+def _without_exceptional_days(totals: DataFrame) -> DataFrame:
+    """Replace a day far from what medians of its week and its weekday expect, such as a sale."""
+    week = Window.partitionBy(F.floor(F.col("day") / 7))
+    weekday = Window.partitionBy(F.pmod("day", 7))
+    orders, usual = F.col("orders"), F.col("usual")
+    # Counts vary by about their square root through chance alone.
+    exceptional = F.abs(orders - usual) > usual / 10 + 3 * F.sqrt(usual + 1)
+    return (
+        totals.withColumn("of_week", ratio(orders, F.avg(orders).over(week)))
+        .withColumn("pattern", F.median("of_week").over(weekday))
+        .withColumn("usual", F.col("pattern") * F.median(ratio(orders, "pattern")).over(week))
+        .select("day", F.when(exceptional, usual).otherwise(orders).alias("orders"))
+    )

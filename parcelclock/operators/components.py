@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelclock.operators.joins import lookup_join
-from parcelclock.paths import job_folder, stored
+from parcelclock.paths import stored
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -20,18 +20,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     grows with the logarithm of a component's size. Each pass is written to the shared folder, so a
     lost executor repeats no earlier one. A node with only a loop to itself is not listed.
     """
-    folder = job_folder(edges.sparkSession, "components")
     edges = edges.where("a != b")
     passes: list[DataFrame] = []
     while not passes or not edges.isEmpty():
-        number = len(passes)
-        merges = stored(_merge_within_partitions(edges, number), folder / f"merges-{number}")
+        merges = stored(_merge_within_partitions(edges, seed=len(passes)), "merges")
         roots = merges.groupBy("node").agg(F.min(F.struct("priority", "root")).root.alias("root"))
         passes.append(roots)
         # A node that several partitions merged differently ties their roots together.
         tied = merges.selectExpr("node", "root AS other").join(roots, "node").where("other != root")
         remaining = tied.selectExpr("other AS a", "root AS b").distinct()
-        edges = stored(remaining, folder / f"edges-{number}")
+        edges = stored(remaining, "edges")
 
     labels = passes.pop()
     for roots in reversed(passes):

@@ -6,21 +6,17 @@ of a left join. ``lookup_join`` closes both. It hints no broadcast: Spark choose
 measured sizes, and shuffles beyond them.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parcelclock.operators.keys import heavy_hitters, require_unique
+from parcelclock.operators.keys import require_unique
+from parcelclock.operators.skew import hot_keys, is_large, shuffle_partitions
 
-# Session settings: the input size from which a key could overload a task, and the number of
-# lookup rows from which one key is spread over several tasks.
-LARGE_INPUT_BYTES = "spark.parcelclock.join.largeInputBytes"
-HOT_KEY_ROWS = "spark.parcelclock.join.hotKeyRows"
-_DEFAULTS = {LARGE_INPUT_BYTES: 256_000_000, HOT_KEY_ROWS: 500_000}
-
-_HOT_KEY_SHARE = 0.001
-_SAMPLED_ROWS_PER_HOT_KEY = 1_000
 _KEY, _SALT, _COPY = "_lookup_key", "_lookup_salt", "_lookup_copy"
 
+# Salts are hashed to tasks, so a few of them would fall unevenly.
+_FEWEST_SALTS = 128
+
 
 def lookup_join(
     rows: DataFrame,
@@ -41,8 +37,8 @@ def lookup_join(
         raise ValueError(f"a lookup is a left or an inner join, not {how!r}")
     if expect_unique:
         require_unique(lookup, on)
-    large_lookup = _is_large(lookup)
-    if not large_lookup and not _is_large(rows):
+    large_lookup = is_large(lookup)
+    if not large_lookup and not is_large(rows):
         return rows.join(lookup, on, how)
 
     own_columns = [name for name in rows.columns if name != on]
@@ -54,7 +50,7 @@ def lookup_join(
     match = (F.col(on) == F.col(_KEY)) & (lane == F.hash(_KEY))
 
     may_fan_out = how == "left" and large_lookup and not (unique or expect_unique)
-    hot = _hot_keys(lookup) if may_fan_out else []
+    hot = hot_keys(lookup, _KEY) if may_fan_out else []
     if hot:
         return _salted_left_join(rows, lookup, on, match, hot).select(columns)
     return rows.join(lookup, match, how).select(columns)
@@ -64,7 +60,7 @@ def _salted_left_join(
     rows: DataFrame, lookup: DataFrame, on: str, match: Column, hot: list
 ) -> DataFrame:
     """Deal each hot key's lookup rows over all tasks, and send the rows that seek it to each."""
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = max(shuffle_partitions(rows.sparkSession), _FEWEST_SALTS)
     # The input partition parts identical rows, and a retried task deals the same salts again.
     salt = F.pmod(F.hash(F.spark_partition_id(), *lookup.columns), F.lit(salts))
     dealt = lookup.withColumn(_SALT, F.when(F.col(_KEY).isin(hot), salt).otherwise(0))
@@ -73,23 +69,3 @@ def _salted_left_join(
     joined = copied.join(dealt, match & (F.col(_COPY) == F.col(_SALT)), "left")
     # A hot key is known to have a match, so a copy that found none is not an unmatched row.
     return joined.where(F.isnotnull(_KEY) | (last_copy == 0))
-
-
-def _hot_keys(lookup: DataFrame) -> list:
-    """The lookup's hot keys, found in a sample. Their least share bounds their number."""
-    hot_rows = _setting(lookup.sparkSession, HOT_KEY_ROWS)
-    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
-    common = heavy_hitters(lookup.select(_KEY).sample(fraction, seed=0), _KEY, _HOT_KEY_SHARE)
-    hot = common.where(F.col("estimated_rows") >= hot_rows * fraction)
-    return [row[_KEY] for row in hot.collect()]
-
-
-def _is_large(frame: DataFrame) -> bool:
-    """Whether any table behind a frame is large, by its listed size. An unknown size is large."""
-    limit = _setting(frame.sparkSession, LARGE_INPUT_BYTES)
-    tables = frame._jdf.queryExecution().analyzed().collectLeaves()
-    return any(tables.apply(i).stats().sizeInBytes() >= limit for i in range(tables.size()))
-
-
-def _setting(spark: SparkSession, name: str) -> int:
-    return int(spark.conf.get(name, str(_DEFAULTS[name])))

@@ -57,11 +57,12 @@ def heavy_hitters(table: DataFrame, key: str, min_share: float) -> DataFrame:
             F.call_function("approx_top_k_accumulate", F.col(key), F.lit(tracked)).alias("sketch"),
             F.count("*").alias("rows"),
         )
+        # An empty table must give no group here, because Spark cannot combine zero sketches.
+        .groupBy(F.col("rows") > 0)
         .agg(
             F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
             F.sum("rows").alias("total_rows"),
         )
-        .where("total_rows > 0")
     )
     return (
         merged.select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {listed})")), "total_rows")

@@ -7,33 +7,42 @@ from pyspark.sql import functions as F
 
 from parcelclock.operators.joins import lookup_join
 
+Milestones = Mapping[str, Sequence[str]]
+
+
+def first_times(
+    events: DataFrame, key: str, time: str, milestones: Milestones, status: str = "status"
+) -> DataFrame:
+    """Per key that has a timed event, the earliest time of each milestone.
+
+    A milestone is a column name and the statuses that reach it. Events are reduced before they are
+    shuffled, so a key with millions of them costs one row per input partition.
+    """
+    reached = (
+        F.min(F.when(F.col(status).isin(*statuses), F.col(time))).alias(name)
+        for name, statuses in milestones.items()
+    )
+    timed = F.bool_or(F.isnotnull(time)).alias("_timed")
+    return events.groupBy(key).agg(timed, *reached).where("_timed").drop("_timed")
+
 
 def first_milestones(
     owners: DataFrame,
     events: DataFrame,
-    milestones: Mapping[str, Sequence[str]],
+    milestones: Milestones,
     *,
     on: str,
     by: str,
     time: str,
-    status: str = "status",
     how: str = "left",
 ) -> DataFrame:
     """Per ``by`` of the owners, the earliest time of each milestone among their events.
 
-    A milestone is a column name and the statuses that reach it. Events are reduced to one row per
-    ``on`` before they are shuffled, so a key with millions of events costs one row per input
-    partition. With ``how="inner"``, owners without events are left out.
+    With ``how="inner"``, owners without a timed event are left out.
     """
-    reached = events.groupBy(on).agg(
-        *(
-            F.min(F.when(F.col(status).isin(*statuses), F.col(time))).alias(name)
-            for name, statuses in milestones.items()
-        )
-    )
-    return earliest_per_key(
-        lookup_join(owners.select(by, on), reached, on, how, unique=True), by, list(milestones)
-    )
+    reached = first_times(events, on, time, milestones)
+    owned = lookup_join(owners.select(by, on), reached, on, how, unique=True)
+    return earliest_per_key(owned, by, list(milestones))
 
 
 def earliest_per_key(rows: DataFrame, key: str, times: Sequence[str]) -> DataFrame:

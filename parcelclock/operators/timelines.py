@@ -1,91 +1,114 @@
-"""Work on each key's events in time order, without sorting a whole key in one task.
+"""Work on each key's events in time order, without sorting a hot key in one task.
 
-A window partitioned by key alone hands a hot key to one task. Here each key's timeline is cut
-into slices of time that are sorted apart. Only a summary of each slice meets the key's others, so
-that step grows with the calendar and not with the rows.
+An ordinary key's events are sorted together, in one shuffle. A hot key's timeline is cut into
+slices of time that are sorted apart. Only a summary of each slice meets the key's others, so that
+step grows with the calendar and not with the rows.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from parcelclock.functions.times import HOUR_SECONDS, exact_seconds_between, period_number
+from parcelclock.functions.times import exact_seconds_between, period_number
+from parcelclock.operators.joins import lookup_join
+from parcelclock.operators.skew import Transform, split_by_heat
 from parcelclock.operators.unions import union_all
 
+SLICE_SECONDS = 300
+
 
 def consecutive_events(
-    events: DataFrame, key: str, time: str, slice_seconds: int = HOUR_SECONDS
+    events: DataFrame, key: str, time: str, summarise: Transform = lambda pairs: pairs
 ) -> DataFrame:
     """Pair each distinct event with the one before it under the same key.
 
     Returns the key and the structs ``earlier`` and ``later``, which hold the time and the other
     columns. Those columns, in their order, break ties. Events without a key or time are ignored.
+
+    ``summarise`` is applied to the pairs of ordinary keys and of hot keys separately. The former
+    are then still partitioned by key, so work per key costs no second shuffle.
     """
-    in_slice = Window.partitionBy(key, "_slice").orderBy("later")
-    paired = (
-        _distinct_events(events, key, time, "later")
-        .withColumn("_slice", period_number(f"later.{time}", slice_seconds))
-        .select(
-            key,
-            F.lag("later").over(in_slice).alias("earlier"),
-            "later",
-            F.isnull(F.lead("_slice").over(in_slice)).alias("_closes_slice"),
-        )
-    )
-    opens_slice = F.isnull("earlier")
-    seams = (
-        paired.where(opens_slice | F.col("_closes_slice"))
-        .withColumn("_before", F.lag("later").over(Window.partitionBy(key).orderBy("later")))
-        .where(opens_slice)
-        .select(key, F.col("_before").alias("earlier"), "later")
-    )
-    return paired.drop("_closes_slice").unionByName(seams).where(F.isnotnull("earlier"))
+    fields = _event_fields(events, key, time)
+    in_key = Window.partitionBy(key).orderBy(*fields)
+    in_slice = Window.partitionBy(key, "_slice").orderBy(*fields)
+    is_first = F.isnull(f"earlier.{time}")
+
+    def with_earlier(rows: DataFrame, among: WindowSpec) -> DataFrame:
+        before = (F.lag(name).over(among).alias(name) for name in fields)
+        return rows.withColumn("earlier", F.struct(*before))
+
+    def finish(rows: DataFrame) -> DataFrame:
+        # Events without a time sort first, and the copies of an event follow one another.
+        pairs = rows.select(key, "earlier", F.struct(*fields).alias("later"))
+        return summarise(pairs.where(~is_first & (F.col("earlier") != F.col("later"))))
+
+    def whole(rows: DataFrame) -> DataFrame:
+        return finish(with_earlier(rows, in_key))
+
+    def sliced(rows: DataFrame) -> DataFrame:
+        timed = rows.where(F.isnotnull(time)).distinct()
+        slices = timed.withColumn("_slice", period_number(time, SLICE_SECONDS))
+        within = with_earlier(slices, in_slice).withColumn("_next", F.lead(time).over(in_slice))
+        ends = within.where(is_first | F.isnull("_next")).withColumn("_opens_slice", is_first)
+        seams = with_earlier(ends, in_key).where("_opens_slice")
+        return finish(union_all([within, seams]))
+
+    return split_by_heat(events.where(F.isnotnull(key)), key, usual=whole, hot=sliced)
 
 
 def as_of_join(
-    probes: DataFrame,
-    events: DataFrame,
-    *,
-    on: str,
-    at: str,
-    time: str,
-    forward: bool = False,
-    slice_seconds: int = HOUR_SECONDS,
+    probes: DataFrame, events: DataFrame, *, on: str, at: str, time: str, forward: bool = False
 ) -> DataFrame:
     """Give each probe row the struct ``event``: its key's latest event at or before ``at``.
 
     The struct holds ``time`` and the events' other columns; at equal times the greatest wins. With
     ``forward`` it is the earliest event at or after ``at``, and the least wins. It is null without
     such an event. Probes and events are sorted together, never paired, so the cost is linear even
-    if a key has many of both.
+    if a key has many of both. Both inputs are read more than once: store one that is costly.
     """
+    toward, nearest = (F.desc_nulls_first, F.min) if forward else (F.asc_nulls_first, F.max)
+    placed = F.isnotnull(on) & F.isnotnull(time)
+    event = F.when(placed, F.struct(*_event_fields(events, on, time)))
     timeline = union_all(
         [
-            _distinct_events(events, on, time, "event").withColumn("_at", F.col("event")[time]),
-            probes.withColumn("_at", F.col(at)),
+            events.select(on, F.col(time).alias(at), event.alias("event")),
+            probes.withColumn("_is_probe", F.lit(True)),
         ]
-    ).withColumns({"_slice": period_number("_at", slice_seconds), "_is_probe": F.isnull("event")})
-    toward, nearest = (F.desc, F.min) if forward else (F.asc, F.max)
-
-    so_far = Window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    in_slice = so_far.partitionBy(on, "_slice").orderBy(toward("_at"), "_is_probe")
-    matched = timeline.withColumn("event", nearest("event").over(in_slice))
-
-    before = Window.rowsBetween(Window.unboundedPreceding, -1)
-    passed_slices = before.partitionBy(on).orderBy(toward("_slice"))
-    carried = (
-        timeline.groupBy(on, "_slice")
-        .agg(nearest("event").alias("_carried"), F.bool_or("_is_probe").alias("_probed"))
-        .withColumn("_carried", nearest("_carried").over(passed_slices))
-        .where("_probed")
-    )
-    return (
-        matched.where("_is_probe")
-        .join(carried, [on, "_slice"], "left")
-        .select(*probes.columns, F.coalesce("event", "_carried").alias("event"))
     )
 
+    def nearest_so_far(within: Sequence[str], order: Sequence[Column], last_row: int = 0) -> Column:
+        passed = Window.rowsBetween(Window.unboundedPreceding, last_row)
+        return nearest("event").over(passed.partitionBy(*within).orderBy(*order))
+
+    def whole(rows: DataFrame) -> DataFrame:
+        events_first = [toward(at), F.asc_nulls_first("_is_probe")]
+        matched = rows.withColumn("event", nearest_so_far([on], events_first))
+        return matched.where("_is_probe").select(*probes.columns, "event")
+
+    def sliced(rows: DataFrame) -> DataFrame:
+        summary = [nearest("event").alias("event"), F.max("_is_probe").alias("_is_probe")]
+        moments = rows.groupBy(on, at).agg(*summary)
+        moments = moments.withColumn("_slice", period_number(at, SLICE_SECONDS))
+        carried = (
+            moments.groupBy(on, "_slice")
+            .agg(*summary)
+            .withColumn("_carried", nearest_so_far([on], [toward("_slice")], last_row=-1))
+            .where("_is_probe")
+            .select(on, "_slice", "_carried")
+        )
+        moment = F.struct(on, at).alias("_moment")
+        answers = (
+            moments.withColumn("event", nearest_so_far([on, "_slice"], [toward(at)]))
+            .where("_is_probe")
+            .join(carried, [on, "_slice"])
+            .select(moment, F.coalesce("event", "_carried").alias("event"))
+        )
+        asked = rows.where("_is_probe").select(*probes.columns, moment)
+        return lookup_join(asked, answers, "_moment", unique=True).drop("_moment")
+
+    return split_by_heat(timeline, on, usual=whole, hot=sliced)
+
 
 def merge_spans(
     spans: DataFrame, key: str, start: str, end: str, gap_seconds: int, sums: Sequence[str]
@@ -110,8 +133,6 @@ def merge_spans(
     )
 
 
-def _distinct_events(events: DataFrame, key: str, time: str, name: str) -> DataFrame:
-    """The key and one struct that sorts by time. Copies fall away before they are shuffled."""
-    details = [column for column in events.columns if column not in (key, time)]
-    placed = events.dropna(subset=[key, time]).distinct()
-    return placed.select(key, F.struct(time, *details).alias(name))
+def _event_fields(events: DataFrame, key: str, time: str) -> list[str]:
+    """The columns that make an event, in the order by which events sort."""
+    return [time, *(name for name in events.columns if name not in (key, time))]

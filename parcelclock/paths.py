@@ -96,19 +96,18 @@ def shared_folder(spark: SparkSession) -> SharedPath:
     return SharedPath(spark, folder)
 
 
-def job_folder(
-    spark: SparkSession, purpose: str, chosen: Folder | None = None
-) -> SharedPath:
+def job_folder(spark: SparkSession, purpose: str, chosen: Folder | None = None) -> SharedPath:
     """The folder chosen for a job or, if none was, a new one below the shared folder."""
     if chosen is not None:
         return SharedPath(spark, chosen)
     return shared_folder(spark) / f"{purpose}-{uuid.uuid4().hex}"
 
 
-def stored(rows: DataFrame, path: SharedPath) -> DataFrame:
-    """Write rows to a new folder and read them back, which cuts their lineage for good."""
-    rows.write.parquet(str(path))
-    return rows.sparkSession.read.schema(rows.schema).parquet(str(path))
+def stored(rows: DataFrame, purpose: str) -> DataFrame:
+    """Write rows below the shared folder and read them back, which cuts their lineage for good."""
+    path = str(job_folder(rows.sparkSession, purpose))
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager

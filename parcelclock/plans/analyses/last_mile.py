@@ -17,9 +17,12 @@ from parcelclock.entities.tasks import (
     shipment_tasks,
     timed_logs,
 )
+from parcelclock.functions.flags import label_ladder
 from parcelclock.functions.times import HOUR_SECONDS, exact_seconds_between, seconds_between
 from parcelclock.operators.joins import lookup_join
+from parcelclock.operators.milestones import first_times
 from parcelclock.operators.timelines import as_of_join, consecutive_events
+from parcelclock.paths import stored
 from parcelclock.sources import Source, open_tables
 
 
@@ -30,12 +33,9 @@ def delivery_attempts(spark: SparkSession, source: Source) -> DataFrame:
     """
     tables = open_tables(spark, source)
     closed = _closed_tasks(tables["task_logs"])
-    attempts = lookup_join(shipment_tasks(tables).distinct(), closed, "task_id", "inner").select(
-        "shipment_id", "completed", F.struct("closed_at", "task_id", "outcome").alias("attempt")
-    )
-    successes = (
-        attempts.where("completed").groupBy("shipment_id").agg(F.min("attempt").alias("success"))
-    )
+    attempts = lookup_join(shipment_tasks(tables).distinct(), closed, "task_id", "inner")
+    completed = attempts.where("attempt.completed")
+    successes = completed.groupBy("shipment_id").agg(F.min("attempt").alias("success"))
     first = F.min("attempt")
     return (
         lookup_join(attempts, successes, "shipment_id", unique=True)
@@ -50,41 +50,46 @@ def delivery_attempts(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _closed_tasks(task_logs: DataFrame) -> DataFrame:
-    """Per task with a closing log: when and how it first closed, and whether it ever completed."""
-    first = F.min(F.struct("logged_at", "status"))
-    return (
-        closing_logs(task_logs)
-        .where(F.isnotnull("logged_at"))
-        .groupBy("task_id")
-        .agg(
-            first.logged_at.alias("closed_at"),
-            first.status.alias("outcome"),
-            F.bool_or(F.col("status") == COMPLETED).alias("completed"),
-        )
+    """Each closed task as an ``attempt``: when and how it first closed, and if it completed."""
+    statuses = sorted(CLOSING_STATUSES)
+    times = first_times(closing_logs(task_logs), "task_id", "logged_at", {s: [s] for s in statuses})
+    closed_at = F.least(*statuses)
+    attempt = F.struct(
+        closed_at.alias("closed_at"),
+        "task_id",
+        label_ladder({status: F.col(status) == closed_at for status in statuses}).alias("outcome"),
+        F.isnotnull(COMPLETED).alias("completed"),
     )
+    return times.select("task_id", attempt.alias("attempt"))
 
 
 def task_status_transitions(spark: SparkSession, source: Source) -> DataFrame:
     """How often tasks move from one status to the next, and how long they wait before it."""
     logs = timed_logs(open_tables(spark, source)["task_logs"].where(F.isnotnull("status")))
-    moves = consecutive_events(logs, "task_id", "logged_at").select(
-        "task_id",
-        F.col("earlier.status").alias("from_status"),
-        F.col("later.status").alias("to_status"),
-        exact_seconds_between("earlier.logged_at", "later.logged_at").alias("seconds"),
-    )
     all_moves_from = F.sum("moves").over(Window.partitionBy("from_status"))
     return (
-        moves.groupBy("from_status", "to_status")
+        consecutive_events(logs, "task_id", "logged_at", summarise=_count_moves)
+        .groupBy("from_status", "to_status")
         .agg(
-            F.count("*").alias("moves"),
-            F.count_distinct("task_id").alias("tasks"),
-            F.avg(F.col("seconds").cast("double")).alias("mean_seconds"),
+            F.sum("moves").alias("moves"),
+            F.sum("tasks").alias("tasks"),
+            (F.sum("seconds") / F.sum("moves")).alias("mean_seconds"),
         )
         .withColumn("from_share", F.col("moves") / all_moves_from)
     )
 
 
+def _count_moves(pairs: DataFrame) -> DataFrame:
+    waited = exact_seconds_between("earlier.logged_at", "later.logged_at").cast("double")
+    return pairs.groupBy(
+        F.col("earlier.status").alias("from_status"), F.col("later.status").alias("to_status")
+    ).agg(
+        F.count("*").alias("moves"),
+        F.count_distinct("task_id").alias("tasks"),
+        F.sum(waited).alias("seconds"),
+    )
+
+
 def trip_summary(spark: SparkSession, source: Source) -> DataFrame:
     """Each rider's trip: its load, its completed deliveries, its start and end, and its pace."""
     tables = open_tables(spark, source)
@@ -132,7 +137,7 @@ def status_at_deadline(spark: SparkSession, source: Source) -> DataFrame:
     logs = timed_logs(tables["task_logs"].where(F.isnotnull("status")))
     latest = F.max("event")
     return (
-        as_of_join(tasks, logs, on="task_id", at="deadline", time="logged_at")
+        as_of_join(stored(tasks, "deadlines"), logs, on="task_id", at="deadline", time="logged_at")
         .groupBy("order_id", "shipment_id", "deadline")
         .agg(latest.status.alias("last_status"), latest.logged_at.alias("status_time"))
     )

@@ -1,7 +1,8 @@
 SELECT p.order_id, p.shipment_id, p.deadline, l.status AS last_status, l.local_at AS status_time
 FROM priority_pairs p
 LEFT JOIN trip_tasks t ON t.shipment_id = p.shipment_id
-LEFT JOIN timed_logs l ON l.task_id = t.task_id AND l.status IS NOT NULL AND l.local_at <= p.deadline
+LEFT JOIN timed_logs l
+    ON l.task_id = t.task_id AND l.status IS NOT NULL AND l.local_at <= p.deadline
 WHERE p.shipment_id IS NOT NULL AND p.deadline IS NOT NULL
 QUALIFY row_number() OVER (
     PARTITION BY p.order_id, p.shipment_id, p.deadline

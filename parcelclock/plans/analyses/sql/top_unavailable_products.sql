@@ -14,7 +14,8 @@ counted AS (
     SELECT order_system, product, count(*) AS orders, count(*) FILTER (short) AS short_orders,
         count(*) FILTER (short AND shortages = 1) AS sole_cause
     FROM (
-        SELECT *, count(*) FILTER (short) OVER (PARTITION BY order_system, id) AS shortages FROM held
+        SELECT *, count(*) FILTER (short) OVER (PARTITION BY order_system, id) AS shortages
+        FROM held
     )
     GROUP BY ALL
 )

@@ -86,7 +86,7 @@ def _new_system_shortages(tables: Tables) -> DataFrame:
     short = ~F.array_contains("stocked", F.col("item_id"))
     return (
         tables["child_orders"]
-        .select(products("order_items").alias("held"), stocked_products("order_items").alias("stocked"))
+        .withColumns({"held": products("order_items"), "stocked": stocked_products("order_items")})
         .withColumn("item_id", F.explode("held"))
         .select(
             F.lit("new").alias("order_system"),

@@ -6,6 +6,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from parcelclock.entities.orders import CITY
 from parcelclock.entities.segments import is_franchise, is_in_clinic, retailer_label
 from parcelclock.entities.shipments import (
     count_outcomes,
@@ -20,7 +21,6 @@ from parcelclock.operators.ranking import top_per_group
 from parcelclock.operators.unions import union_all
 from parcelclock.sources import DEFAULT_WINDOW, Lookback, Source, open_tables
 
-CITY = "delivery_city_name"
 _CUBE_DIMENSIONS = ("mercury_client", "delivery_type", "retailer_type")
 
 

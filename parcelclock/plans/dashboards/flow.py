@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from parcelclock.entities.orders import priority_orders, with_deadline
+from parcelclock.entities.orders import CITY, priority_orders, with_deadline
 from parcelclock.entities.shipments import (
     cancelled_after_going_out,
     delivery_durations,
@@ -25,7 +25,6 @@ from parcelclock.operators.joins import lookup_join
 from parcelclock.operators.percentiles import exact_percentiles
 from parcelclock.sources import DEFAULT_WINDOW, Lookback, Source, open_tables
 
-CITY = "delivery_city_name"
 PERCENTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 # The funnel's steps after placement, which is step 1, by the time that shows each.

@@ -10,7 +10,8 @@ WITH settled AS (
     GROUP BY ALL
 )
 SELECT order_id, credits, credited_amount,
-    if(breached, ['unpaid', 'paid', 'paid_repeatedly'][least(credits, 2) + 1], 'paid_without_breach')
+    if(breached, ['unpaid', 'paid', 'paid_repeatedly'][least(credits, 2) + 1],
+        'paid_without_breach')
         AS outcome
 FROM settled
 WHERE breached OR credits > 0

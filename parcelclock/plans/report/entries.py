@@ -7,60 +7,47 @@ and the report shows both.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelclock.entities.money import breach_offers, guarantee_credits, priority_fees
 from parcelclock.functions.flags import matched_flag
 from parcelclock.functions.text import whole_amount
 from parcelclock.operators.joins import lookup_join
 from parcelclock.operators.unions import harmonize
-from parcelclock.sources import Lookback, Tables
+from parcelclock.plans.report.layouts import Layout
 
-# The mark of a child order that was created in the new system, not migrated to it.
-NATIVE_CHILD_FLAG = "New_OMS"
 
-
-def confirmation_entries(tables: Tables, window: Lookback) -> DataFrame:
+def confirmation_entries(layout: Layout) -> DataFrame:
     """Whether an order's confirmation call was skipped or led to a doctor, and how long it took."""
-    old = window.scan(tables["customer_orders"]).where("is_priority_delivery = 1")
-    native = F.col("oms_flag") == NATIVE_CHILD_FLAG
+    new_columns = {
+        "order_id": "external_id",
+        "is_cc_skip": F.col("is_draft_order") == 1,
+        "is_doctor_program": F.col("is_teleconsult_order") == 1,
+        "cc_tat": "cc_tat_overall",
+    }
     return harmonize(
         "order_id string, is_cc_skip boolean, is_doctor_program boolean, cc_tat double",
-        (old, {}),
-        (
-            window.scan(tables["child_orders"]),
-            {
-                "order_id": "external_id",
-                "is_cc_skip": native & (F.col("is_draft_order") == 1),
-                "is_doctor_program": native & (F.col("is_teleconsult_order") == 1),
-                "cc_tat": "cc_tat_overall",
-            },
-        ),
+        (layout.old_calls().where("is_priority_delivery = 1"), {}),
+        (layout.new_calls(), new_columns),
     )
 
 
-def fee_entries(tables: Tables, window: Lookback) -> DataFrame:
-    """Old-system charges created in the window, and each recent child's fees or a null one."""
-    old = tables["customer_orders"].select("order_id", F.inline("charges"))
-    new = window.scan(tables["child_orders"]).withColumn("fee", F.explode_outer(priority_fees()))
+def fee_entries(layout: Layout) -> DataFrame:
+    """Each old-system charge, and each child's fees or a null one."""
     return harmonize(
         "order_id string, fee decimal(10,2)",
-        (window.scan(old, by="created_at"), {"fee": "priority_delivery_charge"}),
-        (new, {"order_id": "external_id"}),
+        (layout.old_charges(), {"fee": "priority_delivery_charge"}),
+        (layout.new_fees(), {"order_id": "external_id"}),
     )
 
 
-def cashback_entries(tables: Tables, window: Lookback) -> DataFrame:
+def cashback_entries(layout: Layout, credits: DataFrame) -> DataFrame:
     """Cashback in whole currency units, and whether it was credited.
 
     The old system records the credit itself. A new-system offer counts as credited once for each
-    wallet credit that names its order.
+    of the wallet's guarantee ``credits`` that names its order.
     """
-    old = window.scan(tables["customer_orders"].select("order_id", F.inline("cashbacks")))
-    offers = window.scan(tables["child_orders"]).select(
-        F.col("external_id").alias("order_id"), F.explode_outer(breach_offers()).alias("cashback")
-    )
-    credits = guarantee_credits(window.scan(tables["wallet_transactions"])).select("order_id", "id")
+    offers = layout.new_offers().selectExpr("external_id AS order_id", "cashback")
+    paid = lookup_join(offers, credits.select("order_id", "is_credit"), "order_id")
     return harmonize(
         "order_id string, is_credited int, cashback int",
-        (old, {"cashback": whole_amount("priority_delivery_cashback")}),
-        (lookup_join(offers, credits, "order_id"), {"is_credited": matched_flag("id")}),
+        (layout.old_cashbacks(), {"cashback": whole_amount("priority_delivery_cashback")}),
+        (paid, {"is_credited": matched_flag("is_credit")}),
     )

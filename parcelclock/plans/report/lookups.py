@@ -11,14 +11,16 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from parcelclock.entities.money import guarantee_credits
 from parcelclock.entities.orders import reported_orders, text_order_id
 from parcelclock.entities.shipments import has_wrong_address
-from parcelclock.entities.stock import new_order_availability, old_order_availability
+from parcelclock.entities.stock import old_order_availability
 from parcelclock.entities.tasks import recent_milestones
 from parcelclock.entities.warehouse import reported_warehouse_orders
 from parcelclock.functions.times import read_time
 from parcelclock.operators.joins import lookup_join
 from parcelclock.plans.report.entries import cashback_entries, confirmation_entries, fee_entries
+from parcelclock.plans.report.layouts import layout_of
 from parcelclock.sources import Lookback, Tables
 
 # The four helper tables. The nightly job stores them; a query computes them as it goes.
@@ -47,6 +49,7 @@ class ReportSources:
         self.tables = tables
         self.window = window
         self.staged = staged or {}
+        self.layout = layout_of(tables, window)
 
     def orders(self, *lookups: Lookup) -> DataFrame:
         """The anchor rows, joined to the given lookups in turn."""
@@ -68,7 +71,7 @@ class ReportSources:
 
     def latest_tasks(self) -> Lookup:
         """The tasks flagged as a shipment's latest, with their trips."""
-        flagged = self._recent("trip_tasks").where("latest_task_flag = 1")
+        flagged = self.layout.task_flags().where("latest_task_flag = 1")
         return Lookup(flagged.select("shipment_id", "trip_id", "task_id"), "shipment_id")
 
     def pickups(self) -> Lookup:
@@ -84,7 +87,7 @@ class ReportSources:
 
     def customers(self) -> Lookup:
         """The customer's segment at checkout."""
-        checkouts = self._recent("customer_orders").select(
+        checkouts = self.layout.customers().select(
             F.col("order_id").alias("parent_order_id"),
             "tenant",
             "user_type_monthly",
@@ -99,15 +102,16 @@ class ReportSources:
 
     def confirmations(self) -> Lookup:
         """An order's confirmation calls."""
-        return Lookup(confirmation_entries(self.tables, self.window), "order_id")
+        return Lookup(confirmation_entries(self.layout), "order_id")
 
     def fees(self) -> Lookup:
         """An order's priority fees."""
-        return Lookup(fee_entries(self.tables, self.window), "order_id")
+        return Lookup(fee_entries(self.layout), "order_id")
 
     def cashbacks(self) -> Lookup:
         """An order's cashback."""
-        return Lookup(cashback_entries(self.tables, self.window), "order_id")
+        credits = guarantee_credits(self._recent("wallet_transactions"))
+        return Lookup(cashback_entries(self.layout, credits), "order_id")
 
     def old_stock(self) -> Lookup:
         """The product counts of an old-system order."""
@@ -116,7 +120,7 @@ class ReportSources:
 
     def new_stock(self) -> Lookup:
         """Whether an order's children, filed on any day, were fully in stock."""
-        children = new_order_availability(self.tables, self.window)
+        children = self.layout.new_stock()
         return Lookup(children.selectExpr("external_id AS order_id", "all_green_flag"), "order_id")
 
     def _stage(self, name: str) -> DataFrame:

@@ -11,27 +11,35 @@ from pyspark.sql import SparkSession
 T = TypeVar("T")
 
 # Results do not depend on these settings. Forcing skew handling lets Spark split a hot key even
-# in a chain of joins on one key, where the split costs it another shuffle.
+# in a chain of joins on one key, where the split costs it another shuffle. A join whose lookup
+# partitions are all measured below the threshold is hashed, which spares it two sorts.
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.ansi.enabled": "true",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
+# On one machine, listing a table's day folders directly is faster than starting a job for it.
+_ONE_MACHINE_SETTINGS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "4096"}
+
 
 def build_session(
     master: str | None = None, overrides: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session with the recommended settings; without ``master``, spark-submit decides."""
-    builder = SparkSession.builder.appName("parcelclock")
+    builder = SparkSession.builder.appName("parcelclock").config(map=RECOMMENDED_SETTINGS)
     if master:
         builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(overrides or {})}).getOrCreate()
+    if master and master.startswith("local"):
+        builder = builder.config(map=_ONE_MACHINE_SETTINGS)
+    return builder.config(map=dict(overrides or {})).getOrCreate()
 
 
 @contextmanager

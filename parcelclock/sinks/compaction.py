@@ -1,13 +1,13 @@
 """Merging the small files of a day-partitioned table without changing its rows."""
 
-from dataclasses import dataclass
 from datetime import date
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelclock.functions.flags import or_zero
+from parcelclock.functions.flags import among
 from parcelclock.paths import scratch_folder
 from parcelclock.sinks.tables import FolderTable
 
@@ -15,11 +15,7 @@ from parcelclock.sinks.tables import FolderTable
 _SAFETY_COPIES = "_compaction"
 _COMPLETE, _SETTLED = "_complete", "_settled"
 
-
-@dataclass(frozen=True)
-class _Rewrite:
-    day: date | None
-    files: int
+FilesPerDay = dict[date | None, int]
 
 
 def file_sizes(table: FolderTable) -> DataFrame:
@@ -42,57 +38,54 @@ def compact(table: FolderTable) -> set[date | None]:
     rewritten: set[date | None] = set()
     while plan := _plan(table):
         _rewrite(table, plan)
-        rewritten.update(rewrite.day for rewrite in plan)
+        rewritten.update(plan)
         # Merged files compress better than their parts, so a day may now fit in fewer still.
-        if all(rewrite.files == 1 for rewrite in plan):
+        if max(plan.values()) == 1:
             break
     return rewritten
 
 
-def _plan(table: FolderTable) -> list[_Rewrite]:
-    """One entry per day at most, however many files the table has."""
+def _plan(table: FolderTable) -> FilesPerDay:
+    """The number of files that each fragmented day should have: one entry a day at most."""
     needed = F.greatest(F.round(F.col("bytes") / table.target_bytes).cast("int"), F.lit(1))
-    days = file_sizes(table).where(F.col("files") > needed).select("dt", needed)
-    return [_Rewrite(*day) for day in days.collect()]
+    return dict(file_sizes(table).where(F.col("files") > needed).select("dt", needed).collect())
 
 
-def _rewrite(table: FolderTable, plan: list[_Rewrite]) -> None:
+def _rewrite(table: FolderTable, plan: FilesPerDay) -> None:
     stored = table.spark.read.load(str(table.path), table.file_format, mergeSchema=True)
     rows = stored.withColumn("dt", F.col("dt").cast("date"))
     with scratch_folder(table.path / _SAFETY_COPIES) as copy:
-        rows.where(_on_days([rewrite.day for rewrite in plan])).write.parquet(str(copy / "rows"))
+        rows.where(among("dt", plan)).write.parquet(str(copy / "rows"))
         (copy / _COMPLETE).write_text()
         copied = table.spark.read.schema(rows.schema).parquet(str(copy / "rows"))
         table.replace_days(_one_task_per_file(copied, plan), rebalance=False)
 
 
-def _one_task_per_file(rows: DataFrame, plan: list[_Rewrite]) -> DataFrame:
+def _one_task_per_file(rows: DataFrame, plan: FilesPerDay) -> DataFrame:
     """Deal each day's rows evenly to its files, by their place in the copy: retries deal alike."""
-    *firsts, tasks = accumulate((rewrite.files for rewrite in plan), initial=0)
-    entries = (f"'{r.day}', array({first}, {r.files})" for r, first in zip(plan, firsts))
-    slots = F.expr(f"map({', '.join(entries)})[coalesce(string(dt), 'None')]")
-    place = F.hash("_metadata.file_name", "_metadata.row_index")
-    dealt = rows.withColumn("_task", slots[0] + F.pmod(place, slots[1]))
-    return dealt.repartitionById(tasks, "_task").drop("_task")
+    *first_tasks, tasks = accumulate(plan.values(), initial=0)
+    days = pa.table({"_day": list(plan), "_first": first_tasks, "_files": list(plan.values())})
+    slots = rows.sparkSession.createDataFrame(days, "_day date, _first int, _files int")
+    return (
+        rows.withColumn("_place", F.hash("_metadata.file_name", "_metadata.row_index"))
+        .join(F.broadcast(slots), F.col("dt").eqNullSafe(F.col("_day")))
+        .repartitionById(tasks, F.col("_first") + F.pmod("_place", "_files"))
+        .select(rows.columns)
+    )
 
 
 def _restore_damaged_days(table: FolderTable) -> None:
-    """Put back days that hold fewer rows than a stopped run's copy. The copy stays, marked."""
+    """Put back the days that a stopped run left incomplete. Its copy stays, marked as settled."""
     copies = table.path / _SAFETY_COPIES
     for name in set(copies.folders_with(_COMPLETE)) - set(copies.folders_with(_SETTLED)):
         copied = table.spark.read.parquet(str(copies / name / "rows"))
-        held = table.read(copied.schema).groupBy("dt").count().toDF("held_dt", "held")
-        damaged = (
-            copied.groupBy("dt")
-            .count()
-            .join(held, F.col("dt").eqNullSafe(F.col("held_dt")), "left")
-            .where(or_zero("held") < F.col("count"))
-        )
-        if days := [day.dt for day in damaged.collect()]:
-            table.replace_days(copied.where(_on_days(days)))
+        held = table.read(copied.schema).where(among("dt", _days_of(copied)))
+        # A day with rows that the copy lacks was published again since, and is not damaged.
+        damaged = _days_of(copied.exceptAll(held)) - _days_of(held.exceptAll(copied))
+        if damaged:
+            table.replace_days(copied.where(among("dt", damaged)))
         (copies / name / _SETTLED).write_text()
 
 
-def _on_days(days: list[date | None]) -> Column:
-    listed = F.col("dt").isin([day for day in days if day is not None])
-    return listed | F.isnull("dt") if None in days else listed
+def _days_of(rows: DataFrame) -> set[date | None]:
+    return {row.dt for row in rows.select("dt").distinct().collect()}

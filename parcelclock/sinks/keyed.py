@@ -51,15 +51,19 @@ class KeyedTable:
         """The number of batches that have been applied, which is the next one's id."""
         return max((part.stop for part in self._parts()), default=0)
 
-    def upsert(self, batch_id: int, rows: DataFrame) -> bool:
-        """Insert the rows' new keys and update the known ones; False if the batch is already in."""
+    def upsert(self, rows: DataFrame, batch_id: int | None = None) -> bool:
+        """Insert the rows' new keys and update the known ones; False if the batch is already in.
+
+        Without a number the rows are the next batch, which suits a ``combine`` that repeats do not
+        affect. One that adds up needs the number to know a replay.
+        """
         expected = self.next_batch()
-        if batch_id < expected:
+        if batch_id is not None and batch_id < expected:
             return False
-        if batch_id > expected:
+        if batch_id is not None and batch_id > expected:
             raise ValueError(f"{self.path} needs batch {expected} before batch {batch_id}")
-        self._commit(range(batch_id, batch_id + 1), rows)
-        self._consolidate(batch_id + 1)
+        self._commit(range(expected, expected + 1), rows)
+        self._consolidate(expected + 1)
         return True
 
     def batch(self, batch_id: int) -> DataFrame:
@@ -144,12 +148,12 @@ class ReplacingTable:
             fan_in,
         )
 
-    def upsert(self, batch_id: int, rows: DataFrame, withdraw: DataFrame | None = None) -> None:
+    def upsert(self, rows: DataFrame, batch_id: int, withdraw: DataFrame | None = None) -> None:
         """Store the rows, and remove those keys of ``withdraw`` that are not among them."""
         changes = [rows.withColumn("_present", F.lit(True))]
         if withdraw is not None:
             changes.append(withdraw.select(*self.keys, F.lit(False).alias("_present")))
-        self.versions.upsert(batch_id, union_all(changes).withColumn("_batch", F.lit(batch_id)))
+        self.versions.upsert(union_all(changes).withColumn("_batch", F.lit(batch_id)), batch_id)
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The rows that stand; see ``KeyedTable.read``."""

@@ -1,12 +1,19 @@
-"""The twelve input tables: their schemas, where they are read from, and the look-back window."""
+"""The input tables: their schemas, where they are read from, and the look-back window."""
 
 from parcelclock.sources.lookback import DEFAULT_AS_OF, DEFAULT_WINDOW, LOOKBACK_DAYS, Lookback
-from parcelclock.sources.schemas import SCHEMAS, SchemaMismatch, require_columns
+from parcelclock.sources.schemas import (
+    FLAT_SCHEMAS,
+    SCHEMAS,
+    SchemaMismatch,
+    parse_schema,
+    require_columns,
+)
 from parcelclock.sources.tables import DatabaseTables, FolderTables, Source, Tables, open_tables
 
 __all__ = [
     "DEFAULT_AS_OF",
     "DEFAULT_WINDOW",
+    "FLAT_SCHEMAS",
     "LOOKBACK_DAYS",
     "SCHEMAS",
     "DatabaseTables",
@@ -16,5 +23,6 @@ __all__ = [
     "Source",
     "Tables",
     "open_tables",
+    "parse_schema",
     "require_columns",
 ]

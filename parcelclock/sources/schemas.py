@@ -4,6 +4,8 @@
 ``created_on`` is UTC text and ``create_time`` is local text.
 """
 
+from functools import cache
+
 from pyspark.sql.types import StructType
 
 SCHEMAS = {
@@ -73,23 +75,68 @@ SCHEMAS = {
     """,
 }
 
+# The flat layout, from which the report can also be built: a table for each detail of an order.
+# ``child_calls`` names a child by its external id, the other child tables by its id.
+FLAT_SCHEMAS = {name: schema for name, schema in SCHEMAS.items() if name != "customer_orders"} | {
+    "trip_tasks": "task_id bigint, shipment_id bigint, created_on string",
+    "task_flags": """
+        task_id bigint, shipment_id bigint, trip_id bigint, latest_task_flag int, dt date
+    """,
+    "task_logs": "task_id bigint, status string, created_on string, dt date",
+    "quantity_logs": "medicine_notes_id bigint, availability int, dt date",
+    "wallet_transactions": "reason int, is_credit int, reason_info string, dt date",
+    "order_customers": """
+        order_id bigint, tenant string, user_type_monthly string, loyalty_order int,
+        chronic_flag int, dt date
+    """,
+    "order_calls": """
+        order_id bigint, is_priority_delivery int, is_cc_skip boolean, is_doctor_program boolean,
+        cc_tat double, dt date
+    """,
+    "order_charges": """
+        order_id bigint, priority_delivery_charge decimal(10,2), created_at timestamp_ntz
+    """,
+    "order_cashbacks": """
+        order_id bigint, is_credited int, priority_delivery_cashback string, dt date
+    """,
+    "child_orders": "id bigint, external_id string, link_id bigint, dt date",
+    "child_links": """
+        link_id bigint, oms_flag string, is_draft_order int, is_teleconsult_order int, dt date
+    """,
+    "child_calls": "child_order_id string, cc_tat_overall double, dt date",
+    "child_charges": """
+        child_order_id bigint, charges_type string, charges_applicablevalue decimal(10,2), dt date
+    """,
+    "child_gratifications": """
+        child_order_id bigint, gratificationdetail_type string,
+        gratificationdetail_amount decimal(10,2), dt date
+    """,
+    "child_items": "child_order_id bigint, item_id bigint, fulfilability string, dt date",
+}
+
 
 class SchemaMismatch(ValueError):
     """A table lacks a declared column, or holds it with another type."""
 
 
-def require_columns(found: StructType, declared: str, label: str) -> None:
+@cache
+def parse_schema(declared: str) -> StructType:
+    """A declared schema as a Spark type."""
+    return StructType.fromDDL(declared)
+
+
+def require_columns(found: StructType, declared: str, label: str, check_types: bool = True) -> None:
     """Fail, naming every declared column that is missing or mistyped. Extra columns are fine.
 
     Spark itself reads a column that the files lack as all null, without a word.
     """
     types = {field.name.lower(): field.dataType.simpleString() for field in found}
     problems = []
-    for field in StructType.fromDDL(declared):
+    for field in parse_schema(declared):
         expected, actual = field.dataType.simpleString(), types.get(field.name)
         if actual is None:
             problems.append(f"column {field.name} is missing")
-        elif actual.lower() != expected:
+        elif check_types and actual.lower() != expected:
             problems.append(f"column {field.name} is {actual}, not {expected}")
     if problems:
         raise SchemaMismatch(f"{label}: {'; '.join(problems)}")

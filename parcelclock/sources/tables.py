@@ -5,23 +5,31 @@ a catalog database, or a plain dict.
 """
 
 from collections.abc import Iterator, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from parcelclock.paths import Folder, SharedPath
-from parcelclock.sources.schemas import SCHEMAS, require_columns
+from parcelclock.session import side_by_side
+from parcelclock.sources.schemas import SCHEMAS, parse_schema, require_columns
 
 Tables = Mapping[str, DataFrame]
 Source = Folder | Tables
 
 
 class _DeclaredTables(Tables):
+    def __init__(self, spark: SparkSession, schemas: Mapping[str, str]):
+        self.spark = spark
+        self.schemas = schemas
+
     def __iter__(self) -> Iterator[str]:
-        return iter(SCHEMAS)
+        return iter(self.schemas)
 
     def __len__(self) -> int:
-        return len(SCHEMAS)
+        return len(self.schemas)
+
+    def __contains__(self, name: object) -> bool:
+        return name in self.schemas
 
 
 class FolderTables(_DeclaredTables):
@@ -36,8 +44,9 @@ class FolderTables(_DeclaredTables):
         folder: Folder,
         file_format: str = "parquet",
         stream_options: Mapping[str, str] | None = None,
+        schemas: Mapping[str, str] = SCHEMAS,
     ):
-        self.spark = spark
+        super().__init__(spark, schemas)
         self.folder = SharedPath(spark, folder)
         self.file_format = file_format
         self.stream_options = dict(stream_options or {})
@@ -47,7 +56,7 @@ class FolderTables(_DeclaredTables):
         return self.folder / f"{name}.{self.file_format}"
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.spark.read.load(str(self.path(name)), self.file_format, SCHEMAS[name])
+        return self.spark.read.load(str(self.path(name)), self.file_format, self.schemas[name])
 
     def stream(self, name: str) -> DataFrame:
         """A table as a stream of its files, present and future."""
@@ -56,31 +65,43 @@ class FolderTables(_DeclaredTables):
             # The stream source takes a folder or a pattern, but not the name of one file.
             path = self.folder / f"{{{path.name}}}"
         return self.spark.readStream.load(
-            str(path), self.file_format, SCHEMAS[name], **self.stream_options
+            str(path), self.file_format, self.schemas[name], **self.stream_options
         )
 
     def validate(self) -> None:
-        """Fail if the files of any table lack a declared column or hold it with another type."""
-        for name, declared in SCHEMAS.items():
-            stored = self.spark.read.load(str(self.path(name)), self.file_format)
-            require_columns(stored.schema, declared, name)
+        """Fail if a table lacks a declared column. Spark itself refuses one that it cannot read."""
+        side_by_side(self.spark, [partial(self._validate, name) for name in self])
+
+    def _validate(self, name: str) -> None:
+        stored = self.spark.read.load(str(self.path(name)), self.file_format)
+        require_columns(stored.schema, self.schemas[name], name, check_types=False)
 
 
 class DatabaseTables(_DeclaredTables):
     """Tables of a catalog database. ``elsewhere`` gives full names for those that lie outside."""
 
     def __init__(
-        self, spark: SparkSession, database: str, elsewhere: Mapping[str, str] | None = None
+        self,
+        spark: SparkSession,
+        database: str,
+        elsewhere: Mapping[str, str] | None = None,
+        schemas: Mapping[str, str] = SCHEMAS,
     ):
-        self.spark = spark
-        self.names = {name: f"{database}.{name}" for name in SCHEMAS} | dict(elsewhere or {})
+        super().__init__(spark, schemas)
+        self.names = {name: f"{database}.{name}" for name in schemas} | dict(elsewhere or {})
 
     def __getitem__(self, name: str) -> DataFrame:
         table = self.spark.table(self.names[name])
-        require_columns(table.schema, SCHEMAS[name], self.names[name])
-        return table.select(StructType.fromDDL(SCHEMAS[name]).fieldNames())
+        require_columns(table.schema, self.schemas[name], self.names[name])
+        return table.select(parse_schema(self.schemas[name]).names)
 
 
-def open_tables(spark: SparkSession, source: Source) -> Tables:
-    """Take a path as a folder of Parquet tables, and any mapping of tables as it is."""
-    return source if isinstance(source, Mapping) else FolderTables(spark, source)
+def open_tables(spark: SparkSession, source: Source, validate: bool = False) -> Tables:
+    """Take a path as a folder of Parquet tables, and any mapping of tables as it is.
+
+    ``validate`` first looks for missing columns in a folder's files; other sources cannot hide one.
+    """
+    tables = source if isinstance(source, Mapping) else FolderTables(spark, source)
+    if validate and isinstance(tables, FolderTables):
+        tables.validate()
+    return tables

@@ -22,15 +22,20 @@ def has_spec(name: str) -> bool:
 
 
 def spec_sql(name: str) -> str:
-    """A statement with all that it uses, ready to run over views named as the input tables."""
+    """The named statement, ready to run over views named as the input tables."""
+    return self_contained(_statements()[name])
+
+
+def self_contained(statement: str) -> str:
+    """A statement together with the named statements that it uses as tables."""
     statements = _statements()
     needed: dict[str, str] = {}
 
-    def add(wanted: str) -> None:
-        for table in re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", statements[wanted]):
+    def add(name: str, text: str) -> None:
+        for table in re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", text):
             if table in statements and table not in needed:
-                add(table)
-        needed[wanted] = f"{wanted} AS (\n{statements[wanted]})"
+                add(table, statements[table])
+        needed[name] = f"{name} AS (\n{text})"
 
-    add(name)
-    return f"WITH {', '.join(needed.values())}\nSELECT * FROM {name}"
+    add("final_rows", statement)
+    return f"WITH {', '.join(needed.values())}\nSELECT * FROM final_rows"

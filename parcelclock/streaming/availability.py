@@ -46,7 +46,7 @@ class ItemAvailability(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         notes = self.tables["medicine_notes"].where(F.isnotnull("order_id"))
-        self.lines.upsert(batch_id, lookup_join(batch, notes, "id", "inner"))
+        self.lines.upsert(lookup_join(batch, notes, "id", "inner"), batch_id)
         in_stock = F.col("found_at") == F.col("logged_at")
         counts = (
             self.lines.touched(batch_id, "order_id")
@@ -59,7 +59,7 @@ class ItemAvailability(StreamJob):
                 F.max("logged_at").alias("checked_at"),
             )
         )
-        self.orders.upsert(batch_id, counts)
+        self.orders.upsert(counts, batch_id)
 
     def result(self) -> DataFrame:
         return self.orders.read()

@@ -57,7 +57,7 @@ class TaskCompletions(StreamJob):
         side_by_side(
             self.spark,
             [
-                partial(side.upsert, batch_id, batch.select(side.schema.names).dropna())
+                partial(side.upsert, batch.select(side.schema.names).dropna(), batch_id)
                 for side in (self.tasks, self.logs)
             ],
         )
@@ -76,9 +76,8 @@ class TaskCompletions(StreamJob):
         )
         in_time = F.col("event.logged_at") <= F.col("created_at") + TIME_LIMIT
         closing = F.when(in_time, F.col("event"))
-        self.completions.upsert(
-            batch_id, matched.withColumns({"closed_at": closing.logged_at, "outcome": closing.status})
-        )
+        ended = matched.withColumns({"closed_at": closing.logged_at, "outcome": closing.status})
+        self.completions.upsert(ended, batch_id)
 
     def result(self) -> DataFrame:
         return self.completions.read()

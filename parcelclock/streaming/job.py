@@ -23,6 +23,7 @@ _STREAM_SETTINGS = {
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 _CHECK_EVERY_SECONDS = 5
+_INCOMPLETE = "_incomplete"
 
 
 class ArrivedOutOfOrder(RuntimeError):
@@ -58,6 +59,7 @@ class StreamJob(ABC):
 
     def run(self, every: str | None = None) -> DataFrame:
         """Process all that has arrived and return the table, or go on at an interval for good."""
+        self._require_complete()
         trigger = {"processingTime": every} if every else {"availableNow": True}
         queries: list[StreamingQuery] = []
         try:
@@ -65,7 +67,7 @@ class StreamJob(ABC):
                 for name, writer in self._writers().items():
                     checkpoint = str(self.folder / "checkpoints" / name)
                     queries.append(writer.trigger(**trigger).start(checkpointLocation=checkpoint))
-            while not all([_has_ended(query) for query in queries]):
+            while not all([self._has_ended(query) for query in queries]):
                 continue
         finally:
             for query in queries:
@@ -73,16 +75,22 @@ class StreamJob(ABC):
         return self.result()
 
     def _writers(self) -> dict[str, DataStreamWriter]:
-        return {"upserts": self.arrivals().writeStream.foreachBatch(self.apply)}
-
-
-def _has_ended(query: StreamingQuery) -> bool:
-    """Wait a little for a query, and fail if its watermark has cost it any rows."""
-    ended = query.awaitTermination(_CHECK_EVERY_SECONDS)
-    for progress in query.recentProgress:
-        if any(state.numRowsDroppedByWatermark for state in progress.stateOperators):
-            raise ArrivedOutOfOrder(
-                f"batch {progress.batchId} held rows of a filing day that was already closed; "
-                "rebuild in a new folder with more slack_days"
-            )
-    return bool(ended)
+        changes = self.arrivals().writeStream.outputMode("update")
+        return {"upserts": changes.foreachBatch(self.apply)}
+
+    def _has_ended(self, query: StreamingQuery) -> bool:
+        """Wait a little for a query, and fail if its watermark has cost it any rows."""
+        ended = query.awaitTermination(_CHECK_EVERY_SECONDS)
+        for progress in query.recentProgress:
+            if any(state.numRowsDroppedByWatermark for state in progress.stateOperators):
+                (self.folder / _INCOMPLETE).write_text(
+                    f"batch {progress.batchId} held rows of a filing day that was already closed; "
+                    "rebuild in a new folder with more slack_days"
+                )
+        self._require_complete()
+        return bool(ended)
+
+    def _require_complete(self) -> None:
+        """The loss of rows is kept on file, so that a restart cannot paper over it."""
+        if reason := (self.folder / _INCOMPLETE).read_text():
+            raise ArrivedOutOfOrder(reason)

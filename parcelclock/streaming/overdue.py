@@ -54,10 +54,8 @@ class OverdueOrders(StreamJob):
 
     def arrivals(self) -> DataFrame:
         orders = with_deadline(self.tables.stream("order_facts").where(is_priority()))
-        shipments = self.tables.stream("shipments")
-        return union_all(
-            [orders.select(self.promises.schema.names), shipments.select(self.deliveries.schema.names)]
-        )
+        shipments = self.tables.stream("shipments").select(self.deliveries.schema.names)
+        return union_all([orders.select(self.promises.schema.names), shipments])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         orders = batch.where(F.isnotnull("order_id"))
@@ -65,12 +63,12 @@ class OverdueOrders(StreamJob):
         side_by_side(
             self.spark,
             [
-                partial(self.promises.upsert, batch_id, orders),
-                partial(self.deliveries.upsert, batch_id, deliveries),
+                partial(self.promises.upsert, orders, batch_id),
+                partial(self.deliveries.upsert, deliveries, batch_id),
             ],
         )
         if batch_id == 0:
-            self.alerts.upsert(0, _alerts(self.promises.read(), self.deliveries.read()))
+            self.alerts.upsert(_alerts(self.promises.read(), self.deliveries.read()), batch_id)
             return
 
         delivered = self.deliveries.batch(batch_id).select("reference_id")
@@ -78,7 +76,7 @@ class OverdueOrders(StreamJob):
         touched = self.promises.batch(batch_id).unionByName(settled).select("order_id")
         promises = self.promises.read(matching=touched)
         standing = _alerts(promises, self.deliveries.read(matching=promises.select("reference_id")))
-        self.alerts.upsert(batch_id, standing, self.alerts.read(before=batch_id, matching=touched))
+        self.alerts.upsert(standing, batch_id, self.alerts.read(before=batch_id, matching=touched))
 
     def result(self, clock: datetime | None = None) -> DataFrame:
         """The alerts that are due at a local time; now by default."""

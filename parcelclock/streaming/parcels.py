@@ -28,7 +28,7 @@ class ShipmentMilestones(StreamJob):
         return logs.where(is_closing()).select("task_id", "status", "created_on")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        merge_logs(self.milestones, batch_id, shipment_tasks(self.tables), batch)
+        merge_logs(self.milestones, shipment_tasks(self.tables), batch, batch_id)
 
     def result(self) -> DataFrame:
         return self.milestones.read()
@@ -57,7 +57,7 @@ class FirstMileState(StreamJob):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.parcels.upsert(batch_id, batch.withColumn("first_scan_at", F.col("last_scan_at")))
+        self.parcels.upsert(batch.withColumn("first_scan_at", F.col("last_scan_at")), batch_id)
 
     def result(self) -> DataFrame:
         return self.parcels.read()

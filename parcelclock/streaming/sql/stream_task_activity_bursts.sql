@@ -6,5 +6,7 @@ WITH marked AS (
 )
 SELECT task_id, min(local_at) AS burst_start, max(local_at) AS burst_end, count(*) AS events,
     count(*) FILTER (status = 'POSTPONED') AS postponements
-FROM (SELECT *, sum(starts_burst) OVER (PARTITION BY task_id ORDER BY local_at) AS burst FROM marked)
+FROM (
+    SELECT *, sum(starts_burst) OVER (PARTITION BY task_id ORDER BY local_at) AS burst FROM marked
+)
 GROUP BY task_id, burst

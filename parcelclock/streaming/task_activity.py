@@ -46,7 +46,7 @@ class _TimelyLogJob(StreamJob):
         """The table to which the sightings add up."""
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if not self.table.upsert(batch_id, batch):
+        if not self.table.upsert(batch, batch_id):
             # The table has this batch already, but Spark's state advances only if it is run.
             batch.write.save(format="noop", mode="append")
 
@@ -58,15 +58,22 @@ class _TimelyLogJob(StreamJob):
         return logs.withColumn("logged_at", read_utc_as_local("created_on"))
 
     def _timely_logs(self) -> DataFrame:
-        timely = self._logs().where(_days_late().isin(*range(MAX_DAYS_LATE + 1)))
-        return timely.select("task_id", "status", "logged_at")
+        return self._logs().where(_is_timely()).select("task_id", "status", "logged_at")
 
     def _first_sightings(self, rows: DataFrame, time: str) -> DataFrame:
+        """The distinct rows of a batch that no earlier batch held.
+
+        ``dropDuplicates`` would send every copy of a row to one task. An aggregation merges copies
+        before the shuffle, and the batches' timestamps tell whether an earlier one saw the row.
+        """
         return (
             rows.withColumn("_event_time", F.timestamp_seconds(F.unix_timestamp(time)))
+            .withColumn("_batch_time", F.current_timestamp())
             .withWatermark("_event_time", f"{MAX_DAYS_LATE + 1 + self.slack_days} days")
-            .dropDuplicates()
-            .drop("_event_time")
+            .groupBy(*rows.columns, "_event_time")
+            .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
+            .where("_is_new")
+            .select(rows.columns)
         )
 
 
@@ -74,6 +81,10 @@ def _days_late() -> Column:
     return F.datediff("dt", day_of("logged_at"))
 
 
+def _is_timely() -> Column:
+    return _days_late().isin(*range(MAX_DAYS_LATE + 1))
+
+
 class HourlyTaskStatus(_TimelyLogJob):
     """Events and distinct tasks per local hour and status, with a side table of unusable logs."""
 
@@ -111,9 +122,8 @@ class HourlyTaskStatus(_TimelyLogJob):
 
     def _writers(self) -> dict[str, DataStreamWriter]:
         days_late = _days_late()
-        timely = days_late.isin(*range(MAX_DAYS_LATE + 1))
         reason = label_ladder({"future_dated": days_late < 0, "late": days_late > 0}, "unreadable")
-        unusable = self._logs().where(flag(timely) == 0).withColumn("reason", reason)
+        unusable = self._logs().where(flag(_is_timely()) == 0).withColumn("reason", reason)
         writer = unusable.drop("logged_at").writeStream.format("parquet")
         side_table = writer.option("path", str(self.folder / "set_aside"))
         return super()._writers() | {"set_aside": side_table}

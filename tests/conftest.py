@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from parcelclock.operators.joins import HOT_KEY_ROWS, LARGE_INPUT_BYTES
+from parcelclock.operators.skew import HOT_KEY_ROWS, LARGE_INPUT_BYTES
 from parcelclock.session import build_session, settings
 from tests.support.tables import add_files, messy_tables, write_tables
 
@@ -33,8 +33,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
     """Make small inputs take the plans of large ones: no broadcast, and repeated keys are hot."""
-    large = {LARGE_INPUT_BYTES: "0", HOT_KEY_ROWS: "2", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with settings(spark, large):
+    no_broadcast = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with settings(spark, {LARGE_INPUT_BYTES: "0", HOT_KEY_ROWS: "2"} | no_broadcast):
         yield
 
 
@@ -57,3 +57,9 @@ def messy_data(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) ->
 def no_data(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Path:
     """Twelve tables without a row."""
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["sample", "messy", "empty"])
+def any_data(request: pytest.FixtureRequest, sample_data, messy_data: Path, no_data: Path) -> Path:
+    """Each kind of input folder in turn."""
+    return {"sample": sample_data("sf0.01"), "messy": messy_data, "empty": no_data}[request.param]

@@ -8,7 +8,7 @@ import duckdb
 from pyspark.sql import DataFrame
 
 from parcelclock.sources import SCHEMAS
-from parcelclock.specs import spec_sql
+from parcelclock.specs import self_contained, spec_sql
 
 
 def rows_of(result: DataFrame | Iterable[tuple], *columns: str) -> list[tuple]:
@@ -46,18 +46,21 @@ def connect(folder: Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def sql_rows(folder: Path, statement: str, *uses: str) -> list[tuple]:
-    """The rows of a statement, which may read the named specs as tables."""
+def sql_rows(folder: Path, statement: str) -> list[tuple]:
+    """The rows of a statement, which may read the library's named statements as tables."""
     with connect(folder) as connection:
-        for name in uses:
-            connection.execute(f"CREATE VIEW {name} AS {spec_sql(name)}")
-        return connection.execute(statement).fetchall()
+        return connection.execute(self_contained(statement)).fetchall()
 
 
 def assert_matches_spec(result: DataFrame, name: str, folder: Path):
     """The result has the columns and the rows of the named SQL statement."""
+    assert_matches_sql(result, spec_sql(name), folder)
+
+
+def assert_matches_sql(result: DataFrame, statement: str, folder: Path):
+    """The result has the columns and the rows of a statement over the folder's tables."""
     with connect(folder) as connection:
-        expected = connection.execute(spec_sql(name))
+        expected = connection.execute(statement)
         assert result.columns == [column[0] for column in expected.description]
         assert_same_rows(result, expected.fetchall())
 

@@ -1,17 +1,17 @@
 """Small input tables. Every id, name and text in them is made up for the tests."""
 
 import random
-from collections.abc import Mapping, Sequence
-from datetime import date, datetime, time, timedelta
+from collections.abc import Iterable, Mapping, Sequence
+from datetime import date, datetime, time
 from decimal import Decimal
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from parcelclock.sources import SCHEMAS
+from parcelclock.sources import SCHEMAS, parse_schema
 
 Rows = Sequence[dict]
 
@@ -21,25 +21,33 @@ GUARANTEE = "Cashback for Priority Delivery Guarantee against order"
 at = datetime.fromisoformat
 
 
-def arrow_table(name: str, rows: Rows) -> pa.Table:
-    """Rows in a table's declared schema. A column left out is null, and dt is a recent day."""
-    schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))
-    return pa.Table.from_pylist([{"dt": FILED} | row for row in rows], schema)
+def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
+    """A frame of tuples."""
+    names = parse_schema(schema).names
+    return spark.createDataFrame(arrow_table(schema, [dict(zip(names, r)) for r in rows]), schema)
 
 
-def add_files(folder: Path, tables: Mapping[str, Rows]) -> Path:
+def arrow_table(schema: str, rows: Rows) -> pa.Table:
+    """Rows in a declared schema. A column left out is null, and dt is a recent day."""
+    filed = [{"dt": FILED} | row for row in rows]
+    return pa.Table.from_pylist(filed, to_arrow_schema(parse_schema(schema)))
+
+
+def add_files(
+    folder: Path, tables: Mapping[str, Rows], schemas: Mapping[str, str] = SCHEMAS
+) -> Path:
     """Let one more file arrive in each of the named tables."""
     for name, rows in tables.items():
         table = folder / f"{name}.parquet"
         table.mkdir(parents=True, exist_ok=True)
         file = table / f"part-{len(list(table.iterdir())):03d}.parquet"
-        pq.write_table(arrow_table(name, rows), file)
+        pq.write_table(arrow_table(schemas[name], rows), file)
     return folder
 
 
-def write_tables(folder: Path, **tables: Rows) -> Path:
-    """A folder with all twelve tables; those that are not given are empty."""
-    return add_files(folder, {name: [] for name in SCHEMAS} | tables)
+def write_tables(folder: Path, schemas: Mapping[str, str] = SCHEMAS, **tables: Rows) -> Path:
+    """A folder with every table of a layout; those that are not given are empty."""
+    return add_files(folder, {name: [] for name in schemas} | tables, schemas)
 
 
 def order(order_id: str = "1", **columns) -> dict:
@@ -48,6 +56,21 @@ def order(order_id: str = "1", **columns) -> dict:
     return usual | {"order_id": order_id, "reference_id": f"R{order_id}"} | columns
 
 
+def shipment(number: int = 1, **columns) -> dict:
+    """A shipment of the order with the same number."""
+    return {"shipment_id": number, "reference_id": f"R{number}"} | columns
+
+
+def task(number: int = 1, **columns) -> dict:
+    """A recent task of the shipment with the same number."""
+    return {"task_id": number, "shipment_id": number, "created_on": "2024-06-01 04:00:00"} | columns
+
+
+def log(task_id: int | None, status: str | None, created_on: str | None, **columns) -> dict:
+    """A rider's status report, timed in UTC."""
+    return {"task_id": task_id, "status": status, "created_on": created_on} | columns
+
+
 def credit(number: int, text: str, **columns) -> dict:
     """A wallet credit for the guarantee, whose text ends as given."""
     return {"id": number, "reason": 3, "is_credit": 1, "reason_info": GUARANTEE + text} | columns
@@ -100,7 +123,8 @@ class _Dice(random.Random):
         return self.pick("", f"{prefix.lower()}1", *(f"{prefix}{n}" for n in range(count)))
 
     def order_id(self) -> str:
-        return self.choice(["{}", "{}", "{}", "CO{}-1", "CO{}-1", "0{}"]).format(self.randint(1, 40))
+        form = self.choice(["{}", "{}", "{}", "CO{}-1", "CO{}-1", "0{}"])
+        return form.format(self.randint(1, 40))
 
     def money(self):
         return self.pick(*map(Decimal, ("0", "25", "25.90", "49.99", "-10.50", "99999999.99")))
@@ -110,7 +134,8 @@ class _Dice(random.Random):
 
     def moment(self):
         day = date(1969, 12, 31) if self.random() < 0.01 else self.day(_EVENT_DAYS)
-        return self.pick(datetime.combine(day, time.fromisoformat(self.choice(_TIMES_OF_DAY.split()))))
+        time_of_day = time.fromisoformat(self.choice(_TIMES_OF_DAY.split()))
+        return self.pick(datetime.combine(day, time_of_day))
 
     def moments(self, names: str) -> dict:
         return {name: self.moment() for name in names.split()}
@@ -225,7 +250,8 @@ def _delivery_tables(d: _Dice) -> dict[str, list[dict]]:
         }
 
     def scan_row(_) -> dict:
-        return {"lbn": d.label("L", 50), "fm_aggregator_id": d.number(3), "created_on": d.time_text()}
+        scan = {"lbn": d.label("L", 50), "fm_aggregator_id": d.number(3)}
+        return scan | {"created_on": d.time_text()}
 
     return {
         "shipments": d.rows(220, shipment_row),
@@ -242,7 +268,8 @@ def _stock_tables(d: _Dice) -> dict[str, list[dict]]:
 
     def check_row(number: int) -> dict:
         note = 1 if number % 3 == 0 else d.number(130)
-        return {"medicine_notes_id": note, "availability": d.pick(0, 0, 1, 1, 2), "logged_at": d.moment()}
+        found = d.pick(0, 0, 1, 1, 2)
+        return {"medicine_notes_id": note, "availability": found, "logged_at": d.moment()}
 
     return {
         "medicine_notes": d.rows(120, note_row, repeats=False),
@@ -252,6 +279,7 @@ def _stock_tables(d: _Dice) -> dict[str, list[dict]]:
 
 def _money_tables(d: _Dice) -> dict[str, list[dict]]:
     def checkout_row(number: int) -> dict:
+        amounts = _AMOUNT_TEXTS.split("|")
         return {
             "order_id": d.randint(1, 40 if number % 5 == 0 else 300),
             "tenant": d.pick("north", "south"),
@@ -261,7 +289,7 @@ def _money_tables(d: _Dice) -> dict[str, list[dict]]:
             "is_doctor_program": d.pick(True, False),
             "cc_tat": d.pick(0.0, 2.5),
             "charges": d.some(lambda: (d.money(), d.moment())),
-            "cashbacks": d.some(lambda: (d.flag(), d.pick(*_AMOUNT_TEXTS.split("|")), d.pick(d.day()))),
+            "cashbacks": d.some(lambda: (d.flag(), d.pick(*amounts), d.pick(d.day()))),
         }
 
     def child_row(number: int) -> dict:
