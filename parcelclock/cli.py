@@ -9,7 +9,8 @@ from pyspark.sql import SparkSession
 
 from parcelclock.catalog import QUERIES, STREAMS, SUBJECTS
 from parcelclock.jobs.ingest import TaskLogStore
-from parcelclock.jobs.nightly import run_report
+from parcelclock.jobs.nightly import NoOrders, run_report
+from parcelclock.operators.keys import RepeatedKey
 from parcelclock.plans.audits.keys import lookup_key_audit
 from parcelclock.plans.report.full import control_totals
 from parcelclock.session import build_session
@@ -22,17 +23,22 @@ from parcelclock.sources import (
     DatabaseTables,
     FolderTables,
     Lookback,
+    SchemaMismatch,
     Tables,
 )
 from parcelclock.sources.lookback import local_now
+from parcelclock.streaming.job import ArrivedOutOfOrder
 
 _SHOWN_ROWS = 100
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the command that the arguments name."""
+    """Run the command that the arguments name. A fault in the data ends it with a message."""
     options = _parser().parse_args(arguments)
-    options.run(options)
+    try:
+        options.run(options)
+    except (ArrivedOutOfOrder, NoOrders, RepeatedKey, SchemaMismatch) as fault:
+        raise SystemExit(f"parcelclock: {fault}") from fault
 
 
 def _list(options: Namespace) -> None:
@@ -63,6 +69,7 @@ def _report(options: Namespace) -> None:
         resume=options.resume,
         replay=options.replay,
         estimate_as_fallback=options.estimate_as_fallback,
+        allow_empty=options.allow_empty,
     )
     control_totals(report).orderBy("dt", ascending=False).show(_SHOWN_ROWS)
 
@@ -141,6 +148,7 @@ def _parser() -> ArgumentParser:
         "--replay": "hide rows filed after the as-of date",
         "--estimate-as-fallback": "judge orders without a committed time by their first estimate",
         "--strict-keys": "publish nothing if a lookup key repeats",
+        "--allow-empty": "publish even if the window holds no order",
     }
     for switch, meaning in switches.items():
         report.add_argument(switch, action="store_true", help=meaning)

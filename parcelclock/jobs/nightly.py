@@ -15,6 +15,10 @@ from parcelclock.sources.lookback import local_now
 REPORT_TABLE = "priority_report"
 
 
+class NoOrders(RuntimeError):
+    """The window holds no order, which more likely means a wrong date or a missing feed."""
+
+
 def run_report(
     spark: SparkSession,
     source: Source,
@@ -27,6 +31,7 @@ def run_report(
     resume: bool = False,
     replay: bool = False,
     estimate_as_fallback: bool = False,
+    allow_empty: bool = False,
 ) -> DataFrame:
     """Stage the four helper tables, publish the report, and return the published table.
 
@@ -37,6 +42,7 @@ def run_report(
         resume: Keep the helper tables that a stopped run of the same window had finished.
         replay: Hide rows filed after ``as_of``, to see a past date as it was seen then.
         estimate_as_fallback: Judge orders without a committed time by their original estimate.
+        allow_empty: Publish even if the window holds no order, and so empty the table.
     """
     window = Lookback(as_of or local_now().date(), days, closed=replay)
     folder = job_folder(spark, "report", folder)
@@ -44,6 +50,8 @@ def run_report(
 
     tables = open_tables(spark, source, validate=True)
     staged = stage_tables(spark, tables, window, folder, resume=resume)
+    if not allow_empty and staged["priority_orders"].isEmpty():
+        raise NoOrders(f"no priority order was filed from {window.start} on; nothing was published")
     report = priority_report(ReportSources(tables, window, staged), estimate_as_fallback)
     if keep_history:
         publish_window(report, target, window)
@@ -68,8 +76,11 @@ def priority_report_daily_run(
     days: int = LOOKBACK_DAYS,
     folder: Folder | None = None,
 ) -> DataFrame:
-    """Run the nightly job, and return control totals per day from the table that it wrote."""
-    return control_totals(run_report(spark, source, folder, as_of, days))
+    """Run the nightly job, and return control totals per day from the table that it wrote.
+
+    Pass ``as_of=None`` for today, which is the default of ``run_report`` and of the command line.
+    """
+    return control_totals(run_report(spark, source, folder, as_of, days, allow_empty=True))
 
 
 def priority_report_full(

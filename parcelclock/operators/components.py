@@ -66,6 +66,8 @@ def _partition_merger() -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Reco
         priority = np.empty(len(nodes), np.int64)
         priority[left], priority[right] = a_priority.to_numpy(), b_priority.to_numpy()
 
+        # Union-find over the nodes' ranks: hook each edge's greater end to its lesser, point every
+        # node straight at its root, and go on with the edges that still join two roots.
         by_priority = np.argsort(priority)
         rank = np.argsort(by_priority)
         left, right, parent = rank[left], rank[right], np.arange(len(nodes))

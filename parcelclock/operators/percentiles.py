@@ -7,60 +7,30 @@ from pyspark.sql import functions as F
 
 
 def exact_percentiles(
-    rows: DataFrame,
-    by: Sequence[str],
-    value: str,
-    percentiles: Mapping[str, float],
-    band_width: int = 1_024,
+    rows: DataFrame, by: Sequence[str], value: str, percentiles: Mapping[str, float]
 ) -> DataFrame:
-    """Per group: ``count``, ``mean`` and the named percentiles of a whole-number column.
+    """Per group: ``count``, ``mean`` and the named percentiles of whole numbers, such as seconds.
 
     A percentile p is the value at position ``p * (count - 1)``, interpolated linearly; nulls are
     skipped. Spark's own ``percentile`` gathers a group's values in one task's memory. This counts
-    them by value and by band of ``band_width`` values instead. The bands' running totals tell
-    which few bands hold a wanted position, and only those are put in order.
+    rows by value across the cluster, and sorts only the counts, on disk if need be. A group then
+    weighs no more than the range of its values, however many rows it has.
     """
-    counts = (
-        rows.where(F.isnotnull(value))
-        .groupBy(F.struct(*by).alias("group"), F.col(value).alias("value"))
-        .agg(F.count("*").alias("rows"))
-        .withColumn("band", F.floor(F.col("value") / band_width))
+    counts = rows.where(F.isnotnull(value)).groupBy(*by, value).agg(F.count("*").alias("_rows"))
+    group, counted = Window.partitionBy(*by), F.sum("_rows")
+    ranked = counts.withColumns(
+        {"_rows_so_far": counted.over(group.orderBy(value)), "count": counted.over(group)}
     )
-    positions = {name: (F.col("count") - 1) * share for name, share in percentiles.items()}
 
-    def weight(position: Column, first: str, size: str) -> Column:
-        """How much of the unit interval at ``position`` lies in a run of ranks."""
-        overlap = F.least(position + 1, F.col(first) + F.col(size)) - F.greatest(position, first)
-        return F.greatest(overlap, F.lit(0.0))
+    def value_at(position: Column) -> Column:
+        return F.min(F.when(F.col("_rows_so_far") > position, F.col(value)))
 
-    group = Window.partitionBy("group")
-    wanted_bands = (
-        counts.groupBy("group", "band")
-        .agg(F.sum("rows").alias("size"), F.expr("sum(double(value) * rows)").alias("sum"))
-        .withColumns(
-            {
-                "band_rank": F.sum("size").over(group.orderBy("band")) - F.col("size"),
-                "count": F.sum("size").over(group),
-                "mean": F.sum("sum").over(group) / F.sum("size").over(group),
-            }
-        )
-        .where(sum(weight(position, "band_rank", "size") for position in positions.values()) > 0)
-    )
-    ranked_so_far = F.sum("rows").over(Window.partitionBy("group", "band").orderBy("value"))
-    return (
-        counts.join(wanted_bands, ["group", "band"])
-        .withColumn("rank", F.col("band_rank") + ranked_so_far - F.col("rows"))
-        .groupBy("group", "count", "mean")
-        .agg(
-            *(
-                _interpolate(position, weight(position, "rank", "rows") > 0).alias(name)
-                for name, position in positions.items()
-            )
-        )
-        .select("group.*", "count", "mean", *percentiles)
-    )
+    def percentile(share: float) -> Column:
+        position = (F.col("count") - 1) * share
+        below, above = value_at(F.floor(position)), value_at(F.ceil(position))
+        return below + (above - below) * (position % 1)
 
-
-def _interpolate(position: Column, adjoins: Column) -> Column:
-    neighbour = F.when(adjoins, F.col("value"))
-    return F.min(neighbour) + (F.max(neighbour) - F.min(neighbour)) * (position % 1)
+    return ranked.groupBy(*by, "count").agg(
+        (F.sum(F.col(value).cast("double") * F.col("_rows")) / counted).alias("mean"),
+        *(percentile(share).alias(name) for name, share in percentiles.items()),
+    )

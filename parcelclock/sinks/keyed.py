@@ -20,17 +20,13 @@ from parcelclock.paths import Folder, SharedPath
 _COMMITTED = "_committed"
 
 
-def distinct_rows(rows: DataFrame) -> DataFrame:
-    """The way to combine for a table whose whole row is its key."""
-    return rows.distinct()
-
-
 class KeyedTable:
     """A table with one row per key, into which batches numbered 0, 1, 2, ... are merged.
 
     ``combine`` reduces several rows of a key to one, for example by earliest time or by sum. It
-    must give the same answer however the rows are grouped. Every ``fan_in`` batches are combined
-    into one folder, and so on upward, so a read opens few folders however long the history.
+    must give the same answer however the rows are grouped. Without it, the whole row is the key.
+    Every ``fan_in`` batches are combined into one folder, and so on upward, so a read opens few
+    folders however long the history.
     """
 
     def __init__(
@@ -38,13 +34,13 @@ class KeyedTable:
         spark: SparkSession,
         path: Folder,
         schema: str,
-        combine: Callable[[DataFrame], DataFrame],
+        combine: Callable[[DataFrame], DataFrame] | None = None,
         fan_in: int = 16,
     ):
         self.spark = spark
         self.path = SharedPath(spark, path)
         self.schema = StructType.fromDDL(schema)
-        self.combine = combine
+        self.combine = combine or (lambda rows: rows.to(self.schema).distinct())
         self.fan_in = fan_in
 
     def next_batch(self) -> int:

@@ -48,6 +48,8 @@ class DailyTable(ABC):
             {
                 "spark.sql.adaptive.enabled": "true",
                 "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(task_bytes),
+                # Opening a file is slow, so even small days are written side by side.
+                "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
                 "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
             },
         )

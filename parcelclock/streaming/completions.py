@@ -1,7 +1,7 @@
 """How each task ended within its time limit."""
 
 from datetime import timedelta
-from functools import cached_property, partial
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,8 +11,7 @@ from parcelclock.functions.times import read_utc_as_local
 from parcelclock.operators.timelines import as_of_join
 from parcelclock.operators.unions import union_all
 from parcelclock.paths import Folder
-from parcelclock.session import side_by_side
-from parcelclock.sinks.keyed import KeyedTable, distinct_rows
+from parcelclock.sinks.keyed import KeyedTable
 from parcelclock.streaming.job import StreamJob, StreamSource
 
 TIME_LIMIT = timedelta(hours=4)
@@ -33,13 +32,13 @@ class TaskCompletions(StreamJob):
     def tasks(self) -> KeyedTable:
         """Every creation of a task seen so far."""
         schema = "task_id bigint, created_at timestamp_ntz"
-        return KeyedTable(self.spark, self.folder / "tasks", schema, distinct_rows)
+        return KeyedTable(self.spark, self.folder / "tasks", schema)
 
     @cached_property
     def logs(self) -> KeyedTable:
         """Every closing log seen so far."""
         schema = "task_id bigint, status string, logged_at timestamp_ntz"
-        return KeyedTable(self.spark, self.folder / "closing_logs", schema, distinct_rows)
+        return KeyedTable(self.spark, self.folder / "closing_logs", schema)
 
     @cached_property
     def completions(self) -> KeyedTable:
@@ -54,13 +53,11 @@ class TaskCompletions(StreamJob):
         return union_all([tasks, closing_logs(self.tables.stream("task_logs"))])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        side_by_side(
-            self.spark,
-            [
-                partial(side.upsert, batch.select(side.schema.names).dropna(), batch_id)
-                for side in (self.tasks, self.logs)
-            ],
-        )
+        sides = {
+            self.tasks: "created_at IS NOT NULL",
+            self.logs: "task_id IS NOT NULL AND logged_at IS NOT NULL",
+        }
+        self._share_out(batch, batch_id, sides)
         # Old tasks have met the old logs already, so each side recalls only what the other's new
         # rows ask for.
         tasks, logs = self.tasks.batch(batch_id), self.logs.batch(batch_id)

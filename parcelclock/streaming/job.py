@@ -1,13 +1,16 @@
 """What the streaming jobs share: their folder, their checkpoint, and how they are run."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
+from functools import partial
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from parcelclock.paths import Folder, job_folder
-from parcelclock.session import settings
+from parcelclock.session import settings, side_by_side
+from parcelclock.sinks.keyed import KeyedTable
 from parcelclock.sources import FolderTables
 
 StreamSource = Folder | FolderTables
@@ -74,6 +77,15 @@ class StreamJob(ABC):
                 query.stop()
         return self.result()
 
+    def _share_out(self, batch: DataFrame, batch_id: int, shares: Mapping[KeyedTable, str]) -> None:
+        """Upsert into each table the rows that meet its condition, reading the batch only once."""
+        batch.persist()
+        try:
+            upserts = (partial(t.upsert, batch.where(rows), batch_id) for t, rows in shares.items())
+            side_by_side(self.spark, upserts)
+        finally:
+            batch.unpersist()
+
     def _writers(self) -> dict[str, DataStreamWriter]:
         changes = self.arrivals().writeStream.outputMode("update")
         return {"upserts": changes.foreachBatch(self.apply)}

@@ -12,7 +12,6 @@ from parcelclock.operators.joins import lookup_join
 from parcelclock.operators.milestones import earliest_per_key
 from parcelclock.operators.unions import union_all
 from parcelclock.paths import Folder
-from parcelclock.session import side_by_side
 from parcelclock.sinks.keyed import KeyedTable, ReplacingTable
 from parcelclock.sources import DEFAULT_AS_OF
 from parcelclock.sources.lookback import local_now
@@ -58,15 +57,11 @@ class OverdueOrders(StreamJob):
         return union_all([orders.select(self.promises.schema.names), shipments])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        orders = batch.where(F.isnotnull("order_id"))
-        deliveries = batch.dropna(subset=self.deliveries.schema.names)
-        side_by_side(
-            self.spark,
-            [
-                partial(self.promises.upsert, orders, batch_id),
-                partial(self.deliveries.upsert, deliveries, batch_id),
-            ],
-        )
+        sides = {
+            self.promises: "order_id IS NOT NULL",
+            self.deliveries: "reference_id IS NOT NULL AND delivered_time IS NOT NULL",
+        }
+        self._share_out(batch, batch_id, sides)
         if batch_id == 0:
             self.alerts.upsert(_alerts(self.promises.read(), self.deliveries.read()), batch_id)
             return

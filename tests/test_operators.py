@@ -4,7 +4,6 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from parcelclock.operators.components import connected_components
@@ -58,8 +57,7 @@ def test_top_rows_are_numbered_from_one(spark):
     assert rows_of(top) == [(1, 5, 2), (1, 9, 1), (2, 4, 1)]
 
 
-@pytest.mark.parametrize("band_width", [1, 16, 1_024])
-def test_exact_percentiles_match_sorting_everything(spark, band_width):
+def test_exact_percentiles_match_sorting_everything(spark):
     draw = random.Random(5)
     groups = {
         "spread": [draw.randint(-5_000, 5_000) for _ in range(501)],
@@ -74,7 +72,7 @@ def test_exact_percentiles_match_sorting_everything(spark, band_width):
         (name, len(v), float(np.mean(v)), *np.quantile(v, list(shares.values())).tolist())
         for name, v in groups.items()
     ]
-    assert_same_rows(exact_percentiles(values, ["k"], "v", shares, band_width), expected)
+    assert_same_rows(exact_percentiles(values, ["k"], "v", shares), expected)
 
 
 def test_components_of_a_long_chain_a_star_and_a_cycle(spark):

@@ -30,6 +30,14 @@ def test_replacing_days_keeps_the_others_and_replacing_all_does_not(spark, tmp_p
     assert rows_of(table.read(DAILY)) == []
 
 
+def test_a_table_is_not_touched_until_its_new_rows_are_computed(spark, tmp_path):
+    table = FolderTable(spark, tmp_path)
+    table.replace_all(frame(spark, DAILY, [(1, MONDAY)]))
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        table.replace_all(spark.range(3).selectExpr("int(1 / id) AS v", "current_date() AS dt"))
+    assert rows_of(table.read()) == [(1, MONDAY)]
+
+
 def test_days_are_not_replaced_in_a_catalog_table_that_has_none(spark):
     frame(spark, DAILY, [(1, MONDAY)]).write.saveAsTable("undivided")
     with pytest.raises(ValueError, match="other days would be lost"):
