@@ -64,6 +64,7 @@ SUBJECTS: dict[str, tuple[Query, ...]] = {
         clocks.delivery_time_disagreement,
         published.report_null_profile,
         published.report_restatements,
+        published.unjudged_orders,
     ),
     "Dashboards": (
         adherence.daily_city_scorecard,

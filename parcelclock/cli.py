@@ -145,7 +145,7 @@ def _parser() -> ArgumentParser:
         "--flat": "the source has a table for each detail of an order",
         "--keep-history": "replace only the window's days of placement",
         "--resume": "keep the helper tables that a stopped run had finished",
-        "--replay": "hide rows filed after the as-of date",
+        "--replay": "end the window with the as-of date",
         "--estimate-as-fallback": "judge orders without a committed time by their first estimate",
         "--strict-keys": "publish nothing if a lookup key repeats",
         "--allow-empty": "publish even if the window holds no order",

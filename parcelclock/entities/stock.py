@@ -53,7 +53,7 @@ def stocked_products(items: ColumnOrName) -> Column:
     return products(F.filter(items, lambda item: item.fulfilability == IN_STOCK))
 
 
-def new_order_availability(tables: Tables, window: Lookback | None = None) -> DataFrame:
+def new_order_availability(children: DataFrame, window: Lookback | None = None) -> DataFrame:
     """The counts of every child order, from its item list and so without a shuffle.
 
     The window applies to the items' own filing days, not to the row's. Both counts are null for a
@@ -62,8 +62,7 @@ def new_order_availability(tables: Tables, window: Lookback | None = None) -> Da
     counts = (lambda item: window.covers(item.dt)) if window else (lambda item: item.isNotNull())
     has_items = F.size("items") > 0
     return (
-        tables["child_orders"]
-        .select("id", "external_id", F.filter("order_items", counts).alias("items"))
+        children.select("id", "external_id", F.filter("order_items", counts).alias("items"))
         .select(
             "id",
             "external_id",

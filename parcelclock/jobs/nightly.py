@@ -40,7 +40,7 @@ def run_report(
         target: The table to publish to; ``<folder>/priority_report`` by default.
         keep_history: Replace only the window's days of placement, not the whole table.
         resume: Keep the helper tables that a stopped run of the same window had finished.
-        replay: Hide rows filed after ``as_of``, to see a past date as it was seen then.
+        replay: End the window with ``as_of``, to rebuild a past date without what came later.
         estimate_as_fallback: Judge orders without a committed time by their original estimate.
         allow_empty: Publish even if the window holds no order, and so empty the table.
     """

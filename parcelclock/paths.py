@@ -11,6 +11,8 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from parcelclock.session import is_on_one_machine
+
 Folder = str | os.PathLike
 
 
@@ -87,7 +89,7 @@ def shared_folder(spark: SparkSession) -> SharedPath:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if not is_on_one_machine(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
         temporary = tempfile.mkdtemp(prefix="parcelclock-")
         atexit.register(shutil.rmtree, temporary, ignore_errors=True)

@@ -17,11 +17,13 @@ from parcelclock.entities.tasks import (
     shipment_tasks,
     timed_logs,
 )
-from parcelclock.functions.flags import label_ladder
+from parcelclock.functions.flags import among, label_ladder
 from parcelclock.functions.times import HOUR_SECONDS, exact_seconds_between, seconds_between
 from parcelclock.operators.joins import lookup_join
 from parcelclock.operators.milestones import first_times
+from parcelclock.operators.skew import hot_keys
 from parcelclock.operators.timelines import as_of_join, consecutive_events
+from parcelclock.operators.unions import union_all
 from parcelclock.paths import stored
 from parcelclock.sources import Source, open_tables
 
@@ -133,11 +135,31 @@ def status_at_deadline(spark: SparkSession, source: Source) -> DataFrame:
         orders.select("reference_id", "order_id", "deadline"),
         tables["shipments"].select("reference_id", "shipment_id"),
     ).drop("reference_id")
-    tasks = lookup_join(promised, shipment_tasks(tables).distinct(), "shipment_id")
     logs = timed_logs(tables["task_logs"].where(F.isnotnull("status")))
     latest = F.max("event")
     return (
-        as_of_join(stored(tasks, "deadlines"), logs, on="task_id", at="deadline", time="logged_at")
+        _logs_at_deadlines(promised, shipment_tasks(tables), logs)
         .groupBy("order_id", "shipment_id", "deadline")
         .agg(latest.status.alias("last_status"), latest.logged_at.alias("status_time"))
     )
+
+
+def _logs_at_deadlines(promised: DataFrame, tasks: DataFrame, logs: DataFrame) -> DataFrame:
+    """Each promise with one or more ``event``, among them its shipment's latest by the deadline.
+
+    Deadlines are fewer than logs, so they are handed down to the shipment's tasks. A shipment with
+    very many tasks would multiply them, and has its logs handed up instead.
+    """
+
+    def look_up(deadlines: DataFrame, events: DataFrame, key: str) -> DataFrame:
+        probes = stored(deadlines, "deadlines")
+        return as_of_join(probes, events, on=key, at="deadline", time="logged_at")
+
+    crowded = hot_keys(tasks, "shipment_id")
+    is_crowded, tasks = among("shipment_id", crowded), tasks.distinct()
+    handed_down = lookup_join(promised.where(~is_crowded), tasks.where(~is_crowded), "shipment_id")
+    found = [look_up(handed_down, logs, "task_id")]
+    if crowded:
+        handed_up = lookup_join(logs, tasks.where(is_crowded), "task_id", "inner").drop("task_id")
+        found.append(look_up(promised.where(is_crowded), handed_up, "shipment_id"))
+    return union_all(found)

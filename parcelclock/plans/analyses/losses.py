@@ -52,8 +52,8 @@ def cancellation_stages(spark: SparkSession, source: Source) -> DataFrame:
 def cold_chain_exposure(spark: SparkSession, source: Source) -> DataFrame:
     """Per courier and week, how long refrigerated priority parcels were out of a cold store.
 
-    A parcel is out from its first dispatch to its first delivery. Ice packs are made for one day's
-    round, so those that stayed out ``overnight`` are counted apart.
+    A parcel is out from its first dispatch to its first delivery. Ice packs are made to last one
+    day, so parcels that stayed out ``overnight`` are counted apart.
     """
     tables = open_tables(spark, source)
     cold = priority_orders(tables).where("refrigeration_flag = 1").select("reference_id").distinct()

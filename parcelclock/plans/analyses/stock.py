@@ -27,7 +27,7 @@ def green_to_jit_by_partner(spark: SparkSession, source: Source) -> DataFrame:
     """Per supplying partner, how often fully stocked orders were still bought in just in time."""
     tables = open_tables(spark, source)
     old = old_order_availability(tables).select(text_order_id(), all_available().alias("old"))
-    new = new_order_availability(tables).select(
+    new = new_order_availability(tables["child_orders"]).select(
         F.col("external_id").alias("order_id"), all_available().alias("new")
     )
     stocked = (

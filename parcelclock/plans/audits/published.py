@@ -1,4 +1,4 @@
-"""Audits of the report as its readers see it: where it has gaps, and how much it still moves."""
+"""Audits of the report as its readers see it: its gaps, and how much it still moves."""
 
 from datetime import timedelta
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parcelclock.entities.shipments import is_breached, reported_outcomes
-from parcelclock.functions.flags import label_ladder
+from parcelclock.functions.flags import label_ladder, ratio
 from parcelclock.functions.times import day_of
 from parcelclock.plans.report.full import priority_report
 from parcelclock.plans.report.lookups import ReportSources
@@ -58,6 +58,33 @@ def report_restatements(
     )
 
 
+def unjudged_orders(
+    spark: SparkSession, source: Source, window: Lookback = DEFAULT_WINDOW
+) -> DataFrame:
+    """Per placement day, why orders have no verdict, and the breach rate if the overdue counted.
+
+    The report judges only deliveries, so a parcel that never arrives is never a breach.
+    """
+    verdict, overdue = F.col("verdict"), day_of("deadline") <= window.as_of
+    states = {
+        "breached": verdict == "breached",
+        "adhered": verdict == "adhered",
+        "cancelled": F.col("cancelled"),
+        "no_deadline": F.isnull("deadline"),
+        "overdue": overdue,
+        "not_yet_due": ~overdue,
+    }
+    judged, missed = F.col("breached") + F.col("adhered"), F.col("breached") + F.col("overdue")
+    return (
+        _verdicts(open_tables(spark, source), window)
+        .withColumn("state", label_ladder(states))
+        .groupBy("order_date")
+        .agg(*(F.count_if(F.col("state") == state).alias(state) for state in states))
+        .withColumn("breach_rate", ratio("breached", judged))
+        .withColumn("rate_with_overdue", ratio(missed, judged + F.col("overdue")))
+    )
+
+
 def _verdicts(tables: Tables, window: Lookback) -> DataFrame:
     late = F.bool_or(is_breached())
     return (
@@ -66,5 +93,7 @@ def _verdicts(tables: Tables, window: Lookback) -> DataFrame:
         .agg(
             day_of(F.min("order_placed_at")).alias("order_date"),
             label_ladder({"breached": late, "adhered": ~late}, "unknown").alias("verdict"),
+            F.max("deadline").alias("deadline"),
+            F.bool_or(F.isnotnull("min_cancelled_time")).alias("cancelled"),
         )
     )

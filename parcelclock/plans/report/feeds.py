@@ -33,7 +33,7 @@ def child_order_availability(
     spark: SparkSession, source: Source, window: Lookback = DEFAULT_WINDOW
 ) -> DataFrame:
     """Each new-system order's distinct recent products, those in stock, and whether all were."""
-    return new_order_availability(open_tables(spark, source), window)
+    return new_order_availability(open_tables(spark, source)["child_orders"], window)
 
 
 def flatten_child_commitments(spark: SparkSession, source: Source) -> DataFrame:

@@ -5,6 +5,7 @@ layout each has a table of its own, as the source databases export them. The rep
 """
 
 from abc import ABC, abstractmethod
+from functools import cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,7 +32,8 @@ class Layout(ABC):
     """Flat rows of what the old and the new order system record, for one window."""
 
     def __init__(self, tables: Tables, window: Lookback):
-        self.tables = tables
+        # Several details lie in the same table, whose files need listing only once.
+        self._table = cache(tables.__getitem__)
         self.window = window
 
     @abstractmethod
@@ -71,7 +73,7 @@ class Layout(ABC):
         """Delivery tasks with their shipment, trip and ``latest_task_flag``."""
 
     def _recent(self, name: str) -> DataFrame:
-        return self.window.scan(self.tables[name]).drop("dt")
+        return self.window.scan(self._table(name)).drop("dt")
 
 
 class NestedLayout(Layout):
@@ -101,13 +103,13 @@ class NestedLayout(Layout):
         return self._recent("child_orders").withColumn("cashback", F.explode_outer(breach_offers()))
 
     def new_stock(self) -> DataFrame:
-        return new_order_availability(self.tables, self.window)
+        return new_order_availability(self._table("child_orders"), self.window)
 
     def task_flags(self) -> DataFrame:
         return self._recent("trip_tasks")
 
     def _checkout_list(self, name: str) -> DataFrame:
-        return self.tables["customer_orders"].select("order_id", F.inline(name))
+        return self._table("customer_orders").select("order_id", F.inline(name))
 
 
 class FlatLayout(Layout):
@@ -120,7 +122,7 @@ class FlatLayout(Layout):
         return self._recent("order_calls")
 
     def old_charges(self) -> DataFrame:
-        return self.window.scan(self.tables["order_charges"], by="created_at")
+        return self.window.scan(self._table("order_charges"), by="created_at")
 
     def old_cashbacks(self) -> DataFrame:
         return self._recent("order_cashbacks")
@@ -144,7 +146,7 @@ class FlatLayout(Layout):
         items = self._recent("child_items").withColumnRenamed("child_order_id", "id")
         stocked = F.col("fulfilability") == IN_STOCK
         counts = distinct_counts(items, ["id"], "item_id", "total_ucodes", green_ucodes=stocked)
-        counted = self.tables["child_orders"].join(counts, "id", "left")
+        counted = self._table("child_orders").join(counts, "id", "left")
         return counted.withColumn("all_green_flag", flag(all_available()))
 
     def task_flags(self) -> DataFrame:

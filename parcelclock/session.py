@@ -42,6 +42,11 @@ def build_session(
     return builder.config(map=dict(overrides or {})).getOrCreate()
 
 
+def is_on_one_machine(spark: SparkSession) -> bool:
+    """Whether all of the session's executors share this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Apply session settings for the length of a block, then put back what was there."""

@@ -21,7 +21,7 @@ class Lookback:
     """Everything from ``days`` days before ``as_of``, that first day included.
 
     A live run takes whatever has been filed, so the window has no end. To replay a past date, set
-    ``closed``: it hides what was filed after ``as_of``. The bounds are literals, so they prune
+    ``closed``, which ends the window with ``as_of``. The bounds are literals, so they prune
     partitions and reach the file readers.
     """
 

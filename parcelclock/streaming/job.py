@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from parcelclock.paths import Folder, job_folder
-from parcelclock.session import settings, side_by_side
+from parcelclock.session import is_on_one_machine, settings, side_by_side
 from parcelclock.sinks.keyed import KeyedTable
 from parcelclock.sources import FolderTables
 
@@ -66,7 +66,7 @@ class StreamJob(ABC):
         trigger = {"processingTime": every} if every else {"availableNow": True}
         queries: list[StreamingQuery] = []
         try:
-            with settings(self.spark, _STREAM_SETTINGS):
+            with settings(self.spark, _stream_settings(self.spark)):
                 for name, writer in self._writers().items():
                     checkpoint = str(self.folder / "checkpoints" / name)
                     queries.append(writer.trigger(**trigger).start(checkpointLocation=checkpoint))
@@ -106,3 +106,11 @@ class StreamJob(ABC):
         """The loss of rows is kept on file, so that a restart cannot paper over it."""
         if reason := (self.folder / _INCOMPLETE).read_text():
             raise ArrivedOutOfOrder(reason)
+
+
+def _stream_settings(spark: SparkSession) -> dict[str, str]:
+    """Spark opens a state store for each shuffle partition; one machine needs one per core."""
+    if not is_on_one_machine(spark):
+        return _STREAM_SETTINGS
+    cores = spark.sparkContext.defaultParallelism
+    return _STREAM_SETTINGS | {"spark.sql.shuffle.partitions": str(cores)}

@@ -13,6 +13,13 @@ from tests.support.tables import add_files, messy_tables, write_tables
 
 pytest.register_assert_rewrite("tests.support.compare")
 
+# These make small inputs take the plans of large ones: no broadcast, and repeated keys are hot.
+LARGE_INPUT_PLANS = {
+    LARGE_INPUT_BYTES: "0",
+    HOT_KEY_ROWS: "2",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
@@ -32,9 +39,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
-    """Make small inputs take the plans of large ones: no broadcast, and repeated keys are hot."""
-    no_broadcast = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with settings(spark, {LARGE_INPUT_BYTES: "0", HOT_KEY_ROWS: "2"} | no_broadcast):
+    """Run a test under the plans of large inputs."""
+    with settings(spark, LARGE_INPUT_PLANS):
         yield
 
 
@@ -59,7 +65,13 @@ def no_data(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Pa
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="session")
+def folders(sample_data, messy_data: Path, no_data: Path) -> dict[str, Path]:
+    """The three kinds of input folder."""
+    return {"sample": sample_data("sf0.01"), "messy": messy_data, "empty": no_data}
+
+
 @pytest.fixture(params=["sample", "messy", "empty"])
-def any_data(request: pytest.FixtureRequest, sample_data, messy_data: Path, no_data: Path) -> Path:
+def any_data(request: pytest.FixtureRequest, folders: dict[str, Path]) -> Path:
     """Each kind of input folder in turn."""
-    return {"sample": sample_data("sf0.01"), "messy": messy_data, "empty": no_data}[request.param]
+    return folders[request.param]

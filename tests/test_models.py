@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from parcelclock.models.breach_risk import BreachRiskModel, breach_risk_model
-from parcelclock.models.delay_effects import adjusted_delay_effects
+from parcelclock.models.delay_effects import adjusted_delay_effects, ridge_effects
 from parcelclock.models.delivery_time import DeliveryTimeModel, delivery_time_model
 from parcelclock.models.examples import placed_orders
 from parcelclock.models.service_tiers import pincode_service_clusters, with_tiers
@@ -117,6 +117,14 @@ def test_delay_effects_solve_the_penalised_least_squares_exactly(spark, any_data
     assert_same_rows(adjusted_delay_effects(spark, any_data), expected)
 
 
+def test_delay_effects_of_more_levels_than_one_pass_can_solve(spark):
+    cells = spark.range(0, 4_200, numPartitions=2).selectExpr(
+        "array(string(id)) AS levels", "1 + id div 2 % 3 AS weight", "id % 2 - 0.5D AS label"
+    )
+    for level, weight, effect in rows_of(ridge_effects(cells, penalty=10.0)):
+        assert effect == pytest.approx((int(level) % 2 - 0.5) * weight / (weight + 10), rel=1e-6)
+
+
 DAILY_ORDERS = """
     SELECT delivery_city_name, order_placed_at::DATE AS day, count(DISTINCT order_id) AS orders
     FROM priority_rows
