@@ -51,10 +51,8 @@ def _list(options: Namespace) -> None:
 
 def _report(options: Namespace) -> None:
     """Stage the helper tables, publish the report, and show its control totals."""
-    if options.flat and options.strict_keys:
-        raise SystemExit("--strict-keys audits the nested layout only")
     spark = _session(options)
-    tables = _tables(spark, options, flat=options.flat)
+    tables = _tables(spark, options)
     if options.strict_keys:
         window = Lookback(options.as_of, options.days, closed=options.replay)
         lookup_key_audit(spark, tables, window, strict=True)
@@ -84,9 +82,7 @@ def _query(options: Namespace) -> None:
         "split_day": options.split_day,
         "folder": options.folder,
     }
-    taken = inspect.signature(query).parameters
-    given = {name: value for name, value in offered.items() if name in taken and value is not None}
-    result = query(spark, _tables(spark, options), **given)
+    result = query(spark, _tables(spark, options), **_taken_by(query, offered))
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -98,7 +94,9 @@ def _stream(options: Namespace) -> None:
     spark = _session(options)
     limits = {"maxBytesPerTrigger": options.batch_bytes} if options.batch_bytes else {}
     tables = FolderTables(spark, options.source, options.format, limits)
-    STREAMS[options.name](spark, tables, options.folder).run(options.every)
+    job = STREAMS[options.name]
+    slack = _taken_by(job, {"slack_days": options.slack_days})
+    job(spark, tables, options.folder, **slack).run(options.every)
 
 
 def _ingest(options: Namespace) -> None:
@@ -114,12 +112,18 @@ def _compact(options: Namespace) -> None:
     print(f"rewrote {len(compact(table))} days")
 
 
+def _taken_by(function: Callable, offered: dict) -> dict:
+    """The arguments that were given and that a function has a parameter for."""
+    taken = inspect.signature(function).parameters
+    return {name: value for name, value in offered.items() if name in taken and value is not None}
+
+
 def _session(options: Namespace) -> SparkSession:
     return SparkSession.getActiveSession() or build_session(options.master)
 
 
-def _tables(spark: SparkSession, options: Namespace, flat: bool = False) -> Tables:
-    schemas = FLAT_SCHEMAS if flat else SCHEMAS
+def _tables(spark: SparkSession, options: Namespace) -> Tables:
+    schemas = FLAT_SCHEMAS if options.flat else SCHEMAS
     if options.database:
         return DatabaseTables(spark, options.database, schemas=schemas)
     return FolderTables(spark, options.source, options.format, schemas=schemas)
@@ -142,7 +146,6 @@ def _parser() -> ArgumentParser:
     report.add_argument("--folder", required=True, help="where the staged and published tables lie")
     report.add_argument("--table", help="publish to this catalog table instead")
     switches = {
-        "--flat": "the source has a table for each detail of an order",
         "--keep-history": "replace only the window's days of placement",
         "--resume": "keep the helper tables that a stopped run had finished",
         "--replay": "end the window with the as-of date",
@@ -167,6 +170,7 @@ def _parser() -> ArgumentParser:
     stream.add_argument("--folder", required=True, help="where the tables and checkpoints lie")
     stream.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
     stream.add_argument("--batch-bytes", help="the most input for one batch, such as 500g")
+    stream.add_argument("--slack-days", type=int, help="how far log files may trail the newest day")
 
     ingest = command("ingest", _ingest)
     ingest.add_argument("--landing", required=True, help="ORC files, partitioned by dt")
@@ -185,6 +189,7 @@ def _add_source_and_window(parser: ArgumentParser) -> None:
     source.add_argument("--source", help="a folder with a <name>.<format> for each table")
     source.add_argument("--database", help="a catalog database with the tables")
     parser.add_argument("--format", default="parquet")
+    parser.add_argument("--flat", action="store_true", help="each detail of an order has a table")
     today = local_now().date()
     parser.add_argument("--as-of", type=date.fromisoformat, default=today, help="today by default")
     parser.add_argument("--days", type=int, default=LOOKBACK_DAYS, help="how far to look back")

@@ -35,20 +35,17 @@ def lookup_join(
     """
     if how not in ("left", "inner"):
         raise ValueError(f"a lookup is a left or an inner join, not {how!r}")
+    if shared := set(rows.columns) & set(lookup.columns) - {on}:
+        raise ValueError(f"both sides have {', '.join(sorted(shared))}")
     if expect_unique:
         require_unique(lookup, on)
     large_lookup = is_large(lookup)
     if not large_lookup and not is_large(rows):
         return rows.join(lookup, on, how)
 
-    own_columns = [name for name in rows.columns if name != on]
-    columns = [on, *own_columns, *(name for name in lookup.columns if name != on)]
+    columns = [on, *(name for name in rows.columns + lookup.columns if name != on)]
     lookup = lookup.withColumnRenamed(on, _KEY).where(F.isnotnull(_KEY))
-    # The second term adds nothing to the match. It scatters rows with a null key, and it gives
-    # both sides a shuffle of their own, which Spark can then split.
-    lane = F.when(F.isnull(on), F.hash(*own_columns[:1], on)).otherwise(F.hash(on))
-    match = (F.col(on) == F.col(_KEY)) & (lane == F.hash(_KEY))
-
+    match = _splittable_match(rows, lookup, on)
     may_fan_out = how == "left" and large_lookup and not (unique or expect_unique)
     hot = hot_keys(lookup, _KEY) if may_fan_out else []
     if hot:
@@ -56,12 +53,25 @@ def lookup_join(
     return rows.join(lookup, match, how).select(columns)
 
 
+def _splittable_match(rows: DataFrame, lookup: DataFrame, on: str) -> Column:
+    """Equal keys, and equal hashes of them.
+
+    The hashes add nothing to the match. They give both sides a shuffle of their own, which Spark
+    can then split, and they scatter the rows with a null key by another of their columns.
+    """
+    key_type = rows.select(on).union(lookup.select(_KEY)).schema[0].dataType
+    sought, held = F.col(on).cast(key_type), F.col(_KEY).cast(key_type)
+    scatter_by = next((name for name in rows.columns if name != on), on)
+    lane = F.when(F.isnull(on), F.hash(scatter_by)).otherwise(F.hash(sought))
+    return (sought == held) & (lane == F.hash(held))
+
+
 def _salted_left_join(
     rows: DataFrame, lookup: DataFrame, on: str, match: Column, hot: list
 ) -> DataFrame:
     """Deal each hot key's lookup rows over all tasks, and send the rows that seek it to each."""
     salts = max(shuffle_partitions(rows.sparkSession), _FEWEST_SALTS)
-    # The input partition parts identical rows, and a retried task deals the same salts again.
+    # Identical rows differ by their input partition, and a retried task deals the same salts.
     salt = F.pmod(F.hash(F.spark_partition_id(), *lookup.columns), F.lit(salts))
     dealt = lookup.withColumn(_SALT, F.when(F.col(_KEY).isin(hot), salt).otherwise(0))
     last_copy = F.when(F.col(on).isin(hot), salts - 1).otherwise(0)

@@ -14,6 +14,7 @@ from parcelclock.operators.counting import distinct_counts
 from parcelclock.operators.joins import lookup_join
 from parcelclock.operators.keys import RepeatedKey, heavy_hitters, key_profile
 from parcelclock.operators.unions import harmonize, union_all
+from parcelclock.plans.report.layouts import layout_of
 from parcelclock.plans.report.lookups import ReportSources
 from parcelclock.sources import DEFAULT_WINDOW, Lookback, Source, open_tables
 
@@ -31,12 +32,13 @@ def lookup_key_audit(
 ) -> DataFrame:
     """Null and repeated keys in each of the report's lookups. ``strict`` fails on any repeat."""
     tables = open_tables(spark, source)
+    layout = layout_of(tables, window)
     lookups = {
         "shipments.reference_id": window.scan(tables["shipments"]),
         "warehouse_orders.external_order_id": window.scan(tables["warehouse_orders"]),
-        "customer_orders.order_id": window.scan(tables["customer_orders"]),
+        "customer_orders.order_id": layout.customers(),
         "child_orders.external_id": window.scan(tables["child_orders"]),
-        "trip_tasks.shipment_id": window.scan(tables["trip_tasks"]).where("latest_task_flag = 1"),
+        "trip_tasks.shipment_id": layout.task_flags().where("latest_task_flag = 1"),
         "partners.partner_id": tables["partners"],
     }
     audit = union_all(

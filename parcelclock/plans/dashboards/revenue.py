@@ -10,7 +10,6 @@ from parcelclock.entities.shipments import is_breached, reported_outcomes
 from parcelclock.entities.warehouse import with_warehouse_facts
 from parcelclock.functions.flags import label_ladder, or_zero
 from parcelclock.functions.times import week_start
-from parcelclock.operators.counting import distinct_counts
 from parcelclock.operators.joins import lookup_join
 from parcelclock.operators.unions import union_all
 from parcelclock.sources import DEFAULT_WINDOW, Lookback, Source, open_tables
@@ -27,20 +26,19 @@ def customer_segment_summary(spark: SparkSession, source: Source) -> DataFrame:
         "order_id AS parent_order_id", "tenant", "user_type_monthly", "loyalty_order"
     )
     rows = lookup_join(priority_orders(tables), checkouts.distinct(), "parent_order_id")
-    rows = rows.withColumn("new_old_user_flag", user_age_label())
-
-    counts = distinct_counts(
-        rows, segment, "order_id", "orders", cancelled=F.isnotnull("min_cancelled_time")
-    )
-    values = with_warehouse_facts(
-        rows.select(*segment, "external_order_id").distinct(),
-        tables["warehouse_orders"],
-        gmv=F.max("total_amount"),
-    )
-    return union_all([counts, values]).groupBy(segment).agg(
-        F.sum("orders").alias("orders"),
-        F.sum("cancelled").alias("cancelled"),
-        as_total(F.sum("gmv")).alias("gmv"),
+    rows = with_warehouse_facts(rows, tables["warehouse_orders"], gmv=F.max("total_amount"))
+    # One pass gives a row per order and a row per warehouse order, each with the other id null.
+    ids = ("order_id", "external_order_id")
+    return (
+        rows.withColumn("new_old_user_flag", user_age_label())
+        .groupingSets([(*segment, kept) for kept in ids], *segment, *ids)
+        .agg(F.min("min_cancelled_time").alias("cancelled_at"), F.max("gmv").alias("gmv"))
+        .groupBy(segment)
+        .agg(
+            F.count("order_id").alias("orders"),
+            F.count_if(F.isnotnull("order_id") & F.isnotnull("cancelled_at")).alias("cancelled"),
+            as_total(F.sum(F.when(F.isnotnull("external_order_id"), F.col("gmv")))).alias("gmv"),
+        )
     )
 
 

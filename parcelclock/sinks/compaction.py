@@ -15,6 +15,11 @@ from parcelclock.sinks.tables import FolderTable
 _SAFETY_COPIES = "_compaction"
 _COMPLETE, _SETTLED = "_complete", "_settled"
 
+# Files that average this share of the target size are not worth rewriting.
+_NEAR_THE_TARGET = 0.75
+# Merged files compress better than their parts, so a day may turn out to fit in fewer still.
+_MOST_PASSES = 3
+
 FilesPerDay = dict[date | None, int]
 
 
@@ -28,7 +33,7 @@ def file_sizes(table: FolderTable) -> DataFrame:
 
 
 def compact(table: FolderTable) -> set[date | None]:
-    """Rewrite the days that would fit in fewer files of the target size, and return those days.
+    """Rewrite the days with several small files toward the target size, and return those days.
 
     Spark replaces a day by dropping its folder and then moving the new one in, so a stop between
     the two would lose the day. The rows are therefore copied aside first, and the next call
@@ -36,19 +41,22 @@ def compact(table: FolderTable) -> set[date | None]:
     """
     _restore_damaged_days(table)
     rewritten: set[date | None] = set()
-    while plan := _plan(table):
-        _rewrite(table, plan)
+    for _ in range(_MOST_PASSES):
+        plan = _plan(table)
+        if plan:
+            _rewrite(table, plan)
         rewritten.update(plan)
-        # Merged files compress better than their parts, so a day may now fit in fewer still.
-        if max(plan.values()) == 1:
+        if all(files == 1 for files in plan.values()):
             break
     return rewritten
 
 
 def _plan(table: FolderTable) -> FilesPerDay:
     """The number of files that each fragmented day should have: one entry a day at most."""
-    needed = F.greatest(F.round(F.col("bytes") / table.target_bytes).cast("int"), F.lit(1))
-    return dict(file_sizes(table).where(F.col("files") > needed).select("dt", needed).collect())
+    files, full_files = F.col("files"), F.col("bytes") / table.target_bytes
+    fragmented = file_sizes(table).where((files > 1) & (full_files / files < _NEAR_THE_TARGET))
+    needed = F.greatest(F.round(full_files).cast("int"), F.lit(1))
+    return dict(fragmented.select("dt", needed).collect())
 
 
 def _rewrite(table: FolderTable, plan: FilesPerDay) -> None:

@@ -91,7 +91,13 @@ class DatabaseTables(_DeclaredTables):
         self.names = {name: f"{database}.{name}" for name in schemas} | dict(elsewhere or {})
 
     def __getitem__(self, name: str) -> DataFrame:
-        table = self.spark.table(self.names[name])
+        return self._declared(name, self.spark.table(self.names[name]))
+
+    def stream(self, name: str) -> DataFrame:
+        """A table as a stream of its rows, present and future."""
+        return self._declared(name, self.spark.readStream.table(self.names[name]))
+
+    def _declared(self, name: str, table: DataFrame) -> DataFrame:
         require_columns(table.schema, self.schemas[name], self.names[name])
         return table.select(parse_schema(self.schemas[name]).names)
 

@@ -11,9 +11,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from parcelclock.paths import Folder, job_folder
 from parcelclock.session import is_on_one_machine, settings, side_by_side
 from parcelclock.sinks.keyed import KeyedTable
-from parcelclock.sources import FolderTables
+from parcelclock.sources import DatabaseTables, FolderTables, open_tables
 
-StreamSource = Folder | FolderTables
+StreamSource = Folder | FolderTables | DatabaseTables
 
 # State lives on disk, so it is not bounded by the heap. Nothing is emitted on a watermark alone,
 # so there is no need for batches without data.
@@ -45,7 +45,7 @@ class StreamJob(ABC):
 
     def __init__(self, spark: SparkSession, source: StreamSource, folder: Folder | None = None):
         self.spark = spark
-        self.tables = source if isinstance(source, FolderTables) else FolderTables(spark, source)
+        self.tables = open_tables(spark, source)
         self.folder = job_folder(spark, self.name, folder)
 
     @abstractmethod
@@ -78,13 +78,12 @@ class StreamJob(ABC):
         return self.result()
 
     def _share_out(self, batch: DataFrame, batch_id: int, shares: Mapping[KeyedTable, str]) -> None:
-        """Upsert into each table the rows that meet its condition, reading the batch only once."""
-        batch.persist()
-        try:
-            upserts = (partial(t.upsert, batch.where(rows), batch_id) for t, rows in shares.items())
-            side_by_side(self.spark, upserts)
-        finally:
-            batch.unpersist()
+        """Upsert into each table the batch's rows that meet its condition, side by side."""
+        upserts = [
+            partial(table.upsert, batch.where(condition), batch_id)
+            for table, condition in shares.items()
+        ]
+        side_by_side(self.spark, upserts)
 
     def _writers(self) -> dict[str, DataStreamWriter]:
         changes = self.arrivals().writeStream.outputMode("update")
@@ -92,15 +91,16 @@ class StreamJob(ABC):
 
     def _has_ended(self, query: StreamingQuery) -> bool:
         """Wait a little for a query, and fail if its watermark has cost it any rows."""
-        ended = query.awaitTermination(_CHECK_EVERY_SECONDS)
-        for progress in query.recentProgress:
-            if any(state.numRowsDroppedByWatermark for state in progress.stateOperators):
-                (self.folder / _INCOMPLETE).write_text(
-                    f"batch {progress.batchId} held rows of a filing day that was already closed; "
-                    "rebuild in a new folder with more slack_days"
-                )
-        self._require_complete()
-        return bool(ended)
+        try:
+            return bool(query.awaitTermination(_CHECK_EVERY_SECONDS))
+        finally:
+            for progress in query.recentProgress:
+                if any(state.numRowsDroppedByWatermark for state in progress.stateOperators):
+                    (self.folder / _INCOMPLETE).write_text(
+                        f"batch {progress.batchId} held rows of a filing day that was already "
+                        "closed; rebuild in a new folder with more slack_days"
+                    )
+            self._require_complete()
 
     def _require_complete(self) -> None:
         """The loss of rows is kept on file, so that a restart cannot paper over it."""

@@ -46,6 +46,8 @@ def test_a_large_day_is_cut_into_files_near_the_target(spark, tmp_path):
     sizes = [file.stat().st_size for file in tmp_path.glob("dt=*/*.parquet")]
     assert len(sizes) > 1 and all(200_000 < size < 400_000 for size in sizes)
     assert rows_of(table.read(), "order_id") == rows_of(rows)
+    one_file_fewer = sum(sizes) // (len(sizes) - 1) - 1_000
+    assert compact(FolderTable(spark, tmp_path, target_bytes=one_file_fewer)) == set()
 
 
 def test_a_day_lost_in_a_stop_comes_back(spark, table):

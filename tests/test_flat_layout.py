@@ -6,6 +6,7 @@ from decimal import Decimal
 import pytest
 
 from parcelclock.jobs.nightly import run_report
+from parcelclock.plans.audits.keys import lookup_key_audit
 from parcelclock.plans.report import sections
 from parcelclock.sources import DEFAULT_AS_OF, FLAT_SCHEMAS, FolderTables
 from tests.support.compare import rows_of
@@ -91,6 +92,11 @@ def test_stock_goes_by_recent_items_of_children_of_any_day(spark, flat):
     assert flags == [("7", 0), ("A", 0), ("B", 0), ("C", 1)]
 
 
+def test_the_key_audit_finds_the_same_lookups(spark, flat):
+    rows = dict(rows_of(lookup_key_audit(spark, flat, strict=True), "lookup", "row_count"))
+    assert rows["customer_orders.order_id"] == rows["trip_tasks.shipment_id"] == 1
+
+
 def test_the_nightly_job(spark, flat, tmp_path):
     report = run_report(spark, flat, tmp_path, DEFAULT_AS_OF)
     others = [(name, None, None) for name in "AABC"]

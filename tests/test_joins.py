@@ -42,6 +42,12 @@ def test_large_inputs_give_the_rows_of_a_plain_join(spark, as_if_large, how):
     assert_same_rows(joined, rows.join(lookup, "k", how))
 
 
+def test_large_inputs_match_keys_of_different_widths(spark, as_if_large):
+    rows = frame(spark, "k int", [(1,), (2,)])
+    lookup = frame(spark, "k bigint, b int", [(1, 5), (2**40, 6)])
+    assert rows_of(lookup_join(rows, lookup, "k")) == [(1, 5), (2, None)]
+
+
 def test_a_hot_key_of_the_lookup_is_dealt_over_the_tasks(spark, as_if_large):
     seekers = spark.range(1_000).selectExpr("id AS k", "id AS seeker")
     with settings(spark, SMALL_TASKS | {HOT_KEY_ROWS: "1000"}):
@@ -72,7 +78,9 @@ def test_a_lookup_can_be_required_to_be_unique(spark):
         lookup_join(rows, unique.union(unique), "k", expect_unique=True)
 
 
-def test_other_kinds_of_join_are_refused(spark):
+def test_other_kinds_of_join_and_clashing_columns_are_refused(spark):
+    with pytest.raises(ValueError, match="both sides have b"):
+        lookup_join(frame(spark, "k int, b int", []), frame(spark, "k int, b int", []), "k")
     with pytest.raises(ValueError, match="left or an inner"):
         lookup_join(spark.range(1), spark.range(1), "id", "full")
 

@@ -6,7 +6,7 @@ import pytest
 
 from parcelclock.catalog import QUERIES, STREAMS
 from parcelclock.paths import SharedPath
-from parcelclock.sources import FolderTables
+from parcelclock.sources import DatabaseTables, FolderTables, open_tables
 from parcelclock.streaming.completions import TaskCompletions
 from parcelclock.streaming.job import ArrivedOutOfOrder
 from parcelclock.streaming.overdue import OverdueOrders
@@ -65,6 +65,16 @@ def test_three_batches_with_a_stop_before_and_a_stop_after_a_commit(spark, tmp_p
     assert_matches_spec(final, f"stream_{name}", source)
 
 
+@pytest.mark.parametrize("place", ["folder", "catalog"])
+def test_a_source_that_is_split_by_day(spark, messy_data, tmp_path, place):
+    folder = FolderTables(spark, tmp_path)
+    logs = open_tables(spark, messy_data)["task_logs"]
+    logs.write.saveAsTable(f"logs_by_{place}", partitionBy="dt", path=str(folder.path("task_logs")))
+    catalog = DatabaseTables(spark, "default", {"task_logs": f"logs_by_{place}"})
+    hours = HourlyTaskStatus(spark, folder if place == "folder" else catalog).run()
+    assert_matches_spec(hours, "stream_hourly_task_status", messy_data)
+
+
 @pytest.fixture
 def source(spark, tmp_path):
     return write_tables(tmp_path / "in")
