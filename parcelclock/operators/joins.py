@@ -1,18 +1,19 @@
 """Lookup joins that stay spread over the cluster when one key holds a large share of the rows.
 
-Spark splits a skewed join partition by itself, with two gaps. It cannot when one side arrives
-already partitioned, as a lookup aggregated by its key does, and it never splits the right side
-of a left join. ``lookup_join`` closes both. It hints no broadcast: Spark chooses one from
-measured sizes, and shuffles beyond them.
+Spark splits a skewed join partition by itself, with three gaps. It cannot when one side arrives
+already partitioned, as a lookup aggregated by its key does. It never splits the right side of a
+left join. And it goes by compressed bytes, so it overlooks copies of one row. ``lookup_join``
+closes them. It hints no broadcast: Spark chooses one from measured sizes, and shuffles beyond them.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from parcelclock.functions.flags import among
 from parcelclock.operators.keys import require_unique
 from parcelclock.operators.skew import hot_keys, is_large, shuffle_partitions
 
-_KEY, _SALT, _COPY = "_lookup_key", "_lookup_salt", "_lookup_copy"
+_KEY, _ROW_SALT, _LOOKUP_SALT = "_lookup_key", "_row_salt", "_lookup_salt"
 
 # Salts are hashed to tasks, so a few of them would fall unevenly.
 _FEWEST_SALTS = 128
@@ -26,16 +27,22 @@ def lookup_join(
     *,
     unique: bool = False,
     expect_unique: bool = False,
+    rows_from: DataFrame | None = None,
 ) -> DataFrame:
     """The result of ``rows.join(lookup, on, how)`` for a left or inner join, safe against skew.
 
-    Repeated lookup keys multiply rows, and null keys match nothing. Pass ``unique`` for a lookup
-    that has one row per key by construction; it saves the search for hot keys, the one step that
-    runs a job when the inputs are large. ``expect_unique`` checks instead, and fails on a repeat.
+    Repeated lookup keys multiply rows, and null keys match nothing. A large lookup is sampled for
+    hot keys, which runs a job.
+
+    Args:
+        unique: The lookup has one row per key by construction, and need not be sampled.
+        expect_unique: Check that it has, and fail on a repeat.
+        rows_from: The table behind the rows, if they may hold many copies. It is sampled too,
+            which is cheaper than sampling rows that have been through other joins.
     """
     if how not in ("left", "inner"):
         raise ValueError(f"a lookup is a left or an inner join, not {how!r}")
-    if shared := set(rows.columns) & set(lookup.columns) - {on}:
+    if shared := (set(rows.columns) & set(lookup.columns)) - {on}:
         raise ValueError(f"both sides have {', '.join(sorted(shared))}")
     if expect_unique:
         require_unique(lookup, on)
@@ -46,11 +53,19 @@ def lookup_join(
     columns = [on, *(name for name in rows.columns + lookup.columns if name != on)]
     lookup = lookup.withColumnRenamed(on, _KEY).where(F.isnotnull(_KEY))
     match = _splittable_match(rows, lookup, on)
-    may_fan_out = how == "left" and large_lookup and not (unique or expect_unique)
-    hot = hot_keys(lookup, _KEY) if may_fan_out else []
-    if hot:
-        return _salted_left_join(rows, lookup, on, match, hot).select(columns)
-    return rows.join(lookup, match, how).select(columns)
+    may_fan_out = how == "left" and not (unique or expect_unique)
+    hot_in_lookup = hot_keys(lookup, _KEY) if large_lookup and may_fan_out else []
+    hot_in_rows = hot_keys(rows_from, on) if large_lookup and rows_from is not None else []
+    if not hot_in_lookup and not hot_in_rows:
+        return rows.join(lookup, match, how).select(columns)
+
+    # A hot key's rows are dealt over all tasks, and the other side's rows of it go to each.
+    hot_in_rows = list(set(hot_in_rows) - set(hot_in_lookup))
+    rows = _salted(rows, on, _ROW_SALT, deal=hot_in_rows, copy=hot_in_lookup, by=[])
+    lookup = _salted(lookup, _KEY, _LOOKUP_SALT, hot_in_lookup, hot_in_rows, by=lookup.columns)
+    joined = rows.join(lookup, match & (F.col(_ROW_SALT) == F.col(_LOOKUP_SALT)), how)
+    # A key that is hot in the lookup has a match, so a copy that found none is no unmatched row.
+    return joined.where(F.isnotnull(_KEY) | ~among(on, hot_in_lookup)).select(columns)
 
 
 def _splittable_match(rows: DataFrame, lookup: DataFrame, on: str) -> Column:
@@ -66,16 +81,13 @@ def _splittable_match(rows: DataFrame, lookup: DataFrame, on: str) -> Column:
     return (sought == held) & (lane == F.hash(held))
 
 
-def _salted_left_join(
-    rows: DataFrame, lookup: DataFrame, on: str, match: Column, hot: list
-) -> DataFrame:
-    """Deal each hot key's lookup rows over all tasks, and send the rows that seek it to each."""
-    salts = max(shuffle_partitions(rows.sparkSession), _FEWEST_SALTS)
-    # Identical rows differ by their input partition, and a retried task deals the same salts.
-    salt = F.pmod(F.hash(F.spark_partition_id(), *lookup.columns), F.lit(salts))
-    dealt = lookup.withColumn(_SALT, F.when(F.col(_KEY).isin(hot), salt).otherwise(0))
-    last_copy = F.when(F.col(on).isin(hot), salts - 1).otherwise(0)
-    copied = rows.withColumn(_COPY, F.explode(F.sequence(F.lit(0), last_copy)))
-    joined = copied.join(dealt, match & (F.col(_COPY) == F.col(_SALT)), "left")
-    # A hot key is known to have a match, so a copy that found none is not an unmatched row.
-    return joined.where(F.isnotnull(_KEY) | (last_copy == 0))
+def _salted(side: DataFrame, key: str, name: str, deal: list, copy: list, by: list) -> DataFrame:
+    """Add a salt: one of many for the keys to ``deal``, every one for those to ``copy``, else 0.
+
+    Rows are dealt by their input partition and the ``by`` columns, so a retried task deals alike.
+    """
+    salts = max(shuffle_partitions(side.sparkSession), _FEWEST_SALTS)
+    dealt = F.pmod(F.hash(F.spark_partition_id(), *by), F.lit(salts))
+    own = F.when(among(key, deal), dealt).otherwise(0)
+    last = F.when(among(key, copy), salts - 1).otherwise(F.col(name))
+    return side.withColumn(name, own).withColumn(name, F.explode(F.sequence(name, last)))

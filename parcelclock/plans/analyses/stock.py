@@ -120,8 +120,9 @@ def availability_at_billing(spark: SparkSession, source: Source) -> DataFrame:
     billed_notes = lookup_join(notes, billing, "order_key", "inner")
 
     by_then = F.when(F.col("logged_at") <= F.col("billing_time"), F.col("logged_at"))
+    checks = tables["quantity_logs"]
     lines = (
-        lookup_join(tables["quantity_logs"], billed_notes, "medicine_notes_id", "inner")
+        lookup_join(checks, billed_notes, "medicine_notes_id", "inner", rows_from=checks)
         .groupBy("medicine_notes_id", "order_id", "billing_time", "ucode")
         .agg(
             F.bool_or(found_in_stock()).alias("ever"),

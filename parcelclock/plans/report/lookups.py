@@ -130,7 +130,8 @@ class ReportSources:
         return self.window.scan(self.tables[name])
 
 
-def _joined(rows: DataFrame, lookups: tuple[Lookup, ...]) -> DataFrame:
+def _joined(table: DataFrame, lookups: tuple[Lookup, ...]) -> DataFrame:
+    rows = table
     for lookup in lookups:
-        rows = lookup_join(rows, lookup.rows, lookup.key, unique=lookup.unique)
+        rows = lookup_join(rows, lookup.rows, lookup.key, unique=lookup.unique, rows_from=table)
     return rows

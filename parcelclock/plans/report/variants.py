@@ -102,4 +102,5 @@ def _shipments_across_references(orders: DataFrame, shipments: DataFrame) -> Dat
 
 def _order_shipments(tables: Tables, how: str) -> DataFrame:
     shipments = tables["shipments"].select("reference_id", "shipment_id", "delivered_time")
-    return lookup_join(priority_orders(tables), shipments, "reference_id", how)
+    orders = priority_orders(tables)
+    return lookup_join(orders, shipments, "reference_id", how, rows_from=orders)

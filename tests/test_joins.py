@@ -40,6 +40,9 @@ def test_large_inputs_give_the_rows_of_a_plain_join(spark, as_if_large, how):
     joined = lookup_join(rows, lookup, "k", how)
     assert joined.columns == ["k", "a", "b"]
     assert_same_rows(joined, rows.join(lookup, "k", how))
+    copied = rows.union(frame(spark, "a int, k int", [(0, 99), (0, 2)] * 10)).repartition(4)
+    salted = lookup_join(copied, lookup, "k", how, rows_from=copied)
+    assert_same_rows(salted, copied.join(lookup, "k", how))
 
 
 def test_large_inputs_match_keys_of_different_widths(spark, as_if_large):
@@ -63,6 +66,15 @@ def test_a_hot_key_of_the_rows_is_split_even_against_an_aggregate(spark, as_if_l
     assert "skew=true" in physical_plan(joined)
 
 
+def test_copies_of_one_row_are_dealt_over_the_tasks(spark, as_if_large):
+    number = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
+    rows = spark.range(0, 90_000, numPartitions=200).select(number.alias("k"))
+    lookup = spark.range(90_000).selectExpr("id AS k", "id AS found")
+    with settings(spark, {"spark.sql.adaptive.enabled": "false", HOT_KEY_ROWS: "1000"}):
+        assert largest_task_share(lookup_join(rows, lookup, "k")) > 1 / 3
+        assert largest_task_share(lookup_join(rows, lookup, "k", rows_from=rows)) < 0.2
+
+
 def test_rows_without_a_key_are_scattered(spark, as_if_large):
     lookup = spark.range(90_000).selectExpr("id AS k", "id AS found")
     with settings(spark, {"spark.sql.adaptive.enabled": "false"}):

@@ -11,6 +11,7 @@ from parcelclock.plans.report.lookups import ReportSources
 from parcelclock.session import settings
 from parcelclock.sources import DEFAULT_WINDOW, open_tables
 from tests.support.compare import physical_plan
+from tests.support.tables import order, shipment, write_tables
 
 PLANS = [name for name, query in QUERIES.items() if ".plans." in query.__module__]
 
@@ -48,3 +49,10 @@ def test_a_section_reads_only_its_own_part_of_a_nested_column(spark, messy_data)
     plan = physical_plan(QUERIES["report_priority_fees"](spark, messy_data))
     assert "charges_applicablevalue" in plan
     assert not re.findall("gratification|order_items|cashbacks", plan)
+
+
+def test_salting_copied_orders_reads_no_more_columns(spark, tmp_path, as_if_large):
+    source = write_tables(tmp_path, order_facts=[order()] * 3, shipments=[shipment()])
+    plan = physical_plan(QUERIES["report_promise_flags"](spark, source))
+    assert "_row_salt" in plan
+    assert not re.findall("partner_name|speinter_name", plan)
