@@ -1,0 +1,29 @@
+"""Tables between the steps of an operator, kept in the shared folder so that they outlive executors."""
+
+import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+from parcelclock.paths import scratch_folder, shared_folder
+from parcelclock.session import settings
+
+Store = Callable[[DataFrame], DataFrame]
+
+# Nothing reads a step's shuffle files once its table is written, so they need not wait for the
+# garbage collector.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Store]:
+    """A function that writes rows and reads them back. Its tables go when the block ends."""
+    with scratch_folder(shared_folder(spark)) as folder, settings(spark, _FREE_SHUFFLES):
+
+        def store(rows: DataFrame) -> DataFrame:
+            path = str(folder / uuid.uuid4().hex)
+            rows.write.parquet(path)
+            return spark.read.schema(rows.schema).parquet(path)
+
+        yield store
