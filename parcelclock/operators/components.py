@@ -4,11 +4,14 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from parcelclock.operators.joins import lookup_join
-from parcelclock.paths import stored
+from parcelclock.paths import Store, stored, workspace
+from parcelclock.session import settings
+
+_EDGES_AT_ONCE = 1_000_000
+_ADAPTIVE = {"spark.sql.adaptive.enabled": "true", "spark.sql.adaptive.skewJoin.enabled": "true"}
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -20,46 +23,61 @@ def connected_components(edges: DataFrame) -> DataFrame:
     grows with the logarithm of a component's size. Each pass is written to the shared folder, so a
     lost executor repeats no earlier one. A node with only a loop to itself is not listed.
     """
-    edges = edges.where("a != b")
+    with settings(edges.sparkSession, _ADAPTIVE), workspace(edges.sparkSession) as store:
+        *passes, labels = _passes(edges.select("a", "b").where("a != b").distinct(), store)
+        for roots in reversed(passes):
+            onward = labels.selectExpr("node AS root", "root AS final_root")
+            labels = roots.join(onward, "root", "left").select(
+                "node", F.coalesce("final_root", "root").alias("root")
+            )
+        return stored(labels, "components")
+
+
+def _passes(edges: DataFrame, store: Store) -> list[DataFrame]:
+    """For each pass, the ``root`` into which it merged each of its nodes."""
     passes: list[DataFrame] = []
     while not passes or not edges.isEmpty():
-        merges = stored(_merge_within_partitions(edges, seed=len(passes)), "merges")
-        roots = merges.groupBy("node").agg(F.min(F.struct("priority", "root")).root.alias("root"))
-        passes.append(roots)
+        # A node has one row for each partition that it lay in, so even a hub's window is small.
+        first = F.min(F.struct("priority", "root")).over(Window.partitionBy("node")).root
+        merges = _merge_within_partitions(edges, seed=len(passes)).repartition("node").distinct()
+        merges = store(merges.select("node", F.col("root").alias("other"), first.alias("root")))
+        passes.append(merges.where("other = root").drop("other"))
         # A node that several partitions merged differently ties their roots together.
-        tied = merges.selectExpr("node", "root AS other").join(roots, "node").where("other != root")
-        remaining = tied.selectExpr("other AS a", "root AS b").distinct()
-        edges = stored(remaining, "edges")
-
-    labels = passes.pop()
-    for roots in reversed(passes):
-        onward = labels.selectExpr("node AS root", "root AS final_root")
-        labels = lookup_join(roots, onward, "root", unique=True).select(
-            "node", F.coalesce("final_root", "root").alias("root")
-        )
-    return labels
+        edges = merges.where("other != root").selectExpr("other AS a", "root AS b")
+    return passes
 
 
 def _merge_within_partitions(edges: DataFrame, seed: int) -> DataFrame:
     """For each partition and node in it, the connected node of least priority."""
     a_priority, b_priority = (F.xxhash64(F.lit(seed), end) for end in ("a", "b"))
     kind = edges.schema["a"].dataType.simpleString()
-    # Rebalancing bounds the size of a partition: it splits the edges of a hot node.
+    # Rebalancing splits the edges of a hot node over several tasks.
     return (
         edges.withColumn("owner", F.when(a_priority > b_priority, F.col("a")).otherwise(F.col("b")))
         .hint("rebalance", "owner")
+        .sortWithinPartitions("owner")
         .select("a", "b", a_priority, b_priority)
-        .mapInArrow(_partition_merger(), f"node {kind}, root {kind}, priority bigint")
+        .mapInArrow(_partition_merger(_EDGES_AT_ONCE), f"node {kind}, root {kind}, priority bigint")
     )
 
 
-def _partition_merger() -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """The task's function, nested so that it travels by value and executors need no package."""
+def _partition_merger(most: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The task's function, nested so that it travels by value and executors need no package.
+
+    It holds about ``most`` edges at a time, and treats the next ones as another partition.
+    """
+
+    def merge_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in batches:
+            held.append(batch)
+            if sum(map(len, held)) >= most:
+                yield merge(held)
+                held = []
+        if held:
+            yield merge(held)
 
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = list(batches)
-        if not held:
-            return
+    def merge(held: list[pa.RecordBatch]) -> pa.RecordBatch:
         a, b, a_priority, b_priority = pa.Table.from_batches(held).columns
         ends = pa.concat_arrays(a.chunks + b.chunks).dictionary_encode()
         nodes, (left, right) = ends.dictionary, np.split(ends.indices.to_numpy(), 2)
@@ -79,6 +97,7 @@ def _partition_merger() -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Reco
             left, right = parent[left[apart]], parent[right[apart]]
 
         root = by_priority[parent[rank]]
-        yield pa.record_batch({"node": nodes, "root": nodes.take(root), "priority": priority[root]})
+        merged = {"node": nodes, "root": nodes.take(root), "priority": priority[root]}
+        return pa.record_batch(merged)
 
-    return merge
+    return merge_all

@@ -5,15 +5,20 @@ import os
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from parcelclock.session import is_on_one_machine
+from parcelclock.session import is_on_one_machine, settings
 
 Folder = str | os.PathLike
+Store = Callable[[DataFrame], DataFrame]
+
+# Nothing reads a step's shuffle files once its table is written, so they need not wait for the
+# garbage collector.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 class SharedPath(os.PathLike):
@@ -29,16 +34,23 @@ class SharedPath(os.PathLike):
     __fspath__ = __repr__ = __str__
 
     def __truediv__(self, name: str) -> "SharedPath":
-        return SharedPath(self.spark, f"{self}/{name}")
+        below = SharedPath(self.spark, f"{self}/{name}")
+        # Looking these up takes several calls into the JVM.
+        below._path_type, below._files = self._path_type, self._files
+        return below
 
     @property
     def name(self) -> str:
         """The last part of the path."""
         return self._text.rpartition("/")[2]
 
+    @cached_property
+    def _path_type(self):
+        return self.spark._jvm.org.apache.hadoop.fs.Path
+
     @cached_property
     def _path(self):
-        return self.spark._jvm.org.apache.hadoop.fs.Path(self._text)
+        return self._path_type(self._text)
 
     @cached_property
     def _files(self):
@@ -62,6 +74,12 @@ class SharedPath(os.PathLike):
         found = self._files.globStatus((self / "*" / marker)._path) or []
         return sorted(status.getPath().getParent().getName() for status in found)
 
+    def move_to(self, target: "SharedPath") -> None:
+        """Move a file to a free name on the same file system, unless it was moved there already."""
+        self._files.mkdirs(target._path.getParent())
+        if not target.exists() and not self._files.rename(self._path, target._path):
+            raise OSError(f"could not move {self} to {target}")
+
     def read_text(self) -> str | None:
         """The content of a small file, or None if it is absent."""
         if not self.exists():
@@ -107,9 +125,7 @@ def job_folder(spark: SparkSession, purpose: str, chosen: Folder | None = None)
 
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
     """Write rows below the shared folder and read them back, which cuts their lineage for good."""
-    path = str(job_folder(rows.sparkSession, purpose))
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _written(rows, job_folder(rows.sparkSession, purpose))
 
 
 @contextmanager
@@ -119,3 +135,15 @@ def scratch_folder(parent: SharedPath) -> Iterator[SharedPath]:
     folder._files.mkdirs(folder._path)
     yield folder
     folder._files.delete(folder._path, True)
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Store]:
+    """Like ``stored``, for the tables between the steps of a job. They go when the block ends."""
+    with scratch_folder(shared_folder(spark)) as folder, settings(spark, _FREE_SHUFFLES):
+        yield lambda rows: _written(rows, folder / uuid.uuid4().hex)
+
+
+def _written(rows: DataFrame, path: SharedPath) -> DataFrame:
+    rows.write.parquet(str(path))
+    return rows.sparkSession.read.schema(rows.schema).parquet(str(path))

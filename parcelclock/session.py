@@ -44,7 +44,7 @@ def build_session(
 
 def is_on_one_machine(spark: SparkSession) -> bool:
     """Whether all of the session's executors share this machine."""
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 @contextmanager
