@@ -20,7 +20,6 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from parcelclock.llm.arrays import offsets_of, positions_in_runs, text_slices
 from parcelclock.llm.documents import text_or_empty
@@ -29,7 +28,7 @@ from parcelclock.llm.tokens import BatchEncoder, read_tokenizer
 from parcelclock.operators.skew import split_by_heat
 from parcelclock.paths import Folder
 
-_SLICE_BYTES = 24_000_000
+_SLICE_BYTES = 18_000_000
 _PACKED = (
     "start long, length long, doc_tokens long, sequence_id long, offset long, tier int, "
     "step_id long, worker int, ids binary"
@@ -73,9 +72,8 @@ def pack_documents(
     and a null id like any other. The result does not depend on how the input is partitioned.
     """
     spark = docs.sparkSession
-    definition = read_tokenizer(spark, tokenizer_file)
-    largest_id = max(layout.end_id, *Tokenizer.from_str(definition).get_vocab().values())
-    id_type = np.dtype("<u2" if largest_id < 2**16 else "<u4")
+    encoder = BatchEncoder(read_tokenizer(spark, tokenizer_file))
+    id_type = encoder.id_type
     doc_id = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}"
 
     texts = docs.select("doc_id", text_or_empty().alias("text"))
@@ -83,7 +81,7 @@ def pack_documents(
     shards = math.ceil(size / layout.shard_bytes)
     salted = split_by_heat(texts, "doc_id", usual=_salted, hot=_salted_by_copy)
     pieces = over_all_cores(salted).mapInArrow(
-        partial(_cut, spark.sparkContext.broadcast(definition), layout, id_type),
+        partial(_cut, spark.sparkContext.broadcast(encoder), layout),
         f"{doc_id}, salt long, start long, doc_tokens long, ids binary",
     )
     return (
@@ -117,12 +115,12 @@ def _salted_by_copy(texts: DataFrame) -> DataFrame:
 
 
 def _cut(
-    definition: Broadcast, layout: Packing, id_type: np.dtype, batches: Iterator[pa.RecordBatch]
+    encoder: Broadcast, layout: Packing, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Each document as whole windows of the longest tier, and what is left over."""
-    encoder, window = BatchEncoder(definition.value), layout.tiers[-1]
+    window = layout.tiers[-1]
     for batch in text_slices(batches, _SLICE_BYTES):
-        ids, bounds = encoder.encode(batch["text"], id_type)
+        ids, bounds = encoder.value.encode(batch["text"])
         ids, totals = np.insert(ids, bounds[1:], layout.end_id), np.diff(bounds) + 1
         counts = -(-totals // window)
         row, start = np.repeat(np.arange(len(batch)), counts), positions_in_runs(counts) * window

@@ -2,6 +2,8 @@
 
 import json
 import os
+import string
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +20,7 @@ DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 _WHITE_SPACE_LEADS = b"\t\n\v\f\r\x1c\x1d\x1e\x1f \xc2\xe1\xe2\xe3"
 _WORDS_PER_CALL = 256
 _CALLS_PER_BATCH = 64
+_REMEMBERED_WORDS = 1_000_000
 
 
 def read_tokenizer(spark: SparkSession, path: Folder | None = None) -> str:
@@ -32,53 +35,79 @@ def read_tokenizer(spark: SparkSession, path: Folder | None = None) -> str:
 class BatchEncoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, several times faster.
 
-    A byte-level BPE never merges across a space that stands before a visible character. So texts are
-    cut at such spaces, and only the distinct cuttings go to the tokenizer. Any other kind of tokenizer
-    is given whole texts.
+    A byte-level BPE never merges across a space that stands before a visible character, nor a letter
+    with the comma or full stop after it. So texts are cut there, and the tokenizer sees only the
+    cuttings that are not among those remembered. Any other kind of tokenizer is given whole texts.
+
+    The tokenizer is built on first use, so a broadcast encoder builds it once in each worker.
     """
 
     def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        vocabulary, settings = self._tokenizer.get_vocab(), json.loads(definition)
+        self._definition, settings = definition, json.loads(definition)
         self._cuts_at_spaces = _cuts_at_spaces(settings)
-        self._bytes_of_id = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        self._bytes_of_id[list(vocabulary.values())] = list(map(len, vocabulary))
         added = [token["content"].encode()[0] for token in settings["added_tokens"]]
         self._starts_word = ~np.isin(np.arange(256), [*_WHITE_SPACE_LEADS, *added])
-
-    def encode(self, texts: pa.Array, id_type: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+        self._is_letter = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+        self._known: list[tuple[pa.Array, pa.Array]] = []
+        tokens, ids = zip(*Tokenizer.from_str(definition).get_vocab().items())
+        self._bytes_of_id = np.bincount(ids, list(map(len, tokens))).astype(np.int64)
+        self.id_type = np.dtype("<u2" if max(ids) < 2**16 else "<u4")
+
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and the offsets at which each text's ids begin."""
         if not self._cuts_at_spaces:
-            each = self._encode_each(texts.to_pylist(), id_type)
+            each = self._encode_each(texts.to_pylist())
             return np.concatenate(each), offsets_of([len(ids) for ids in each])
         words, first_words = self._cut(texts)
-        ids = self._encode_words(words.dictionary, id_type).take(words.indices)
+        ids = self._ids_of(words.dictionary).take(words.indices)
         return ids.flatten().to_numpy(), ids.offsets.to_numpy()[first_words]
 
     def _cut(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
         data, bounds = _bytes_of(texts)
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[: max(len(data) - 1, 0)] = (data[:-1] == ord(" ")) & self._starts_word[data[1:]]
+        spaces = np.flatnonzero(data[:-1] == ord(" "))
+        is_cut[spaces] = self._starts_word[data[1:][spaces]]
+        before_marks = np.flatnonzero((data[1:] == ord(",")) | (data[1:] == ord(".")))
+        is_cut[before_marks + 1] = self._is_letter[data[before_marks]]
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         return _strings(data, cuts).dictionary_encode(), np.searchsorted(cuts, bounds)
 
-    def _encode_words(self, words: pa.Array, id_type: np.dtype) -> pa.LargeListArray:
+    def _ids_of(self, words: pa.Array) -> pa.LargeListArray:
+        """The ids of distinct words. The first words met are remembered, the common ones among them."""
+        known_words = pa.chunked_array([known for known, _ in self._known], words.type)
+        word_of_known = pc.index_in(known_words, words).fill_null(-1).to_numpy()
+        place = np.full(len(words), -1)
+        place[word_of_known[word_of_known >= 0]] = np.flatnonzero(word_of_known >= 0)
+        new_words = words.filter(place < 0)
+        place[place < 0] = len(known_words) + np.arange(len(new_words))
+        new_ids = self._encode_words(new_words)
+        found = pa.concat_arrays([*(ids for _, ids in self._known), new_ids]).take(place)
+        if len(known_words) < _REMEMBERED_WORDS and known_words.nbytes < 32 * _REMEMBERED_WORDS:
+            self._known.append((new_words, new_ids))
+        return found
+
+    def _encode_words(self, words: pa.Array) -> pa.LargeListArray:
         """Words are joined into longer calls wherever the joint is itself a safe cut."""
         data, bounds = _bytes_of(words)
         first, second = data[bounds[:-1]], data[np.minimum(bounds[:-1] + 1, bounds[1:] - 1)]
         starts_call = (first != ord(" ")) | ~self._starts_word[second]
         starts_call[::_WORDS_PER_CALL] = True
         calls = _strings(data, bounds[np.append(starts_call, True)]).to_pylist()
-        ids = np.concatenate([np.empty(0, id_type), *self._encode_each(calls, id_type)])
+        ids = np.concatenate([np.empty(0, self.id_type), *self._encode_each(calls)])
         first_ids = np.searchsorted(offsets_of(self._bytes_of_id[ids]), bounds)
         return pa.LargeListArray.from_arrays(first_ids, ids)
 
-    def _encode_each(self, texts: list[str], id_type: np.dtype) -> list[np.ndarray]:
+    def _encode_each(self, texts: list[str]) -> list[np.ndarray]:
         return [
-            np.array(encoding.ids, id_type)
+            np.array(encoding.ids, self.id_type)
             for start in range(0, len(texts), _CALLS_PER_BATCH)
             for encoding in self._tokenizer.encode_batch_fast(
                 texts[start : start + _CALLS_PER_BATCH], add_special_tokens=False
@@ -89,7 +118,9 @@ class BatchEncoder:
 def _cuts_at_spaces(settings: dict) -> bool:
     splitter, model = settings.get("pre_tokenizer") or {}, settings["model"]
     plain_added_tokens = all(
-        token["content"].isascii() and " " not in token["content"] and not token.get("rstrip")
+        token["content"].isascii()
+        and set(token["content"]).isdisjoint(" ,.")
+        and not any(map(token.get, ("lstrip", "rstrip", "single_word")))
         for token in settings["added_tokens"]
     )
     return (
@@ -98,7 +129,6 @@ def _cuts_at_spaces(settings: dict) -> bool:
         and not splitter.get("add_prefix_space")
         and not settings.get("normalizer")
         and not any(model.get(key) for key in ("continuing_subword_prefix", "end_of_word_suffix"))
-        and not any(token.get("lstrip") for token in settings["added_tokens"])
         and plain_added_tokens
     )
 

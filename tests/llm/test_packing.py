@@ -39,12 +39,12 @@ def lengths_of_gapless_sequences(pieces):
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_the_batch_encoder_gives_the_tokenizers_ids(name):
     definition = (Path(os.environ["TOKENIZER_DIR"]) / name).read_text()
-    parts = [*"   \n\t\r\x1c\x85\xa0 　\0é語😀.<", "the", "'s", "'", "42", "<|endoftext|>"]
+    parts = [*"   \n\t\r\x1c\x85\xa0 　\0é語😀.,<", "the", "'s", "'", "42", "<|endoftext|>"]
     chance, tokenizer = random.Random(0), Tokenizer.from_str(definition)
     texts = ["".join(chance.choices(parts, k=chance.randrange(30))) for _ in range(3000)]
     encoder = BatchEncoder(definition)
-    for batch in (texts, [""], [" "]):
-        ids, bounds = encoder.encode(pa.array(["cut off", *batch])[1:], np.dtype("<u2"))
+    for batch in (texts[:1500], texts, texts[:9], [""], [" "]):
+        ids, bounds = encoder.encode(pa.array(["cut off", *batch])[1:])
         found = [ids[start:end].tolist() for start, end in zip(bounds, bounds[1:])]
         assert found == [tokenizer.encode(text, add_special_tokens=False).ids for text in batch]
 
