@@ -1,6 +1,6 @@
 """Finding and masking personal data in a corpus. Every character is read, and nothing is shuffled."""
 
-from bisect import bisect_left
+from bisect import bisect_right
 from collections.abc import Iterator
 from itertools import accumulate
 
@@ -27,7 +27,7 @@ def find_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
     """Add ``spans``: (``kind``, ``start``, ``end``, ``learned``), by start and then by kind.
 
     Positions are code points of ``text``, end exclusive. Every span of the patterns is there. The tagger
-    adds, as ``learned``, those of its own that overlap none of them. A null or empty text has no span,
+    adds, as ``learned``, those of its own that none of them covers. A null or empty text has no span,
     and a long one is read whole. All rows and other columns stay; an earlier ``spans`` is replaced.
     """
     fields = {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "learned": pa.bool_()}
@@ -56,7 +56,7 @@ def mask_spans(found: DataFrame) -> DataFrame:
 def _combined(certain: list[Span], learned: list[Span]) -> Iterator[tuple[str, int, int, bool]]:
     starts = [span.start for span in certain]
     reach = list(accumulate((span.end for span in certain), max, initial=0))
-    added = {span for span in learned if reach[bisect_left(starts, span.end)] <= span.start}
+    added = {span for span in learned if reach[bisect_right(starts, span.start)] < span.end}
     return ((*span, span in added) for span in in_order([*certain, *added]))
 
 

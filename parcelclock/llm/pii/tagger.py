@@ -17,7 +17,7 @@ Example = tuple[str, Sequence[Span]]
 _TAGS = 1 + 2 * len(KINDS)
 # Every ASCII character is a symbol, and all others share the last.
 _SYMBOLS = 129
-_WINDOWS_AT_ONCE = 384
+_WINDOWS_AT_ONCE = 512
 _GRADIENT_NORM = 5.0
 
 # A span has no white space at its ends, and every kind has a digit, an at sign or a bracket in it.
