@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 
 from parcelclock.llm.documents import row_key
 from parcelclock.llm.spread import over_all_cores, spread_join, with_group_totals
-from parcelclock.llm.workspace import workspace
-from parcelclock.paths import stored
+from parcelclock.paths import stored, workspace
 
 # A chunk can end after a full stop, a line break, or 256 characters without either.
 _PHRASE = r"[^.\n]{0,255}(?s:.)"

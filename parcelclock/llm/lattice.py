@@ -20,8 +20,7 @@ from pyspark.sql import functions as F
 from parcelclock.llm import tiles
 from parcelclock.llm.arrays import chain, smallest_reachable
 from parcelclock.llm.spread import over_all_cores
-from parcelclock.llm.workspace import workspace
-from parcelclock.paths import stored
+from parcelclock.paths import stored, workspace
 
 _VECTORS_AT_ONCE = 128
 

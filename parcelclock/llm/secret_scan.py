@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 
 from parcelclock.llm.documents import text_or_empty
 from parcelclock.llm.spread import over_all_cores, spread_join
-from parcelclock.llm.workspace import workspace
-from parcelclock.paths import Folder, job_folder, stored
+from parcelclock.paths import Folder, job_folder, stored, workspace
 
 
 @dataclass(frozen=True)

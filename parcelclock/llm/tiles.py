@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelclock.llm.spread import spread_join, with_group_totals
-from parcelclock.llm.workspace import Store
 from parcelclock.operators.components import connected_components
+from parcelclock.paths import Store
 
 
 def shared_buckets(members: DataFrame) -> DataFrame:
