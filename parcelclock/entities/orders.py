@@ -36,6 +36,11 @@ def text_order_id() -> Column:
     return F.col("order_id").cast("string").alias("order_id")
 
 
+def order_identity(rows: DataFrame) -> list[str]:
+    """The column that tells order rows apart and is never null, if these rows have it."""
+    return [name for name in rows.columns if name == "order_id"]
+
+
 def reported_orders(tables: Tables, window: Lookback) -> DataFrame:
     """The rows on which the report is anchored: recently filed priority orders of consumers."""
     consumer = F.col("mercury_client").isin(*CONSUMER_CLIENTS) & is_consumer_category()

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parcelclock.entities.orders import priority_orders, reported_orders, with_deadline
+from parcelclock.entities.orders import order_identity, priority_orders, reported_orders, with_deadline
 from parcelclock.entities.tasks import recent_milestones
 from parcelclock.functions.times import seconds_between
 from parcelclock.operators.counting import distinct_counts
@@ -39,7 +39,7 @@ def reported_delivery() -> Column:
 def with_shipment_facts(orders: DataFrame, shipments: DataFrame, /, **facts: Column) -> DataFrame:
     """Add named aggregates over the shipments of each order row's reference. No row multiplies."""
     summary = shipments.groupBy("reference_id").agg(*(c.alias(name) for name, c in facts.items()))
-    return lookup_join(orders, summary, "reference_id", unique=True)
+    return lookup_join(orders, summary, "reference_id", unique=True, row_id=order_identity(orders))
 
 
 def promise_outcomes(tables: Tables) -> DataFrame:

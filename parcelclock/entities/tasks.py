@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelclock.functions.times import read_time, read_utc_as_local
+from parcelclock.operators.joins import Heat
 from parcelclock.operators.milestones import first_milestones
 from parcelclock.sources import Lookback, Tables
 
@@ -41,19 +42,21 @@ def shipment_tasks(tables: Tables) -> DataFrame:
     return tables["trip_tasks"].where(F.isnotnull("shipment_id")).select("task_id", "shipment_id")
 
 
-def shipment_milestones(tasks: DataFrame, logs: DataFrame, how: str = "left") -> DataFrame:
+def shipment_milestones(
+    tasks: DataFrame, logs: DataFrame, how: str = "left", heat: Heat = Heat()
+) -> DataFrame:
     """Each shipment's first attempt and delivery among the timed logs of its tasks."""
     return first_milestones(
-        tasks, logs, MILESTONES, on="task_id", by="shipment_id", time="logged_at", how=how
+        tasks, logs, MILESTONES, on="task_id", by="shipment_id", time="logged_at", how=how, heat=heat
     )
 
 
-def recent_milestones(tables: Tables, window: Lookback) -> DataFrame:
+def recent_milestones(tables: Tables, window: Lookback, heat: Heat = Heat()) -> DataFrame:
     """The report's milestones, from tasks and logs created in the window by their stored UTC time.
 
-    Logs must also have been filed in the window; tasks may have been filed on any day.
+    Logs must also have been filed in the window; tasks may have been filed before it.
     """
     created = window.covers_text("created_on")
-    tasks = tables["trip_tasks"].where(created & F.isnotnull(read_time("created_on")))
+    tasks = window.filed(tables["trip_tasks"]).where(created & F.isnotnull(read_time("created_on")))
     logs = tables["task_logs"].where(created & window.covers("dt"))
-    return shipment_milestones(tasks, closing_logs(logs))
+    return shipment_milestones(tasks, closing_logs(logs), heat=heat)

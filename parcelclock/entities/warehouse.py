@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 
-from parcelclock.entities.orders import is_consumer_category
+from parcelclock.entities.orders import is_consumer_category, order_identity
 from parcelclock.operators.joins import lookup_join
 from parcelclock.sources import Lookback, Tables
 
@@ -17,4 +17,5 @@ def with_warehouse_facts(orders: DataFrame, warehouse: DataFrame, /, **facts: Co
     summary = warehouse.groupBy("external_order_id").agg(
         *(fact.alias(name) for name, fact in facts.items())
     )
-    return lookup_join(orders, summary, "external_order_id", unique=True)
+    row_id = order_identity(orders)
+    return lookup_join(orders, summary, "external_order_id", unique=True, row_id=row_id)

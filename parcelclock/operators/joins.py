@@ -6,17 +6,30 @@ left join. And it goes by compressed bytes, so it overlooks copies of one row. `
 closes them. It hints no broadcast: Spark chooses one from measured sizes, and shuffles beyond them.
 """
 
-from pyspark.sql import Column, DataFrame
+import math
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelclock.functions.flags import among
 from parcelclock.operators.keys import require_unique
-from parcelclock.operators.skew import hot_keys, is_large, shuffle_partitions
+from parcelclock.operators.skew import hot_key_rows, is_large, profile_keys, shuffle_partitions
 
 _KEY, _ROW_SALT, _LOOKUP_SALT = "_lookup_key", "_row_salt", "_lookup_salt"
 
-# Salts are hashed to tasks, so a few of them would fall unevenly.
-_FEWEST_SALTS = 128
+# Salts are hashed to tasks and fall unevenly, so there are several for each task's worth of rows.
+_SALTS_PER_TASK = 4
+_FEWEST_TASKS = 32
+
+
+class Heat(NamedTuple):
+    """The hot values of a join's key on each side, with their estimated rows; None if unknown."""
+
+    rows: Mapping | None = None
+    lookup: Mapping | None = None
 
 
 def lookup_join(
@@ -28,17 +41,22 @@ def lookup_join(
     unique: bool = False,
     expect_unique: bool = False,
     rows_from: DataFrame | None = None,
+    heat: Heat = Heat(),
+    row_id: Sequence[str] = (),
 ) -> DataFrame:
     """The result of ``rows.join(lookup, on, how)`` for a left or inner join, safe against skew.
 
-    Repeated lookup keys multiply rows, and null keys match nothing. A large lookup is sampled for
-    hot keys, which runs a job.
+    Repeated lookup keys multiply rows, and null keys match nothing. A large lookup whose heat is
+    not given is sampled for hot keys, which runs a job.
 
     Args:
         unique: The lookup has one row per key by construction, and need not be sampled.
         expect_unique: Check that it has, and fail on a repeat.
-        rows_from: The table behind the rows, if they may hold many copies. It is sampled too,
-            which is cheaper than sampling rows that have been through other joins.
+        rows_from: The table behind the rows, to be sampled if they may hold many copies.
+        heat: What a profile of the tables has shown. It may be wrong without harm to the result.
+            If it shows no hot key on either side, the join is a plain one.
+        row_id: Columns that tell the rows apart, by which those of a hot or null key are dealt
+            out; by default the first column beside the key.
     """
     if how not in ("left", "inner"):
         raise ValueError(f"a lookup is a left or an inner join, not {how!r}")
@@ -50,44 +68,86 @@ def lookup_join(
     if not large_lookup and not is_large(rows):
         return rows.join(lookup, on, how)
 
+    in_rows, in_lookup = heat
+    if large_lookup and in_lookup is None and how == "left" and not (unique or expect_unique):
+        in_lookup = profile_keys(lookup, [on])[on]
+    if large_lookup and in_rows is None and rows_from is not None:
+        in_rows = profile_keys(rows_from, [on])[on]
+    in_lookup = {value: count for value, count in (in_lookup or {}).items() if value is not None}
+    if in_rows is not None and not in_rows and not in_lookup:
+        return rows.join(lookup, on, how)
+
     columns = [on, *(name for name in rows.columns + lookup.columns if name != on)]
+    row_id = row_id or [name for name in rows.columns if name != on][:1]
     lookup = lookup.withColumnRenamed(on, _KEY).where(F.isnotnull(_KEY))
-    match = _splittable_match(rows, lookup, on)
-    may_fan_out = how == "left" and not (unique or expect_unique)
-    hot_in_lookup = hot_keys(lookup, _KEY) if large_lookup and may_fan_out else []
-    hot_in_rows = hot_keys(rows_from, on) if large_lookup and rows_from is not None else []
-    if not hot_in_lookup and not hot_in_rows:
+    match = _splittable_match(rows, lookup, on, row_id)
+    if not large_lookup or not (in_rows or in_lookup):
         return rows.join(lookup, match, how).select(columns)
+    known = Heat(in_rows or {}, in_lookup)
+    return _salted_join(rows, lookup, on, how, match, known, row_id).select(columns)
 
-    # A hot key's rows are dealt over all tasks, and the other side's rows of it go to each.
-    hot_in_rows = list(set(hot_in_rows) - set(hot_in_lookup))
-    rows = _salted(rows, on, _ROW_SALT, deal=hot_in_rows, copy=hot_in_lookup, by=[])
-    lookup = _salted(lookup, _KEY, _LOOKUP_SALT, hot_in_lookup, hot_in_rows, by=lookup.columns)
-    joined = rows.join(lookup, match & (F.col(_ROW_SALT) == F.col(_LOOKUP_SALT)), how)
-    # A key that is hot in the lookup has a match, so a copy that found none is no unmatched row.
-    return joined.where(F.isnotnull(_KEY) | ~among(on, hot_in_lookup)).select(columns)
 
-
-def _splittable_match(rows: DataFrame, lookup: DataFrame, on: str) -> Column:
+def _splittable_match(rows: DataFrame, lookup: DataFrame, on: str, row_id: Sequence[str]) -> Column:
     """Equal keys, and equal hashes of them.
 
     The hashes add nothing to the match. They give both sides a shuffle of their own, which Spark
-    can then split, and they scatter the rows with a null key by another of their columns.
+    can then split, and they scatter the rows with a null key.
     """
     key_type = rows.select(on).union(lookup.select(_KEY)).schema[0].dataType
     sought, held = F.col(on).cast(key_type), F.col(_KEY).cast(key_type)
-    scatter_by = next((name for name in rows.columns if name != on), on)
-    lane = F.when(F.isnull(on), F.hash(scatter_by)).otherwise(F.hash(sought))
+    lane = F.when(F.isnull(on), F.hash(on, *row_id)).otherwise(F.hash(sought))
     return (sought == held) & (lane == F.hash(held))
 
 
-def _salted(side: DataFrame, key: str, name: str, deal: list, copy: list, by: list) -> DataFrame:
-    """Add a salt: one of many for the keys to ``deal``, every one for those to ``copy``, else 0.
+def _salted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: str,
+    how: str,
+    match: Column,
+    heat: Heat,
+    row_id: Sequence[str],
+) -> DataFrame:
+    """Join each hot key on a grid of salts, with as many rows and columns as its two sides need.
 
-    Rows are dealt by their input partition and the ``by`` columns, so a retried task deals alike.
+    A row is dealt to one row of the grid and copied along it, and a lookup row to one column, so
+    every pair meets in exactly one cell. Dealing goes by content and input partition, which spreads
+    copies too, and is the same for a retried task.
     """
-    salts = max(shuffle_partitions(side.sparkSession), _FEWEST_SALTS)
-    dealt = F.pmod(F.hash(F.spark_partition_id(), *by), F.lit(salts))
-    own = F.when(among(key, deal), dealt).otherwise(0)
-    last = F.when(among(key, copy), salts - 1).otherwise(F.col(name))
-    return side.withColumn(name, own).withColumn(name, F.explode(F.sequence(name, last)))
+    spark = rows.sparkSession
+
+    def dealt(among_salts: Column, by: Sequence[str]) -> Column:
+        return F.pmod(F.hash(F.spark_partition_id(), *by), among_salts)
+
+    height, width = (_salts(spark, on, side) for side in heat)
+    first = F.col(_ROW_SALT) * width
+    salted_rows = rows.withColumn(_ROW_SALT, dealt(height, row_id)).withColumn(
+        _ROW_SALT, F.explode(F.sequence(first, first + width - 1))
+    )
+    is_first_copy = F.col(_ROW_SALT) % width == 0
+
+    height, width = (_salts(spark, _KEY, side) for side in heat)
+    own = dealt(width, lookup.columns) if heat.lookup else F.lit(0)
+    salted_lookup = lookup.withColumn(_LOOKUP_SALT, own).withColumn(
+        _LOOKUP_SALT, F.explode(F.sequence(_LOOKUP_SALT, height * width - 1, width))
+    )
+
+    joined = salted_rows.join(salted_lookup, match & (F.col(_ROW_SALT) == F.col(_LOOKUP_SALT)), how)
+    if how == "inner" or not heat.lookup:
+        return joined
+    # A copy that found nothing is an unmatched row only if the lookup lacks its key altogether.
+    held = lookup.where(among(_KEY, heat.lookup)).agg(F.collect_set(_KEY)).scalar()
+    is_lacking = ~among(on, heat.lookup) | ~F.array_contains(held, F.col(on))
+    return joined.where(F.isnotnull(_KEY) | (is_first_copy & is_lacking))
+
+
+def _salts(spark: SparkSession, key: str, hot: Mapping) -> Column:
+    """The salts that a key's rows need: a power of two in proportion to them, and 1 if it is cold."""
+    most = _SALTS_PER_TASK * max(shuffle_partitions(spark), _FEWEST_TASKS)
+    per_salt, values_needing = hot_key_rows(spark) / _SALTS_PER_TASK, defaultdict(list)
+    for value, count in hot.items():
+        values_needing[min(most, 2 ** max(math.ceil(math.log2(count / per_salt)), 0))].append(value)
+    salts = F.lit(1)
+    for needed, values in values_needing.items():
+        salts = F.when(among(key, values), needed).otherwise(salts)
+    return salts

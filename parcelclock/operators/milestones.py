@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelclock.operators.joins import lookup_join
+from parcelclock.operators.joins import Heat, lookup_join
 
 Milestones = Mapping[str, Sequence[str]]
 
@@ -35,13 +35,14 @@ def first_milestones(
     by: str,
     time: str,
     how: str = "left",
+    heat: Heat = Heat(),
 ) -> DataFrame:
     """Per ``by`` of the owners, the earliest time of each milestone among their events.
 
     With ``how="inner"``, owners without a timed event are left out.
     """
     reached = first_times(events, on, time, milestones)
-    owned = lookup_join(owners.select(by, on), reached, on, how, unique=True)
+    owned = lookup_join(owners.select(by, on), reached, on, how, unique=True, heat=heat)
     return earliest_per_key(owned, by, list(milestones))
 
 

@@ -3,12 +3,14 @@
 What is found here only chooses a plan. Results are the same whichever keys count as hot.
 """
 
-from collections.abc import Callable
+from collections import Counter
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelclock.functions.flags import among
+from parcelclock.operators.ranking import top_per_group
 
 # Session settings: the stored size from which a table could overload a join's task, and the
 # number of rows from which one key is spread over several tasks.
@@ -21,18 +23,29 @@ _SAMPLED_ROWS_PER_HOT_KEY = 100
 Transform = Callable[[DataFrame], DataFrame]
 
 
-def hot_keys(rows: DataFrame, key: str) -> list:
-    """The values of a key, null included, that a sample shows to be hot. This runs a job.
+def profile_keys(rows: DataFrame, keys: Sequence[str]) -> dict[str, Counter]:
+    """For each key, its hot values (null included) and their estimated rows. This runs one scan.
 
-    The list is never longer than a shuffle has partitions. A key that it has no room for is
-    lighter than all those on it, and so holds fewer rows than the average partition.
+    A key never lists more values than a shuffle has partitions. A value that finds no room is
+    lighter than all those listed, and so holds fewer rows than the average partition.
     """
     spark = rows.sparkSession
-    hot_rows = _setting(spark, HOT_KEY_ROWS)
-    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
-    counts = rows.select(key).sample(fraction, seed=0).groupBy(key).count()
-    hot = counts.where(F.col("count") >= hot_rows * fraction).orderBy(F.desc("count"))
-    return [row[key] for row in hot.take(shuffle_partitions(spark))]
+    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_key_rows(spark))
+    sampled = rows.select(*keys).sample(fraction, seed=0)
+    each_key = sampled.withColumn("_key", F.explode(F.lit(list(keys))))
+    alone = [F.when(F.col("_key") == key, F.col(key)).alias(key) for key in keys]
+    counts = each_key.groupBy("_key", *alone).agg((F.count("*") / fraction).alias("_rows"))
+    hot = counts.where(F.col("_rows") >= hot_key_rows(spark))
+    listed = top_per_group(hot, ["_key"], [F.desc("_rows")], shuffle_partitions(spark), "_rank")
+    profile = {key: Counter() for key in keys}
+    for row in listed.collect():
+        profile[row["_key"]][row[row["_key"]]] = round(row["_rows"])
+    return profile
+
+
+def hot_keys(rows: DataFrame, key: str) -> list:
+    """The hot values of one key, heaviest first; see ``profile_keys``."""
+    return [value for value, _ in profile_keys(rows, [key])[key].most_common()]
 
 
 def split_by_heat(rows: DataFrame, key: str, *, usual: Transform, hot: Transform) -> DataFrame:
@@ -44,11 +57,20 @@ def split_by_heat(rows: DataFrame, key: str, *, usual: Transform, hot: Transform
     return usual(rows.where(~is_hot)).unionByName(hot(rows.where(is_hot)))
 
 
-def is_large(rows: DataFrame) -> bool:
-    """Whether any table behind a frame is large, by its listed size. An unknown size is large."""
-    limit = _setting(rows.sparkSession, LARGE_INPUT_BYTES)
+def listed_sizes(rows: DataFrame) -> list[int]:
+    """The bytes of each table behind a frame, as Spark lists them. An unknown size is huge."""
     tables = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return any(tables.apply(i).stats().sizeInBytes() >= limit for i in range(tables.size()))
+    return [tables.apply(i).stats().sizeInBytes() for i in range(tables.size())]
+
+
+def is_large(rows: DataFrame) -> bool:
+    """Whether any table behind a frame is large."""
+    return max(listed_sizes(rows)) >= _setting(rows.sparkSession, LARGE_INPUT_BYTES)
+
+
+def hot_key_rows(spark: SparkSession) -> int:
+    """The number of rows from which a key is hot."""
+    return _setting(spark, HOT_KEY_ROWS)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

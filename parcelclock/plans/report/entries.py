@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from parcelclock.functions.flags import matched_flag
 from parcelclock.functions.text import whole_amount
-from parcelclock.operators.joins import lookup_join
+from parcelclock.operators.joins import Heat, lookup_join
 from parcelclock.operators.unions import harmonize
 from parcelclock.plans.report.layouts import Layout
 
@@ -44,8 +44,10 @@ def cashback_entries(layout: Layout, credits: DataFrame) -> DataFrame:
     The old system records the credit itself. A new-system offer counts as credited once for each
     of the wallet's guarantee ``credits`` that names its order.
     """
-    offers = layout.new_offers().selectExpr("external_id AS order_id", "cashback")
-    paid = lookup_join(offers, credits.select("order_id", "is_credit"), "order_id")
+    offers = layout.new_offers().selectExpr("id", "external_id AS order_id", "cashback")
+    hot = layout.profile.hot
+    heat = Heat(hot("child_orders", "external_id"), hot("wallet_transactions", "order_id"))
+    paid = lookup_join(offers, credits.select("order_id", "is_credit"), "order_id", heat=heat)
     return harmonize(
         "order_id string, is_credited int, cashback int",
         (layout.old_cashbacks(), {"cashback": whole_amount("priority_delivery_cashback")}),

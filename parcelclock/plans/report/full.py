@@ -34,6 +34,7 @@ def priority_report(sources: ReportSources, estimate_as_fallback: bool = False)
     that add the most columns come last. ``estimate_as_fallback`` judges orders that have no
     committed time by their original estimate.
     """
+    sources.profile.scan_all()
     rows = sources.orders(
         sources.old_stock(),
         sources.new_stock(),

@@ -5,7 +5,7 @@ layout each has a table of its own, as the source databases export them. The rep
 """
 
 from abc import ABC, abstractmethod
-from functools import cache
+from collections import Counter
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +19,8 @@ from parcelclock.entities.money import (
 from parcelclock.entities.stock import IN_STOCK, all_available, new_order_availability
 from parcelclock.functions.flags import flag
 from parcelclock.operators.counting import distinct_counts
-from parcelclock.operators.joins import lookup_join
+from parcelclock.operators.joins import Heat, lookup_join
+from parcelclock.plans.report.profile import SourceProfile
 from parcelclock.sources import Lookback, Tables
 
 # The mark of a child order that was created in the new system, not migrated to it.
@@ -32,9 +33,17 @@ class Layout(ABC):
     """Flat rows of what the old and the new order system record, for one window."""
 
     def __init__(self, tables: Tables, window: Lookback):
-        # Several details lie in the same table, whose files need listing only once.
-        self._table = cache(tables.__getitem__)
-        self.window = window
+        self.tables, self.window = tables, window
+        self.profile = SourceProfile(tables, window)
+
+    def hot(self, table: str, key: str) -> Counter:
+        """The hot values of a key in a flat table, or in the table that holds it as a list."""
+        return self.profile.hot(self._home_of(table), key)
+
+    def hot_orders(self, old_table: str) -> Counter:
+        """The hot order ids among the children and in one of the old system's flat tables."""
+        old = (self._home_of(old_table), "order_id")
+        return self.profile.hot_order_ids(old, ("child_orders", "external_id"))
 
     @abstractmethod
     def customers(self) -> DataFrame:
@@ -72,8 +81,14 @@ class Layout(ABC):
     def task_flags(self) -> DataFrame:
         """Delivery tasks with their shipment, trip and ``latest_task_flag``."""
 
+    def _home_of(self, table: str) -> str:
+        return table
+
+    def _table(self, name: str) -> DataFrame:
+        return self.window.filed(self.tables[name])
+
     def _recent(self, name: str) -> DataFrame:
-        return self.window.scan(self._table(name)).drop("dt")
+        return self.window.scan(self.tables[name]).drop("dt")
 
 
 class NestedLayout(Layout):
@@ -108,6 +123,9 @@ class NestedLayout(Layout):
     def task_flags(self) -> DataFrame:
         return self._recent("trip_tasks")
 
+    def _home_of(self, table: str) -> str:
+        return "trip_tasks" if table == "task_flags" else "customer_orders"
+
     def _checkout_list(self, name: str) -> DataFrame:
         return self._table("customer_orders").select("order_id", F.inline(name))
 
@@ -130,17 +148,20 @@ class FlatLayout(Layout):
     def new_calls(self) -> DataFrame:
         native = self._recent("child_links").where(F.col("oms_flag") == NATIVE_CHILD_FLAG)
         calls = self._recent("child_calls").withColumnRenamed("child_order_id", "external_id")
-        flagged = lookup_join(self._recent("child_orders"), native, "link_id")
-        return lookup_join(flagged, calls, "external_id")
+        children = self._recent("child_orders")
+        flagged = self._joined(children, native, "link_id", self.hot("child_links", "link_id"))
+        return self._joined(flagged, calls, "external_id", self.hot("child_calls", "child_order_id"))
 
     def new_fees(self) -> DataFrame:
         fees = self._recent("child_charges").where(F.col("charges_type") == PRIORITY_FEE_TYPE)
-        return self._children_with(fees.withColumnRenamed("charges_applicablevalue", "fee"))
+        fees = fees.withColumnRenamed("charges_applicablevalue", "fee")
+        return self._children_with(fees, "child_charges")
 
     def new_offers(self) -> DataFrame:
         for_breach = F.col("gratificationdetail_type") == BREACH_OFFER_TYPE
         offers = self._recent("child_gratifications").where(for_breach)
-        return self._children_with(offers.withColumn("cashback", offers.gratificationdetail_amount))
+        offers = offers.withColumnRenamed("gratificationdetail_amount", "cashback")
+        return self._children_with(offers, "child_gratifications")
 
     def new_stock(self) -> DataFrame:
         items = self._recent("child_items").withColumnRenamed("child_order_id", "id")
@@ -152,9 +173,13 @@ class FlatLayout(Layout):
     def task_flags(self) -> DataFrame:
         return self._recent("task_flags")
 
-    def _children_with(self, details: DataFrame) -> DataFrame:
-        by_child = details.withColumnRenamed("child_order_id", "id")
-        return lookup_join(self._recent("child_orders"), by_child, "id")
+    def _children_with(self, details: DataFrame, table: str) -> DataFrame:
+        by_child, hot = details.withColumnRenamed("child_order_id", "id"), self.hot(table, "child_order_id")
+        return self._joined(self._recent("child_orders"), by_child, "id", hot)
+
+    def _joined(self, children: DataFrame, details: DataFrame, key: str, hot: Counter) -> DataFrame:
+        heat = Heat(self.hot("child_orders", key), hot)
+        return lookup_join(children, details, key, heat=heat, row_id=["id"])
 
 
 def layout_of(tables: Tables, window: Lookback) -> Layout:

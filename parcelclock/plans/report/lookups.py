@@ -18,10 +18,11 @@ from parcelclock.entities.stock import old_order_availability
 from parcelclock.entities.tasks import recent_milestones
 from parcelclock.entities.warehouse import reported_warehouse_orders
 from parcelclock.functions.times import read_time
-from parcelclock.operators.joins import lookup_join
+from parcelclock.operators.joins import Heat, lookup_join
 from parcelclock.plans.report.entries import cashback_entries, confirmation_entries, fee_entries
 from parcelclock.plans.report.layouts import layout_of
 from parcelclock.sources import Lookback, Tables
+from parcelclock.sources.tables import ListedOnce
 
 # The four helper tables. The nightly job stores them; a query computes them as it goes.
 STAGES: dict[str, Callable[[Tables, Lookback], DataFrame]] = {
@@ -33,11 +34,11 @@ STAGES: dict[str, Callable[[Tables, Lookback], DataFrame]] = {
 
 
 class Lookup(NamedTuple):
-    """Rows to be found by a key. ``unique`` says that they were reduced to one row per key."""
+    """Rows to be found by a key. ``hot`` has the keys that many of them share, if they can repeat."""
 
     rows: DataFrame
     key: str
-    unique: bool = False
+    hot: Mapping = {}
 
 
 class ReportSources:
@@ -46,14 +47,15 @@ class ReportSources:
     def __init__(
         self, tables: Tables, window: Lookback, staged: Mapping[str, DataFrame] | None = None
     ):
-        self.tables = tables
+        self.tables = ListedOnce(tables)
         self.window = window
         self.staged = staged or {}
-        self.layout = layout_of(tables, window)
+        self.layout = layout_of(self.tables, window)
+        self.profile = self.layout.profile
 
     def orders(self, *lookups: Lookup) -> DataFrame:
         """The anchor rows, joined to the given lookups in turn."""
-        return _joined(self._stage("priority_orders"), lookups)
+        return self._joined(self._stage("priority_orders"), "order_facts", "order_id", lookups)
 
     def shipments(self, *lookups: Lookup) -> Lookup:
         """The shipments of a reference, joined to lookups of their own.
@@ -63,27 +65,33 @@ class ReportSources:
         """
         shipments = self._stage("recent_shipments").withColumn("wrong_address", has_wrong_address())
         own = shipments.drop("dt", "rerouted_flag", "committed_expected_delivery_date")
-        return Lookup(_joined(own, lookups), "reference_id")
+        joined = self._joined(own, "shipments", "shipment_id", lookups)
+        return Lookup(joined, "reference_id", self.profile.hot("shipments", "reference_id"))
 
     def milestones(self) -> Lookup:
         """A shipment's first attempt and delivery by the rider's log."""
-        return Lookup(self._stage("shipment_milestones"), "shipment_id", unique=True)
+        if "shipment_milestones" in self.staged:
+            return Lookup(self.staged["shipment_milestones"], "shipment_id")
+        heat = Heat(self.profile.hot("trip_tasks", "task_id"))
+        return Lookup(recent_milestones(self.tables, self.window, heat), "shipment_id")
 
     def latest_tasks(self) -> Lookup:
         """The tasks flagged as a shipment's latest, with their trips."""
         flagged = self.layout.task_flags().where("latest_task_flag = 1")
-        return Lookup(flagged.select("shipment_id", "trip_id", "task_id"), "shipment_id")
+        hot = self.layout.hot("task_flags", "shipment_id")
+        return Lookup(flagged.select("shipment_id", "trip_id", "task_id"), "shipment_id", hot)
 
     def pickups(self) -> Lookup:
         """A parcel label's latest readable pickup scan."""
         scanned = F.max(read_time("created_on")).alias("scanned_at")
-        return Lookup(self._recent("first_mile_logs").groupBy("lbn").agg(scanned), "lbn", True)
+        return Lookup(self._recent("first_mile_logs").groupBy("lbn").agg(scanned), "lbn")
 
     def warehouse(self) -> Lookup:
         """The warehouse's records of an order. Its readiness time may differ from the order's."""
         records = reported_warehouse_orders(self.tables, self.window).drop("dt", "order_category")
         renamed = records.withColumnRenamed("max_rfd_time", "warehouse_rfd_time")
-        return Lookup(renamed, "external_order_id")
+        hot = self.profile.hot("warehouse_orders", "external_order_id")
+        return Lookup(renamed, "external_order_id", hot)
 
     def customers(self) -> Lookup:
         """The customer's segment at checkout."""
@@ -94,34 +102,38 @@ class ReportSources:
             "loyalty_order",
             "chronic_flag",
         )
-        return Lookup(checkouts, "parent_order_id")
+        return Lookup(checkouts, "parent_order_id", self.layout.hot("order_customers", "order_id"))
 
     def partners(self) -> Lookup:
         """The supplying warehouse or retailer."""
-        return Lookup(self.tables["partners"], "partner_id")
+        hot = self.profile.hot("partners", "partner_id")
+        return Lookup(self.tables["partners"], "partner_id", hot)
 
     def confirmations(self) -> Lookup:
         """An order's confirmation calls."""
-        return Lookup(confirmation_entries(self.layout), "order_id")
+        hot = self.layout.hot_orders("order_calls")
+        return Lookup(confirmation_entries(self.layout), "order_id", hot)
 
     def fees(self) -> Lookup:
         """An order's priority fees."""
-        return Lookup(fee_entries(self.layout), "order_id")
+        return Lookup(fee_entries(self.layout), "order_id", self.layout.hot_orders("order_charges"))
 
     def cashbacks(self) -> Lookup:
         """An order's cashback."""
         credits = guarantee_credits(self._recent("wallet_transactions"))
-        return Lookup(cashback_entries(self.layout, credits), "order_id")
+        hot = self.layout.hot_orders("order_cashbacks")
+        hot += self.profile.hot("wallet_transactions", "order_id")
+        return Lookup(cashback_entries(self.layout, credits), "order_id", hot)
 
     def old_stock(self) -> Lookup:
         """The product counts of an old-system order."""
         counts = self._stage("item_availability").withColumn("order_id", text_order_id())
-        return Lookup(counts, "order_id", unique=True)
+        return Lookup(counts, "order_id")
 
     def new_stock(self) -> Lookup:
         """Whether an order's children, filed on any day, were fully in stock."""
-        children = self.layout.new_stock()
-        return Lookup(children.selectExpr("external_id AS order_id", "all_green_flag"), "order_id")
+        children = self.layout.new_stock().selectExpr("external_id AS order_id", "all_green_flag")
+        return Lookup(children, "order_id", self.profile.hot("child_orders", "external_id"))
 
     def _stage(self, name: str) -> DataFrame:
         return self.staged[name] if name in self.staged else STAGES[name](self.tables, self.window)
@@ -129,9 +141,15 @@ class ReportSources:
     def _recent(self, name: str) -> DataFrame:
         return self.window.scan(self.tables[name])
 
-
-def _joined(table: DataFrame, lookups: tuple[Lookup, ...]) -> DataFrame:
-    rows = table
-    for lookup in lookups:
-        rows = lookup_join(rows, lookup.rows, lookup.key, unique=lookup.unique, rows_from=table)
-    return rows
+    def _joined(
+        self, rows: DataFrame, table: str, row_id: str, lookups: tuple[Lookup, ...]
+    ) -> DataFrame:
+        """Join rows of a profiled table, whose ``row_id`` is never null, to each lookup in turn."""
+        multiplied = False
+        for lookup in lookups:
+            # A lookup's hot key multiplies rows into hot keys that no profile of a table shows.
+            hot = self.profile.hot(table, lookup.key) or (None if multiplied else {})
+            heat, content = Heat(hot, lookup.hot), {row_id, *(other.key for other in lookups)}
+            rows = lookup_join(rows, lookup.rows, lookup.key, heat=heat, row_id=sorted(content))
+            multiplied |= any(value is not None for value in lookup.hot)
+        return rows

@@ -21,8 +21,8 @@ class Lookback:
     """Everything from ``days`` days before ``as_of``, that first day included.
 
     A live run takes whatever has been filed, so the window has no end. To replay a past date, set
-    ``closed``, which ends the window with ``as_of``. The bounds are literals, so they prune
-    partitions and reach the file readers.
+    ``closed``, which ends the window with ``as_of`` and hides all that was filed later. The bounds
+    are literals, so they prune partitions and reach the file readers.
     """
 
     as_of: date
@@ -53,6 +53,10 @@ class Lookback:
         """The rows of a table that lie in the window."""
         return table.where(self.covers(by))
 
+    def filed(self, table: DataFrame) -> DataFrame:
+        """The rows of any earlier day too, but none that was filed after a closed window's end."""
+        return table.where(table.dt <= self.as_of) if self.closed and "dt" in table.columns else table
+
     def _within(self, value: Column, first: date | str, beyond: date | str) -> Column:
         return (value >= first) & (value < beyond) if self.closed else value >= first
 

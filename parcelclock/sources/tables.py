@@ -4,14 +4,17 @@ Queries see their input as a mapping from table name to DataFrame. It can be a f
 a catalog database, or a plain dict.
 """
 
+from abc import abstractmethod
 from collections.abc import Iterator, Mapping
-from functools import partial
+from functools import cache, partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from parcelclock.paths import Folder, SharedPath
 from parcelclock.session import side_by_side
-from parcelclock.sources.schemas import SCHEMAS, parse_schema, require_columns
+from parcelclock.sources import conversion
+from parcelclock.sources.schemas import SCHEMAS, SchemaMismatch, parse_schema, require_columns
 
 Tables = Mapping[str, DataFrame]
 Source = Folder | Tables
@@ -31,6 +34,13 @@ class _DeclaredTables(Tables):
     def __contains__(self, name: object) -> bool:
         return name in self.schemas
 
+    def validate(self) -> None:
+        """Fail if a table lacks a declared column, or holds values that its type cannot."""
+        side_by_side(self.spark, [partial(self._validate, name) for name in self])
+
+    @abstractmethod
+    def _validate(self, name: str) -> None: ...
+
 
 class FolderTables(_DeclaredTables):
     """Tables stored as ``<folder>/<name>.<format>``: one file, or a folder that may be split by dt.
@@ -68,27 +78,36 @@ class FolderTables(_DeclaredTables):
             str(path), self.file_format, self.schemas[name], **self.stream_options
         )
 
-    def validate(self) -> None:
-        """Fail if a table lacks a declared column. Spark itself refuses one that it cannot read."""
-        side_by_side(self.spark, [partial(self._validate, name) for name in self])
-
     def _validate(self, name: str) -> None:
         stored = self.spark.read.load(str(self.path(name)), self.file_format)
         require_columns(stored.schema, self.schemas[name], name, check_types=False)
 
 
 class DatabaseTables(_DeclaredTables):
-    """Tables of a catalog database. ``elsewhere`` gives full names for those that lie outside."""
+    """Tables of a catalog, under a team's own names and types.
+
+    A column of another type is converted. If that would lose a value, ``validate`` refuses the
+    column by name, and a job that reads it without validating fails on that value.
+
+    Args:
+        database: Where the tables lie that go by their declared names.
+        elsewhere: The full names of the others.
+        columns: Per table, the catalog's name for each declared column that it calls otherwise.
+    """
 
     def __init__(
         self,
         spark: SparkSession,
-        database: str,
+        database: str | None,
         elsewhere: Mapping[str, str] | None = None,
+        columns: Mapping[str, Mapping[str, str]] | None = None,
         schemas: Mapping[str, str] = SCHEMAS,
     ):
         super().__init__(spark, schemas)
-        self.names = {name: f"{database}.{name}" for name in schemas} | dict(elsewhere or {})
+        usual = {name: f"{database}.{name}" if database else name for name in schemas}
+        self.names, self.columns = usual | dict(elsewhere or {}), dict(columns or {})
+        if unknown := {*self.names, *self.columns} - set(schemas):
+            raise SchemaMismatch(f"the mapping names unknown tables: {', '.join(sorted(unknown))}")
 
     def __getitem__(self, name: str) -> DataFrame:
         return self._declared(name, self.spark.table(self.names[name]))
@@ -97,17 +116,78 @@ class DatabaseTables(_DeclaredTables):
         """A table as a stream of its rows, present and future."""
         return self._declared(name, self.spark.readStream.table(self.names[name]))
 
+    def _validate(self, name: str) -> None:
+        table = self._renamed(name, self.spark.table(self.names[name]))
+        if losses := _losses(table, self.schemas[name]):
+            counts = table.agg(*map(F.count_if, losses.values())).first()
+            if lossy := [column for column, count in zip(losses, counts) if count]:
+                raise SchemaMismatch("; ".join(self._loss(name, table, column) for column in lossy))
+
     def _declared(self, name: str, table: DataFrame) -> DataFrame:
-        require_columns(table.schema, self.schemas[name], self.names[name])
-        return table.select(parse_schema(self.schemas[name]).names)
+        table, fields = self._renamed(name, table), parse_schema(self.schemas[name])
+        values = {field.name: F.col(field.name).try_cast(field.dataType) for field in fields}
+        for column, is_lost in _losses(table, self.schemas[name]).items():
+            refusal = F.raise_error(self._loss(name, table, column))
+            values[column] = F.when(is_lost, refusal).otherwise(values[column])
+        return table.withColumns(values)
+
+    def _renamed(self, name: str, table: DataFrame) -> DataFrame:
+        """The declared columns, still in the catalog's types."""
+        fields, types = parse_schema(self.schemas[name]), {f.name.lower(): f for f in table.schema}
+        own = {field.name: self.columns.get(name, {}).get(field.name, field.name) for field in fields}
+        problems = [f"column {column} is missing" for column in own.values() if column.lower() not in types]
+        for field in fields:
+            found = types.get(own[field.name].lower(), field).dataType
+            if not conversion.may_fit(found, field.dataType):
+                wanted = field.dataType.simpleString()
+                problems.append(f"column {own[field.name]} is {found.simpleString()}, not {wanted}")
+        if problems:
+            raise SchemaMismatch(f"{self.names[name]}: {'; '.join(problems)}")
+        return table.select([F.col(f"`{column}`").alias(declared) for declared, column in own.items()])
+
+    def _loss(self, name: str, table: DataFrame, column: str) -> str:
+        found, wanted = (side[column].dataType for side in (table.schema, parse_schema(self.schemas[name])))
+        return (
+            f"{self.names[name]}: column {column} is {found.simpleString()}, not "
+            f"{wanted.simpleString()}, and converting it would lose values"
+        )
+
+
+def _losses(table: DataFrame, declared: str) -> dict[str, Column]:
+    """For each column whose conversion needs a check, whether it loses a row's value."""
+    types = {f.name: (table.schema[f.name].dataType, f.dataType) for f in parse_schema(declared)}
+    return {
+        name: conversion.is_lost(F.col(name), *pair)
+        for name, pair in types.items()
+        if not conversion.always_fits(*pair)
+    }
+
+
+class ListedOnce(Tables):
+    """Tables that are each opened once, so that a plan lists their files once and sees one state."""
+
+    def __init__(self, tables: Tables):
+        self._tables, self._open = tables, cache(tables.__getitem__)
+
+    def __getitem__(self, name: str) -> DataFrame:
+        return self._open(name)
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._tables)
+
+    def __len__(self) -> int:
+        return len(self._tables)
+
+    def __contains__(self, name: object) -> bool:
+        return name in self._tables
 
 
 def open_tables(spark: SparkSession, source: Source, validate: bool = False) -> Tables:
     """Take a path as a folder of Parquet tables, and any mapping of tables as it is.
 
-    ``validate`` first looks for missing columns in a folder's files; other sources cannot hide one.
+    ``validate`` first checks the columns of a folder or a catalog.
     """
     tables = source if isinstance(source, Mapping) else FolderTables(spark, source)
-    if validate and isinstance(tables, FolderTables):
+    if validate and isinstance(tables, _DeclaredTables):
         tables.validate()
     return tables

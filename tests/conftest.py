@@ -47,6 +47,8 @@ def as_if_large(spark: SparkSession) -> Iterator[None]:
 @pytest.fixture(scope="session")
 def sample_data() -> Callable[[str], Path]:
     """The folder of the sample tables at a scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1", pytrace=False)
     return lambda scale: Path(os.environ["TEST_DATA_DIR"]) / scale
 
 

@@ -5,7 +5,9 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from parcelclock.operators.joins import lookup_join
+from parcelclock.entities.shipments import with_shipment_facts
+from parcelclock.entities.warehouse import with_warehouse_facts
+from parcelclock.operators.joins import Heat, lookup_join
 from parcelclock.operators.keys import RepeatedKey
 from parcelclock.operators.skew import HOT_KEY_ROWS, hot_keys, split_by_heat
 from parcelclock.session import settings
@@ -82,6 +84,38 @@ def test_rows_without_a_key_are_scattered(spark, as_if_large):
         assert largest_task_share(joined) < 0.2
 
 
+def test_rows_without_either_of_two_keys_stay_scattered(spark, as_if_large):
+    key = F.when(F.col("id") % 3 > 0, F.col("id"))
+    orders = spark.range(90_000).select(
+        F.hex("id").alias("order_id"), key.alias("external_order_id"), key.alias("reference_id")
+    )
+    lookup = spark.range(90_000).selectExpr("id AS external_order_id", "id AS reference_id")
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        once = with_warehouse_facts(orders, lookup, records=F.count("*"))
+        assert largest_task_share(with_shipment_facts(once, lookup, parcels=F.count("*"))) < 0.15
+
+
+@pytest.mark.parametrize("how", ["left", "inner"])
+def test_a_wrong_profile_changes_no_row(spark, as_if_large, how):
+    rows = frame(spark, "k int, a int", [(n % 6 or None, n % 4) for n in range(40)])
+    lookup = frame(spark, "k bigint, b int", [(n % 4 or None, n % 3) for n in range(30)])
+    heat = Heat(rows={1: 3, 2: 2, 5: 2, None: 9}, lookup={2: 3, 3: 2, 4: 5, 5: 2, 77: 2, None: 4})
+    assert_same_rows(lookup_join(rows, lookup, "k", how, heat=heat), rows.join(lookup, "k", how))
+
+
+def test_a_key_that_is_hot_on_both_sides_is_dealt_on_both(spark, as_if_large):
+    rows, lookup = (
+        spark.range(0, 300, numPartitions=1).selectExpr("id div 300 AS k", f"id AS {name}")
+        for name in "ab"
+    )
+    plan = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "500"}
+    with settings(spark, plan | {HOT_KEY_ROWS: "300"}):
+        joined = lookup_join(rows, lookup, "k", rows_from=rows)
+        sides = joined.groupBy(F.spark_partition_id()).agg(F.collect_set("a"), F.collect_set("b"))
+        tasks = [(len(a), len(b)) for _, a, b in sides.collect()]
+    assert 14 <= len(tasks) <= 16 and max(map(max, tasks)) < 200
+
+
 def test_a_lookup_can_be_required_to_be_unique(spark):
     rows = frame(spark, "k int", [(1,)])
     unique = frame(spark, "k int, b int", [(1, 5), (None, 6), (None, 7)])

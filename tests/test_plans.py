@@ -9,7 +9,7 @@ from parcelclock.entities.tasks import recent_milestones
 from parcelclock.plans.report.full import priority_report
 from parcelclock.plans.report.lookups import ReportSources
 from parcelclock.session import settings
-from parcelclock.sources import DEFAULT_WINDOW, open_tables
+from parcelclock.sources import DEFAULT_WINDOW, FLAT_SCHEMAS, SCHEMAS, FolderTables, open_tables
 from tests.support.compare import physical_plan
 from tests.support.tables import order, shipment, write_tables
 
@@ -56,3 +56,23 @@ def test_salting_copied_orders_reads_no_more_columns(spark, tmp_path, as_if_larg
     plan = physical_plan(QUERIES["report_promise_flags"](spark, source))
     assert "_row_salt" in plan
     assert not re.findall("partner_name|speinter_name", plan)
+
+
+@pytest.mark.parametrize("schemas", [SCHEMAS, FLAT_SCHEMAS], ids=["nested", "flat"])
+def test_the_report_samples_each_table_once_and_no_join(spark, tmp_path, as_if_large, monkeypatch, schemas):
+    sampled, frame_type = [], type(spark.range(1))
+
+    def recorded(rows, *args, sample=frame_type.sample, **options):
+        sampled.append(rows.inputFiles())
+        return sample(rows, *args, **options)
+
+    monkeypatch.setattr(frame_type, "sample", recorded)
+    tables = FolderTables(spark, write_tables(tmp_path, schemas), schemas=schemas)
+    report = priority_report(ReportSources(tables, DEFAULT_WINDOW))
+    assert sampled and all(len(files) == 1 for files in sampled)
+    assert len({files[0] for files in sampled}) == len(sampled)
+
+    # Without a hot key, a lookup that was grouped by its key is joined where it lies.
+    plan = physical_plan(report)
+    assert not re.findall(r"hash\(|_salt", plan)
+    assert plan.count("hashpartitioning(lbn") == plan.count("hashpartitioning(task_id") == 2

@@ -1,6 +1,7 @@
 """Reading the input tables: the window, the declared schemas, and the places they can lie."""
 
 from datetime import date
+from decimal import Decimal
 
 import pytest
 
@@ -56,10 +57,49 @@ def test_tables_can_lie_in_a_catalog(spark, orders):
     assert rows_of(report_order_columns(spark, tables), "order_id") == [("new",)]
 
 
-def test_a_mistyped_catalog_column_is_named(spark, orders):
-    orders.withColumn("is_jit", orders.is_jit.cast("string")).createTempView("mistyped_orders")
-    with pytest.raises(SchemaMismatch, match="is_jit is string, not int"):
-        report_order_columns(spark, DatabaseTables(spark, "", {"order_facts": "mistyped_orders"}))
+def mapped(spark, value: str, declared: str) -> DatabaseTables:
+    spark.sql(f"SELECT {value} AS theirs").createOrReplaceTempView("their_table")
+    names, columns = {"ours": "their_table"}, {"ours": {"v": "theirs"}}
+    return DatabaseTables(spark, None, names, columns, schemas={"ours": f"v {declared}"})
+
+
+@pytest.mark.parametrize(
+    ("value", "declared", "read"),
+    [
+        ("7S", "bigint", 7),
+        ("7L", "int", 7),
+        ("'-7'", "bigint", -7),
+        ("true", "int", 1),
+        ("7", "string", "7"),
+        ("'25.9'", "decimal(10,2)", Decimal("25.90")),
+        ("'2024-06-30'", "date", AS_OF),
+        ("array(1, 2)", "array<bigint>", [1, 2]),
+        ("string(NULL)", "date", None),
+    ],
+)
+def test_a_catalog_column_is_converted_if_no_value_is_lost(spark, value, declared, read):
+    assert rows_of(open_tables(spark, mapped(spark, value, declared), validate=True)["ours"]) == [(read,)]
+
+
+@pytest.mark.parametrize(
+    ("value", "declared"),
+    [
+        ("'yes'", "int"),
+        ("'007'", "bigint"),
+        ("3000000000", "int"),
+        ("1.5", "int"),
+        ("2", "boolean"),
+        ("'25.999'", "decimal(10,2)"),
+        ("'2024-06-30 10:00:00'", "date"),
+        ("DATE '2024-06-30'", "int"),
+    ],
+)
+def test_a_mistyped_catalog_column_is_named(spark, value, declared):
+    tables = mapped(spark, value, declared)
+    with pytest.raises(SchemaMismatch, match="their_table: column (v|theirs) is .*, not "):
+        tables.validate()
+    with pytest.raises(Exception, match="their_table: column (v|theirs) is .*, not "):
+        tables["ours"].collect()
 
 
 def test_a_column_missing_from_the_files_is_named(spark, tmp_path):
