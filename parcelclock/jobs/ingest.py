@@ -63,7 +63,8 @@ class TaskLogStore:
             partial(_replace, self._accepted, accepted, chosen, rebalance=False),
             partial(_replace, self._quarantine, judged.where(~usable), chosen, rebalance=True),
         ]
-        side_by_side(self.spark, writes)
+        with self._quarantine.sized_files():
+            side_by_side(self.spark, writes)
 
     def accepted(self) -> DataFrame:
         """The usable logs."""

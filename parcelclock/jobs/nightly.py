@@ -3,8 +3,10 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from parcelclock.jobs.staging import stage_tables
+from parcelclock.operators.unions import union_all
 from parcelclock.paths import Folder, job_folder
 from parcelclock.plans.report.full import control_totals, priority_report
 from parcelclock.plans.report.lookups import ReportSources
@@ -14,6 +16,14 @@ from parcelclock.sources.lookback import local_now
 
 REPORT_TABLE = "priority_report"
 
+# What each staging table holds, and the id by which that is counted.
+_STAGED = {
+    "priority_orders": ("orders", "order_id"),
+    "recent_shipments": ("shipments", "shipment_id"),
+    "shipment_milestones": ("milestones", "shipment_id"),
+    "item_availability": ("availability", "order_id"),
+}
+
 
 class NoOrders(RuntimeError):
     """The window holds no order, which more likely means a wrong date or a missing feed."""
@@ -27,6 +37,7 @@ def run_report(
     days: int = LOOKBACK_DAYS,
     *,
     target: DailyTable | None = None,
+    staging_database: str | None = None,
     keep_history: bool = False,
     resume: bool = False,
     replay: bool = False,
@@ -38,6 +49,7 @@ def run_report(
     Args:
         as_of: The last day of the look-back; today by default.
         target: The table to publish to; ``<folder>/priority_report`` by default.
+        staging_database: Stage into this catalog database, where analysts can query the tables.
         keep_history: Replace only the window's days of placement, not the whole table.
         resume: Keep the helper tables that a stopped run of the same window had finished.
         replay: End the window with ``as_of``, to rebuild a past date without what came later.
@@ -49,14 +61,14 @@ def run_report(
     target = target or FolderTable(spark, folder / REPORT_TABLE)
 
     tables = open_tables(spark, source, validate=True)
-    staged = stage_tables(spark, tables, window, folder, resume=resume)
+    staged = stage_tables(spark, tables, window, folder, resume=resume, database=staging_database)
     if not allow_empty and staged["priority_orders"].isEmpty():
         raise NoOrders(f"no priority order was filed from {window.start} on; nothing was published")
     report = priority_report(ReportSources(tables, window, staged), estimate_as_fallback)
     if keep_history:
         publish_window(report, target, window)
     else:
-        target.replace_all(report)
+        target.replace_all(report, allow_empty)
     return target.read(report.schema)
 
 
@@ -69,6 +81,22 @@ def publish_window(rows: DataFrame, target: DailyTable, window: Lookback) -> Non
     target.replace_days(rows.where(rows.dt >= window.start))
 
 
+def catalog_summary(spark: SparkSession, staging_database: str, report_table: str) -> DataFrame:
+    """What a run left in the catalog: each table's rows, distinct ids and file format."""
+
+    def summary(table: str, role: str, key: str) -> DataFrame:
+        details = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Provider'")
+        return spark.table(table).agg(
+            F.lit(role).alias("table_role"),
+            F.when(F.lit(table != report_table), F.count("*")).alias("staged_rows"),
+            F.count_distinct(key).alias("ids"),
+            F.lit(details.first().data_type.lower()).alias("file_format"),
+        )
+
+    staged = [summary(f"{staging_database}.{name}", *held) for name, held in _STAGED.items()]
+    return union_all([*staged, summary(report_table, "report", "order_id")])
+
+
 def priority_report_daily_run(
     spark: SparkSession,
     source: Source,
@@ -78,9 +106,12 @@ def priority_report_daily_run(
 ) -> DataFrame:
     """Run the nightly job, and return control totals per day from the table that it wrote.
 
-    Pass ``as_of=None`` for today, which is the default of ``run_report`` and of the command line.
+    The job itself, ``run_report``, defaults to today; pass ``as_of=None`` for that. A window without
+    orders gives no totals, and is refused if the folder holds a report.
     """
-    return control_totals(run_report(spark, source, folder, as_of, days, allow_empty=True))
+    folder = job_folder(spark, "report", folder)
+    nothing_to_lose = FolderTable(spark, folder / REPORT_TABLE).is_empty()
+    return control_totals(run_report(spark, source, folder, as_of, days, allow_empty=nothing_to_lose))
 
 
 def priority_report_full(

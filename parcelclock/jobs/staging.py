@@ -18,10 +18,14 @@ def stage_tables(
     folder: Folder | None,
     names: Iterable[str] = tuple(STAGES),
     resume: bool = False,
+    database: str | None = None,
 ) -> dict[str, DataFrame]:
-    """Rebuild helper tables in ``<folder>/staging``; ``resume`` keeps this window's whole ones."""
+    """Rebuild helper tables in ``<folder>/staging``, or in a catalog database.
+
+    ``resume`` keeps those that an earlier run finished for this window.
+    """
     tables = open_tables(spark, source)
-    area = StagingArea(spark, job_folder(spark, "report", folder) / "staging", run=str(window))
+    area = StagingArea(spark, job_folder(spark, "report", folder) / "staging", str(window), database)
     return area.stage({name: STAGES[name](tables, window) for name in names}, resume)
 
 

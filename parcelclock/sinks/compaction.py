@@ -8,18 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelclock.functions.flags import among
-from parcelclock.paths import scratch_folder
+from parcelclock.sinks.switch import Switch, data_files, finish_stopped_switches
 from parcelclock.sinks.tables import FolderTable
 
-# Spark's readers pass over folders that start with an underscore.
-_SAFETY_COPIES = "_compaction"
-_COMPLETE, _SETTLED = "_complete", "_settled"
-
-# Files that average this share of the target size are not worth rewriting.
-_NEAR_THE_TARGET = 0.75
-# Merged files compress better than their parts, so a day may turn out to fit in fewer still.
-_MOST_PASSES = 3
-
 FilesPerDay = dict[date | None, int]
 
 
@@ -33,18 +24,15 @@ def file_sizes(table: FolderTable) -> DataFrame:
 
 
 def compact(table: FolderTable) -> set[date | None]:
-    """Rewrite the days with several small files toward the target size, and return those days.
+    """Merge every day whose several files average under the target size, and return those days.
 
-    Spark replaces a day by dropping its folder and then moving the new one in, so a stop between
-    the two would lose the day. The rows are therefore copied aside first, and the next call
-    restores any day that such a stop damaged. Nothing else may write those days in the meantime.
+    The merged files are written once, beside the table, and then switched in. They compress better
+    than their parts, so a day may need another pass; each leaves it fewer files, so the passes end.
     """
-    _restore_damaged_days(table)
+    finish_stopped_switches(table.path)
     rewritten: set[date | None] = set()
-    for _ in range(_MOST_PASSES):
-        plan = _plan(table)
-        if plan:
-            _rewrite(table, plan)
+    while plan := _plan(table):
+        _rewrite(table, plan)
         rewritten.update(plan)
         if all(files == 1 for files in plan.values()):
             break
@@ -52,48 +40,30 @@ def compact(table: FolderTable) -> set[date | None]:
 
 
 def _plan(table: FolderTable) -> FilesPerDay:
-    """The number of files that each fragmented day should have: one entry a day at most."""
-    files, full_files = F.col("files"), F.col("bytes") / table.target_bytes
-    fragmented = file_sizes(table).where((files > 1) & (full_files / files < _NEAR_THE_TARGET))
-    needed = F.greatest(F.round(full_files).cast("int"), F.lit(1))
-    return dict(fragmented.select("dt", needed).collect())
+    """The number of full files that each fragmented day makes: one entry a day at most."""
+    full_files = F.greatest(F.floor(F.col("bytes") / table.target_bytes), F.lit(1))
+    fragmented = file_sizes(table).where(full_files < F.col("files"))
+    return dict(fragmented.select("dt", full_files).collect())
 
 
 def _rewrite(table: FolderTable, plan: FilesPerDay) -> None:
+    files = data_files(table.path)
+    old = {name: files[name] for name in (table.day_path(day).name for day in plan)}
     stored = table.spark.read.load(str(table.path), table.file_format, mergeSchema=True)
-    rows = stored.withColumn("dt", F.col("dt").cast("date"))
-    with scratch_folder(table.path / _SAFETY_COPIES) as copy:
-        rows.where(among("dt", plan)).write.parquet(str(copy / "rows"))
-        (copy / _COMPLETE).write_text()
-        copied = table.spark.read.schema(rows.schema).parquet(str(copy / "rows"))
-        table.replace_days(_one_task_per_file(copied, plan), rebalance=False)
+    rows = stored.withColumn("dt", F.col("dt").cast("date")).where(among("dt", plan))
+    switch = Switch(table.path)
+    _one_task_per_file(rows, plan).write.save(str(switch.beside), table.file_format, partitionBy="dt")
+    switch.run(old, switch.beside)
 
 
 def _one_task_per_file(rows: DataFrame, plan: FilesPerDay) -> DataFrame:
-    """Deal each day's rows evenly to its files, by their place in the copy: retries deal alike."""
+    """Deal each day's rows evenly to its files, by their place in the scan: retries deal alike."""
     *first_tasks, tasks = accumulate(plan.values(), initial=0)
     days = pa.table({"_day": list(plan), "_first": first_tasks, "_files": list(plan.values())})
     slots = rows.sparkSession.createDataFrame(days, "_day date, _first int, _files int")
     return (
-        rows.withColumn("_place", F.hash("_metadata.file_name", "_metadata.row_index"))
+        rows.withColumn("_place", F.hash(F.monotonically_increasing_id()))
         .join(F.broadcast(slots), F.col("dt").eqNullSafe(F.col("_day")))
         .repartitionById(tasks, F.col("_first") + F.pmod("_place", "_files"))
         .select(rows.columns)
     )
-
-
-def _restore_damaged_days(table: FolderTable) -> None:
-    """Put back the days that a stopped run left incomplete. Its copy stays, marked as settled."""
-    copies = table.path / _SAFETY_COPIES
-    for name in set(copies.folders_with(_COMPLETE)) - set(copies.folders_with(_SETTLED)):
-        copied = table.spark.read.parquet(str(copies / name / "rows"))
-        held = table.read(copied.schema).where(among("dt", _days_of(copied)))
-        # A day with rows that the copy lacks was published again since, and is not damaged.
-        damaged = _days_of(copied.exceptAll(held)) - _days_of(held.exceptAll(copied))
-        if damaged:
-            table.replace_days(copied.where(among("dt", damaged)))
-        (copies / name / _SETTLED).write_text()
-
-
-def _days_of(rows: DataFrame) -> set[date | None]:
-    return {row.dt for row in rows.select("dt").distinct().collect()}

@@ -13,13 +13,15 @@ class StagingArea:
     """A folder of staging tables. A receipt beside each names the run that finished it.
 
     The receipt is voided before a table is touched and filled in after its last file, so a table
-    that a stop left half written, or that another run built, is never taken for finished.
+    that a stop left half written, or that another run built, is never taken for finished. With a
+    ``database``, the tables lie in the catalog under their names, and only the receipts in the folder.
     """
 
-    def __init__(self, spark: SparkSession, folder: Folder, run: str):
+    def __init__(self, spark: SparkSession, folder: Folder, run: str, database: str | None = None):
         self.spark = spark
         self.folder = SharedPath(spark, folder)
-        self._finished = f"finished: {run}\n"
+        self.database = database
+        self._finished = f"finished: {run} in {database or 'this folder'}\n"
 
     def is_finished(self, name: str) -> bool:
         """Whether this run has written the whole table."""
@@ -34,13 +36,18 @@ class StagingArea:
         for name in pending:
             self._receipt(name).write_text("")
         side_by_side(self.spark, [partial(self._write, name, tables[name]) for name in pending])
-        return {
-            name: self.spark.read.schema(rows.schema).parquet(str(self.folder / name))
-            for name, rows in tables.items()
-        }
+        return {name: self._read(name, rows) for name, rows in tables.items()}
+
+    def _read(self, name: str, like: DataFrame) -> DataFrame:
+        if self.database:
+            return self.spark.table(f"{self.database}.{name}")
+        return self.spark.read.schema(like.schema).parquet(str(self.folder / name))
 
     def _write(self, name: str, rows: DataFrame) -> None:
-        rows.write.parquet(str(self.folder / name), mode="overwrite")
+        if self.database:
+            rows.write.saveAsTable(f"{self.database}.{name}", "parquet", "overwrite")
+        else:
+            rows.write.parquet(str(self.folder / name), mode="overwrite")
         self._receipt(name).write_text(self._finished)
 
     def _receipt(self, name: str) -> SharedPath:

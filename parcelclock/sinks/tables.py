@@ -7,13 +7,20 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from parcelclock.paths import Folder, SharedPath
+from parcelclock.paths import Folder, SharedPath, workspace
 from parcelclock.session import settings
+from parcelclock.sinks.switch import Switch, data_files, finish_stopped_switches, settled_switches
 
 TARGET_FILE_BYTES = 128_000_000
 
 # Spark sizes tasks by shuffled bytes, and columnar files come out about this much smaller.
 _SHUFFLE_TO_FILE_RATIO = 2
+# How Spark names the partition of a null.
+_NO_DAY = "__HIVE_DEFAULT_PARTITION__"
+
+
+class WouldEmptyTable(RuntimeError):
+    """A table that has rows was to be replaced by none, and nobody had asked for that."""
 
 
 class DailyTable(ABC):
@@ -24,10 +31,9 @@ class DailyTable(ABC):
         self.file_format = file_format
         self.target_bytes = target_bytes
 
-    def replace_all(self, rows: DataFrame) -> None:
-        """Make the table hold these rows and no others."""
-        with self._sized_files():
-            self._overwrite(rows.hint("rebalance", "dt"), "static")
+    @abstractmethod
+    def replace_all(self, rows: DataFrame, allow_empty: bool = False) -> None:
+        """Make the table hold these rows and no others. It is not touched until all are written."""
 
     def replace_days(self, rows: DataFrame, rebalance: bool = True) -> None:
         """Replace each day that has rows, and leave the other days alone.
@@ -35,12 +41,12 @@ class DailyTable(ABC):
         Turn ``rebalance`` off for rows that are already partitioned as their files should be.
         """
         if not rebalance:
-            self._overwrite(rows, "dynamic")
+            self._overwrite_days(rows)
             return
-        with self._sized_files():
-            self._overwrite(rows.hint("rebalance", "dt"), "dynamic")
+        with self.sized_files():
+            self._overwrite_days(rows.hint("rebalance", "dt"))
 
-    def _sized_files(self) -> AbstractContextManager[None]:
+    def sized_files(self) -> AbstractContextManager[None]:
         """Rebalancing gives a small day one file and cuts a large day into files of this size."""
         task_bytes = self.target_bytes * _SHUFFLE_TO_FILE_RATIO
         return settings(
@@ -59,7 +65,7 @@ class DailyTable(ABC):
         """The table's rows. A schema saves looking it up, and lets an empty folder be read."""
 
     @abstractmethod
-    def _overwrite(self, rows: DataFrame, partition_mode: str) -> None: ...
+    def _overwrite_days(self, rows: DataFrame) -> None: ...
 
 
 class FolderTable(DailyTable):
@@ -76,28 +82,60 @@ class FolderTable(DailyTable):
         self.path = SharedPath(spark, path)
 
     def read(self, schema: StructType | str | None = None) -> DataFrame:
+        finish_stopped_switches(self.path)
         return self.spark.read.load(str(self.path), self.file_format, schema)
 
+    def is_empty(self) -> bool:
+        """Whether the table has no data file."""
+        return not self._files()
+
     def days(self) -> set[date]:
-        """The days that have a folder."""
-        return {date.fromisoformat(name[3:]) for name in self.path.names("dt=[0-9]*")}
+        """The days that have a data file."""
+        return {date.fromisoformat(name[3:]) for name in self._files() if name[3:] != _NO_DAY}
 
-    def day_path(self, day: date) -> SharedPath:
+    def day_path(self, day: date | None) -> SharedPath:
         """The folder of one day."""
-        return self.path / f"dt={day}"
+        return self.path / f"dt={day or _NO_DAY}"
+
+    def replace_all(self, rows: DataFrame, allow_empty: bool = False) -> None:
+        if not (old := self._files()):
+            self._write_new(rows, self.path)
+            return
+        switch = Switch(self.path)
+        self._write_new(rows, switch.beside)
+        if not allow_empty and not data_files(switch.beside):
+            raise WouldEmptyTable(f"{self.path} was left as it is, since nothing would replace its rows")
+        switch.run(old, switch.beside)
+
+    def switch_days(self, rows: DataFrame) -> None:
+        """As ``replace_days``, but a stop at any moment loses no day."""
+        old, switch = self._files(), Switch(self.path)
+        self._write_new(rows, switch.beside)
+        switch.run({day: old.get(day, []) for day in data_files(switch.beside)}, switch.beside)
+
+    def take_over(self, other: "FolderTable") -> None:
+        """Replace all rows by moving in another table's files, which must lie on the same file system."""
+        Switch(self.path).run(self._files(), other.path)
+
+    def superseded(self) -> list[SharedPath]:
+        """The folders of files that were replaced or merged; they may expire."""
+        return settled_switches(self.path)
 
     def empty_day(self, day: date, like: DataFrame) -> None:
         """Replace a day with no rows, which ``replace_days`` cannot express."""
         like.drop("dt").limit(0).write.save(str(self.day_path(day)), self.file_format, "overwrite")
 
-    def _overwrite(self, rows: DataFrame, partition_mode: str) -> None:
-        rows.write.save(
-            str(self.path),
-            self.file_format,
-            mode="overwrite",
-            partitionBy="dt",
-            partitionOverwriteMode=partition_mode,
-        )
+    def _files(self) -> dict[str, list[str]]:
+        finish_stopped_switches(self.path)
+        return data_files(self.path)
+
+    def _write_new(self, rows: DataFrame, path: SharedPath) -> None:
+        with self.sized_files():
+            rows.hint("rebalance", "dt").write.save(str(path), self.file_format, "append", "dt")
+
+    def _overwrite_days(self, rows: DataFrame) -> None:
+        dynamic = rows.write.option("partitionOverwriteMode", "dynamic")
+        dynamic.save(str(self.path), self.file_format, "overwrite", "dt")
 
 
 class CatalogTable(DailyTable):
@@ -116,12 +154,36 @@ class CatalogTable(DailyTable):
     def read(self, schema: StructType | str | None = None) -> DataFrame:
         return self.spark.table(self.name)
 
-    def _overwrite(self, rows: DataFrame, partition_mode: str) -> None:
+    def replace_all(self, rows: DataFrame, allow_empty: bool = False) -> None:
         if not self.spark.catalog.tableExists(self.name):
-            rows.write.saveAsTable(self.name, self.file_format, partitionBy="dt")
+            self.replace_days(rows)
             return
-        partitions = [c.name for c in self.spark.catalog.listColumns(self.name) if c.isPartition]
-        if partition_mode == "dynamic" and partitions != ["dt"]:
+        with workspace(self.spark) as store:
+            rows = store(rows)
+            if not allow_empty and rows.isEmpty() and not self.read().isEmpty():
+                raise WouldEmptyTable(f"{self.name} was left as it is, since nothing would replace its rows")
+            if self._partitions() != ["dt"]:
+                self._insert(rows, "static")
+                return
+            # Spark would clear a whole table before writing it, but it swaps days in afterwards.
+            self.replace_days(rows)
+            kept = {f"dt={row.dt or _NO_DAY}" for row in rows.select("dt").distinct().collect()}
+            held = {row[0] for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()}
+            for name in held - kept:
+                day = "NULL" if name[3:] == _NO_DAY else f"'{name[3:]}'"
+                self.spark.sql(f"ALTER TABLE {self.name} DROP PARTITION (dt = {day})")
+
+    def _overwrite_days(self, rows: DataFrame) -> None:
+        if not self.spark.catalog.tableExists(self.name):
+            rows.write.saveAsTable(self.name, self.file_format, partitionBy="dt")
+        elif self._partitions() == ["dt"]:
+            self._insert(rows, "dynamic")
+        else:
             raise ValueError(f"{self.name} is not partitioned by dt, so other days would be lost")
+
+    def _partitions(self) -> list[str]:
+        return [c.name for c in self.spark.catalog.listColumns(self.name) if c.isPartition]
+
+    def _insert(self, rows: DataFrame, partition_mode: str) -> None:
         with settings(self.spark, {"spark.sql.sources.partitionOverwriteMode": partition_mode}):
             rows.write.insertInto(self.name, overwrite=True)

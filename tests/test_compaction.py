@@ -1,11 +1,13 @@
 """Merging small files changes no row, even if it is stopped."""
 
 from datetime import date
+from itertools import count
 
 import pytest
 from pyspark.sql import functions as F
 
 from parcelclock.jobs.maintenance import compact_orders
+from parcelclock.paths import SharedPath
 from parcelclock.sinks.compaction import compact
 from parcelclock.sinks.tables import FolderTable
 from tests.support.compare import rows_of
@@ -46,22 +48,45 @@ def test_a_large_day_is_cut_into_files_near_the_target(spark, tmp_path):
     sizes = [file.stat().st_size for file in tmp_path.glob("dt=*/*.parquet")]
     assert len(sizes) > 1 and all(200_000 < size < 400_000 for size in sizes)
     assert rows_of(table.read(), "order_id") == rows_of(rows)
-    one_file_fewer = sum(sizes) // (len(sizes) - 1) - 1_000
-    assert compact(FolderTable(spark, tmp_path, target_bytes=one_file_fewer)) == set()
+    assert compact(table) == set()
 
 
-def test_a_day_lost_in_a_stop_comes_back(spark, table):
-    with stopped_at(FolderTable, "replace_days"):
+def test_ten_files_at_four_fifths_of_the_target_are_merged(spark, tmp_path):
+    rows = spark.range(0, 30_000, numPartitions=10).select(F.sha1(F.hex("id")).alias("order_id"))
+    rows.withColumn("dt", F.lit(WHOLE)).write.parquet(str(tmp_path), "append", "dt")
+    total = sum(file.stat().st_size for file in tmp_path.glob("dt=*/*.parquet"))
+    table = FolderTable(spark, tmp_path, target_bytes=total // 8)
+    assert compact(table) == {WHOLE}
+    assert len(list(tmp_path.glob("dt=*/*.parquet"))) in (7, 8)
+    assert rows_of(table.read(), "order_id") == rows_of(rows)
+
+
+def stop_with_the_day_empty(table, tmp_path):
+    """The worst moment to stop: the day's old files are gone and its new one is not yet in."""
+    with stopped_at(SharedPath, "move_to", lambda _, to: f"{tmp_path}/dt={FRAGMENTED}/" in str(to)):
         compact(table)
-    # The worst moment to stop: the day's old files are gone and its new ones are not yet in.
-    table.empty_day(FRAGMENTED, like=frame(spark, ORDERS, []))
-    compact(table)
-    assert rows_of(table.read()) == ALL_ROWS
+    assert not list(tmp_path.glob(f"dt={FRAGMENTED}/*.parquet"))
 
 
-def test_a_day_that_was_published_again_after_a_stop_is_left_alone(spark, table):
-    with stopped_at(FolderTable, "replace_days"):
+@pytest.mark.parametrize("moves", range(0, 10, 3))
+def test_a_stop_after_any_number_of_moves_loses_and_repeats_nothing(table, moves):
+    made = count()
+    with stopped_at(SharedPath, "move_to", lambda *_: next(made) >= moves):
         compact(table)
-    table.replace_days(frame(spark, ORDERS, [("z", FRAGMENTED)]))
+    assert rows_of(table.read()) == ALL_ROWS
+    assert rows_of(compact_orders(table), "row_count", "files") == [(1, 1), (2, 1), (4, 1)]
+
+
+def test_a_day_lost_in_a_stop_comes_back_beside_what_was_appended_since(spark, table, tmp_path):
+    stop_with_the_day_empty(table, tmp_path)
+    frame(spark, ORDERS, [("late", FRAGMENTED)]).write.parquet(str(tmp_path), "append", "dt")
+    compact(table)
+    assert rows_of(table.read()) == [*ALL_ROWS, ("late", FRAGMENTED)]
+
+
+@pytest.mark.parametrize("order_id", ["z", "a"])
+def test_a_day_that_was_published_again_after_a_stop_is_left_alone(spark, table, tmp_path, order_id):
+    stop_with_the_day_empty(table, tmp_path)
+    table.replace_days(frame(spark, ORDERS, [(order_id, FRAGMENTED)]))
     compact(table)
-    assert rows_of(table.read().where(F.col("dt") == FRAGMENTED)) == [("z", FRAGMENTED)]
+    assert rows_of(table.read().where(F.col("dt") == FRAGMENTED)) == [(order_id, FRAGMENTED)]

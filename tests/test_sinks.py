@@ -5,10 +5,11 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from parcelclock.paths import SharedPath, shared_folder, stored
+from parcelclock.paths import SharedPath, shared_folder, stored, workspace
+from parcelclock.session import settings
 from parcelclock.sinks.keyed import KeyedTable, ReplacingTable
 from parcelclock.sinks.staging import StagingArea
-from parcelclock.sinks.tables import CatalogTable, FolderTable
+from parcelclock.sinks.tables import CatalogTable, FolderTable, WouldEmptyTable
 from tests.support.compare import rows_of
 from tests.support.stops import stopped_at
 from tests.support.tables import frame
@@ -26,7 +27,10 @@ def test_replacing_days_keeps_the_others_and_replacing_all_does_not(spark, tmp_p
     assert rows_of(table.read()) == [(1, MONDAY), (3, None), (4, TUESDAY)]
     table.replace_all(frame(spark, DAILY, [(5, TUESDAY)]))
     assert rows_of(table.read()) == [(5, TUESDAY)]
-    table.replace_all(frame(spark, DAILY, []))
+    with pytest.raises(WouldEmptyTable):
+        table.replace_all(frame(spark, DAILY, []))
+    assert rows_of(table.read()) == [(5, TUESDAY)]
+    table.replace_all(frame(spark, DAILY, []), allow_empty=True)
     assert rows_of(table.read(DAILY)) == []
 
 
@@ -38,6 +42,22 @@ def test_a_table_is_not_touched_until_its_new_rows_are_computed(spark, tmp_path)
     assert rows_of(table.read()) == [(1, MONDAY)]
 
 
+def test_a_write_that_fails_in_its_last_stage_leaves_the_table(spark, tmp_path):
+    table = FolderTable(spark, tmp_path)
+    table.replace_all(frame(spark, DAILY, [(1, MONDAY)]))
+    missing_codec = {"spark.sql.parquet.compression.codec": "lzo"}
+    with settings(spark, missing_codec), pytest.raises(Exception, match="LzoCodec"):
+        table.replace_all(frame(spark, DAILY, [(2, MONDAY)]))
+    assert rows_of(table.read()) == [(1, MONDAY)]
+
+
+def test_a_workspace_takes_its_tables_with_it(spark):
+    with workspace(spark) as store:
+        files = [SharedPath(spark, file) for file in store(spark.range(3)).inputFiles()]
+        assert files and all(file.exists() for file in files)
+    assert not any(file.exists() for file in files)
+
+
 def test_days_are_not_replaced_in_a_catalog_table_that_has_none(spark):
     frame(spark, DAILY, [(1, MONDAY)]).write.saveAsTable("undivided")
     with pytest.raises(ValueError, match="other days would be lost"):
@@ -98,7 +118,7 @@ def test_a_long_history_is_read_from_few_folders(spark, tmp_path):
     assert rows_of(table.touched(3, "k")) == [("all", 4), ("own1", 4)]
     opened = {file.split("/")[-2] for file in table.read().inputFiles()}
     assert len(opened) == 2
-    assert opened | {path.name for path in table.superseded()} == {
+    assert opened | {path.name for path in table.superseded(keep_before=[])} == {
         folder.name for folder in tmp_path.iterdir()
     }
 
