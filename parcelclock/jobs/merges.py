@@ -1,6 +1,6 @@
 """Tables that are kept current by merging in what was newly filed, not by rebuilding them."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
 from itertools import pairwise
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from parcelclock.entities.tasks import MILESTONES, shipment_milestones, shipment_tasks, timed_logs
 from parcelclock.functions.flags import label_ladder
+from parcelclock.jobs.marks import FilingMark
 from parcelclock.operators.milestones import earliest_per_key
 from parcelclock.paths import Folder, job_folder
 from parcelclock.sinks.keyed import KeyedTable
@@ -43,6 +44,23 @@ def merge_logs(
     table.upsert(shipment_milestones(tasks, timed_logs(task_logs), how="inner"), batch_id)
 
 
+def merge_newly_filed(
+    rows: DataFrame, mark: FilingMark, built_through: date, merge: Callable[[DataFrame], None]
+) -> None:
+    """Make the first build if there is none, and then merge what was filed since the mark.
+
+    The last day that was merged may have grown since, so it is read once more; merging a row twice
+    must change nothing. The days of the first build are never read again.
+    """
+    if mark.day() is None:
+        merge(rows.where(rows.dt <= built_through))
+        mark.advance(built_through)
+    later = rows.where((rows.dt > built_through) & (rows.dt >= mark.day()))
+    if newest := later.agg(F.max("dt")).first()[0]:
+        merge(later)
+        mark.advance(newest)
+
+
 def milestone_changes(table: KeyedTable, since_batch: int) -> DataFrame:
     """The table's rows, each marked as inserted, updated or unchanged from a batch onward."""
     times = F.struct(*MILESTONES)
@@ -63,14 +81,12 @@ def milestone_incremental_merge(
 ) -> DataFrame:
     """Build milestones from the logs filed by a day, merge in the later ones, and show changes.
 
-    In a folder that already holds the first build, only the later logs are read.
+    In a folder that holds an earlier run, only the logs filed since that run are read.
     """
-    tables = open_tables(spark, source)
-    table = milestone_table(spark, job_folder(spark, "milestones", folder) / "shipment_milestones")
-    earlier, later = split_by_filing_day(tables["task_logs"], [built_through])
-    if table.next_batch() == 0:
-        merge_logs(table, shipment_tasks(tables), earlier)
-    merge_logs(table, shipment_tasks(tables), later)
+    tables, folder = open_tables(spark, source), job_folder(spark, "milestones", folder)
+    table = milestone_table(spark, folder / "shipment_milestones")
+    merge = partial(merge_logs, table, shipment_tasks(tables))
+    merge_newly_filed(tables["task_logs"], FilingMark(folder / "merged_through"), built_through, merge)
     return milestone_changes(table, since_batch=1)
 
 

@@ -16,6 +16,7 @@ from parcelclock.operators.joins import lookup_join
 from parcelclock.operators.ranking import latest_per_key
 from parcelclock.operators.unions import union_all
 from parcelclock.paths import Folder, SharedPath
+from parcelclock.sinks.ordered import near, write_ordered
 
 _COMMITTED = "_committed"
 
@@ -26,7 +27,8 @@ class KeyedTable:
     ``combine`` reduces several rows of a key to one, for example by earliest time or by sum. It
     must give the same answer however the rows are grouped. Without it, the whole row is the key.
     Every ``fan_in`` batches are combined into one folder, and so on upward, so a read opens few
-    folders however long the history.
+    folders however long the history. Files are sorted by ``keys``, so a read that is after some of
+    their values passes over the rest.
     """
 
     def __init__(
@@ -36,8 +38,10 @@ class KeyedTable:
         schema: str,
         combine: Callable[[DataFrame], DataFrame] | None = None,
         fan_in: int = 16,
+        keys: Sequence[str] = (),
     ):
         self.spark = spark
+        self.keys = list(keys)
         self.path = SharedPath(spark, path)
         self.schema = StructType.fromDDL(schema)
         self.combine = combine or (lambda rows: rows.to(self.schema).distinct())
@@ -75,19 +79,29 @@ class KeyedTable:
         rows = self._scan(parts)
         if matching is not None and parts:
             (key,) = matching.columns
-            rows = lookup_join(rows, matching.distinct(), key, "inner")
+            rows = lookup_join(rows.where(near(matching)), matching.distinct(), key, "inner")
         return (self.combine(rows) if len(parts) > 1 else rows).to(self.schema)
 
+    def around(self, wanted: DataFrame, before: int) -> DataFrame:
+        """All versions stored before a batch under the ``wanted`` keys, and some of their neighbours."""
+        return self._scan(self._live_parts(before)).where(near(wanted))
+
     def touched(self, batch_id: int, key: str) -> DataFrame:
         """The rows, as a batch left them, that share their ``key`` with one of that batch."""
         if batch_id == 0:
             return self.batch(0)
         return self.read(before=batch_id + 1, matching=self.batch(batch_id).select(key))
 
-    def superseded(self) -> list[SharedPath]:
-        """Folders that neither a read nor a replay of the last batch needs; they may expire."""
+    def superseded(self, keep_before: Sequence[int] = (1,)) -> list[SharedPath]:
+        """Folders that may expire: no read needs them, and no replay of the last batch.
+
+        Those are spared that show the table before each batch of ``keep_before``; by default, the
+        first build.
+        """
         last = self.next_batch() - 1
-        needed = {*self._live_parts(), *self._live_parts(before=last), range(last, last + 1)}
+        needed = {range(last, last + 1)}
+        for before in (None, last, *keep_before):
+            needed.update(self._live_parts(before))
         return [self._folder(part) for part in self._parts() if part not in needed]
 
     def _consolidate(self, batches: int) -> None:
@@ -100,7 +114,7 @@ class KeyedTable:
 
     def _commit(self, part: range, rows: DataFrame) -> None:
         folder = self._folder(part)
-        self.combine(rows).to(self.schema).write.parquet(str(folder), mode="overwrite")
+        write_ordered(self.combine(rows).to(self.schema), self.keys, folder, apart=len(part) > 1)
         (folder / _COMMITTED).write_text()
 
     def _scan(self, parts: Sequence[range]) -> DataFrame:
@@ -116,11 +130,15 @@ class KeyedTable:
 
     def _live_parts(self, before: int | None = None) -> list[range]:
         """The fewest committed folders that hold each batch once."""
-        live: list[range] = []
-        for part in sorted(self._parts(), key=lambda part: (part.start, -part.stop)):
-            absorbed = live and part.start < live[-1].stop
-            if not absorbed and (before is None or part.stop <= before):
-                live.append(part)
+        parts = self._parts()
+        end = max((part.stop for part in parts), default=0)
+        end, live, start = end if before is None else min(before, end), [], 0
+        while start < end:
+            fitting = [part for part in parts if part.start == start and part.stop <= end]
+            if not fitting:
+                raise FileNotFoundError(f"{self.path} no longer holds batch {start} apart from later ones")
+            live.append(max(fitting, key=len))
+            start = live[-1].stop
         return live
 
 
@@ -142,6 +160,7 @@ class ReplacingTable:
             f"{schema}, _batch bigint, _present boolean",
             lambda rows: latest_per_key(rows, keys, ["_batch", "_present"]),
             fan_in,
+            keys,
         )
 
     def upsert(self, rows: DataFrame, batch_id: int, withdraw: DataFrame | None = None) -> None:

@@ -28,7 +28,8 @@ class ItemAvailability(StreamJob):
             id bigint, order_id bigint, ucode string, logged_at timestamp_ntz,
             found_at timestamp_ntz
         """
-        return KeyedTable(self.spark, self.folder / "lines", schema, _latest_checks)
+        path = self.folder / "lines"
+        return KeyedTable(self.spark, path, schema, _latest_checks, keys=["order_id"])
 
     @cached_property
     def orders(self) -> ReplacingTable:
@@ -46,6 +47,7 @@ class ItemAvailability(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         notes = self.tables["medicine_notes"].where(F.isnotnull("order_id"))
+        notes = self._fixed_rows(notes["id", "order_id", "ucode"], batch.select("id"), batch_id)
         self.lines.upsert(lookup_join(batch, notes, "id", "inner"), batch_id)
         in_stock = F.col("found_at") == F.col("logged_at")
         counts = (

@@ -32,13 +32,13 @@ class TaskCompletions(StreamJob):
     def tasks(self) -> KeyedTable:
         """Every creation of a task seen so far."""
         schema = "task_id bigint, created_at timestamp_ntz"
-        return KeyedTable(self.spark, self.folder / "tasks", schema)
+        return KeyedTable(self.spark, self.folder / "tasks", schema, keys=["task_id"])
 
     @cached_property
     def logs(self) -> KeyedTable:
         """Every closing log seen so far."""
         schema = "task_id bigint, status string, logged_at timestamp_ntz"
-        return KeyedTable(self.spark, self.folder / "closing_logs", schema)
+        return KeyedTable(self.spark, self.folder / "closing_logs", schema, keys=["task_id"])
 
     @cached_property
     def completions(self) -> KeyedTable:

@@ -1,44 +1,32 @@
 """What the streaming jobs share: their folder, their checkpoint, and how they are run."""
 
+import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from functools import partial
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import functions as F
 
 from parcelclock.paths import Folder, job_folder
-from parcelclock.session import is_on_one_machine, settings, side_by_side
+from parcelclock.session import side_by_side
 from parcelclock.sinks.keyed import KeyedTable
+from parcelclock.sinks.ordered import near, write_ordered
 from parcelclock.sources import DatabaseTables, FolderTables, open_tables
 
 StreamSource = Folder | FolderTables | DatabaseTables
 
-# State lives on disk, so it is not bounded by the heap. Nothing is emitted on a watermark alone,
-# so there is no need for batches without data.
-_STREAM_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-}
-_CHECK_EVERY_SECONDS = 5
-_INCOMPLETE = "_incomplete"
-
-
-class ArrivedOutOfOrder(RuntimeError):
-    """Rows arrived after the job had let go of the state that it needs to count them."""
+_COMPLETE = "_complete"
 
 
 class StreamJob(ABC):
     """A stream whose batches are upserted into tables.
 
-    Tables and checkpoints lie together in ``folder``. A job made again on the same folder resumes
-    where the last one stopped: Spark replays an unfinished batch under its old number, and the
-    tables skip a number that they already hold.
+    All state lies in these tables, sorted by key, so no row is too late and a batch reads only the
+    state of its own keys. Tables and checkpoints lie together in ``folder``. A job made again on the
+    same folder resumes where the last one stopped: Spark replays an unfinished batch under its old
+    number, and the tables skip a number that they already hold.
     """
 
     name: ClassVar[str]
@@ -47,6 +35,7 @@ class StreamJob(ABC):
         self.spark = spark
         self.tables = open_tables(spark, source)
         self.folder = job_folder(spark, self.name, folder)
+        self._run = uuid.uuid4().hex
 
     @abstractmethod
     def arrivals(self) -> DataFrame:
@@ -62,21 +51,22 @@ class StreamJob(ABC):
 
     def run(self, every: str | None = None) -> DataFrame:
         """Process all that has arrived and return the table, or go on at an interval for good."""
-        self._require_complete()
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        queries: list[StreamingQuery] = []
+        writer = self.arrivals().writeStream.foreachBatch(self._apply_read_once).trigger(**trigger)
+        query = writer.start(checkpointLocation=str(self.folder / "checkpoints" / "upserts"))
         try:
-            with settings(self.spark, _stream_settings(self.spark)):
-                for name, writer in self._writers().items():
-                    checkpoint = str(self.folder / "checkpoints" / name)
-                    queries.append(writer.trigger(**trigger).start(checkpointLocation=checkpoint))
-            while not all([self._has_ended(query) for query in queries]):
-                continue
+            query.awaitTermination()
         finally:
-            for query in queries:
-                query.stop()
+            query.stop()
         return self.result()
 
+    def _apply_read_once(self, batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            self.apply(batch, batch_id)
+        finally:
+            batch.unpersist()
+
     def _share_out(self, batch: DataFrame, batch_id: int, shares: Mapping[KeyedTable, str]) -> None:
         """Upsert into each table the batch's rows that meet its condition, side by side."""
         upserts = [
@@ -85,32 +75,23 @@ class StreamJob(ABC):
         ]
         side_by_side(self.spark, upserts)
 
-    def _writers(self) -> dict[str, DataStreamWriter]:
-        changes = self.arrivals().writeStream.outputMode("update")
-        return {"upserts": changes.foreachBatch(self.apply)}
-
-    def _has_ended(self, query: StreamingQuery) -> bool:
-        """Wait a little for a query, and fail if its watermark has cost it any rows."""
-        try:
-            return bool(query.awaitTermination(_CHECK_EVERY_SECONDS))
-        finally:
-            for progress in query.recentProgress:
-                if any(state.numRowsDroppedByWatermark for state in progress.stateOperators):
-                    (self.folder / _INCOMPLETE).write_text(
-                        f"batch {progress.batchId} held rows of a filing day that was already "
-                        "closed; rebuild in a new folder with more slack_days"
-                    )
-            self._require_complete()
-
-    def _require_complete(self) -> None:
-        """The loss of rows is kept on file, so that a restart cannot paper over it."""
-        if reason := (self.folder / _INCOMPLETE).read_text():
-            raise ArrivedOutOfOrder(reason)
-
-
-def _stream_settings(spark: SparkSession) -> dict[str, str]:
-    """Spark opens a state store for each shuffle partition; one machine needs one per core."""
-    if not is_on_one_machine(spark):
-        return _STREAM_SETTINGS
-    cores = spark.sparkContext.defaultParallelism
-    return _STREAM_SETTINGS | {"spark.sql.shuffle.partitions": str(cores)}
+    def _fixed_rows(self, table: DataFrame, wanted: DataFrame, batch_id: int) -> DataFrame:
+        """Rows of a fixed table among which are all with a ``wanted`` key.
+
+        The first batch brings the backlog, and reads the table as it is. Later ones look their keys
+        up in a sorted copy, which is made anew only when the table's files change.
+        """
+        if batch_id == 0:
+            return table
+        copy = self.folder / "fixed" / self._version_of(table)
+        if not (copy / _COMPLETE).exists():
+            write_ordered(table, wanted.columns, copy, apart=True)
+            (copy / _COMPLETE).write_text()
+        return self.spark.read.schema(table.schema).parquet(str(copy)).where(near(wanted))
+
+    def _version_of(self, table: DataFrame) -> str:
+        """A hash of a table's file listing. One that has no files is taken to change with each run."""
+        if not (files := table.inputFiles()):
+            return self._run
+        listing = self.spark.read.format("binaryFile").load(files)
+        return str(listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0])

@@ -11,7 +11,7 @@ from parcelclock.functions.flags import label_ladder
 from parcelclock.operators.joins import lookup_join
 from parcelclock.operators.milestones import earliest_per_key
 from parcelclock.operators.unions import union_all
-from parcelclock.paths import Folder
+from parcelclock.paths import Folder, workspace
 from parcelclock.sinks.keyed import KeyedTable, ReplacingTable
 from parcelclock.sources import DEFAULT_AS_OF
 from parcelclock.sources.lookback import local_now
@@ -34,14 +34,22 @@ class OverdueOrders(StreamJob):
             order_id string, reference_id string,
             deadline timestamp_ntz, min_cancelled_time timestamp_ntz
         """
-        return KeyedTable(self.spark, self.folder / "promises", schema, _latest_promise)
+        path = self.folder / "promises"
+        return KeyedTable(self.spark, path, schema, _latest_promise, keys=["order_id"])
+
+    @cached_property
+    def references(self) -> KeyedTable:
+        """The orders of each reference, by which a delivery finds the promises that it settles."""
+        schema = "reference_id string, order_id string"
+        return KeyedTable(self.spark, self.folder / "references", schema, keys=["reference_id"])
 
     @cached_property
     def deliveries(self) -> KeyedTable:
         """Per reference: the earliest delivery."""
         schema = "reference_id string, delivered_time timestamp_ntz"
         earliest = partial(earliest_per_key, key="reference_id", times=["delivered_time"])
-        return KeyedTable(self.spark, self.folder / "deliveries", schema, earliest)
+        path = self.folder / "deliveries"
+        return KeyedTable(self.spark, path, schema, earliest, keys=["reference_id"])
 
     @cached_property
     def alerts(self) -> ReplacingTable:
@@ -59,6 +67,7 @@ class OverdueOrders(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         sides = {
             self.promises: "order_id IS NOT NULL",
+            self.references: "order_id IS NOT NULL AND reference_id IS NOT NULL",
             self.deliveries: "reference_id IS NOT NULL AND delivered_time IS NOT NULL",
         }
         self._share_out(batch, batch_id, sides)
@@ -67,11 +76,13 @@ class OverdueOrders(StreamJob):
             return
 
         delivered = self.deliveries.batch(batch_id).select("reference_id")
-        settled = self.promises.read(before=batch_id, matching=delivered)
-        touched = self.promises.batch(batch_id).unionByName(settled).select("order_id")
-        promises = self.promises.read(matching=touched)
-        standing = _alerts(promises, self.deliveries.read(matching=promises.select("reference_id")))
-        self.alerts.upsert(standing, batch_id, self.alerts.read(before=batch_id, matching=touched))
+        settled = self.references.read(before=batch_id, matching=delivered).select("order_id")
+        with workspace(self.spark) as store:
+            touched = store(self.promises.batch(batch_id).select("order_id").union(settled))
+            promises = store(self.promises.read(matching=touched))
+            deliveries = self.deliveries.read(matching=promises.select("reference_id"))
+            earlier = self.alerts.read(before=batch_id, matching=touched)
+            self.alerts.upsert(_alerts(promises, deliveries), batch_id, withdraw=earlier)
 
     def result(self, clock: datetime | None = None) -> DataFrame:
         """The alerts that are due at a local time; now by default."""

@@ -28,7 +28,8 @@ class ShipmentMilestones(StreamJob):
         return logs.where(is_closing()).select("task_id", "status", "created_on")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        merge_logs(self.milestones, shipment_tasks(self.tables), batch, batch_id)
+        tasks = self._fixed_rows(shipment_tasks(self.tables), batch.select("task_id"), batch_id)
+        merge_logs(self.milestones, tasks, batch, batch_id)
 
     def result(self) -> DataFrame:
         return self.milestones.read()

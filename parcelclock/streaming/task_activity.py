@@ -1,18 +1,17 @@
-"""Task activity by the hour and in bursts, from logs that arrive in the order of their filing day.
+"""Task activity by the hour and in bursts, from logs that may arrive in any order and any batches.
 
-Only logs filed within two days of their event count. That bounds how long a replay of an event
-can trail it, so a watermark can drop replays exactly while holding three days of state.
+Only logs filed within two days of their event count. Every distinct event is stored under its day and
+task, and a batch recalls just those days and tasks to tell a replay from a first sighting.
 """
 
 from abc import abstractmethod
 from functools import cached_property, partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from parcelclock.entities.tasks import POSTPONED
-from parcelclock.functions.flags import flag, label_ladder, matched_flag
+from parcelclock.functions.flags import flag, label_ladder
 from parcelclock.functions.times import day_of, hour_start, read_utc_as_local
 from parcelclock.operators.timelines import merge_spans
 from parcelclock.paths import Folder
@@ -25,64 +24,45 @@ BURST_GAP_SECONDS = 30 * 60
 
 
 class _TimelyLogJob(StreamJob):
-    """A job over first sightings of timely logs.
+    """A job that adds up the first sightings of timely logs."""
 
-    ``slack_days`` lets files trail the newest filing day by that many days, for more state.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        source: StreamSource,
-        folder: Folder | None = None,
-        slack_days: int = 0,
-    ):
-        super().__init__(spark, source, folder)
-        self.slack_days = slack_days
+    @cached_property
+    def events(self) -> KeyedTable:
+        """Every distinct timely event seen so far."""
+        schema = "event_day date, task_id bigint, status string, logged_at timestamp_ntz"
+        return KeyedTable(self.spark, self.folder / "events", schema, keys=["event_day", "task_id"])
 
     @property
     @abstractmethod
     def table(self) -> KeyedTable:
         """The table to which the sightings add up."""
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if not self.table.upsert(batch, batch_id):
-            # The table has this batch already, but Spark's state advances only if it is run.
-            batch.write.save(format="noop", mode="append")
-
     def result(self) -> DataFrame:
         return self.table.read()
 
     def _logs(self) -> DataFrame:
-        logs = self.tables.stream("task_logs")
-        return logs.withColumn("logged_at", read_utc_as_local("created_on"))
-
-    def _timely_logs(self) -> DataFrame:
-        return self._logs().where(_is_timely()).select("task_id", "status", "logged_at")
-
-    def _first_sightings(self, rows: DataFrame, time: str) -> DataFrame:
-        """The distinct rows of a batch that no earlier batch held.
-
-        ``dropDuplicates`` would send every copy of a row to one task. An aggregation merges copies
-        before the shuffle, and the batches' timestamps tell whether an earlier one saw the row.
-        """
+        """The stream of logs, each with the ``reason`` why it does not count, if there is one."""
+        days_late = F.datediff("dt", "event_day")
+        reasons = {
+            "unreadable": F.isnull(days_late),
+            "future_dated": days_late < 0,
+            "late": days_late > MAX_DAYS_LATE,
+        }
         return (
-            rows.withColumn("_event_time", F.timestamp_seconds(F.unix_timestamp(time)))
-            .withColumn("_batch_time", F.current_timestamp())
-            .withWatermark("_event_time", f"{MAX_DAYS_LATE + 1 + self.slack_days} days")
-            .groupBy(*rows.columns, "_event_time")
-            .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
-            .where("_is_new")
-            .select(rows.columns)
+            self.tables.stream("task_logs")
+            .withColumn("logged_at", read_utc_as_local("created_on"))
+            .withColumn("event_day", day_of("logged_at"))
+            .withColumn("reason", label_ladder(reasons))
         )
 
-
-def _days_late() -> Column:
-    return F.datediff("dt", day_of("logged_at"))
-
-
-def _is_timely() -> Column:
-    return _days_late().isin(*range(MAX_DAYS_LATE + 1))
+    def _sightings(self, batch_id: int) -> DataFrame:
+        """The events of a batch's days and tasks, and whether each ``is_new`` with that batch."""
+        brought = self.events.batch(batch_id)
+        if batch_id == 0:
+            return brought.withColumn("is_new", F.lit(True))
+        recalled = self.events.around(brought.select(self.events.keys), before=batch_id)
+        both = brought.selectExpr("*", "true AS is_new").union(recalled.selectExpr("*", "false"))
+        return both.groupBy(brought.columns).agg(F.bool_and("is_new").alias("is_new"))
 
 
 class HourlyTaskStatus(_TimelyLogJob):
@@ -99,34 +79,30 @@ class HourlyTaskStatus(_TimelyLogJob):
         schema = "hour_start timestamp_ntz, status string, events bigint, tasks bigint"
         return KeyedTable(self.spark, self.folder / "hours", schema, add_up)
 
+    @cached_property
+    def _unusable(self) -> KeyedTable:
+        schema = f"{SCHEMAS['task_logs']}, reason string"
+        return KeyedTable(self.spark, self.folder / "set_aside", schema, combine=lambda rows: rows)
+
     def arrivals(self) -> DataFrame:
-        # A log is a sighting of its event and, with the time left out, of its task in that hour.
-        # Counting first sightings turns both distinct counts into sums.
-        sightings = self._timely_logs().select(
-            "task_id",
-            "status",
-            hour_start("logged_at").alias("hour_start"),
-            F.explode(F.array("logged_at", F.lit(None))).alias("event_at"),
-        )
-        return self._first_sightings(sightings, "hour_start").select(
-            "hour_start",
-            "status",
-            matched_flag("event_at").alias("events"),
-            flag(F.isnull("event_at") & F.isnotnull("task_id")).alias("tasks"),
+        # Remarks can be long, and only the side table keeps them.
+        return self._logs().withColumn("remarks", F.when(F.isnotnull("reason"), F.col("remarks")))
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        sides = {self.events: "reason IS NULL", self._unusable: "reason IS NOT NULL"}
+        self._share_out(batch, batch_id, sides)
+        # A task adds to an hour's tasks only if none of its events there was known before.
+        first_time = F.bool_and("is_new") & F.isnotnull("task_id")
+        added = (
+            self._sightings(batch_id)
+            .groupBy(hour_start("logged_at").alias("hour_start"), "status", "task_id")
+            .agg(F.count_if("is_new").alias("events"), flag(first_time).alias("tasks"))
         )
+        self.table.upsert(added.where("events > 0"), batch_id)
 
     def set_aside(self) -> DataFrame:
         """The logs that were not counted, unchanged, with the ``reason``."""
-        schema = f"{SCHEMAS['task_logs']}, reason string"
-        return self.spark.read.schema(schema).parquet(str(self.folder / "set_aside"))
-
-    def _writers(self) -> dict[str, DataStreamWriter]:
-        days_late = _days_late()
-        reason = label_ladder({"future_dated": days_late < 0, "late": days_late > 0}, "unreadable")
-        unusable = self._logs().where(flag(_is_timely()) == 0).withColumn("reason", reason)
-        writer = unusable.drop("logged_at").writeStream.format("parquet")
-        side_table = writer.option("path", str(self.folder / "set_aside"))
-        return super()._writers() | {"set_aside": side_table}
+        return self._unusable.read()
 
 
 class TaskActivityBursts(_TimelyLogJob):
@@ -155,14 +131,20 @@ class TaskActivityBursts(_TimelyLogJob):
         return KeyedTable(self.spark, self.folder / "bursts", schema, join_bursts)
 
     def arrivals(self) -> DataFrame:
-        logs = self._timely_logs().where(F.isnotnull("task_id"))
-        return self._first_sightings(logs, "logged_at").select(
+        timely = self._logs().where("reason IS NULL AND task_id IS NOT NULL")
+        return timely.select(self.events.schema.names)
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        self.events.upsert(batch, batch_id)
+        fresh = self._sightings(batch_id).where("is_new")
+        bursts = fresh.select(
             "task_id",
             F.col("logged_at").alias("burst_start"),
             F.col("logged_at").alias("burst_end"),
             F.lit(1).alias("events"),
             flag(F.col("status") == POSTPONED).alias("postponements"),
         )
+        self.table.upsert(bursts, batch_id)
 
 
 def stream_hourly_task_status(

@@ -33,6 +33,7 @@ class WalletCredits(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         children = self.tables["child_orders"].groupBy(F.col("external_id").alias("order_id"))
         offers = children.agg(or_zero(F.max(F.array_max(breach_offers()))).alias("offered_amount"))
+        offers = self._fixed_rows(offers, batch.select("order_id"), batch_id)
         self.orders.upsert(credits_per_order(batch).join(offers, "order_id"), batch_id)
 
     def result(self) -> DataFrame:

@@ -1,19 +1,26 @@
 """Batch jobs that are run again, for another date, or after a stop."""
 
+import shutil
 from datetime import date
 
 import pytest
 
 from parcelclock.jobs import merges, staging
 from parcelclock.jobs.extracts import publish_order_sizes, report_rolling_overwrite
-from parcelclock.jobs.nightly import run_report
+from parcelclock.jobs.nightly import (
+    NoOrders,
+    priority_report_daily_run,
+    priority_report_full,
+    run_report,
+)
 from parcelclock.plans.audits.keys import lookup_key_audit
 from parcelclock.sinks.staging import StagingArea
+from parcelclock.sinks.tables import WouldEmptyTable
 from parcelclock.sources import DEFAULT_AS_OF, DEFAULT_WINDOW, open_tables
 from parcelclock.sources.lookback import local_now
 from tests.support.compare import assert_matches_spec, assert_same_rows, rows_of
 from tests.support.stops import stopped_at
-from tests.support.tables import add_files, at, log, order, shipment, task, write_tables
+from tests.support.tables import add_files, at, frame, log, order, shipment, task, write_tables
 
 
 def placed(order_id: str, day: str, filed: str | None = None) -> dict:
@@ -91,6 +98,44 @@ def test_a_merge_takes_in_new_logs_and_never_rereads_the_first_build(spark, tmp_
     assert merged() == expected
 
 
+def test_a_later_merge_reads_only_from_the_last_merged_day_on(spark, tmp_path):
+    def completed(number, day):
+        return log(number, "COMPLETED", "2024-06-10 10:00:00", dt=date(2024, 6, day))
+
+    tasks = [task(number) for number in range(1, 6)]
+    source = write_tables(tmp_path / "in", trip_tasks=tasks, task_logs=[completed(1, 15)])
+    merges.milestone_incremental_merge(spark, source, folder=tmp_path / "out")
+    add_files(source, {"task_logs": [completed(2, 14), completed(3, 15), completed(4, 16)]})
+    merged = merges.milestone_incremental_merge(spark, source, folder=tmp_path / "out")
+    assert rows_of(merged, "shipment_id") == [(1,), (3,), (4,)]
+
+
+def test_changes_are_known_without_the_superseded_folders(spark, tmp_path):
+    table = merges.milestone_table(spark, tmp_path / "all")
+    table.fan_in = 2
+    for number in range(5):
+        table.upsert(frame(spark, table.schema.toDDL(), [(number, None, None)]))
+
+    def without(folders, name):
+        expired = shutil.ignore_patterns(*(folder.name for folder in folders))
+        copy = shutil.copytree(tmp_path / "all", tmp_path / name, ignore=expired)
+        return merges.milestone_table(spark, copy)
+
+    changes = merges.milestone_changes(without(table.superseded(), "kept"), since_batch=1)
+    assert rows_of(changes.where("change_type = 'unchanged'"), "shipment_id") == [(0,)]
+    with pytest.raises(FileNotFoundError, match="no longer holds batch 0"):
+        without(table.superseded(keep_before=[]), "gone").read(before=1)
+
+
+@pytest.mark.parametrize("publish", [run_report, priority_report_daily_run, priority_report_full])
+def test_an_empty_window_never_replaces_a_report(spark, tmp_path, publish):
+    source = write_tables(tmp_path / "in", order_facts=[placed("1", "2024-06-01")])
+    publish(spark, source, folder=tmp_path, as_of=DEFAULT_AS_OF)
+    with pytest.raises((NoOrders, WouldEmptyTable)):
+        publish(spark, source, folder=tmp_path, as_of=date(2025, 6, 30))
+    assert rows_of(spark.read.parquet(str(tmp_path / "priority_report")), "order_id") == [("1",)]
+
+
 def test_the_snapshot_ignores_the_order_and_repeats_of_batches(spark, messy_data, tmp_path):
     shipments = open_tables(spark, messy_data)["shipments"]
     batches = merges.split_by_filing_day(shipments, [date(2024, 5, 1), date(2024, 6, 10)])

@@ -8,7 +8,6 @@ from parcelclock.catalog import QUERIES, STREAMS
 from parcelclock.paths import SharedPath
 from parcelclock.sources import DatabaseTables, FolderTables, open_tables
 from parcelclock.streaming.completions import TaskCompletions
-from parcelclock.streaming.job import ArrivedOutOfOrder
 from parcelclock.streaming.overdue import OverdueOrders
 from parcelclock.streaming.task_activity import HourlyTaskStatus, TaskActivityBursts
 from tests.support.compare import assert_matches_spec, rows_of
@@ -34,7 +33,6 @@ STREAMED_TABLES = {
     "item_availability": ["quantity_logs"],
     "overdue_orders": ["order_facts", "shipments"],
 }
-IN_FILING_ORDER = ("hourly_task_status", "task_activity_bursts")
 
 
 @pytest.mark.parametrize("name", STREAMS)
@@ -42,8 +40,6 @@ def test_three_batches_with_a_stop_before_and_a_stop_after_a_commit(spark, tmp_p
     tables, job, folder = messy_tables(seed=2), STREAMS[name], tmp_path / "job"
     streamed = {table: tables.pop(table) for table in STREAMED_TABLES[name]}
     source = write_tables(tmp_path / "in", **tables)
-    if name in IN_FILING_ORDER:
-        streamed["task_logs"].sort(key=lambda row: row["dt"])
 
     def arrive(third):
         for table, rows in streamed.items():
@@ -128,15 +124,19 @@ def test_a_late_event_joins_two_bursts(spark, source, tmp_path):
     assert job.table.next_batch() >= 3
 
 
-def test_a_day_out_of_order_needs_slack_and_is_never_lost_in_silence(spark, source, tmp_path):
-    strict = TaskActivityBursts(spark, source, tmp_path / "strict")
-    patient = TaskActivityBursts(spark, source, tmp_path / "patient", slack_days=30)
-    for day in (20, 21):
-        filed = log(1, "STARTED", f"2024-06-{day} 04:00:00", dt=date(2024, 6, day))
+def test_a_day_out_of_order_is_counted_and_its_replay_is_not(spark, source, tmp_path):
+    job = TaskActivityBursts(spark, source, tmp_path / "job")
+    for day, bursts in ((20, 1), (1, 2), (21, 3), (1, 3)):
+        filed = log(1, "STARTED", f"2024-06-{day:02} 04:00:00", dt=date(2024, 6, day))
         add_files(source, {"task_logs": [filed]})
-        assert strict.run().count() == patient.run().count()
-    add_files(source, {"task_logs": [log(1, "STARTED", "2024-06-01 04:00:00")]})
-    assert patient.run().count() == 3
-    for _ in range(2):
-        with pytest.raises(ArrivedOutOfOrder, match="more slack_days"):
-            strict.run()
+        assert rows_of(job.run(), "events") == [(1,)] * bursts
+
+
+@pytest.mark.parametrize("name", ["hourly_task_status", "task_activity_bursts"])
+def test_a_table_written_by_eight_tasks_and_read_32_files_at_a_time(spark, messy_data, tmp_path, name):
+    tables = FolderTables(spark, tmp_path, stream_options={"maxFilesPerTrigger": "32"})
+    logs = open_tables(spark, messy_data)["task_logs"]
+    logs.repartition(8).write.parquet(str(tables.path("task_logs")), partitionBy="dt")
+    job = STREAMS[name](spark, tables)
+    assert_matches_spec(job.run(), f"stream_{name}", messy_data)
+    assert job.table.next_batch() > 2
