@@ -14,13 +14,13 @@ from parcelclock.functions.flags import flag
 from parcelclock.functions.times import minutes_between, working_minutes
 from parcelclock.models.examples import (
     DEFAULT_TRAINING_END,
-    TRAINING_PASSES,
+    UNTIL_CONVERGED,
     delivered_orders,
     feature_hasher,
     placement_features,
 )
 from parcelclock.operators.unions import union_all
-from parcelclock.paths import Folder, job_folder, stored
+from parcelclock.paths import Folder, job_folder, stored, workspace
 from parcelclock.sources import Source, open_tables
 
 # The ridge penalty on the summed loss. It fades as examples grow, and until then it keeps rare
@@ -58,7 +58,7 @@ class BreachRiskModel:
             labelCol="breached",
             regParam=_PENALTY / training.count(),
             standardization=False,
-            maxIter=TRAINING_PASSES,
+            maxIter=UNTIL_CONVERGED,
         )
         return cls(Pipeline(stages=[feature_hasher(features), regression]).fit(training))
 
@@ -87,10 +87,10 @@ def breach_risk_model(
     """Train and save a breach model on earlier orders, and score the later ones with it."""
     judged = delivered_orders(open_tables(spark, source)).where(F.isnotnull("deadline"))
     labelled = judged.withColumn("breached", flag(is_breached()))
-    examples = stored(labelled, "examples")
     earlier = F.col("placed_at") < split_day
-
-    model = BreachRiskModel.fit(examples.where(earlier))
-    model.save(job_folder(spark, "models", folder) / "breach_risk")
-    scored = model.score(examples.where(~earlier))
-    return scored.select("order_id", "breached", "breach_probability")
+    with workspace(spark) as store:
+        examples = store(labelled)
+        model = BreachRiskModel.fit(examples.where(earlier))
+        model.save(job_folder(spark, "models", folder) / "breach_risk")
+        scored = model.score(examples.where(~earlier))
+        return stored(scored.select("order_id", "breached", "breach_probability"), "scores")

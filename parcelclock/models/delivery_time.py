@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 from parcelclock.functions.times import minutes_between, minutes_to_work, working_minutes
 from parcelclock.models.examples import (
     DEFAULT_TRAINING_END,
-    TRAINING_PASSES,
+    UNTIL_CONVERGED,
     delivered_orders,
     feature_hasher,
     placement_features,
 )
 from parcelclock.operators.unions import union_all
-from parcelclock.paths import Folder, SharedPath, job_folder, stored
+from parcelclock.paths import Folder, SharedPath, job_folder, stored, workspace
 from parcelclock.sources import Source, open_tables
 
 _PENALTY = 10.0
@@ -56,7 +56,7 @@ class DeliveryTimeModel:
         )
         training = union_all([rows.where(~held_out), prior])
         regression = LinearRegression(
-            regParam=_PENALTY / training.count(), standardization=False, maxIter=TRAINING_PASSES
+            regParam=_PENALTY / training.count(), standardization=False, maxIter=UNTIL_CONVERGED
         )
         pipeline = Pipeline(stages=[feature_hasher(features), regression]).fit(training)
 
@@ -103,11 +103,10 @@ def delivery_time_model(
     timed = delivered_orders(open_tables(spark, source)).withColumn(
         "actual_minutes", minutes_between("placed_at", "last_delivery")
     )
-    examples = stored(timed.where("actual_minutes > 0"), "examples")
     earlier = F.col("placed_at") < split_day
-
-    model = DeliveryTimeModel.fit(examples.where(earlier))
-    model.save(job_folder(spark, "models", folder) / "delivery_time")
-    return model.score(examples.where(~earlier)).select(
-        "order_id", "actual_minutes", "typical_minutes", "promise_minutes"
-    )
+    with workspace(spark) as store:
+        examples = store(timed.where("actual_minutes > 0"))
+        model = DeliveryTimeModel.fit(examples.where(earlier))
+        model.save(job_folder(spark, "models", folder) / "delivery_time")
+        columns = ["order_id", "actual_minutes", "typical_minutes", "promise_minutes"]
+        return stored(model.score(examples.where(~earlier)).select(columns), "scores")

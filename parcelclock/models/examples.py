@@ -14,8 +14,8 @@ from parcelclock.sources import Tables
 # The named queries learn from orders placed before this day, and predict the rest.
 DEFAULT_TRAINING_END = date(2024, 6, 10)
 
-# Every pass reads all examples. By this many, both models' losses are within 0.1% of their floor.
-TRAINING_PASSES = 20
+# Spark's optimisers want a limit on their passes. With this one they stop on their tolerance alone.
+UNTIL_CONVERGED = 2**31 - 1
 
 _ATTRIBUTES = (
     "delivery_city_name",

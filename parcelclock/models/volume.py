@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from parcelclock.entities.orders import CITY, priority_orders
@@ -12,18 +12,22 @@ from parcelclock.operators.unions import union_all
 from parcelclock.paths import stored
 from parcelclock.sources import Source, open_tables
 
-_HISTORY_DAYS = 84
 _SHARE_HALF_LIFE_DAYS = 28
 _DAYS_FOR_A_TREND = 28
 
 
 def order_volume_forecast(
-    spark: SparkSession, source: Source, split_day: date = date(2024, 6, 17), horizon: int = 14
+    spark: SparkSession,
+    source: Source,
+    split_day: date = date(2024, 6, 17),
+    horizon: int = 14,
+    half_life_days: float = 56,
 ) -> DataFrame:
     """Forecast each city's daily orders from those placed before ``split_day``, beside the actual.
 
     Most cities are too small to show a weekly pattern of their own. So the total is forecast, and
-    divided by the cities' recent shares.
+    divided by the cities' recent shares. Every earlier day counts, half as much for each half-life
+    of its age.
     """
     day = F.datediff(day_of("order_placed_at"), F.lit(split_day)).alias("day")
     orders = priority_orders(open_tables(spark, source)).select(CITY, day, "order_id").dropna()
@@ -32,7 +36,7 @@ def order_volume_forecast(
     history = daily.where("day < 0")
 
     coming = F.collect_list(F.struct("day", "total"))
-    totals = forecast_totals(history, horizon).agg(coming).scalar()
+    totals = forecast_totals(history, horizon, half_life_days).agg(coming).scalar()
     weight = F.sum(F.col("orders") * F.pow(2.0, F.col("day") / _SHARE_HALF_LIFE_DAYS))
     return (
         history.groupBy(CITY)
@@ -49,23 +53,29 @@ def order_volume_forecast(
     )
 
 
-def forecast_totals(history: DataFrame, horizon: int) -> DataFrame:
+def forecast_totals(history: DataFrame, horizon: int, half_life_days: float) -> DataFrame:
     """The ``total`` of each ``day`` from 0 on: a straight trend times a weekly pattern.
 
-    The windows run over one row per day of twelve weeks and the horizon, whatever the volume.
+    The windows run over one row per day, whatever the volume.
     """
     whole, weekday = Window.partitionBy(), Window.partitionBy(F.pmod("day", 7))
     day, orders = F.col("day"), F.col("orders")
-    past_day = F.when(day < 0, day)
+    weight = F.when(day < 0, F.pow(2.0, day / half_life_days))
+
+    def total(value: Column, days: WindowSpec) -> Column:
+        return F.sum(weight * value).over(days)
+
+    def mean(value: Column, days: WindowSpec) -> Column:
+        return ratio(total(value, days), F.sum(weight).over(days))
 
     # Comparing only like weekdays keeps the weekly pattern out of the slope.
-    apart = past_day - F.avg(past_day).over(weekday)
-    slope = ratio(F.sum(F.col("apart") * orders).over(whole), F.sum(F.pow("apart", 2)).over(whole))
-    slope = or_zero(F.when(F.count(past_day).over(whole) >= _DAYS_FOR_A_TREND, slope))
-    trend = F.avg(orders).over(whole) + slope * (day - F.avg(past_day).over(whole))
+    apart = day - mean(day, weekday)
+    slope = ratio(total(F.col("apart") * orders, whole), total(F.pow("apart", 2), whole))
+    slope = or_zero(F.when(F.count(weight).over(whole) >= _DAYS_FOR_A_TREND, slope))
+    trend = mean(orders, whole) + slope * (day - mean(day, whole))
 
     def smoothed_sum(value: Column) -> Column:
-        return or_zero(F.sum(F.when(day < 0, value)).over(weekday)) + 1
+        return or_zero(total(value, weekday)) + 1
 
     return (
         _without_exceptional_days(_daily_totals(history, horizon))
@@ -78,11 +88,15 @@ def forecast_totals(history: DataFrame, horizon: int) -> DataFrame:
 
 
 def _daily_totals(history: DataFrame, horizon: int) -> DataFrame:
-    """Every day from the first recent order to the horizon. Days to come have null ``orders``."""
-    calendar = history.sparkSession.range(-_HISTORY_DAYS, horizon, numPartitions=1)
-    recent = history.where(F.col("day") >= -_HISTORY_DAYS)
+    """The days from the first order to the horizon. Days to come have null ``orders``.
+
+    A day without orders counts as 0, but a whole week without any is taken for a gap in the feed.
+    """
+    weeks = history.selectExpr("day - pmod(day, 7) AS first_day").distinct()
+    past = weeks.selectExpr("explode(sequence(first_day, first_day + 6)) AS day", "0 AS orders")
+    coming = history.sparkSession.range(0, horizon, numPartitions=1).selectExpr("int(id) AS day")
     return (
-        union_all([recent, calendar.selectExpr("int(id) AS day", "if(id < 0, 0, NULL) AS orders")])
+        union_all([history, past, coming])
         .groupBy("day")
         .agg(F.sum("orders").alias("orders"))
         .withColumn("so_far", F.sum("orders").over(Window.orderBy("day")))

@@ -48,6 +48,17 @@ def test_delivery_times_beat_the_median_and_nine_promises_in_ten_hold(spark, sam
     assert 0.86 <= (actual <= scored.promise_minutes).mean() <= 0.94
 
 
+@pytest.mark.parametrize(
+    ("query", "model"), [(breach_risk_model, BreachRiskModel), (delivery_time_model, DeliveryTimeModel)]
+)
+def test_training_stops_on_its_tolerance(spark, sample_data, monkeypatch, query, model):
+    fitted = []
+    monkeypatch.setattr(model, "save", lambda self, path: fitted.append(self.pipeline.stages[-1]))
+    query(spark, sample_data("sf0.01"))
+    losses = fitted[0].summary.objectiveHistory
+    assert len(losses) < fitted[0].getMaxIter() and losses[-1] == pytest.approx(losses[-2], rel=1e-6)
+
+
 def test_every_later_messy_order_gets_a_breach_probability(spark, messy_data):
     scored = rows_of(breach_risk_model(spark, messy_data))
     expected = examples(messy_data, "order_id, breached", "scored AND breached IS NOT NULL")
@@ -170,6 +181,39 @@ def test_the_forecast_follows_trend_and_week_but_not_a_sale(spark):
         assert forecast == pytest.approx(actual, rel=0.02)
 
 
+def orders_of(spark, volumes: dict[tuple[str, int], int]):
+    """So many orders for each city and day, the days counted from the first that is forecast."""
+    counts = frame(spark, "city string, day int, n int", [(*key, n) for key, n in volumes.items()])
+    return counts.select(
+        F.col("city").alias("delivery_city_name"),
+        F.lit(1).alias("flash_priority_delivery_flag"),
+        F.date_add(F.lit(FORECAST_DAYS[0]), "day").alias("order_placed_at"),
+        F.explode(F.sequence(F.lit(1), "n")).alias("order_id"),
+    )
+
+
+def test_with_many_orders_the_forecast_errs_a_fifth_less_than_the_recent_mean(spark):
+    chance, week = np.random.default_rng(0), [1.1, 1.05, 1, 1, 1, 0.95, 0.8]
+    volumes = {
+        (f"city {city}", day): int(chance.poisson(500 / city * week[day % 7] * 1.002**day))
+        for city in range(1, 21)
+        for day in range(-86, 14)
+    }
+    rows = rows_of(order_volume_forecast(spark, {"order_facts": orders_of(spark, volumes)}))
+    recent = {city: np.mean([volumes[city, day] for day in range(-28, 0)]) for city, _ in volumes}
+    assert sum(actual for _, _, actual, _ in rows) >= 20_000
+    error = sum(abs(actual - forecast) for _, _, actual, forecast in rows)
+    assert error <= 0.8 * sum(abs(actual - recent[city]) for city, _, actual, _ in rows)
+
+
+def test_the_forecast_learns_from_days_of_any_age(spark):
+    def first_day(old_volume):
+        volumes = {("Alpha", day): old_volume if day < -140 else 100 for day in range(-210, 0)}
+        return rows_of(order_volume_forecast(spark, {"order_facts": orders_of(spark, volumes)}))[0][3]
+
+    assert first_day(100) == pytest.approx(100) and 101 < first_day(50) < 110
+
+
 def test_service_tiers_are_converged_clusters_in_order_of_time(spark, any_data):
     profiles = """
         SELECT delivery_pincode, count(*), avg(epoch(delivered_time - latest_ofd_time)) / 60,
