@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parcelclock.entities.orders import priority_orders, with_deadline
-from parcelclock.entities.shipments import with_shipment_facts
+from parcelclock.entities.shipments import reported_delivery, with_shipment_facts
+from parcelclock.entities.tasks import closing_logs, shipment_milestones, shipment_tasks
 from parcelclock.entities.warehouse import with_warehouse_facts
 from parcelclock.functions.flags import label_ladder
 from parcelclock.functions.times import day_of, seconds_between, week_start
@@ -52,26 +53,34 @@ def cancellation_stages(spark: SparkSession, source: Source) -> DataFrame:
 def cold_chain_exposure(spark: SparkSession, source: Source) -> DataFrame:
     """Per courier and week, how long refrigerated priority parcels were out of a cold store.
 
-    A parcel is out from its first dispatch to its first delivery. Ice packs are made to last one
-    day, so parcels that stayed out ``overnight`` are counted apart.
+    A parcel is out from its first dispatch to its delivery, by the rider's log or else the shipment
+    table. Every parcel that left or arrived is either ``timed``, or counted under the reason why it
+    cannot be. Ice packs are made to last one day, so timed parcels out ``overnight`` are shown too.
     """
     tables = open_tables(spark, source)
     cold = priority_orders(tables).where("refrigeration_flag = 1").select("reference_id").distinct()
-    left, arrived = F.min("first_mile_out_time_forward"), F.min("delivered_time")
+    parcels = lookup_join(tables["shipments"], cold, "reference_id", "inner")
+    logged = shipment_milestones(shipment_tasks(tables), closing_logs(tables["task_logs"]), "inner")
+    left, arrived = F.col("left_at"), F.col("arrived_at")
+    span = seconds_between(left, arrived)
+    seconds = F.when(span >= 0, span)
     return (
-        lookup_join(tables["shipments"], cold, "reference_id", "inner")
+        lookup_join(parcels, logged, "shipment_id", unique=True)
         .groupBy("partner", "shipment_id")
         .agg(
-            week_start(left).alias("week_start"),
-            seconds_between(left, arrived).alias("seconds"),
-            (day_of(arrived) > day_of(left)).alias("overnight"),
+            F.min("first_mile_out_time_forward").alias("left_at"),
+            F.min(reported_delivery()).alias("arrived_at"),
         )
-        .where("seconds >= 0")
-        .groupBy("partner", "week_start")
+        .where(left.isNotNull() | arrived.isNotNull())
+        .groupBy("partner", week_start(F.coalesce(left, arrived)).alias("week_start"))
         .agg(
             F.count("*").alias("parcels"),
-            F.count_if("overnight").alias("overnight"),
-            (F.avg("seconds") / 60).alias("mean_minutes"),
-            (F.max("seconds") / 60).alias("max_minutes"),
+            F.count_if(arrived.isNull()).alias("never_arrived"),
+            F.count_if(span < 0).alias("negative_span"),
+            F.count_if(left.isNull()).alias("dispatch_unknown"),
+            F.count(seconds).alias("timed"),
+            F.count_if(day_of(arrived) > day_of(left)).alias("overnight"),
+            (F.avg(seconds) / 60).alias("mean_minutes"),
+            (F.max(seconds) / 60).alias("max_minutes"),
         )
     )

@@ -1,8 +1,10 @@
 """Audits of the report as its readers see it: its gaps, and how much it still moves."""
 
+from collections.abc import Mapping
+from dataclasses import replace
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parcelclock.entities.shipments import is_breached, reported_outcomes
@@ -12,27 +14,52 @@ from parcelclock.plans.report.full import priority_report
 from parcelclock.plans.report.lookups import ReportSources
 from parcelclock.sources import DEFAULT_WINDOW, Lookback, Source, Tables, open_tables
 
+# What the report shows in place of a null, so that a missing feed looks like a value there.
+_DEFAULTS = {"new_old_user_flag": "Old User", "retailer_type": "Others"} | dict.fromkeys(
+    """
+    cancelled_after_ofd_flag edt_adherence_flag breached_flag is_doctor_program is_cc_skip jit_flag
+    wrong_pincode_flag priority_delivery_cashback cashback_credited_flag fm_pickup green_to_jit_flag
+    """.split(),
+    0,
+)
+
 
 def report_null_profile(
     spark: SparkSession, source: Source, window: Lookback = DEFAULT_WINDOW
 ) -> DataFrame:
-    """Each report column's share of nulls per day, beside its usual; a jump is a broken feed."""
-    return null_profile(priority_report(ReportSources(open_tables(spark, source), window)))
+    """Each report column's share of nulls and of defaults per day; a jump is a broken feed."""
+    report = priority_report(ReportSources(open_tables(spark, source), window))
+    return null_profile(report, _DEFAULTS)
+
 
+def null_profile(table: DataFrame, defaults: Mapping[str, object]) -> DataFrame:
+    """Per ``dt`` and column, from one pass: its nulls and defaults, and their usual shares."""
+
+    def gaps(name: str) -> Column:
+        is_default = F.col(name) == defaults[name] if name in defaults else F.lit(False)
+        nulls = F.count_if(F.isnull(name)).alias("null_rows")
+        return F.struct(nulls, F.count_if(is_default).alias("default_rows")).alias(name)
+
+    def usual(rows: str) -> Column:
+        all_days = Window.partitionBy("column_name")
+        return F.sum(rows).over(all_days) / F.sum("row_count").over(all_days)
 
-def null_profile(table: DataFrame) -> DataFrame:
-    """Per ``dt`` and column of any table, from one pass: its nulls, and their share on all days."""
     names = [name for name in table.columns if name != "dt"]
-    nulls = (F.count_if(F.isnull(name)).alias(name) for name in names)
-    all_days = Window.partitionBy("column_name")
-    usual_share = F.sum("null_rows").over(all_days) / F.sum("row_count").over(all_days)
     return (
         table.groupBy("dt")
-        .agg(F.count("*").alias("row_count"), *nulls)
-        .unpivot(["dt", "row_count"], names, "column_name", "null_rows")
-        .select("dt", "column_name", "row_count", "null_rows")
-        .withColumn("null_share", F.col("null_rows") / F.col("row_count"))
-        .withColumn("usual_share", usual_share)
+        .agg(F.count("*").alias("row_count"), *map(gaps, names))
+        .unpivot(["dt", "row_count"], names, "column_name", "gaps")
+        .select(
+            "dt",
+            "column_name",
+            "row_count",
+            "gaps.null_rows",
+            ratio("gaps.null_rows", "row_count").alias("null_share"),
+            usual("gaps.null_rows").alias("usual_share"),
+            "gaps.default_rows",
+            ratio("gaps.default_rows", "row_count").alias("default_share"),
+            usual("gaps.default_rows").alias("usual_default_share"),
+        )
     )
 
 
@@ -42,14 +69,16 @@ def report_restatements(
     """Per placement day, the orders whose verdict was changed by rows filed in the last week.
 
     Every run restates its whole window, so this shows how old a day must be before its figures
-    can be quoted. Both views start on the same day, so only late filing tells them apart.
+    can be quoted. Both views start on the same day and see nothing filed after their own, so only
+    late filing tells them apart. If the window began within the week, every order was absent before.
     """
-    tables = open_tables(spark, source)
-    then = Lookback(window.as_of - timedelta(days=days_back), window.days - days_back, closed=True)
-    before = _verdicts(tables, then).selectExpr("order_id", "verdict AS verdict_before")
+    tables, last_week = open_tables(spark, source), window.as_of - timedelta(days=days_back)
+    then = Lookback(last_week, max(window.days - days_back, 0), closed=True)
+    before = _verdicts(tables, then).where(F.lit(last_week >= window.start))
+    before = before.selectExpr("order_id", "verdict AS verdict_before")
     return (
-        _verdicts(tables, window)
-        .where(F.col("order_date") <= then.as_of)
+        _verdicts(tables, replace(window, closed=True))
+        .where(F.col("order_date") <= last_week)
         .join(before, "order_id", "left")
         .fillna({"verdict_before": "absent"})
         .where("verdict_before != verdict")
