@@ -4,9 +4,17 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from parcelclock.jobs import activity, extracts, merges, nightly, staging
+from parcelclock.jobs import activity, extracts, merges, nightly, refresh, staging, status_history
 from parcelclock.models import breach_risk, delay_effects, delivery_time, service_tiers, volume
-from parcelclock.plans.analyses import breaches, last_mile, losses, order_groups, stock
+from parcelclock.plans.analyses import (
+    breaches,
+    changes,
+    last_mile,
+    losses,
+    order_groups,
+    picking,
+    stock,
+)
 from parcelclock.plans.audits import clocks, keys, published
 from parcelclock.plans.dashboards import adherence, flow, revenue
 from parcelclock.plans.report import feeds, sections, variants
@@ -24,8 +32,10 @@ SUBJECTS: dict[str, tuple[Query, ...]] = {
         staging.stage_item_availability,
         staging.stage_shipment_milestones,
         extracts.report_rolling_overwrite,
+        refresh.report_incremental_refresh,
         merges.milestone_incremental_merge,
         merges.shipment_snapshot_upsert,
+        status_history.shipment_status_history,
         activity.approx_rolling_shipments,
     ),
     "Report sections": (
@@ -84,6 +94,8 @@ SUBJECTS: dict[str, tuple[Query, ...]] = {
     "Analyses": (
         breaches.breach_stage_attribution,
         breaches.breach_audit_sample,
+        changes.breach_change_drivers,
+        picking.picker_queue_overtakes,
         last_mile.delivery_attempts,
         last_mile.task_status_transitions,
         last_mile.trip_summary,

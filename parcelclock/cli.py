@@ -1,21 +1,26 @@
 """Publish the priority-delivery report, or run any query, stream or upkeep job around it."""
 
 import inspect
+import tomllib
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, timedelta
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
 from parcelclock.catalog import QUERIES, STREAMS, SUBJECTS
+from parcelclock.jobs.gate import LEAST_DELIVERED_SHARE, PUBLISHED, PublishGate
 from parcelclock.jobs.ingest import TaskLogStore
-from parcelclock.jobs.nightly import NoOrders, run_report
+from parcelclock.jobs.migration import TablesDiffer, compare_tables
+from parcelclock.jobs.nightly import REPORT_TABLE, NoOrders, run_report
+from parcelclock.jobs.refresh import IncrementalReport
 from parcelclock.operators.keys import RepeatedKey
 from parcelclock.plans.audits.keys import lookup_key_audit
 from parcelclock.plans.report.full import control_totals
 from parcelclock.session import build_session
 from parcelclock.sinks.compaction import compact
-from parcelclock.sinks.tables import TARGET_FILE_BYTES, CatalogTable, FolderTable
+from parcelclock.sinks.tables import TARGET_FILE_BYTES, CatalogTable, FolderTable, WouldEmptyTable
 from parcelclock.sources import (
     FLAT_SCHEMAS,
     LOOKBACK_DAYS,
@@ -27,7 +32,6 @@ from parcelclock.sources import (
     Tables,
 )
 from parcelclock.sources.lookback import local_now
-from parcelclock.streaming.job import ArrivedOutOfOrder
 
 _SHOWN_ROWS = 100
 
@@ -37,7 +41,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     try:
         options.run(options)
-    except (ArrivedOutOfOrder, NoOrders, RepeatedKey, SchemaMismatch) as fault:
+    except (NoOrders, RepeatedKey, SchemaMismatch, TablesDiffer, WouldEmptyTable) as fault:
         raise SystemExit(f"parcelclock: {fault}") from fault
 
 
@@ -56,13 +60,18 @@ def _report(options: Namespace) -> None:
     if options.strict_keys:
         window = Lookback(options.as_of, options.days, closed=options.replay)
         lookup_key_audit(spark, tables, window, strict=True)
+    if options.table:
+        target = CatalogTable(spark, options.table, options.report_format)
+    else:
+        target = FolderTable(spark, f"{options.folder}/{REPORT_TABLE}", options.report_format)
     report = run_report(
         spark,
         tables,
         options.folder,
         options.as_of,
         options.days,
-        target=CatalogTable(spark, options.table) if options.table else None,
+        target=target,
+        staging_database=options.staging_database,
         keep_history=options.keep_history,
         resume=options.resume,
         replay=options.replay,
@@ -72,6 +81,34 @@ def _report(options: Namespace) -> None:
     control_totals(report).orderBy("dt", ascending=False).show(_SHOWN_ROWS)
 
 
+def _gate(options: Namespace) -> None:
+    """Build the report apart, and publish it only if enough of its orders were delivered."""
+    spark = _session(options)
+    gate = PublishGate(spark, options.folder, options.least_delivered_share)
+    outcome = gate.offer(_tables(spark, options), Lookback(options.as_of, options.days))
+    gate.runs().orderBy("run_number", ascending=False).show(_SHOWN_ROWS, truncate=False)
+    if outcome != PUBLISHED:
+        raise SystemExit(f"parcelclock: the report was refused as {outcome}")
+
+
+def _refresh(options: Namespace) -> None:
+    """Rebuild only those days of the report that newly filed rows touch."""
+    spark = _session(options)
+    report = IncrementalReport(spark, _tables(spark, options), options.start, options.folder)
+    print(f"rebuilt {len(report.refresh(options.through))} days")
+
+
+def _compare(options: Namespace) -> None:
+    """Show the keys whose rows differ between two tables, and store the surplus rows."""
+    spark = _session(options)
+    old, new = (
+        spark.read.load(name, options.format) if "/" in name else spark.table(name)
+        for name in (options.old, options.new)
+    )
+    findings = compare_tables(old, new, options.key, options.folder, options.strict)
+    findings.show(_SHOWN_ROWS, truncate=False)
+
+
 def _query(options: Namespace) -> None:
     """Run a named query; write its result, or show its first rows."""
     spark, query = _session(options), QUERIES[options.name]
@@ -94,9 +131,7 @@ def _stream(options: Namespace) -> None:
     spark = _session(options)
     limits = {"maxBytesPerTrigger": options.batch_bytes} if options.batch_bytes else {}
     tables = FolderTables(spark, options.source, options.format, limits)
-    job = STREAMS[options.name]
-    slack = _taken_by(job, {"slack_days": options.slack_days})
-    job(spark, tables, options.folder, **slack).run(options.every)
+    STREAMS[options.name](spark, tables, options.folder).run(options.every)
 
 
 def _ingest(options: Namespace) -> None:
@@ -124,6 +159,10 @@ def _session(options: Namespace) -> SparkSession:
 
 def _tables(spark: SparkSession, options: Namespace) -> Tables:
     schemas = FLAT_SCHEMAS if options.flat else SCHEMAS
+    if options.mapping:
+        mapping = tomllib.loads(options.mapping.read_text(encoding="utf-8"))
+        parts = map(mapping.get, ("database", "tables", "columns"))
+        return DatabaseTables(spark, *parts, schemas=schemas)
     if options.database:
         return DatabaseTables(spark, options.database, schemas=schemas)
     return FolderTables(spark, options.source, options.format, schemas=schemas)
@@ -145,6 +184,8 @@ def _parser() -> ArgumentParser:
     _add_source_and_window(report)
     report.add_argument("--folder", required=True, help="where the staged and published tables lie")
     report.add_argument("--table", help="publish to this catalog table instead")
+    report.add_argument("--report-format", default="parquet", help="for a new table, such as orc")
+    report.add_argument("--staging-database", help="stage the helper tables in this database")
     switches = {
         "--keep-history": "replace only the window's days of placement",
         "--resume": "keep the helper tables that a stopped run had finished",
@@ -156,6 +197,26 @@ def _parser() -> ArgumentParser:
     for switch, meaning in switches.items():
         report.add_argument(switch, action="store_true", help=meaning)
 
+    gate = command("gate", _gate)
+    _add_source_and_window(gate)
+    gate.add_argument("--folder", required=True, help="where the live report and candidates lie")
+    gate.add_argument("--least-delivered-share", type=float, default=LEAST_DELIVERED_SHARE)
+
+    refresh = command("refresh", _refresh)
+    _add_source(refresh)
+    refresh.set_defaults(flat=False, through=local_now().date() - timedelta(days=1))
+    refresh.add_argument("--folder", required=True, help="where the published table lies")
+    refresh.add_argument("--start", required=True, type=date.fromisoformat, help="first filing day")
+    refresh.add_argument("--through", type=date.fromisoformat, help="yesterday by default")
+
+    compare = command("compare", _compare)
+    for side in ("old", "new"):
+        compare.add_argument(side, help="a catalog table, or a path with a slash in it")
+    compare.add_argument("--key", required=True, action="append", help="may be given several times")
+    compare.add_argument("--format", default="parquet")
+    compare.add_argument("--folder", required=True, help="where the findings and surplus rows go")
+    compare.add_argument("--strict", action="store_true", help="fail if anything differs")
+
     query = command("query", _query)
     query.add_argument("name", choices=QUERIES, metavar="name", help="see the list command")
     _add_source_and_window(query)
@@ -170,7 +231,6 @@ def _parser() -> ArgumentParser:
     stream.add_argument("--folder", required=True, help="where the tables and checkpoints lie")
     stream.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
     stream.add_argument("--batch-bytes", help="the most input for one batch, such as 500g")
-    stream.add_argument("--slack-days", type=int, help="how far log files may trail the newest day")
 
     ingest = command("ingest", _ingest)
     ingest.add_argument("--landing", required=True, help="ORC files, partitioned by dt")
@@ -184,11 +244,16 @@ def _parser() -> ArgumentParser:
     return parser
 
 
-def _add_source_and_window(parser: ArgumentParser) -> None:
+def _add_source(parser: ArgumentParser) -> None:
     source = parser.add_mutually_exclusive_group(required=True)
     source.add_argument("--source", help="a folder with a <name>.<format> for each table")
     source.add_argument("--database", help="a catalog database with the tables")
+    source.add_argument("--mapping", type=Path, help="a TOML file of catalog tables and columns")
     parser.add_argument("--format", default="parquet")
+
+
+def _add_source_and_window(parser: ArgumentParser) -> None:
+    _add_source(parser)
     parser.add_argument("--flat", action="store_true", help="each detail of an order has a table")
     today = local_now().date()
     parser.add_argument("--as-of", type=date.fromisoformat, default=today, help="today by default")

@@ -56,6 +56,11 @@ def whole_seconds(time: ColumnOrName) -> Column:
     return (column(time) - _origin()).cast("bigint")
 
 
+def microseconds(time: ColumnOrName) -> Column:
+    """A time as an exact count of microseconds."""
+    return (exact_seconds_between(_origin(), time) * 10**6).cast("bigint")
+
+
 def period_number(time: ColumnOrName, seconds: int) -> Column:
     """The number of the period of the given length that holds a time."""
     return F.floor(whole_seconds(time) / seconds)
