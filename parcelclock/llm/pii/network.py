@@ -83,24 +83,37 @@ def tag_scores(weights: Weights, symbols: np.ndarray) -> np.ndarray:
 
 
 def best_tags(scores: np.ndarray, transitions: np.ndarray) -> np.ndarray:
-    """The best sequence of tags for each member of the batch (Viterbi): (time, batch).
-
-    Where tag 0 leads at every position by more than any transitions could make up for, the best
-    sequence is all zeros and needs no search.
-    """
-    gain = np.maximum(transitions - transitions[0, 0], 0)
-    handicap = (gain.max(axis=0) + gain[:, 0])[1:, None]
-    is_open = np.zeros(scores.shape[2], bool)
-    for position in scores:
-        is_open |= (position[1:] + handicap).max(axis=0) >= position[0]
+    """The best sequence of tags for each member of the batch (Viterbi): (time, batch)."""
+    is_open = _may_beat_all_zeros(scores, transitions)
     tags = np.zeros((len(scores), len(is_open)), np.uint8)
     if is_open.any():
-        tags[:, is_open] = _viterbi(scores[:, :, is_open], transitions)
+        tags[:, is_open] = _viterbi(scores.compress(is_open, axis=2), transitions)
     return tags
 
 
+def _may_beat_all_zeros(scores: np.ndarray, transitions: np.ndarray) -> np.ndarray:
+    """Where this is false, the best sequence is certainly all zeros and needs no search.
+
+    Any better sequence has a run of other tags that gains over zeros. ``lead`` bounds that gain for
+    the runs that end in each tag, letting any change of tag cost as little as the cheapest one.
+    """
+    gain = transitions - transitions[0, 0]
+    enter, leave, stay = gain[0, 1:, None], gain[1:, :1], gain.diagonal()[1:, None]
+    change = np.where(np.eye(len(gain), dtype=bool), -np.inf, gain)[1:, 1:].max(axis=0)[:, None]
+    lead = scores[0, 1:] - scores[0, 0]
+    greatest = lead.copy()
+    for position in scores[1:]:
+        changed = np.maximum(lead.max(axis=0) + change, enter)
+        lead += stay
+        np.maximum(lead, changed, out=lead)
+        lead += position[1:]
+        lead -= position[0]
+        np.maximum(greatest, lead, out=greatest)
+    return np.maximum(greatest + leave, lead).max(axis=0) >= 0
+
+
 def _viterbi(scores: np.ndarray, transitions: np.ndarray) -> np.ndarray:
-    best = np.ascontiguousarray(scores).copy()
+    best = scores.copy()
     for time in range(1, len(best)):
         best[time] += (best[time - 1][:, None] + transitions[:, :, None]).max(axis=0)
     tags = np.empty((len(best), best.shape[2]), np.intp)
