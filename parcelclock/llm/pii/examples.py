@@ -59,6 +59,8 @@ _CHARACTERS = {"#": string.digits, "^": string.digits[1:], "~": string.hexdigits
 def sample_passages(docs: DataFrame, passages: int = 2000, length: int = 300) -> list[str]:
     """At most so many passages of so many characters, from places that a hash of each text picks."""
     texts = docs.select(text_or_empty().alias("text")).withColumn("order", F.xxhash64("text"))
+    # Thinning the texts first keeps every task from sending a whole sample of its own.
+    texts = texts.where(F.pmod("order", F.lit(max(docs.count() // (2 * passages), 1))) == 0)
     start = 1 + F.pmod("order", F.greatest(F.length("text") - length, F.lit(1))).cast("int")
     picked = texts.select("order", F.substring("text", start, F.lit(length)).alias("passage"))
     return [row.passage for row in picked.orderBy("order").take(passages)]
