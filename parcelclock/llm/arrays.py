@@ -16,6 +16,8 @@ def text_slices(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Rec
         starts = np.flatnonzero(np.diff(offsets_of(lengths)[:-1] // size, prepend=-1))
         for start, end in zip(starts, [*starts[1:], len(batch)]):
             yield batch.slice(start, end - start)
+            # Arrow would otherwise keep what the work on a slice has freed.
+            pa.default_memory_pool().release_unused()
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

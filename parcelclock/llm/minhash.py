@@ -24,7 +24,7 @@ from parcelclock.llm.spread import over_all_cores
 from parcelclock.paths import Store, stored, workspace
 
 _TABLE_BITS = 21
-_SLICE_BYTES = 4_000_000
+_SLICE_BYTES = 1_000_000
 _SHINGLES_AT_ONCE = 1024
 # What a document weighs in a block beyond its shingles; it bounds a block's number of documents.
 _DOCUMENT_WEIGHT = 500

@@ -28,7 +28,7 @@ from parcelclock.llm.tokens import BatchEncoder, read_tokenizer
 from parcelclock.operators.skew import split_by_heat
 from parcelclock.paths import Folder
 
-_SLICE_BYTES = 18_000_000
+_SLICE_BYTES = 3_000_000
 _PACKED = (
     "start long, length long, doc_tokens long, sequence_id long, offset long, tier int, "
     "step_id long, worker int, ids binary"

@@ -18,7 +18,7 @@ from parcelclock.llm.arrays import chain, offsets_of, positions_in_runs, text_sl
 from parcelclock.llm.documents import text_or_empty
 from parcelclock.llm.spread import over_all_cores
 
-_SLICE_BYTES = 4_000_000
+_SLICE_BYTES = 1_000_000
 _TRAINING_SLICE_BYTES = 250_000
 
 
