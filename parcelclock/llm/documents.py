@@ -21,7 +21,9 @@ def text_or_empty(name: str = "text") -> Column:
 
 def row_key(*more: str) -> Column:
     """A short key that finds a row again even if its id is null or is used for another text too."""
-    return F.struct("doc_id", F.xxhash64("text").alias("text_hash"), *more)
+    # The hash can be null, as it can once stored. Otherwise a join would cast it and shuffle again.
+    text_hash = F.when(F.isnotnull("text"), F.xxhash64("text"))
+    return F.struct("doc_id", text_hash.alias("text_hash"), *more)
 
 
 def keyed(docs: DataFrame, *more: str) -> DataFrame:
@@ -31,5 +33,5 @@ def keyed(docs: DataFrame, *more: str) -> DataFrame:
 
 def kept_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The documents whose verdict (``row_key``, ``kept``) keeps them; of a repeated row, one."""
-    kept = verdicts.where("kept").select("row_key")
-    return keyed(docs).dropDuplicates(["row_key"]).join(kept, "row_key", "semi").select("row.*")
+    kept = verdicts.where("kept").select("row_key").distinct()
+    return keyed(docs).dropDuplicates(["row_key"]).join(kept, "row_key").select("row.*")
