@@ -23,7 +23,7 @@ _HASH_BITS = 40
 _WORDS_PER_COUNTER = 64
 _MOST_COUNTER_BITS = 20
 # Each wave brings so many times the partners of the last one, and a join key holds so many at most.
-_WAVE_GROWTH = 64
+_WAVE_GROWTH = 8
 _PARTNERS_PER_KEY = 4096
 
 
@@ -172,18 +172,18 @@ def _matched_lines(
     entries: DataFrame, firsts: DataFrame, texts: DataFrame, percent: int, store: Store
 ) -> DataFrame:
     """Each ``line`` that is similar to an earlier one."""
-    places = firsts.join(entries, "line", "semi").select("line", "place")
+    crowds = with_group_totals(entries, "token", salt_by="line", crowd=(F.sum, F.lit(1)))
+    placed = crowds.join(firsts.select("line", "place"), "line")
+    entries = store(placed.withColumn("turn", F.pmod(F.xxhash64("line"), "crowd")))
+    places = entries.groupBy("line", "place").agg(F.max("crowd").alias("crowd"))
     words = store(_words_at(places, texts))
-    placed = entries.join(words.select("line", "place"), "line")
-    crowds = with_group_totals(placed, "token", salt_by="line", crowd=(F.sum, F.lit(1)))
-    entries = store(crowds.withColumn("turn", F.pmod(F.xxhash64("line"), "crowd")))
     largest_crowd = entries.agg(F.max("crowd")).first()[0] or 0
 
     matched = entries.select("line").limit(0)
     start, end = 0, _WAVE_GROWTH
     while start < largest_crowd:
-        standing = entries.where(F.col("crowd") > start).join(matched, "line", "anti")
-        pairs = _candidates(standing, entries, start, end, percent)
+        entries, words = (rows.where(F.col("crowd") > start) for rows in (entries, words))
+        pairs = _candidates(entries.join(matched, "line", "anti"), entries, start, end, percent)
         matched = matched.union(store(_verified(pairs, words, percent)))
         start, end = end, end * _WAVE_GROWTH
     return matched
@@ -192,7 +192,7 @@ def _matched_lines(
 def _words_at(places: DataFrame, texts: DataFrame) -> DataFrame:
     """The ``words`` of some lines. A document is split once, however many of its lines are wanted."""
     wanted = places.groupBy("place.row_key").agg(
-        F.collect_list(F.struct("line", "place")).alias("wanted")
+        F.collect_list(F.struct(*places.columns)).alias("wanted")
     )
     split = texts.join(wanted, "row_key").dropDuplicates(["row_key"])
     split = split.select("wanted", F.explode(F.array(F.split("text", "\n"))).alias("lines"))
