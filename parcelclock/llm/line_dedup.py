@@ -18,10 +18,10 @@ from parcelclock.llm.spread import over_all_cores, spread_join, with_group_total
 from parcelclock.operators.skew import split_by_heat
 from parcelclock.paths import Store, stored, workspace
 
-# A token is a word's rarity class above this many bits of its hash.
-_HASH_BITS = 40
 _WORDS_PER_COUNTER = 64
 _MOST_COUNTER_BITS = 20
+# A line with more words than this has a second word of parities, since one would fill up.
+_WORDS_PER_PARITY = 64
 # Each wave brings so many times the partners of the last one, and a join key holds so many at most.
 _WAVE_GROWTH = 8
 _PARTNERS_PER_KEY = 4096
@@ -57,17 +57,10 @@ def dedup_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     return _without_lines(texts.join(removed, "row_key", "left"))
 
 
-def _split_words(text: Column | str) -> Column:
-    """The words of a text, among empty strings. Splitting at one character needs no regex engine."""
-    return F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " ")
-
-
 def _word_set(line: Column | str) -> Column:
-    return F.array_except(_split_words(line), F.array(F.lit("")))
-
-
-def _word_hash(word: Column) -> Column:
-    return F.shiftrightunsigned(F.xxhash64(word), 64 - _HASH_BITS)
+    """A line's distinct words. Splitting at one character is faster than at a pattern."""
+    spaced = F.regexp_replace(line, r"[\x09-\x0D]", " ")
+    return F.array_distinct(F.array_remove(F.split(spaced, " "), ""))
 
 
 def _rarity_table(texts: DataFrame) -> np.ndarray:
@@ -77,8 +70,9 @@ def _rarity_table(texts: DataFrame) -> np.ndarray:
     to its count would shuffle the corpus twice. A rare word that shares a counter with a common one
     comes too late in the order, which costs time and never a match.
     """
-    words = texts.select(F.explode(_split_words("text")).alias("word"))
-    bucket = _word_hash(F.col("word")).bitwiseAND(2**_MOST_COUNTER_BITS - 1).cast("int")
+    words = texts.select(F.explode(F.split("text", "\n")).alias("line"))
+    words = words.select(F.explode(F.split("line", " ")).alias("word"))
+    bucket = F.hash("word").bitwiseAND(2**_MOST_COUNTER_BITS - 1)
     counted = words.groupBy(bucket.alias("bucket")).count().toArrow()
     counts = np.zeros(2**_MOST_COUNTER_BITS, np.int64)
     counts[counted["bucket"].to_numpy()] = counted["count"].to_numpy()
@@ -88,40 +82,43 @@ def _rarity_table(texts: DataFrame) -> np.ndarray:
 
 
 def _sketches(texts: DataFrame, rarity: np.ndarray, percent: int) -> DataFrame:
-    """Each line's ``place`` and ``digest``, and what the filters need to know of its words."""
-    table = F.from_json(F.lit(str(rarity.tolist())), "array<tinyint>")
+    """Each line's ``place`` and ``digest``, and what the filters need to know of its words.
 
-    def token(hashed: Column) -> Column:
-        rank = F.get(table, hashed.bitwiseAND(len(rarity) - 1).cast("int"))
-        return F.shiftleft(rank.cast("long"), _HASH_BITS).bitwiseOR(hashed)
+    A token is a word's hash below its class of rarity. Each word flips one bit of ``parity``, and half
+    of the words the same bit of ``half_parity``. Colliding hashes only make lines look more alike.
+    """
+    table = F.from_json(F.lit(str(rarity.tolist())), "array<tinyint>")
 
-    def parity(half: int) -> Column:
-        def flip(bits: Column, hashed: Column) -> Column:
-            bit = F.call_function("shiftleft", F.lit(1).cast("long"), (hashed % 64).cast("int"))
-            return F.when(hashed.bitwiseAND(64) == 64 * half, bits.bitwiseXOR(bit)).otherwise(bits)
+    def token(word: Column) -> Column:
+        # Spark sorts a list faster if it knows that no element is null.
+        return F.coalesce(table[word.bitwiseAND(len(rarity) - 1)] * 2**32 + word, F.lit(0))
 
-        return F.aggregate("hashes", F.lit(0).cast("long"), flip)
+    def parity(flip: str) -> Column:
+        return F.expr(f"aggregate(hashes, 0L, (bits, word) -> bits ^ shiftleft({flip}, word))")
 
     lines = texts.select("row_key", F.posexplode(F.split("text", "\n")).alias("number", "text"))
-    hashed = lines.where(F.col("text").rlike(WORD)).select(
+    # As a generator's output the words are made by compiled code, as inside transform() they are not.
+    words = F.explode(F.array(_word_set("text")))
+    hashed = lines.withColumn("words", words).where("size(words) > 0").select(
         F.struct("row_key", "number").alias("place"),
         F.unhex(F.substring(F.sha2("text", 256), 1, 32)).alias("digest"),
-        F.transform(_word_set("text"), _word_hash).alias("hashes"),
+        F.transform("words", lambda word: F.hash(word)).alias("hashes"),
     )
     prefix_length = F.expr(f"int(bigint(size(hashes)) * {100 - percent} div 100) + 1")
+    half_parity = parity("bigint(shiftrightunsigned(word, 31))")
     return hashed.select(
         "place",
         "digest",
         F.size("hashes").alias("size"),
         F.slice(F.sort_array(F.transform("hashes", token)), 1, prefix_length).alias("prefix"),
-        parity(0).alias("low"),
-        parity(1).alias("high"),
+        parity("1L").alias("parity"),
+        F.when(F.size("hashes") > _WORDS_PER_PARITY, half_parity).alias("half_parity"),
     )
 
 
 def _first_copies(lines: DataFrame) -> DataFrame:
     """The first of the lines with one text, numbered as ``line``. Only these enter the join."""
-    first = F.min_by(F.struct("place", "size", "prefix", "low", "high"), "place")
+    first = F.min_by(F.struct("place", "size", "prefix", "parity", "half_parity"), "place")
     return (
         lines.groupBy("digest")
         .agg(first.alias("first"), F.count("*").alias("copies"))
@@ -138,7 +135,8 @@ def _later_copies(lines: DataFrame, firsts: DataFrame) -> DataFrame:
 def _prefix_entries(firsts: DataFrame) -> DataFrame:
     """A row for each ``token`` of a line's prefix; ``rest`` counts the words from it on."""
     entries = firsts.select("*", F.posexplode("prefix").alias("position", "token"))
-    return entries.selectExpr("token", "line", "size", "size - position AS rest", "low", "high")
+    rest = (F.col("size") - F.col("position")).alias("rest")
+    return entries.select("token", "line", "size", rest, "parity", "half_parity")
 
 
 def _may_match(percent: int) -> Column:
@@ -149,9 +147,10 @@ def _may_match(percent: int) -> Column:
     their parities differ stands for a word that only one of them has.
     """
     sizes = "(bigint(a.size) + b.size)"
+    whole, half = "(a.parity ^ b.parity)", "coalesce(a.half_parity ^ b.half_parity, 0)"
     return F.expr(f"""
         a.token = b.token
-        AND {100 + percent}L * (bit_count(a.low ^ b.low) + bit_count(a.high ^ b.high))
+        AND {100 + percent}L * (bit_count({whole} ^ {half}) + bit_count({half}))
             <= {100 - percent} * {sizes}
         AND 100L * a.size >= {percent}L * b.size AND 100L * b.size >= {percent}L * a.size
         AND {100 + percent}L * least(a.rest, b.rest) >= {percent} * {sizes}
