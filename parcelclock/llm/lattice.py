@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelclock.llm import tiles
-from parcelclock.llm.arrays import chain, smallest_reachable
+from parcelclock.llm.arrays import chain, sides_of, smallest_reachable
 from parcelclock.llm.spread import over_all_cores
 from parcelclock.paths import stored, workspace
 
@@ -219,7 +219,7 @@ def _of_one_length(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.
 
 def _confirm(tile: pa.Table, least_cosine: float) -> pa.Table:
     """For each linked node of a tile, the first node that it reaches and the rows that it links with."""
-    left, right = tiles.sides_of(tile)
+    left, right = sides_of(tile)
     scope = tile["scope"].combine_chunks().dictionary_encode().indices.to_numpy()
     vectors = tile["vector"].combine_chunks()
     linked = np.zeros((len(tile), len(tile)), bool)

@@ -18,7 +18,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelclock.llm import tiles
-from parcelclock.llm.arrays import chain, scramble, smallest_reachable, text_slices, words_of
+from parcelclock.llm.arrays import (
+    chain,
+    scramble,
+    sides_of,
+    smallest_reachable,
+    text_slices,
+    words_of,
+)
 from parcelclock.llm.documents import row_key, text_or_empty
 from parcelclock.llm.spread import over_all_cores
 from parcelclock.paths import Store, stored, workspace
@@ -202,7 +209,7 @@ def _confirm(tile: pa.Table, method: MinHash) -> pa.Table:
     has_scouts = "scout" in tile.column_names
     if has_scouts:
         tile = tile.sort_by([("scout", "descending"), ("node", "ascending")])
-    left, right = tiles.sides_of(tile)
+    left, right = sides_of(tile)
     sets = shingle_sets(tile["text"].combine_chunks(), method.shingle_words)
     sizes = np.array([len(shingles) for shingles in sets])
     common = _intersection_sizes(sets, left, right)

@@ -72,8 +72,8 @@ def pack_documents(
     and a null id like any other. The result does not depend on how the input is partitioned.
     """
     spark = docs.sparkSession
-    encoder = BatchEncoder(read_tokenizer(spark, tokenizer_file))
-    id_type = encoder.id_type
+    definition = read_tokenizer(spark, tokenizer_file)
+    id_type = BatchEncoder(definition).id_type
     doc_id = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}"
 
     texts = docs.select("doc_id", text_or_empty().alias("text"))
@@ -81,7 +81,7 @@ def pack_documents(
     shards = math.ceil(size / layout.shard_bytes)
     salted = split_by_heat(texts, "doc_id", usual=_salted, hot=_salted_by_copy)
     pieces = over_all_cores(salted).mapInArrow(
-        partial(_cut, spark.sparkContext.broadcast(encoder), layout),
+        partial(_cut, spark.sparkContext.broadcast({"definition": definition}), layout),
         f"{doc_id}, salt long, start long, doc_tokens long, ids binary",
     )
     return (
@@ -115,12 +115,15 @@ def _salted_by_copy(texts: DataFrame) -> DataFrame:
 
 
 def _cut(
-    encoder: Broadcast, layout: Packing, batches: Iterator[pa.RecordBatch]
+    shared: Broadcast, layout: Packing, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Each document as whole windows of the longest tier, and what is left over."""
-    window = layout.tiers[-1]
+    # A worker keeps a broadcast value between its tasks, and with it the words that it has encoded.
+    if "encoder" not in shared.value:
+        shared.value["encoder"] = BatchEncoder(shared.value["definition"])
+    encoder, window = shared.value["encoder"], layout.tiers[-1]
     for batch in text_slices(batches, _SLICE_BYTES):
-        ids, bounds = encoder.value.encode(batch["text"])
+        ids, bounds = encoder.encode(batch["text"])
         ids, totals = np.insert(ids, bounds[1:], layout.end_id), np.diff(bounds) + 1
         counts = -(-totals // window)
         row, start = np.repeat(np.arange(len(batch)), counts), positions_in_runs(counts) * window

@@ -9,7 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from parcelclock.operators.skew import shuffle_partitions
+from parcelclock.operators.skew import listed_sizes, shuffle_partitions
 
 Total = tuple[Callable[[Column | str], Column], Column | str]
 
@@ -45,9 +45,7 @@ def spread_join(
 def over_all_cores(rows: DataFrame, bytes_per_task: int = 4_000_000) -> DataFrame:
     """Deal out an input that is so small that its scan would leave most cores without work."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
-    size = sum(tables.apply(i).stats().sizeInBytes() for i in range(tables.size()))
-    return rows.repartition(cores) if size < cores * bytes_per_task else rows
+    return rows.repartition(cores) if sum(listed_sizes(rows)) < cores * bytes_per_task else rows
 
 
 def _salted(rows: DataFrame, by: str) -> DataFrame:

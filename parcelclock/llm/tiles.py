@@ -8,8 +8,6 @@ they share; no task holds more than two blocks; and a node's content travels onc
 neighbouring block, not once for each bucket or partner.
 """
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -71,11 +69,6 @@ def seats_of(shared: DataFrame, blocks: DataFrame) -> DataFrame:
     )
 
 
-def sides_of(tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The row numbers of a tile's left and right side. In a block's own tile both are all rows."""
-    return np.flatnonzero(tile["left"].to_numpy()), np.flatnonzero(tile["right"].to_numpy())
-
-
 def component_ids(classes: DataFrame, edges: DataFrame, store: Store) -> DataFrame:
     """For each ``node`` of the edges, ``component_id``: the least ``first_id`` that it reaches."""
     roots = store(connected_components(edges).join(classes.select("node", "first_id"), "node"))

@@ -38,29 +38,23 @@ class BatchEncoder:
     A byte-level BPE never merges across a space that stands before a visible character, nor a letter
     with the comma or full stop after it. So texts are cut there, and the tokenizer sees only the
     cuttings that are not among those remembered. Any other kind of tokenizer is given whole texts.
-
-    The tokenizer is built on first use, so a broadcast encoder builds it once in each worker.
     """
 
     def __init__(self, definition: str):
-        self._definition, settings = definition, json.loads(definition)
+        # A task has one core, and each further thread would only take memory.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._tokenizer, settings = Tokenizer.from_str(definition), json.loads(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        tokens, ids = zip(*self._tokenizer.get_vocab().items())
+        self.id_type = np.dtype("<u2" if max(ids) < 2**16 else "<u4")
+        self._bytes_of_id = np.bincount(ids, list(map(len, tokens))).astype(np.int64)
+
         self._cuts_at_spaces = _cuts_at_spaces(settings)
         added = [token["content"].encode()[0] for token in settings["added_tokens"]]
         self._starts_word = ~np.isin(np.arange(256), [*_WHITE_SPACE_LEADS, *added])
         self._is_letter = np.isin(np.arange(256), list(string.ascii_letters.encode()))
         self._known: list[tuple[pa.Array, pa.Array]] = []
-        tokens, ids = zip(*Tokenizer.from_str(definition).get_vocab().items())
-        self._bytes_of_id = np.bincount(ids, list(map(len, tokens))).astype(np.int64)
-        self.id_type = np.dtype("<u2" if max(ids) < 2**16 else "<u4")
-
-    @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        # A task has one core, and each further thread would only take memory.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = Tokenizer.from_str(self._definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and the offsets at which each text's ids begin."""
