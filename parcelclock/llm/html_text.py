@@ -11,6 +11,8 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import compress
+from operator import attrgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -34,7 +36,7 @@ _UNSEEN = set(
     """audio button canvas iframe noscript object script select style svg template textarea title
     video""".split()
 )
-_ENDED_BY_SIBLING = {"dd": "dd dt", "dt": "dd dt", "li": "li", "td": "td th", "th": "td th", "tr": "tr"}
+_ENDS_OPEN = {"dd": "dd dt", "dt": "dd dt", "li": "li", "td": "td th", "th": "td th", "tr": "td th tr"}
 
 # Elements, and words in a class, id or role, by which a page itself marks what surrounds its article.
 _FURNITURE = set("aside dialog footer menu nav".split())
@@ -81,7 +83,8 @@ def main_text(html: str, sigma: float = 1.0) -> str:
     # On a log scale, one very long paragraph does not make the other paragraphs look like a menu.
     dense = high_cluster(gaussian_smoothed(np.log1p(ratios), sigma)) & (ratios > 0)
     dense[ratios.argmax()] = True
-    return " ".join(line.text for line in _content(lines, dense))
+    content = _content(list(compress(lines, ratios)), list(compress(lines, dense)))
+    return " ".join(line.text for line in content)
 
 
 def gaussian_smoothed(values: np.ndarray, sigma: float) -> np.ndarray:
@@ -106,6 +109,7 @@ class _Element:
     """An open element, with what it inherits from those around it."""
 
     tag: str
+    style_class: str | None = None
     region: "_Element | None" = None
     outer_region: "_Element | None" = None
     in_article: bool = False
@@ -113,6 +117,7 @@ class _Element:
     in_form: bool = False
     in_link: bool = False
     in_prose: bool = False
+    in_title: bool = False
     furniture: bool = False
     unseen: bool = False
 
@@ -146,7 +151,7 @@ class _LineReader(HTMLParser):
         if tag in _BLOCKS:
             self._end_line()
             self._close("p")
-            if self._open[-1].tag in _ENDED_BY_SIBLING.get(tag, "").split():
+            while self._open[-1].tag in _ENDS_OPEN.get(tag, "").split():
                 self._close(self._open[-1].tag)
         self._tags += 1
         if tag == "br":
@@ -190,13 +195,15 @@ class _LineReader(HTMLParser):
 def _opened(tag: str, attributes: dict[str, str | None], parent: _Element) -> _Element:
     element = _Element(
         tag,
+        attributes.get("class"),
         parent.region,
         in_article=parent.in_article or tag == "article",
         in_main=parent.in_main or tag == "main",
         in_form=parent.in_form or tag == "form",
         in_link=parent.in_link or (tag == "a" and "href" in attributes),
         in_prose=parent.in_prose or tag == "p" or tag in _HEADINGS,
-        furniture=parent.furniture or _is_furniture(tag, attributes, parent),
+        in_title=parent.in_title or tag == "h1",
+        furniture=(parent.furniture and tag != "main") or _is_furniture(tag, attributes, parent),
         unseen=parent.unseen or tag in _UNSEEN or _is_hidden(attributes),
     )
     if tag in _CONTAINERS and not parent.in_article:
@@ -220,32 +227,46 @@ def _is_furniture(tag: str, attributes: dict[str, str | None], parent: _Element)
     return heads_page or tag in _FURNITURE or not _FURNITURE_WORDS.isdisjoint(words)
 
 
-def _content(lines: list[_Line], dense: np.ndarray) -> Iterator[_Line]:
-    """The lines of the regions that hold the dense lines, and of what is nested between them."""
-    weights, in_forms = Counter(), 0
-    for number in np.flatnonzero(dense):
-        weights[lines[number].element.region] += len(lines[number].text)
-        in_forms += len(lines[number].text) * lines[number].element.in_form
+def _content(lines: list[_Line], dense: list[_Line]) -> Iterator[_Line]:
+    """The lines of the content regions, what is nested between them, and a title just above."""
     # Some sites wrap the whole page in a form.
-    keep_forms = in_forms == weights.total()
-    least = _LEAST_REGION_SHARE * max(weights.values())
-    regions = {region for region, weight in weights.items() if weight >= least}
-    # Where a page marks its article, dense text outside of it is something else.
-    articles = {line.element.region for line in lines if line.ratio and line.element.in_article}
-    if regions & articles or len(articles) == 1:
-        regions = regions & articles or articles
-    # Regions side by side are the parts of one text, and bring in the short parts beside them.
-    parts = Counter(region.outer_region for region in regions if not region.in_article)
-    wholes = {whole for whole, count in parts.items() if count > 1 and whole.tag not in ("", "body")}
+    if not all(line.element.in_form for line in dense):
+        lines, dense = ([line for line in some if not line.element.in_form] for some in (lines, dense))
+    regions = _regions(lines, dense)
 
     def in_region(line: _Line) -> bool:
         region = line.element.region
-        return region in regions or region in wholes or region.outer_region in wholes
+        return region in regions or (region.tag == "td" and region.outer_region in regions)
 
-    last = {line.element.region: number for number, line in enumerate(lines) if line.ratio}
+    last = {line.element.region: number for number, line in enumerate(lines)}
     open_until = -1
-    for number, line in enumerate(lines):
+    for number, (line, following) in enumerate(zip(lines, [*lines[1:], lines[-1]])):
         if in_region(line):
-            open_until = max(open_until, last.get(line.element.region, -1))
-        if number <= open_until and line.ratio and (keep_forms or not line.element.in_form):
+            open_until = max(open_until, last[line.element.region])
+        is_title = line.element.in_title and not following.element.in_title and in_region(following)
+        if number <= open_until or is_title:
             yield line
+
+
+def _regions(lines: list[_Line], dense: list[_Line]) -> set[_Element]:
+    """The regions with much dense text, narrowed to those that make up one article."""
+    weights, lengths = Counter(), Counter()
+    for counts, counted in ((weights, dense), (lengths, lines)):
+        for line in counted:
+            counts[line.element.region] += len(line.text) * (not line.element.in_title)
+    best, most = weights.most_common(1)[0]
+    heavy = {region for region, weight in weights.items() if weight >= _LEAST_REGION_SHARE * most}
+
+    # Where a page marks its article, or sets text under its title, other dense text is something else.
+    articles = {region for region in lengths if region.in_article}
+    if heavy & articles or len(articles) == 1:
+        return heavy & articles or articles
+    titled = {line.element.region for line in lines if line.element.in_title}
+    if titled := {region for region in titled if lengths[region] >= _LEAST_REGION_SHARE * most}:
+        return titled | {best} if best.outer_region in titled else titled
+
+    # Like regions side by side are the parts of one text, and bring in the short parts among them.
+    kind = attrgetter("outer_region", "tag", "style_class")
+    alike = {region for region in lengths if kind(region) == kind(best)}
+    is_wrapped = len(heavy & alike) > 1 and best.outer_region.tag not in ("", "body")
+    return alike | {best.outer_region} if is_wrapped else heavy & alike

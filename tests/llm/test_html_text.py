@@ -30,6 +30,12 @@ LAYOUTS = {
         <div>{"".join(f"<div>{block}</div>" for block in BLOCKS)}</div><div>{MENU}Copyright</div>""",
     "all in a form": f"<form>{MENU}<div>{ARTICLE}</div>{MENU}</form>",
     "unnamed comments": f"<article>{ARTICLE}</article><div>{ASIDE * 9}</div>",
+    "nothing named at all": f"""<div>{ASIDE}</div><div><div>{ARTICLE}</div><div>{ASIDE}{MENU}</div></div>
+        <div>{f"<div><b>Reader</b>{ASIDE * 2}</div>" * 5}</div>""",
+    "title above the text": f"""{MENU}<div><div><h1>{BLOCKS[0]}</h1></div>
+        <div class="a">{ARTICLE.partition("</h1>")[2]}</div><div class="b">{ASIDE}</div></div>""",
+    "ending in a table": f"""<div>{MENU}</div>
+        <div>{ARTICLE.rpartition("<p>")[0]}<table><tr><td>The<td>end.</table></div>""",
     "hidden parts": f"""<script>let a = "<p>{prose(5, 500)}</p>"</script><!-- {ASIDE} -->
         <div hidden>{ASIDE}</div>{ARTICLE}<style>{"p {margin: 0}" * 99}</style>""",
 }
