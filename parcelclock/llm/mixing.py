@@ -139,9 +139,10 @@ def mix_sources(
     slots = spark.range(draw.shards).mapInArrow(
         partial(_slots, draw), "shard long, slot long, number long, epoch long, block long, take long"
     )
+    # Spark takes the slots for as few as the shards that they come from, and would broadcast them.
     excerpts = (
         _block_contents(_with_source(sizes, sources), plan)
-        .join(slots, ["number", "block"])
+        .join(slots.hint("merge"), ["number", "block"])
         .withColumn("words", F.least("words", F.col("take") - F.col("offset")))
         .where("words > 0")
     )
