@@ -29,6 +29,7 @@ from parcelclock.operators.skew import split_by_heat
 from parcelclock.paths import Folder
 
 _SLICE_BYTES = 3_000_000
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _PACKED = (
     "start long, length long, doc_tokens long, sequence_id long, offset long, tier int, "
     "step_id long, worker int, ids binary"
@@ -70,8 +71,12 @@ def pack_documents(
     ``worker``, and ``ids`` as little-endian unsigned 32-bit integers. A null or empty text is the end
     id alone, and a long one is cut into as many windows as it needs. A repeated row is packed each time,
     and a null id like any other. The result does not depend on how the input is partitioned.
+
+    If the session does not bound the bytes of an Arrow batch, this sets a bound for it.
     """
     spark = docs.sparkSession
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, 2 * _SLICE_BYTES)
     definition = read_tokenizer(spark, tokenizer_file)
     id_type = BatchEncoder(definition).id_type
     doc_id = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}"

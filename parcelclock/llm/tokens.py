@@ -20,7 +20,7 @@ DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 _WHITE_SPACE_LEADS = b"\t\n\v\f\r\x1c\x1d\x1e\x1f \xc2\xe1\xe2\xe3"
 _WORDS_PER_CALL = 256
 _CALLS_PER_BATCH = 64
-_REMEMBERED_WORDS = 1_000_000
+_REMEMBERED_WORDS = 600_000
 
 
 def read_tokenizer(spark: SparkSession, path: Folder | None = None) -> str:
