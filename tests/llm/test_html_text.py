@@ -51,7 +51,7 @@ def test_the_article_and_nothing_else(layout):
     ("page", "text"),
     [
         ("<p>a&amp;b &lt;c&gt; &#233;&#x1F600; &amp;lt;</p>", "a&b <c> é😀 &lt;"),
-        ("<p> un<b>bro</b>ken\n\t line<br>next <a href=x>linked words</a>", "unbroken line next linked words"),
+        ("<p> un<b>bro</b>ken\n\t line<br><a href=x>linked words</a>", "unbroken line linked words"),
         ("no markup", "no markup"),
         ("<p>one<p><b>two</div></i><![odd]><p>three", "one two three"),
         ("<div>" * 20_000 + "deep", "deep"),

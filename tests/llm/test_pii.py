@@ -50,7 +50,8 @@ def tagger(spark):
 
 
 def test_the_patterns_are_the_plain_ones():
-    chance, parts = random.Random(0), [*"....  -+@_(é😀a", "1", "25", "256", "007", "4111", ".7", ".25", "b.c"]
+    chance = random.Random(0)
+    parts = [*"....  -+@_(é😀a", "1", "25", "256", "007", "4111", ".7", ".25", "b.c"]
     texts = ["".join(chance.choices(parts, k=200)) for _ in range(3000)] + ["a@b.c_d@e.f"]
     expected = list(map(plain_spans, texts))
     assert {span[0] for spans in expected for span in spans} == set(BASE_KINDS)
