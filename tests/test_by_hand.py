@@ -3,6 +3,7 @@
 import random
 from datetime import date
 from decimal import Decimal
+from functools import partial
 
 import pytest
 
@@ -82,8 +83,11 @@ def test_the_null_profile_shows_the_loss_of_any_feed(spark, tmp_path):
     one = due("1", parent_order_id=1, external_order_id=1, partner_id=1)
     tables = dict(open_tables(spark, write_tables(tmp_path, order_facts=[one], **feeds)))
     sources = [tables, *(tables | {name: tables[name].limit(0)} for name in feeds)]
-    profiles = [lambda source=source: rows_of(QUERIES["report_null_profile"](spark, source)) for source in sources]
-    whole, *broken = side_by_side(spark, profiles)
+
+    def profile_of(source):
+        return rows_of(QUERIES["report_null_profile"](spark, source))
+
+    whole, *broken = side_by_side(spark, [partial(profile_of, source) for source in sources])
     assert (FILED, "fm_pickup", 1, 0, 0.0, 0.0, 0, 0.0, 0.0) in whole
     assert (FILED, "fm_pickup", 1, 0, 0.0, 0.0, 1, 1.0, 1.0) in broken[3]
     assert all(profile != whole for profile in broken)
@@ -102,7 +106,9 @@ def test_cancellation_stages(answer):
     cancelled = {"1": "09:30", "2": "10:00", "3": "13:00", "4": "10:30"}
     assert answer(
         "cancellation_stages",
-        order_facts=[due(n, min_cancelled_time=t(clock), external_order_id=1) for n, clock in cancelled.items()],
+        order_facts=[
+            due(n, min_cancelled_time=t(clock), external_order_id=1) for n, clock in cancelled.items()
+        ],
         warehouse_orders=[{"external_order_id": 1, "min_task_assigned_time": t("10:00")}],
         shipments=[shipment(n, first_ofd_time=t("11:00")) for n in (3, 4)],
     ) == [(WEEK, "out_for_delivery", 1, 1, 0.25), (WEEK, "picking", 2, 0, 0.5), (WEEK, "placed", 1, 0, 0.25)]

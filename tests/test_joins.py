@@ -105,7 +105,7 @@ def test_a_wrong_profile_changes_no_row(spark, as_if_large, how):
 
 def test_a_key_that_is_hot_on_both_sides_is_dealt_on_both(spark, as_if_large):
     rows, lookup = (
-        spark.range(0, 300, numPartitions=1).selectExpr("id div 300 AS k", f"id AS {name}")
+        spark.range(0, 300, numPartitions=2).selectExpr("id div 300 AS k", f"id AS {name}")
         for name in "ab"
     )
     plan = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "500"}

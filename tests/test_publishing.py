@@ -42,13 +42,18 @@ def test_only_a_report_that_passes_the_gate_goes_live(spark, tmp_path):
 
 def test_a_new_row_of_any_source_is_traced_to_its_day_and_no_other(spark, tmp_path):
     def placed(n):
-        return order(str(n), order_placed_at=at(f"2024-05-{n:02}"), parent_order_id=100 + n, external_order_id=n)
+        links = {"parent_order_id": 100 + n, "external_order_id": n}
+        return order(str(n), order_placed_at=at(f"2024-05-{n:02}"), **links)
 
     new, later = {"dt": NEW}, {"dt": date(2024, 7, 1)}
     source = write_tables(
         tmp_path,
         order_facts=[*map(placed, range(1, 18)), placed(1) | new, order("99") | new],
-        shipments=[shipment(2) | new, *(shipment(n, lbn=f"L{n}") for n in (3, 4, 5, 15)), shipment(16) | later],
+        shipments=[
+            shipment(2) | new,
+            *(shipment(n, lbn=f"L{n}") for n in (3, 4, 5, 15)),
+            shipment(16) | later,
+        ],
         trip_tasks=[task(3) | new, task(4), task(15)],
         task_logs=[log(4, "COMPLETED", None) | new, log(15, "COMPLETED", None)],
         first_mile_logs=[{"lbn": "L5"} | new, {"lbn": None} | new],
