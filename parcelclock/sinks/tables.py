@@ -130,8 +130,10 @@ class FolderTable(DailyTable):
         return data_files(self.path)
 
     def _write_new(self, rows: DataFrame, path: SharedPath) -> None:
+        """Write to a folder without data files, taking in nothing that a stopped write left there."""
+        writer = rows.hint("rebalance", "dt").write.option("partitionOverwriteMode", "static")
         with self.sized_files():
-            rows.hint("rebalance", "dt").write.save(str(path), self.file_format, "append", "dt")
+            writer.save(str(path), self.file_format, "overwrite", "dt")
 
     def _overwrite_days(self, rows: DataFrame) -> None:
         dynamic = rows.write.option("partitionOverwriteMode", "dynamic")
