@@ -3,7 +3,6 @@
 import json
 import os
 import string
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
