@@ -110,7 +110,7 @@ def test_a_key_that_is_hot_on_both_sides_is_dealt_on_both(spark, as_if_large):
     )
     plan = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "500"}
     with settings(spark, plan | {HOT_KEY_ROWS: "300"}):
-        joined = lookup_join(rows, lookup, "k", rows_from=rows)
+        joined = lookup_join(rows, lookup, "k", heat=Heat({0: 300}, {0: 300}))
         sides = joined.groupBy(F.spark_partition_id()).agg(F.collect_set("a"), F.collect_set("b"))
         tasks = [(len(a), len(b)) for _, a, b in sides.collect()]
     assert 14 <= len(tasks) <= 16 and max(map(max, tasks)) < 200
