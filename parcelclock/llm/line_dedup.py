@@ -1,27 +1,21 @@
-"""Removing lines that nearly repeat an earlier line, by an exact set-similarity join in Spark SQL.
+"""Removing lines that nearly repeat an earlier line, by an exact set-similarity join.
 
-With every line's words in one order, rarest first, two similar lines must share a word among the
-first few of each (the prefix filter; Xiao et al., 2008). Lines that do are sifted further by their
-lengths, by how many words follow the shared one (the positional filter) and by a parity bitmap of
-their words (Sandes et al., 2020). No filter can lose a match, and what passes is verified on the words.
+Of equal lines only the first enters the join. Its candidates are the pairs that pass the prefix,
+positional and length filters of ``line_filters``, and they are verified on the words themselves.
 
 A line needs only one earlier match to go, so a crowd of similar lines is never expanded into its pairs:
 lines meet a few of their partners first, and only those still standing meet more.
 """
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parcelclock.llm.documents import row_key
-from parcelclock.llm.spread import over_all_cores, spread_join, with_group_totals
-from parcelclock.operators.skew import split_by_heat
+from parcelclock.llm.documents import WORD, row_key, text_or_empty
+from parcelclock.llm.line_filters import line_sketches, may_match, plausible_entries, rarity_table
+from parcelclock.llm.spread import over_all_cores
+from parcelclock.operators.ranking import top_per_group
 from parcelclock.paths import Store, stored, workspace
 
-_WORDS_PER_COUNTER = 64
-_MOST_COUNTER_BITS = 20
-# A line with more words than this has a second word of parities, since one would fill up.
-_WORDS_PER_PARITY = 64
 # Each wave brings so many times the partners of the last one, and a join key holds so many at most.
 _WAVE_GROWTH = 8
 _PARTNERS_PER_KEY = 4096
@@ -42,19 +36,12 @@ def dedup_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
         raise ValueError(f"a similarity of {percent}% is not above 0 and at most 100")
     texts = docs.select(row_key().alias("row_key"), "text")
     with workspace(docs.sparkSession) as store:
-        spread = over_all_cores(texts)
-        lines = store(_sketches(spread, _rarity_table(spread), percent))
-        firsts = store(_first_copies(lines))
-        entries = store(_with_plausible_partner(_prefix_entries(firsts), percent))
-        matched = _matched_lines(entries, firsts, texts, percent, store)
-        removed = (
-            _later_copies(lines, firsts)
-            .union(firsts.join(matched, "line", "semi").select("place"))
-            .groupBy("place.row_key")
-            .agg(F.sort_array(F.collect_set("place.number")).alias("removed_lines"))
-        )
-        removed = stored(removed, "removed-lines")
-    return _without_lines(texts.join(removed, "row_key", "left"))
+        spread = over_all_cores(texts.withColumn("text", text_or_empty()))
+        firsts = store(_first_copies(line_sketches(spread, rarity_table(spread), percent)))
+        matched = _matched_lines(plausible_entries(firsts, percent), firsts, texts, percent, store)
+        novel = firsts.join(matched, "line", "anti").groupBy("place.row_key")
+        novel = stored(novel.agg(F.collect_list("place.number").alias("novel")), "novel-lines")
+    return _novel_and_blank_lines(texts.join(novel, "row_key", "left"))
 
 
 def _word_set(line: Column | str) -> Column:
@@ -63,116 +50,17 @@ def _word_set(line: Column | str) -> Column:
     return F.array_distinct(F.array_remove(F.split(spaced, " "), ""))
 
 
-def _rarity_table(texts: DataFrame) -> np.ndarray:
-    """The logarithm of how often the words of each hash bucket occur in the whole corpus.
-
-    The table has a bounded size, so each line can order its words where it lies; joining every word
-    to its count would shuffle the corpus twice. A rare word that shares a counter with a common one
-    comes too late in the order, which costs time and never a match.
-    """
-    words = texts.select(F.explode(F.split("text", "\n")).alias("line"))
-    words = words.select(F.explode(F.split("line", " ")).alias("word"))
-    bucket = F.hash("word").bitwiseAND(2**_MOST_COUNTER_BITS - 1)
-    counted = words.groupBy(bucket.alias("bucket")).count().toArrow()
-    counts = np.zeros(2**_MOST_COUNTER_BITS, np.int64)
-    counts[counted["bucket"].to_numpy()] = counted["count"].to_numpy()
-    while len(counts) > 1024 and counts.sum() < len(counts) * _WORDS_PER_COUNTER:
-        counts = counts.reshape(2, -1).sum(axis=0)
-    return (2 * np.log2(counts + 1)).astype(np.int8)
-
-
-def _sketches(texts: DataFrame, rarity: np.ndarray, percent: int) -> DataFrame:
-    """Each line's ``place`` and ``digest``, and what the filters need to know of its words.
-
-    A token is a word's hash below its class of rarity. Each word flips one bit of ``parity``, and half
-    of the words the same bit of ``half_parity``. Colliding hashes only make lines look more alike.
-    """
-    table = F.from_json(F.lit(str(rarity.tolist())), "array<tinyint>")
-
-    def token(word: Column) -> Column:
-        # Spark sorts a list faster if it knows that no element is null.
-        return F.coalesce(table[word.bitwiseAND(len(rarity) - 1)] * 2**32 + word, F.lit(0))
-
-    def parity(flip: str) -> Column:
-        return F.expr(f"aggregate(hashes, 0L, (bits, word) -> bits ^ shiftleft({flip}, word))")
-
-    lines = texts.select("row_key", F.posexplode(F.split("text", "\n")).alias("number", "text"))
-    # As a generator's output the words are made by compiled code, as inside transform() they are not.
-    words = F.explode(F.array(_word_set("text")))
-    hashed = lines.withColumn("words", words).where("size(words) > 0").select(
-        F.struct("row_key", "number").alias("place"),
-        F.unhex(F.substring(F.sha2("text", 256), 1, 32)).alias("digest"),
-        F.transform("words", lambda word: F.hash(word)).alias("hashes"),
-    )
-    prefix_length = F.expr(f"int(bigint(size(hashes)) * {100 - percent} div 100) + 1")
-    half_parity = parity("bigint(shiftrightunsigned(word, 31))")
-    return hashed.select(
-        "place",
-        "digest",
-        F.size("hashes").alias("size"),
-        F.slice(F.sort_array(F.transform("hashes", token)), 1, prefix_length).alias("prefix"),
-        parity("1L").alias("parity"),
-        F.when(F.size("hashes") > _WORDS_PER_PARITY, half_parity).alias("half_parity"),
-    )
-
-
 def _first_copies(lines: DataFrame) -> DataFrame:
-    """The first of the lines with one text, numbered as ``line``. Only these enter the join."""
-    first = F.min_by(F.struct("place", "size", "prefix", "parity", "half_parity"), "place")
-    return (
-        lines.groupBy("digest")
-        .agg(first.alias("first"), F.count("*").alias("copies"))
-        .select("digest", "copies", "first.*", F.monotonically_increasing_id().alias("line"))
-    )
-
-
-def _later_copies(lines: DataFrame, firsts: DataFrame) -> DataFrame:
-    repeated = firsts.where("copies > 1").selectExpr("digest", "place AS first")
-    copies = spread_join(lines.select("digest", "place"), repeated, "digest", salt_by="place")
-    return copies.where("place != first").select("place")
-
-
-def _prefix_entries(firsts: DataFrame) -> DataFrame:
-    """A row for each ``token`` of a line's prefix; ``rest`` counts the words from it on."""
-    entries = firsts.select("*", F.posexplode("prefix").alias("position", "token"))
-    rest = (F.col("size") - F.col("position")).alias("rest")
-    return entries.select("token", "line", "size", rest, "parity", "half_parity")
-
-
-def _may_match(percent: int) -> Column:
-    """The length, positional and bitmap filters on entries ``a`` and ``b`` of one token.
-
-    Similar sets share at least percent / (100 + percent) of the sum of their sizes. If this is the
-    first word that they share, they share no more than either has left. And every bit in which
-    their parities differ stands for a word that only one of them has.
-    """
-    sizes = "(bigint(a.size) + b.size)"
-    whole, half = "(a.parity ^ b.parity)", "coalesce(a.half_parity ^ b.half_parity, 0)"
-    return F.expr(f"""
-        a.token = b.token
-        AND {100 + percent}L * (bit_count({whole} ^ {half}) + bit_count({half}))
-            <= {100 - percent} * {sizes}
-        AND 100L * a.size >= {percent}L * b.size AND 100L * b.size >= {percent}L * a.size
-        AND {100 + percent}L * least(a.rest, b.rest) >= {percent} * {sizes}
-    """)
-
-
-def _with_plausible_partner(entries: DataFrame, percent: int) -> DataFrame:
-    """Drop the entries that pass the filters with no other, which most are. Hot tokens keep all."""
-
-    def sifted(some: DataFrame) -> DataFrame:
-        has_partner = _may_match(percent) & F.expr("a.line != b.line")
-        return some.alias("a").join(some.alias("b"), has_partner, "semi")
-
-    return split_by_heat(entries, "token", usual=sifted, hot=lambda crowd: crowd)
+    """The first of the lines with one text, numbered as ``line``. A task sends on only its own first."""
+    firsts = top_per_group(lines, ["digest"], ["place"], 1, "copy").drop("digest", "copy")
+    return firsts.withColumn("line", F.monotonically_increasing_id())
 
 
 def _matched_lines(
     entries: DataFrame, firsts: DataFrame, texts: DataFrame, percent: int, store: Store
 ) -> DataFrame:
     """Each ``line`` that is similar to an earlier one."""
-    crowds = with_group_totals(entries, "token", salt_by="line", crowd=(F.sum, F.lit(1)))
-    placed = crowds.join(firsts.select("line", "place"), "line")
+    placed = entries.join(firsts.select("line", "place"), "line")
     entries = store(placed.withColumn("turn", F.pmod(F.xxhash64("line"), "crowd")))
     places = entries.groupBy("line", "place").agg(F.max("crowd").alias("crowd"))
     words = store(_words_at(places, texts))
@@ -193,12 +81,11 @@ def _words_at(places: DataFrame, texts: DataFrame) -> DataFrame:
     wanted = places.groupBy("place.row_key").agg(
         F.collect_list(F.struct(*places.columns)).alias("wanted")
     )
-    split = texts.join(wanted, "row_key").dropDuplicates(["row_key"])
-    split = split.select("wanted", F.explode(F.array(F.split("text", "\n"))).alias("lines"))
-    found = F.transform(
-        "wanted", lambda one: one.withField("words", _word_set(F.get("lines", one.place.number)))
-    )
-    return split.select(F.inline(found))
+    lines = F.explode(F.array(F.split("text", "\n"))).alias("lines")
+    split = texts.join(wanted, "row_key").select("wanted", lines)
+    found = F.transform("wanted", lambda one: one.withField("text", F.get("lines", one.place.number)))
+    distinct = split.select(F.inline(found)).select("line", "crowd", "text").distinct()
+    return distinct.select("line", "crowd", _word_set("text").alias("words"))
 
 
 def _candidates(
@@ -212,7 +99,10 @@ def _candidates(
     seekers = standing.withColumn(
         "part", F.explode(F.sequence(F.lit(start // _PARTNERS_PER_KEY), last_part))
     )
-    meet = _may_match(percent) & F.expr("a.part = b.part AND b.place < a.place")
+    differing = "bit_count(a.low_parity ^ b.low_parity) + bit_count(a.high_parity ^ b.high_parity)"
+    figures = ("a.size", "b.size", "least(a.rest, b.rest)", differing)
+    plausible = may_match(*(F.expr(figure).cast("long") for figure in figures), percent)
+    meet = plausible & F.expr("a.token = b.token AND a.part = b.part AND b.place < a.place")
     pairs = seekers.alias("a").join(partners.alias("b"), meet)
     return pairs.selectExpr("a.line", "b.line AS earlier").distinct()
 
@@ -229,15 +119,18 @@ def _verified(pairs: DataFrame, words: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _without_lines(texts: DataFrame) -> DataFrame:
+def _novel_and_blank_lines(texts: DataFrame) -> DataFrame:
+    numbers = F.sequence(F.lit(0), F.array_size("lines") - 1)
+    others = F.array_except(numbers, F.coalesce("novel", F.array()))
+    removed = F.filter(others, lambda number: F.get("lines", number).rlike(WORD))
     split = texts.withColumn("lines", F.split("text", "\n"))
-    staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed_lines")
+    split = split.withColumn("removed_lines", F.coalesce(removed, F.array()))
+    staying = F.array_except(numbers, "removed_lines")
     shortened = F.array_join(F.transform(staying, lambda number: F.get("lines", number)), "\n")
-    removed = F.coalesce("removed_lines", F.array())
     return split.select(
         "row_key.doc_id",
-        F.when(F.isnull("removed_lines"), F.col("text")).otherwise(shortened).alias("text"),
+        F.when(F.size("removed_lines") == 0, F.col("text")).otherwise(shortened).alias("text"),
         F.coalesce(F.array_size("lines"), F.lit(0)).cast("long").alias("n_lines"),
-        F.size(removed).cast("long").alias("n_removed"),
-        removed.alias("removed_lines"),
+        F.size("removed_lines").cast("long").alias("n_removed"),
+        "removed_lines",
     )
