@@ -7,12 +7,12 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from parcelclock.catalog import QUERIES
 from parcelclock.operators.skew import HOT_KEY_ROWS, LARGE_INPUT_BYTES
 from parcelclock.session import build_session, settings
+from tests.support.compare import rows_of
 from tests.support.tables import add_files, messy_tables, write_tables
 
-pytest.register_assert_rewrite("tests.support.compare")
-
 # These make small inputs take the plans of large ones: no broadcast, and repeated keys are hot.
 LARGE_INPUT_PLANS = {
     LARGE_INPUT_BYTES: "0",
@@ -77,3 +77,14 @@ def folders(sample_data, messy_data: Path, no_data: Path) -> dict[str, Path]:
 def any_data(request: pytest.FixtureRequest, folders: dict[str, Path]) -> Path:
     """Each kind of input folder in turn."""
     return folders[request.param]
+
+
+@pytest.fixture
+def answer(spark: SparkSession, tmp_path: Path) -> Callable[..., list[tuple]]:
+    """The sorted rows of a named query over the given tables; the other tables are empty."""
+
+    def run(name: str, *arguments, **tables) -> list[tuple]:
+        folder = write_tables(tmp_path / str(len(list(tmp_path.iterdir()))), **tables)
+        return rows_of(QUERIES[name](spark, folder, *arguments))
+
+    return run

@@ -16,11 +16,17 @@ from parcelclock.sources import SCHEMAS, parse_schema
 Rows = Sequence[dict]
 
 FILED = date(2024, 6, 1)
+WEEK = date(2024, 5, 27)
 GUARANTEE = "Cashback for Priority Delivery Guarantee against order"
 
 at = datetime.fromisoformat
 
 
+def t(clock: str, day: int = 1) -> datetime:
+    """A time on a day of June 2024."""
+    return at(f"2024-06-{day:02} {clock}")
+
+
 def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
     """A frame of tuples."""
     names = parse_schema(schema).names
@@ -56,6 +62,12 @@ def order(order_id: str = "1", **columns) -> dict:
     return usual | {"order_id": order_id, "reference_id": f"R{order_id}"} | columns
 
 
+def due(order_id: str, **columns) -> dict:
+    """An order placed at nine and promised for noon."""
+    times = {"order_placed_at": t("09:00"), "committed_expected_delivery_date": t("12:00")}
+    return order(order_id, **times | columns)
+
+
 def shipment(number: int = 1, **columns) -> dict:
     """A shipment of the order with the same number."""
     return {"shipment_id": number, "reference_id": f"R{number}"} | columns

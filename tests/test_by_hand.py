@@ -5,35 +5,25 @@ from datetime import date
 from decimal import Decimal
 from functools import partial
 
-import pytest
-
 from parcelclock.catalog import QUERIES
 from parcelclock.operators.dominance import count_dominated
 from parcelclock.session import side_by_side
 from parcelclock.sources import DEFAULT_AS_OF, Lookback, open_tables
 from tests.support.compare import assert_same_rows, rows_of
-from tests.support.tables import FILED, at, credit, frame, log, order, shipment, task, write_tables
-
-WEEK = date(2024, 5, 27)
-
-
-def t(clock: str, day: int = 1):
-    return at(f"2024-06-{day:02} {clock}")
-
-
-def due(order_id: str, **columns) -> dict:
-    """An order placed at nine and promised for noon."""
-    times = {"order_placed_at": t("09:00"), "committed_expected_delivery_date": t("12:00")}
-    return order(order_id, **times | columns)
-
-
-@pytest.fixture
-def answer(spark, tmp_path):
-    def run(name: str, *arguments, **tables) -> list[tuple]:
-        folder = write_tables(tmp_path / str(len(list(tmp_path.iterdir()))), **tables)
-        return rows_of(QUERIES[name](spark, folder, *arguments))
-
-    return run
+from tests.support.tables import (
+    FILED,
+    WEEK,
+    at,
+    credit,
+    due,
+    frame,
+    log,
+    order,
+    shipment,
+    t,
+    task,
+    write_tables,
+)
 
 
 def test_restatements_come_only_from_rows_filed_in_the_last_week(answer):
