@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from parcelclock.llm.documents import WORD, row_key, text_or_empty
 from parcelclock.llm.line_filters import line_sketches, may_match, plausible_entries, rarity_table
-from parcelclock.llm.spread import over_all_cores
+from parcelclock.llm.spread import over_all_cores, spread_join
 from parcelclock.operators.ranking import top_per_group
 from parcelclock.paths import Store, stored, workspace
 
@@ -71,7 +71,7 @@ def _matched_lines(
     while start < largest_crowd:
         entries, words = (rows.where(F.col("crowd") > start) for rows in (entries, words))
         pairs = _candidates(entries.join(matched, "line", "anti"), entries, start, end, percent)
-        matched = matched.union(store(_verified(pairs, words, percent)))
+        matched = matched.union(store(_verified(store(pairs), words, percent)))
         start, end = end, end * _WAVE_GROWTH
     return matched
 
@@ -91,27 +91,35 @@ def _words_at(places: DataFrame, texts: DataFrame) -> DataFrame:
 def _candidates(
     standing: DataFrame, entries: DataFrame, start: int, end: int, percent: int
 ) -> DataFrame:
-    """Pairs of a standing ``line`` and an ``earlier`` one whose turn lies in this wave."""
-    partners = entries.where(F.col("turn").between(start, end - 1)).withColumn(
-        "part", F.expr(f"turn div {_PARTNERS_PER_KEY}")
+    """Pairs of a standing ``line`` and an ``earlier`` one whose turn lies in this wave.
+
+    A crowd's partners are cut into parts and its standing lines into lanes, and each part meets each
+    ``lane``. Lanes widen with the wave, so the copies of the partners never outnumber the crowd.
+    """
+    lane_width = end * _WAVE_GROWTH
+    partners = (
+        entries.where(F.col("turn").between(start, end - 1))
+        .withColumn("part", F.expr(f"turn div {_PARTNERS_PER_KEY}"))
+        .withColumn("lane", F.explode(F.expr(f"sequence(0, (crowd - 1) div {lane_width})")))
     )
     last_part = F.expr(f"(least(crowd, {end}) - 1) div {_PARTNERS_PER_KEY}")
-    seekers = standing.withColumn(
+    seekers = standing.withColumn("lane", F.expr(f"turn div {lane_width}")).withColumn(
         "part", F.explode(F.sequence(F.lit(start // _PARTNERS_PER_KEY), last_part))
     )
     differing = "bit_count(a.low_parity ^ b.low_parity) + bit_count(a.high_parity ^ b.high_parity)"
     figures = ("a.size", "b.size", "least(a.rest, b.rest)", differing)
     plausible = may_match(*(F.expr(figure).cast("long") for figure in figures), percent)
-    meet = plausible & F.expr("a.token = b.token AND a.part = b.part AND b.place < a.place")
-    pairs = seekers.alias("a").join(partners.alias("b"), meet)
-    return pairs.selectExpr("a.line", "b.line AS earlier").distinct()
+    meet = F.expr("a.token = b.token AND a.part = b.part AND a.lane = b.lane AND b.place < a.place")
+    pairs = seekers.alias("a").join(partners.alias("b"), plausible & meet)
+    return pairs.groupBy("a.line", F.col("b.line").alias("earlier")).agg(F.max("a.lane").alias("lane"))
 
 
 def _verified(pairs: DataFrame, words: DataFrame, percent: int) -> DataFrame:
     common = F.size(F.array_intersect("words", "earlier_words")).cast("long")
     sizes = F.size("words").cast("long") + F.size("earlier_words")
+    earlier = words.selectExpr("line AS earlier", "words AS earlier_words")
     return (
-        pairs.join(words.selectExpr("line AS earlier", "words AS earlier_words"), "earlier")
+        spread_join(pairs, earlier, "earlier", salt_by="lane")
         .join(words.select("line", "words"), "line")
         .where((100 + percent) * common >= percent * sizes)
         .select("line")
