@@ -12,13 +12,16 @@ from pyspark.sql import functions as F
 
 from parcelclock.llm.documents import WORD, row_key, text_or_empty
 from parcelclock.llm.line_filters import line_sketches, may_match, plausible_entries, rarity_table
-from parcelclock.llm.spread import over_all_cores, spread_join
+from parcelclock.llm.spread import over_all_cores
 from parcelclock.operators.ranking import top_per_group
+from parcelclock.operators.skew import shuffle_partitions
 from parcelclock.paths import Store, stored, workspace
 
 # Each wave brings so many times the partners of the last one, and a join key holds so many at most.
 _WAVE_GROWTH = 8
 _PARTNERS_PER_KEY = 4096
+# So many partners of one line are verified in one task.
+_PARTNERS_PER_SALT = 32
 
 
 def dedup_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -111,16 +114,19 @@ def _candidates(
     plausible = may_match(*(F.expr(figure).cast("long") for figure in figures), percent)
     meet = F.expr("a.token = b.token AND a.part = b.part AND a.lane = b.lane AND b.place < a.place")
     pairs = seekers.alias("a").join(partners.alias("b"), plausible & meet)
-    return pairs.groupBy("a.line", F.col("b.line").alias("earlier")).agg(F.max("a.lane").alias("lane"))
+    salt = F.expr(f"a.lane + b.turn div {_PARTNERS_PER_SALT}") % shuffle_partitions(entries.sparkSession)
+    return pairs.groupBy("a.line", F.col("b.line").alias("earlier")).agg(F.max(salt).alias("salt"))
 
 
 def _verified(pairs: DataFrame, words: DataFrame, percent: int) -> DataFrame:
+    """Either line of a pair may be in very many, so its words are copied to each ``salt`` of its pairs."""
+    wanted = pairs.select(F.explode(F.array("line", "earlier")).alias("line"), "salt").distinct()
+    copies = wanted.join(words, "line").select("line", "salt", "words")
     common = F.size(F.array_intersect("words", "earlier_words")).cast("long")
     sizes = F.size("words").cast("long") + F.size("earlier_words")
-    earlier = words.selectExpr("line AS earlier", "words AS earlier_words")
     return (
-        spread_join(pairs, earlier, "earlier", salt_by="lane")
-        .join(words.select("line", "words"), "line")
+        pairs.join(copies.toDF("earlier", "salt", "earlier_words"), ["earlier", "salt"])
+        .join(copies, ["line", "salt"])
         .where((100 + percent) * common >= percent * sizes)
         .select("line")
         .distinct()
