@@ -8,10 +8,10 @@ taken whole, so that an article keeps its heading and its short paragraphs.
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
-from itertools import compress
+from itertools import compress, dropwhile
 from operator import attrgetter
 from typing import NamedTuple
 
@@ -53,6 +53,8 @@ _LAYOUT_STATE = re.compile(r"\b(?:has|no|with|without)[-_]\S+")
 _SLICE_BYTES = 4_000_000
 # A region counts if it has at least this share of the best region's high-ratio text.
 _LEAST_REGION_SHARE = 0.2
+# A shorter heading that matches the page's name is more likely the site's name than a headline.
+_LEAST_HEADLINE_WORDS = 3
 
 
 def extract_main_text(pages: DataFrame, sigma: float = 1.0) -> DataFrame:
@@ -106,26 +108,32 @@ def high_cluster(values: np.ndarray) -> np.ndarray:
 
 @dataclass(eq=False, slots=True)
 class _Element:
-    """An open element, with what it inherits from those around it."""
+    """An open element, with what it inherits. ``markup`` hashes the tags and classes down to it."""
 
     tag: str
     style_class: str | None = None
     region: "_Element | None" = None
     outer_region: "_Element | None" = None
+    link: "_Element | None" = None
+    markup: int = 0
+    heading: str | None = None
     in_article: bool = False
     in_main: bool = False
     in_form: bool = False
-    in_link: bool = False
     in_prose: bool = False
-    in_title: bool = False
+    in_page_header: bool = False
     furniture: bool = False
     unseen: bool = False
 
 
+_Runs = list[tuple[str, _Element]]
+
+
 class _Line(NamedTuple):
     text: str
     ratio: float
     element: _Element
+    is_title: bool
 
 
 class _LineReader(HTMLParser):
@@ -137,8 +145,9 @@ class _LineReader(HTMLParser):
         root.region = root
         self._open, self._open_tags = [root], Counter()
         self._lines: list[_Line] = []
-        self._runs: list[tuple[str, _Element]] = []
+        self._runs: _Runs = []
         self._tags = 0
+        self._page_name, self._has_headline = "", False
 
     def read(self, html: str) -> list[_Line]:
         # A browser reads a marked section as a comment, where this parser may refuse it.
@@ -169,6 +178,8 @@ class _LineReader(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self._open[-1].unseen:
             self._runs.append((data, self._open[-1]))
+        elif self._open[-1].tag == "title" and not self._page_name:
+            self._page_name = " ".join(data.split())
 
     def _close(self, tag: str) -> None:
         """End the innermost element of this name, if there is one, and all that is open within it."""
@@ -182,30 +193,60 @@ class _LineReader(HTMLParser):
         runs, self._runs = self._runs, []
         if not any(data.strip() for data, _ in runs):
             return
-        own = [(data, element) for data, element in runs if not element.furniture]
-        text = " ".join("".join(data for data, _ in own).split())
-        linked = sum(len(data.strip()) for data, element in own if element.in_link)
+        if is_headline := self._is_headline(runs):
+            # What wraps the headline wraps the article, even under a name such as "sidebar-layout".
+            self._has_headline = True
+            for element in self._open:
+                element.furniture = False
+        own = [run for run in runs if is_headline or not (run[1].furniture or run[1].in_page_header)]
+        text = _text_of(own)
         element = next((element for data, element in own if data.strip()), runs[0][1])
-        mostly_links = 2 * linked > len(text) and not element.in_prose
-        ratio = 0 if mostly_links else len(text) / max(self._tags, 1)
-        self._lines.append(_Line(text, ratio, element))
+        ratio = 0 if _is_menu(own, text, element.in_prose) else len(text) / max(self._tags, 1)
+        self._lines.append(_Line(text, ratio, element, is_headline or element.heading == "h1"))
         self._tags = 0
 
+    def _is_headline(self, runs: _Runs) -> bool:
+        """Whether this is the first heading that makes up most of the page's name, and is no teaser."""
+        first = next(element for data, element in runs if data.strip())
+        if self._has_headline or not first.heading or (first.link and first.heading != "h1"):
+            return False
+        text = _text_of(runs)
+        is_long = len(text.split()) >= _LEAST_HEADLINE_WORDS and 2 * len(text) > len(self._page_name)
+        return is_long and text in self._page_name
+
+
+def _text_of(runs: _Runs) -> str:
+    return " ".join("".join(data for data, _ in runs).split())
+
+
+def _is_menu(runs: _Runs, text: str, is_prose: bool) -> bool:
+    """Whether a line is mostly links or, if it is set as prose, several links and no other word."""
+    linked = [(data, element.link) for data, element in runs if element.link]
+    if not is_prose:
+        return 2 * sum(len(data.strip()) for data, _ in linked) > len(text)
+    unlinked = (character for data, element in runs if not element.link for character in data)
+    return len({link for _, link in linked}) > 1 and not any(map(str.isalnum, unlinked))
+
 
 def _opened(tag: str, attributes: dict[str, str | None], parent: _Element) -> _Element:
+    words = _name_words(attributes)
     element = _Element(
         tag,
         attributes.get("class"),
         parent.region,
+        link=parent.link,
+        markup=hash((parent.markup, tag, attributes.get("class"))),
+        heading=tag if tag in _HEADINGS else parent.heading,
         in_article=parent.in_article or tag == "article",
         in_main=parent.in_main or tag == "main",
         in_form=parent.in_form or tag == "form",
-        in_link=parent.in_link or (tag == "a" and "href" in attributes),
         in_prose=parent.in_prose or tag == "p" or tag in _HEADINGS,
-        in_title=parent.in_title or tag == "h1",
-        furniture=(parent.furniture and tag != "main") or _is_furniture(tag, attributes, parent),
+        in_page_header=(parent.in_page_header and tag != "main") or _heads_page(tag, words, parent),
+        furniture=(parent.furniture and tag != "main") or _is_furniture(tag, words),
         unseen=parent.unseen or tag in _UNSEEN or _is_hidden(attributes),
     )
+    if tag == "a" and "href" in attributes:
+        element.link = element
     if tag in _CONTAINERS and not parent.in_article:
         element.region, element.outer_region = element, parent.region
     return element
@@ -216,15 +257,22 @@ def _is_hidden(attributes: dict[str, str | None]) -> bool:
     return "hidden" in attributes or "display:none" in style
 
 
-def _is_furniture(tag: str, attributes: dict[str, str | None], parent: _Element) -> bool:
+def _name_words(attributes: dict[str, str | None]) -> set[str]:
     names = " ".join(filter(None, map(attributes.get, ("class", "id", "role"))))
-    words = {word.lower() for word in _NAME_WORD.findall(_LAYOUT_STATE.sub("", names))}
+    return {word.lower() for word in _NAME_WORD.findall(_LAYOUT_STATE.sub("", names))}
+
+
+def _heads_page(tag: str, words: set[str], parent: _Element) -> bool:
+    if tag in _NEVER_FURNITURE:
+        return False
+    heads_article = parent.in_article or parent.in_main or words & {"article", "entry", "post"}
+    return bool(tag == "header" or words & {"banner", "header", "masthead"}) and not heads_article
+
+
+def _is_furniture(tag: str, words: set[str]) -> bool:
     if tag in _NEVER_FURNITURE:
         return tag == "article" and "comment" in words
-    heads_page = (tag == "header" or "header" in words) and not (
-        parent.in_article or parent.in_main or words & {"article", "entry", "post"}
-    )
-    return heads_page or tag in _FURNITURE or not _FURNITURE_WORDS.isdisjoint(words)
+    return tag in _FURNITURE or not _FURNITURE_WORDS.isdisjoint(words)
 
 
 def _content(lines: list[_Line], dense: list[_Line]) -> Iterator[_Line]:
@@ -243,8 +291,7 @@ def _content(lines: list[_Line], dense: list[_Line]) -> Iterator[_Line]:
     for number, (line, following) in enumerate(zip(lines, [*lines[1:], lines[-1]])):
         if in_region(line):
             open_until = max(open_until, last[line.element.region])
-        is_title = line.element.in_title and not following.element.in_title and in_region(following)
-        if number <= open_until or is_title:
+        if number <= open_until or (line.is_title and not following.is_title and in_region(following)):
             yield line
 
 
@@ -253,7 +300,7 @@ def _regions(lines: list[_Line], dense: list[_Line]) -> set[_Element]:
     weights, lengths = Counter(), Counter()
     for counts, counted in ((weights, dense), (lengths, lines)):
         for line in counted:
-            counts[line.element.region] += len(line.text) * (not line.element.in_title)
+            counts[line.element.region] += len(line.text) * (not line.is_title)
     best, most = weights.most_common(1)[0]
     heavy = {region for region, weight in weights.items() if weight >= _LEAST_REGION_SHARE * most}
 
@@ -261,12 +308,32 @@ def _regions(lines: list[_Line], dense: list[_Line]) -> set[_Element]:
     articles = {region for region in lengths if region.in_article}
     if heavy & articles or len(articles) == 1:
         return heavy & articles or articles
-    titled = {line.element.region for line in lines if line.element.in_title}
-    if titled := {region for region in titled if lengths[region] >= _LEAST_REGION_SHARE * most}:
-        return titled | {best} if best.outer_region in titled else titled
-
-    # Like regions side by side are the parts of one text, and bring in the short parts among them.
-    kind = attrgetter("outer_region", "tag", "style_class")
-    alike = {region for region in lengths if kind(region) == kind(best)}
-    is_wrapped = len(heavy & alike) > 1 and best.outer_region.tag not in ("", "body")
-    return alike | {best.outer_region} if is_wrapped else heavy & alike
+    with_title = {line.element.region for line in lines if line.is_title}
+    parts = _parts(best, lengths)
+    if titled := {region for region in with_title if lengths[region] >= _LEAST_REGION_SHARE * most}:
+        return titled | _sequels(titled, lines) | (parts if best.outer_region in titled else set())
+
+    # Like regions are the parts of one text, and bring in the short parts among them.
+    wrapper = best.outer_region
+    is_wrapped = wrapper and wrapper.tag not in ("", "body")
+    if is_wrapped and (len(heavy & parts) > 1 or wrapper in with_title):
+        return parts | {wrapper}
+    return heavy & parts
+
+
+def _parts(one: _Element, regions: Iterable[_Element]) -> set[_Element]:
+    """The regions with this one's markup. Without a class to go by, they must stand beside it."""
+    kind = attrgetter("markup") if one.style_class else attrgetter("markup", "outer_region")
+    return {region for region in regions if kind(region) == kind(one)}
+
+
+def _sequels(titled: set[_Element], lines: list[_Line]) -> set[_Element]:
+    """Where titled regions go on: in several sections of their own, or in later prose of their class."""
+    after = dropwhile(lambda line: line.element.region not in titled, lines)
+    later = {line.element.region for line in after if line.element.in_prose}
+    sections = {region for region in later if region.tag == "section" and region.outer_region in titled}
+    markups = {region.markup for region in titled if region.style_class}
+    alike = Counter(section.markup for section in sections)
+    return {region for region in later if region.markup in markups} | {
+        section for section in sections if alike[section.markup] > 1
+    }

@@ -16,6 +16,13 @@ BLOCKS = ["A title", prose(1, 90), "Short.", prose(2, 300), prose(3, 60), "The e
 ARTICLE = f"<h1>{BLOCKS[0]}</h1>" + "".join(f"<p>{block}</p>\n" for block in BLOCKS[1:])
 MENU = "<ul>" + "".join(f'<li><a href="/{n}">Item {n}</a>' for n in range(8)) + "</ul>"
 ASIDE = f"<p>{prose(4, 120)}</p>"
+TITLE, *PARAGRAPHS = [f"<h1>{BLOCKS[0]}</h1>", *(f"<p>{block}</p>" for block in BLOCKS[1:])]
+
+
+def boxed(opening, *groups):
+    closing = "".join(f"</{tag}>" for tag in reversed(re.findall(r"<(\w+)", opening)))
+    return "".join(opening + "".join(group) + closing for group in groups)
+
 
 LAYOUTS = {
     "named elements": f"""<header>Site{MENU}</header><main><article>{ARTICLE}<aside>{ASIDE}</aside>
@@ -36,6 +43,16 @@ LAYOUTS = {
         <div class="a">{ARTICLE.partition("</h1>")[2]}</div><div class="b">{ASIDE}</div></div>""",
     "ending in a table": f"""<div>{MENU}</div>
         <div>{ARTICLE.rpartition("<p>")[0]}<table><tr><td>The<td>end.</table></div>""",
+    "cut in two by an advert": f"""{MENU}<div class="x">{TITLE}{"".join(PARAGRAPHS[:2])}</div>
+        <div class="y">{ASIDE}</div><div class="x">{"".join(PARAGRAPHS[2:])}</div>""",
+    "a lead and sections": f"""{MENU}<div>{TITLE}{PARAGRAPHS[0]}
+        {boxed("<section>", PARAGRAPHS[1:3], PARAGRAPHS[3:])}</div><div>{ASIDE}</div>""",
+    "a long start and sections": f"""{MENU}<div>{TITLE}{"".join(PARAGRAPHS[:3])}
+        {boxed("<section>", PARAGRAPHS[3:4], PARAGRAPHS[4:])}</div><div>{ASIDE}</div>""",
+    "two boxes for each block": f"""{MENU}<div>{TITLE}
+        {boxed('<div class="x"><div class="y">', *PARAGRAPHS)}</div><div class="z">{ASIDE}</div>""",
+    "menus set as paragraphs": f"""<div><p><a href="/">Home</a> | <a href="/a">About us</a></p>
+        {ARTICLE}<p>&laquo; <a href="/1">Older</a> <a href="/3">Newer</a> &raquo;</p></div>""",
     "hidden parts": f"""<script>let a = "<p>{prose(5, 500)}</p>"</script><!-- {ASIDE} -->
         <div hidden>{ASIDE}</div>{ARTICLE}<style>{"p {margin: 0}" * 99}</style>""",
 }
@@ -47,6 +64,34 @@ def test_the_article_and_nothing_else(layout):
     assert main_text(page) == " ".join(BLOCKS)
 
 
+HEADLINE, TEXT = "What the page is about", "".join(PARAGRAPHS)
+HEADLINED_LAYOUTS = {
+    "wrapper named like furniture": f"""<div class="sidebar-layout"><div><h1>{HEADLINE}</h1>{TEXT}</div>
+        <div class="sidebar">{ASIDE}</div></div><div>{ASIDE}</div>""",
+    "second level": f"""<div><h1>Site</h1></div><div><h2>{HEADLINE}</h2>{TEXT}</div>
+        <div>{ASIDE * 5}</div>""",
+    "in the page's header": f"<header>Site{MENU}<h1>{HEADLINE}</h1>Log in</header><div>{TEXT}</div>",
+    "repeated in a sidebar": f"""<div class="sidebar"><h2><a href="/">{HEADLINE}</a></h2>{ASIDE}</div>
+        <div><h1>{HEADLINE}</h1>{TEXT}</div><div id="comments"><h2>{HEADLINE}</h2>{ASIDE * 5}</div>""",
+}
+
+
+@pytest.mark.parametrize("layout", HEADLINED_LAYOUTS)
+def test_the_heading_that_names_the_page_leads_the_article(layout):
+    page = f"<title>{HEADLINE} | Site</title><body>{HEADLINED_LAYOUTS[layout]}"
+    assert main_text(page) == " ".join([HEADLINE, *BLOCKS[1:]])
+
+
+def test_a_page_named_after_its_site_keeps_its_header_out():
+    header = f'<div class="header"><h1>The Daily Site</h1>{ASIDE}</div>'
+    assert main_text(f"<title>The Daily Site</title>{header}<div>{ARTICLE}</div>") == " ".join(BLOCKS)
+
+
+def test_a_short_lead_between_the_title_and_the_text_stays():
+    page = f"<body>{MENU}<div>{TITLE}<p>In brief.</p><div>{TEXT}</div></div><div>Copyright</div>"
+    assert main_text(page) == " ".join([BLOCKS[0], "In brief.", *BLOCKS[1:]])
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [
