@@ -52,6 +52,9 @@ _HARMLESS = (
     *("https://{name}.{top}/{name}/###", "www.{name}.{top}", "({name})", "[{name}]"),
     *("{name}.{name}", "{name}.{top}", "{name},{name}", "{name}-{name}", "{name} at {name}.{name}"),
 )
+_KINDS = (*_PERSONAL, "email", "phone")
+# Contact details come in lists, where the patterns take two numbers for one and so miss both.
+_SHARE_FOLLOWED = 0.3
 _TOP_DOMAINS = ("com", "org", "net", "edu", "io", "de", "fr", "es", "co.uk")
 _CHARACTERS = {"#": string.digits, "^": string.digits[1:], "~": string.hexdigits[:16]}
 
@@ -67,7 +70,7 @@ def sample_passages(docs: DataFrame, passages: int = 2000, length: int = 300) ->
 
 
 def planted_examples(passages: Sequence[str], count: int = 12_000, seed: int = 0) -> list[Example]:
-    """So many short examples: a few words of a passage, and mostly a planted value after them."""
+    """So many short examples: a few words of a passage, and one or more planted values after them."""
     chance = random.Random(seed)
     words = _plain_words(passages) + [_noise(chance) for _ in range(max(len(passages), 500))]
     names = [name for word in words if (name := re.sub("[^a-z]", "", word.lower())[:12])]
@@ -76,17 +79,25 @@ def planted_examples(passages: Sequence[str], count: int = 12_000, seed: int = 0
         first = chance.randrange(len(words))
         lead = " ".join(words[first : first + chance.choice((1, 2, 3, 5, 16))])
         lead += chance.choices((" ", "\n", ": ", ' "', " <", " " * 30), (24, 2, 1, 1, 1, 1))[0]
-        kind = chance.choice((*_PERSONAL, "email", "phone", *[None] * 6))
-        value = _filled(chance.choice(_PERSONAL.get(kind, _HARMLESS)), names, chance)
-        if not kind and chance.random() < 0.25:
-            value = _noise(chance)
-        value = value.upper() if chance.random() < 0.1 else value
+        text, spans = _with_value((lead, []), chance.choice((*_KINDS, *[None] * 6)), names, chance)
+        while spans and chance.random() < _SHARE_FOLLOWED:
+            text += chance.choices((" ", ", ", "\n"), (8, 1, 1))[0]
+            text, spans = _with_value((text, spans), chance.choice((*_KINDS, None)), names, chance)
         tail = chance.choices(("", ".", ",", _marks(chance), " " * 30), (18, 4, 3, 4, 1))[0]
-        spans = [Span(kind, len(lead), len(lead) + len(value))] if kind else []
-        examples.append((lead + value + tail, spans))
+        examples.append((text + tail, spans))
     return examples
 
 
+def _with_value(example: Example, kind: str | None, names: Sequence[str], chance: random.Random) -> Example:
+    """The example with one more value at its end; without a kind, a harmless one."""
+    text, spans = example
+    value = _filled(chance.choice(_PERSONAL.get(kind, _HARMLESS)), names, chance)
+    if not kind and chance.random() < 0.25:
+        value = _noise(chance)
+    longer = text + (value.upper() if chance.random() < 0.1 else value)
+    return longer, [*spans, Span(kind, len(text), len(longer))] if kind else spans
+
+
 def _plain_words(passages: Sequence[str]) -> list[str]:
     """The passages' words, without those that may be personal data and would be labelled wrongly."""
     found = pattern_spans(pa.array(passages, pa.string()))

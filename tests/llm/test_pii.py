@@ -6,7 +6,7 @@ All personal data in this file is made up for the test.
 import hashlib
 import random
 import re
-from itertools import product
+from itertools import permutations, product
 
 import numpy as np
 import pyarrow as pa
@@ -99,6 +99,16 @@ def test_a_span_is_whole_wherever_windows_meet(tagger):
     assert found == [[("card", len(lead), len(lead) + 19)] for lead in leads]
 
 
+def test_values_side_by_side_are_told_apart(spark, tagger):
+    values = {"[PHONE]": "+1 (202) 555-0142", "[CARD]": "4111111111111111", "[IP]": "192.0.2.17"}
+    pairs = list(permutations(values, 2))
+    rows = [(n, f"{prose(n, 9)} {values[a]} {values[b]} {prose(n, 5)}") for n, (a, b) in enumerate(pairs)]
+    masked = mask_spans(find_personal_data(documents(spark, rows), tagger))
+    assert rows_of(masked, "doc_id", "text") == [
+        (n, f"{prose(n, 9)} {a} {b} {prose(n, 5)}") for n, (a, b) in enumerate(pairs)
+    ]
+
+
 def test_odd_rows_are_left_alone_and_findings_masked(spark, tagger):
     lead = prose(1, 30_000) + " 😀"
     private = f"{lead} ta.re@example.com mi (202) 555-0142 so tare[at]lune[dot]org\n10.0.0.1"
