@@ -8,11 +8,12 @@ passes through every stage, and long texts are handled whole.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelclock.llm.documents import kept_documents, read_table
+from parcelclock.llm.documents import kept_documents
 from parcelclock.llm.exact_dedup import exact_duplicates
 from parcelclock.llm.minhash import near_duplicates
 from parcelclock.llm.queries import LEAST_QUALITY, packing_index, quality_model, weighted_mix
-from parcelclock.paths import Folder, stored
+from parcelclock.llm.stages import main, run_stages
+from parcelclock.paths import Folder
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: Folder) -> DataFrame:
@@ -54,9 +55,14 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: Folder) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written to the shared folder."""
-    docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
-    return docs
+def run(spark: SparkSession, sf_dir: Folder, folder: Folder | None = None) -> DataFrame:
+    """Apply the stages to the documents in ``sf_dir``, and store each result below ``folder``.
+
+    Given the same folder again, a stopped run goes on after its last finished stage. Without one, the
+    run takes a new folder below the shared one.
+    """
+    return run_stages(spark, STAGES, sf_dir, folder)
+
+
+if __name__ == "__main__":
+    main(STAGES)
