@@ -98,12 +98,12 @@ class FolderTable(DailyTable):
         return self.path / f"dt={day or _NO_DAY}"
 
     def replace_all(self, rows: DataFrame, allow_empty: bool = False) -> None:
-        if not (old := self._files()):
+        if not self.path.exists():
             self._write_new(rows, self.path)
             return
-        switch = Switch(self.path)
+        old, switch = self._files(), Switch(self.path)
         self._write_new(rows, switch.beside)
-        if not allow_empty and not data_files(switch.beside):
+        if old and not allow_empty and not data_files(switch.beside):
             raise WouldEmptyTable(f"{self.path} was left as it is, since nothing would replace its rows")
         switch.run(old, switch.beside)
 
@@ -130,10 +130,9 @@ class FolderTable(DailyTable):
         return data_files(self.path)
 
     def _write_new(self, rows: DataFrame, path: SharedPath) -> None:
-        """Write to a folder without data files, taking in nothing that a stopped write left there."""
-        writer = rows.hint("rebalance", "dt").write.option("partitionOverwriteMode", "static")
+        """Write to a folder that does not exist yet, so that nothing can be overwritten."""
         with self.sized_files():
-            writer.save(str(path), self.file_format, "overwrite", "dt")
+            rows.hint("rebalance", "dt").write.save(str(path), self.file_format, partitionBy="dt")
 
     def _overwrite_days(self, rows: DataFrame) -> None:
         dynamic = rows.write.option("partitionOverwriteMode", "dynamic")

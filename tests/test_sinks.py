@@ -130,3 +130,10 @@ def test_a_later_batch_replaces_withdraws_and_restores(spark, tmp_path):
     assert rows_of(table.read()) == [("a", 1), ("c", 9)]
     table.upsert(frame(spark, COUNTS, [("b", 2)]), 2)
     assert rows_of(table.read()) == [("a", 1), ("b", 2), ("c", 9)]
+
+
+def test_a_first_write_leaves_other_files_in_the_folder_alone(spark, tmp_path):
+    (tmp_path / "_owner.txt").write_text("logistics")
+    table = FolderTable(spark, tmp_path)
+    table.replace_all(spark.sql("SELECT 1 AS id, DATE '2024-06-01' AS dt"))
+    assert table.read().count() == 1 and (tmp_path / "_owner.txt").read_text() == "logistics"
