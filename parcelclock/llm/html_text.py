@@ -3,7 +3,8 @@
 The parser's events are gathered into lines, one for each block, so the page's own line breaks do not
 matter. A line's ratio is its characters per tag. The ratios are smoothed along the page and split into
 a high and a low cluster. The elements that hold the high lines are the content regions, and they are
-taken whole, so that an article keeps its heading and its short paragraphs.
+taken whole, so that an article keeps its heading and its short paragraphs. Titles, ``<article>`` and
+``<main>`` choose among those regions or extend them, but never put one without high lines in their place.
 """
 
 import re
@@ -55,6 +56,8 @@ _SLICE_BYTES = 4_000_000
 _LEAST_REGION_SHARE = 0.2
 # A shorter heading that matches the page's name is more likely the site's name than a headline.
 _LEAST_HEADLINE_WORDS = 3
+# What a line can show of being part of the page's story.
+_STORY_MARKS = ("is_title", "is_headline", "element.in_main")
 
 
 def extract_main_text(pages: DataFrame, sigma: float = 1.0) -> DataFrame:
@@ -134,6 +137,7 @@ class _Line(NamedTuple):
     ratio: float
     element: _Element
     is_title: bool
+    is_headline: bool
 
 
 class _LineReader(HTMLParser):
@@ -202,7 +206,7 @@ class _LineReader(HTMLParser):
         text = _text_of(own)
         element = next((element for data, element in own if data.strip()), runs[0][1])
         ratio = 0 if _is_menu(own, text, element.in_prose) else len(text) / max(self._tags, 1)
-        self._lines.append(_Line(text, ratio, element, is_headline or element.heading == "h1"))
+        self._lines.append(_Line(text, ratio, element, is_headline or element.heading == "h1", is_headline))
         self._tags = 0
 
     def _is_headline(self, runs: _Runs) -> bool:
@@ -276,11 +280,15 @@ def _is_furniture(tag: str, words: set[str]) -> bool:
 
 
 def _content(lines: list[_Line], dense: list[_Line]) -> Iterator[_Line]:
-    """The lines of the content regions, what is nested between them, and a title just above."""
+    """The lines of the content regions."""
     # Some sites wrap the whole page in a form.
     if not all(line.element.in_form for line in dense):
         lines, dense = ([line for line in some if not line.element.in_form] for some in (lines, dense))
-    regions = _regions(lines, dense)
+    return _lines_of(_regions(lines, dense), lines)
+
+
+def _lines_of(regions: set[_Element], lines: list[_Line]) -> Iterator[_Line]:
+    """The lines of these regions, what is nested between them, and a title just above."""
 
     def in_region(line: _Line) -> bool:
         region = line.element.region
@@ -296,29 +304,94 @@ def _content(lines: list[_Line], dense: list[_Line]) -> Iterator[_Line]:
 
 
 def _regions(lines: list[_Line], dense: list[_Line]) -> set[_Element]:
-    """The regions with much dense text, narrowed to those that make up one article."""
+    """The regions with much dense text, narrowed to those of one story and extended to its start."""
     weights, lengths = Counter(), Counter()
     for counts, counted in ((weights, dense), (lengths, lines)):
         for line in counted:
             counts[line.element.region] += len(line.text) * (not line.is_title)
-    best, most = weights.most_common(1)[0]
-    heavy = {region for region, weight in weights.items() if weight >= _LEAST_REGION_SHARE * most}
-
-    # Where a page marks its article, or sets text under its title, other dense text is something else.
-    articles = {region for region in lengths if region.in_article}
-    if heavy & articles or len(articles) == 1:
-        return heavy & articles or articles
+    least = _LEAST_REGION_SHARE * max(weights.values())
     with_title = {line.element.region for line in lines if line.is_title}
-    parts = _parts(best, lengths)
-    if titled := {region for region in with_title if lengths[region] >= _LEAST_REGION_SHARE * most}:
-        return titled | _sequels(titled, lines) | (parts if best.outer_region in titled else set())
-
-    # Like regions are the parts of one text, and bring in the short parts among them.
-    wrapper = best.outer_region
-    is_wrapped = wrapper and wrapper.tag not in ("", "body")
-    if is_wrapped and (len(heavy & parts) > 1 or wrapper in with_title):
-        return parts | {wrapper}
-    return heavy & parts
+    titled = {region for region in with_title if lengths[region] >= least and not region.in_article}
+    heavy = [region for region, weight in weights.items() if weight >= least or (weight and region in titled)]
+
+    def wrappers(regions: Iterable[_Element]) -> set[_Element]:
+        outer = (region.outer_region for region in regions)
+        return {wrapper for wrapper in outer if wrapper and wrapper.tag not in ("", "body")}
+
+    def story_around(best: _Element) -> set[_Element]:
+        parts, wrapper = _parts(best, lengths), wrappers([best])
+        under_titles = titled | _sequels(titled, lines) | (parts if best.outer_region in titled else set())
+        # Where a page sets dense text under its title, other dense text is something else.
+        if titled.intersection(heavy):
+            return under_titles
+        # Like regions are the parts of one text, and bring in the short parts among them.
+        if wrapper and (len(parts.intersection(heavy)) > 1 or wrapper <= with_title):
+            return under_titles | parts | wrapper
+        return under_titles | parts.intersection(heavy)
+
+    articles = {region for region in heavy if region.in_article}
+    if articles.isdisjoint(with_title):
+        articles |= wrappers(articles) & with_title
+    unmarked = [region for region in heavy if not region.in_article]
+    other = story_around(max(unmarked, key=weights.get)) if unmarked else set()
+    chosen = _choose(articles, other, weights, lines) if articles and other else articles | other
+
+    # A lone lighter region may still be the story, if it is marked as well as the heavier text.
+    with_dense = {region for region, weight in weights.items() if weight}
+    light = {
+        region
+        for region in with_dense - chosen - set(heavy)
+        if (not articles if region.in_article else region in with_title or region.tag == "main")
+    }
+    if len(light) == 1 and _marks(light, lines) >= _marks(chosen, lines):
+        chosen |= light
+    return chosen | _opening(chosen.intersection(heavy), titled | with_dense, lines)
+
+
+def _marks(regions: set[_Element], lines: list[_Line]) -> int:
+    """How many of the marks of a story the text of these regions has."""
+    taken = list(_lines_of(regions, lines))
+    return sum(any(map(attrgetter(mark), taken)) for mark in _STORY_MARKS)
+
+
+def _choose(
+    articles: set[_Element], other: set[_Element], weights: Counter[_Element], lines: list[_Line]
+) -> set[_Element]:
+    """Which dense text is the story: that in article elements, that outside them or, in doubt, both."""
+
+    def weight(regions: set[_Element]) -> int:
+        return sum(weights[region] for region in regions)
+
+    ahead = _marks(articles, lines) - _marks(other, lines)
+    if ahead < 0:
+        return other if weight(other) > weight(articles) else articles | other
+    best = max(weights, key=weights.get)
+    if best.in_article:
+        has_rival = weight(other & {line.element.region for line in lines if line.is_title}) > 0
+        needed = int(has_rival)
+    else:
+        # Comments may outweigh the article that they follow; heavier text above it is no comment.
+        first = next(region for region in weights if region is best or region in articles)
+        needed = 2 if first is best else 1
+    return articles if ahead >= needed else articles | other
+
+
+def _opening(regions: set[_Element], with_text: set[_Element], lines: list[_Line]) -> set[_Element]:
+    """Where the story of these regions begins: at the headline, a title in main, or the nearest title.
+
+    A title in a plain box that is not among those ``with_text`` is more likely the site's name.
+    """
+    end = max(number for number, line in enumerate(lines) if line.element.region in regions)
+    titles = [n for n in (*range(end, -1, -1), *range(end + 1, len(lines))) if lines[n].is_title]
+    if not titles:
+        return set()
+    title = max(titles, key=lambda number: (lines[number].is_headline, lines[number].element.in_main))
+    own, below = (lines[number].element.region for number in (title, min(title + 1, len(lines) - 1)))
+    opening = {region for region in (own, below) if region.in_article}
+    is_own_box = own.tag not in ("", "body") and not own.in_page_header
+    if own in with_text or own.in_main or (lines[title].is_headline and is_own_box):
+        opening.add(own)
+    return opening
 
 
 def _parts(one: _Element, regions: Iterable[_Element]) -> set[_Element]:

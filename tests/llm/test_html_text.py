@@ -92,6 +92,82 @@ def test_a_short_lead_between_the_title_and_the_text_stays():
     assert main_text(page) == " ".join([BLOCKS[0], "In brief.", *BLOCKS[1:]])
 
 
+STORIES = {
+    "main": f"<main>{ARTICLE}</main>",
+    "div": f"<div>{ARTICLE}</div>",
+    "title apart": f'<div>{TITLE}</div><div class="x">{TEXT}</div>',
+}
+TEASERS = {
+    "advert": '<article class="ad"><p>Buy now.</p></article>',
+    "titled": "<article><h1>Next</h1><p>Read on.</p></article>",
+    "dense": f"<article><h2>Next</h2>{ASIDE * 2}</article>",
+}
+
+
+@pytest.mark.parametrize("story", STORIES)
+@pytest.mark.parametrize("teaser", TEASERS)
+def test_a_teaser_in_the_only_article_element_does_not_replace_the_story(story, teaser):
+    assert main_text(f"{MENU}{STORIES[story]}{TEASERS[teaser]}{MENU}") == " ".join(BLOCKS)
+    assert main_text(f"{MENU}{TEASERS[teaser]}{STORIES[story]}{MENU}") == " ".join(BLOCKS)
+
+
+@pytest.mark.parametrize("box", ["<main>", "<div>"])
+@pytest.mark.parametrize("title", ["", "T"])
+def test_one_dense_paragraph_outweighs_a_sparse_article_element(box, title):
+    page = boxed(box, [f"<h1>{title}</h1>", PARAGRAPHS[2]]) + TEASERS["advert"]
+    assert main_text(page) == f"{title} {BLOCKS[3]}".strip()
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<article>{TITLE}<p>In brief.</p></article><div>{TEXT}</div>",
+        f"{TITLE}<article><p>In brief.</p></article><div>{TEXT}</div>",
+        f"<main>{TITLE}<p>In brief.</p><article>{TEXT}</article></main>",
+    ],
+    ids=["title and lead", "lead", "text"],
+)
+def test_a_story_is_whole_if_the_article_element_holds_only_a_part(page):
+    assert main_text(f"{MENU}{page}{MENU}") == " ".join([BLOCKS[0], "In brief.", *BLOCKS[1:]])
+
+
+DOUBTFUL_LAYOUTS = {
+    "no titles": f"<div>{TEXT}</div><article>{ASIDE * 2}</article>",
+    "titled teaser below": f"<div>{TEXT}</div><article><h1>Next</h1>{ASIDE * 2}</article>",
+    "two titles": f"<article><h1>Next</h1>{ASIDE * 2}</article><div>{ARTICLE}</div>",
+    "longer advert": f"<div>{ARTICLE}</div><article>{ASIDE * 9}</article>",
+    "far longer advert": f"<div>{ARTICLE}</div><article>{ASIDE * 50}</article>",
+    "longer titled advert": f"<main>{ARTICLE}</main><article><h1>Next</h1>{ASIDE * 9}</article>",
+    "far longer titled advert": f"<div>{ARTICLE}</div><article><h1>Next</h1>{ASIDE * 50}</article>",
+    "titled comments": f"<article>{ARTICLE}</article><div><h1>Readers</h1>{ASIDE * 50}</div>",
+    "longer comments": f"<article>{TEXT}</article><div>{ASIDE * 9}</div>",
+    "far longer comments": f"<article>{TEXT}</article><div>{ASIDE * 50}</div>",
+    "comments apart": f"<article>{ARTICLE}</article><p>Have your say.</p><div>{ASIDE * 50}</div>",
+    "about the site": f"<div><h1>Site</h1>{ASIDE * 2}</div><article>{TEXT}</article>",
+}
+
+
+@pytest.mark.parametrize("layout", DOUBTFUL_LAYOUTS)
+def test_the_story_stays_where_markup_and_density_disagree(layout):
+    assert " ".join(BLOCKS[1:]) in main_text(f"{MENU}{DOUBTFUL_LAYOUTS[layout]}{MENU}")
+
+
+def test_a_brief_story_in_main_stays_beside_a_long_advert():
+    page = f"<main><h1>Hi</h1><p>Brief.</p></main>{MENU}<article>{ASIDE * 9}</article>"
+    assert main_text(page).startswith("Hi Brief.")
+
+
+def test_the_headline_chooses_between_two_dense_titled_texts():
+    teaser = f"<article><h1>Next</h1>{ASIDE * 2}</article>"
+    page = f"<title>{HEADLINE}</title>{MENU}{teaser}<div><h1>{HEADLINE}</h1>{TEXT}</div>"
+    assert main_text(page) == " ".join([HEADLINE, *BLOCKS[1:]])
+
+
+def test_a_title_over_sparse_lines_does_not_replace_dense_text():
+    page = f"<div><h1>Index</h1>{'<p><b>Entry</b></p>' * 300}</div>{MENU}<div>{TEXT}</div>"
+    assert main_text(page).endswith(" ".join(BLOCKS[1:]))
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [
