@@ -60,7 +60,9 @@ class LatticeHash:
     def sized_for(cls, rows: int, cosine: float = 0.98) -> "LatticeHash":
         """Tables in which one of so many vectors meets at most a stranger or two.
 
-        At any size, about one in 20,000 pairs at exactly the least cosine is missed, and fewer above it.
+        About one in 20,000 pairs at exactly the least cosine is missed (one in 10,000 with billions of
+        rows), and fewer above it. The tables change above 100,000 rows and at each 30-fold size, so
+        which pairs are missed depends on the size.
         """
         extra = max(math.ceil(math.log(max(rows, 1) * _STRANGERS_MET, _STRANGERS_PER_LATTICE)), 0)
         found_per_table = _FOUND_PER_TABLE * _FOUND_PER_LATTICE**extra
