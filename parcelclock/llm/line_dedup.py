@@ -11,7 +11,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelclock.llm.documents import WORD, row_key, text_or_empty
-from parcelclock.llm.line_filters import line_sketches, may_match, plausible_entries, rarity_table
+from parcelclock.llm.line_filters import (
+    entries_may_match,
+    line_sketches,
+    plausible_entries,
+    rarity_table,
+    with_plain_spaces,
+)
 from parcelclock.llm.spread import over_all_cores
 from parcelclock.operators.ranking import top_per_group
 from parcelclock.operators.skew import shuffle_partitions
@@ -40,29 +46,21 @@ def dedup_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     texts = docs.select(row_key().alias("row_key"), "text")
     with workspace(docs.sparkSession) as store:
         spread = over_all_cores(texts.withColumn("text", text_or_empty()))
-        firsts = store(_first_copies(line_sketches(spread, rarity_table(spread), percent)))
+        sketches = line_sketches(spread, rarity_table(spread), percent)
+        firsts = store(sketches.withColumn("line", F.monotonically_increasing_id()))
         matched = _matched_lines(plausible_entries(firsts, percent), firsts, texts, percent, store)
-        novel = firsts.join(matched, "line", "anti").groupBy("place.row_key")
-        novel = stored(novel.agg(F.collect_list("place.number").alias("novel")), "novel-lines")
+        novel = stored(_novel_numbers(firsts, matched), "novel-lines")
     return _novel_and_blank_lines(texts.join(novel, "row_key", "left"))
 
 
-def _word_set(line: Column | str) -> Column:
-    """A line's distinct words. Splitting at one character is faster than at a pattern."""
-    spaced = F.regexp_replace(line, r"[\x09-\x0D]", " ")
-    return F.array_distinct(F.array_remove(F.split(spaced, " "), ""))
-
-
-def _first_copies(lines: DataFrame) -> DataFrame:
-    """The first of the lines with one text, numbered as ``line``. A task sends on only its own first."""
-    firsts = top_per_group(lines, ["digest"], ["place"], 1, "copy").drop("digest", "copy")
-    return firsts.withColumn("line", F.monotonically_increasing_id())
+def _word_set(line: Column) -> Column:
+    return F.array_except(F.split(with_plain_spaces(line), " "), F.array(F.lit("")))
 
 
 def _matched_lines(
     entries: DataFrame, firsts: DataFrame, texts: DataFrame, percent: int, store: Store
 ) -> DataFrame:
-    """Each ``line`` that is similar to an earlier one."""
+    """The ``place`` of each line that is similar to an earlier one."""
     placed = entries.join(firsts.select("line", "place"), "line")
     entries = store(placed.withColumn("turn", F.pmod(F.xxhash64("line"), "crowd")))
     places = entries.groupBy("line", "place").agg(F.max("crowd").alias("crowd"))
@@ -76,11 +74,14 @@ def _matched_lines(
         pairs = _candidates(entries.join(matched, "line", "anti"), entries, start, end, percent)
         matched = matched.union(store(_verified(store(pairs), words, percent)))
         start, end = end, end * _WAVE_GROWTH
-    return matched
+    return places.join(matched, "line", "semi").select("place")
 
 
 def _words_at(places: DataFrame, texts: DataFrame) -> DataFrame:
-    """The ``words`` of some lines. A document is split once, however many of its lines are wanted."""
+    """The distinct ``words`` of some lines, joined because a text travels faster, and their ``size``.
+
+    A document is split once, however many of its lines are wanted.
+    """
     wanted = places.groupBy("place.row_key").agg(
         F.collect_list(F.struct(*places.columns)).alias("wanted")
     )
@@ -88,7 +89,8 @@ def _words_at(places: DataFrame, texts: DataFrame) -> DataFrame:
     split = texts.join(wanted, "row_key").select("wanted", lines)
     found = F.transform("wanted", lambda one: one.withField("text", F.get("lines", one.place.number)))
     distinct = split.select(F.inline(found)).select("line", "crowd", "text").distinct()
-    return distinct.select("line", "crowd", _word_set("text").alias("words"))
+    sets = distinct.select("line", "crowd", _word_set(F.col("text")).alias("words"))
+    return sets.withColumns({"size": F.size("words"), "words": F.concat_ws(" ", "words")})
 
 
 def _candidates(
@@ -109,11 +111,8 @@ def _candidates(
     seekers = standing.withColumn("lane", F.expr(f"turn div {lane_width}")).withColumn(
         "part", F.explode(F.sequence(F.lit(start // _PARTNERS_PER_KEY), last_part))
     )
-    differing = "bit_count(a.low_parity ^ b.low_parity) + bit_count(a.high_parity ^ b.high_parity)"
-    figures = ("a.size", "b.size", "least(a.rest, b.rest)", differing)
-    plausible = may_match(*(F.expr(figure).cast("long") for figure in figures), percent)
     meet = F.expr("a.token = b.token AND a.part = b.part AND a.lane = b.lane AND b.place < a.place")
-    pairs = seekers.alias("a").join(partners.alias("b"), plausible & meet)
+    pairs = seekers.alias("a").join(partners.alias("b"), entries_may_match(percent) & meet)
     salt = F.expr(f"a.lane + b.turn div {_PARTNERS_PER_SALT}") % shuffle_partitions(entries.sparkSession)
     return pairs.groupBy("a.line", F.col("b.line").alias("earlier")).agg(F.max(salt).alias("salt"))
 
@@ -121,11 +120,11 @@ def _candidates(
 def _verified(pairs: DataFrame, words: DataFrame, percent: int) -> DataFrame:
     """Either line of a pair may be in very many, so its words are copied to each ``salt`` of its pairs."""
     wanted = pairs.select(F.explode(F.array("line", "earlier")).alias("line"), "salt").distinct()
-    copies = wanted.join(words, "line").select("line", "salt", "words")
-    common = F.size(F.array_intersect("words", "earlier_words")).cast("long")
-    sizes = F.size("words").cast("long") + F.size("earlier_words")
+    copies = wanted.join(words, "line").select("line", "salt", "size", "words")
+    common = F.size(F.array_intersect(F.split("words", " "), F.split("earlier_words", " "))).cast("long")
+    sizes = F.col("size").cast("long") + F.col("earlier_size")
     return (
-        pairs.join(copies.toDF("earlier", "salt", "earlier_words"), ["earlier", "salt"])
+        pairs.join(copies.toDF("earlier", "salt", "earlier_size", "earlier_words"), ["earlier", "salt"])
         .join(copies, ["line", "salt"])
         .where((100 + percent) * common >= percent * sizes)
         .select("line")
@@ -133,6 +132,18 @@ def _verified(pairs: DataFrame, words: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def _novel_numbers(firsts: DataFrame, matched: DataFrame) -> DataFrame:
+    """For each ``row_key``, the positions of the first copies that match nothing.
+
+    A document's lines lie scattered over the tasks, so they are brought together before any list is made.
+    """
+    gone = matched.select("place.row_key", F.col("place.number").alias("gone"))
+    numbers = firsts.select("place.*").unionByName(gone, allowMissingColumns=True)
+    novel = F.array_except(F.collect_list("number"), F.collect_list("gone"))
+    hashed = numbers.withColumn("hash", F.xxhash64("row_key")).repartition("hash")
+    return hashed.groupBy("hash", "row_key").agg(novel.alias("novel")).drop("hash")
+
+
 def _novel_and_blank_lines(texts: DataFrame) -> DataFrame:
     numbers = F.sequence(F.lit(0), F.array_size("lines") - 1)
     others = F.array_except(numbers, F.coalesce("novel", F.array()))

@@ -4,45 +4,29 @@ With every line's words in one order, rarest first, two similar lines must share
 first few of each (the prefix filter; Xiao et al., 2008). Lines that do are sifted further by their
 lengths, by how many words follow the shared one (the positional filter) and by a parity bitmap of
 their words (Sandes et al., 2020). No filter can lose a match. The words of one line are told apart by
-57 bits of their hashes; between lines, colliding tokens only add candidates.
+their 64-bit hashes; between lines, colliding tokens only add candidates.
 
-These steps touch every word of the corpus, so they work on arrays: a row for each word costs Spark
-several times as much.
+These steps touch every word of the corpus, so a line's words stay in one array and are hashed at once:
+shuffling a row for each word, or comparing words as texts, costs several times as much.
 """
 
-from collections.abc import Iterator
-from hashlib import sha256
-from itertools import pairwise
+from functools import reduce
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from parcelclock.functions.flags import among
-from parcelclock.llm.arrays import chain, offsets_of, positions_in_runs, scramble, text_slices
 from parcelclock.llm.spread import with_group_totals
-from parcelclock.operators.skew import hot_keys, shuffle_partitions
+from parcelclock.operators.ranking import top_per_group
+from parcelclock.operators.skew import split_by_heat
+from parcelclock.session import settings
 
-Batches = Iterator[pa.RecordBatch]
-
-# The arrays made from so much text fit in a core's cache.
-_SLICE_BYTES = 500_000
-_COUNTERS = 2**20
-_COUNTER_PARTS = 64
-_ENTRIES_PER_BUCKET = 100_000
-
-_SKETCH = "number int, digest binary, size int, prefix array<int>, low_parity long, high_parity long"
-# One token of a line's prefix. ``rest`` counts the line's words from that token on.
-_ENTRY = np.dtype(
-    {
-        "names": ["token", "line", "size", "rest", "low_parity", "high_parity"],
-        "formats": ["<i4", "<i8", "<i4", "<i4", "<i8", "<i8"],
-    }
-)
+_COUNTER_BITS = 20
+_COUNTERS = 2**_COUNTER_BITS
+# By default, only a sixteenth of the counters would fit in the faster of an aggregation's two tables.
+_ROOM_FOR_COUNTERS = {"spark.sql.codegen.aggregate.fastHashMap.capacityBit": str(_COUNTER_BITS)}
 
 
 def rarity_table(texts: DataFrame) -> np.ndarray:
@@ -52,78 +36,66 @@ def rarity_table(texts: DataFrame) -> np.ndarray:
     to its count would shuffle the corpus twice. A rare word that shares a counter with a common one
     comes too late in the order, which costs time and never a match.
     """
-
-    def in_parts(counts: np.ndarray) -> Batches:
-        for part, values in enumerate(counts.reshape(_COUNTER_PARTS, -1)):
-            if values.any():
-                yield pa.record_batch({"part": [part], "counts": [values.tobytes()]})
-
-    def count(batches: Batches) -> Batches:
-        counts = np.zeros(_COUNTERS, np.int64)
-        for batch in text_slices(batches, _SLICE_BYTES):
-            np.add.at(counts, _Words(batch["text"]).counters, 1)
-        return in_parts(counts)
-
-    def total(batches: Batches) -> np.ndarray:
-        counts = np.zeros((_COUNTER_PARTS, _COUNTERS // _COUNTER_PARTS), np.int64)
-        for batch in batches:
-            for part, values in zip(batch["part"].to_numpy(), batch["counts"]):
-                counts[part] += np.frombuffer(values.as_buffer(), np.int64)
-        return counts.ravel()
-
-    parts = texts.select("text").mapInArrow(count, "part long, counts binary").repartition("part")
-    summed = parts.mapInArrow(lambda batches: in_parts(total(batches)), parts.schema)
-    return (2 * np.log2(total(summed.toArrow().to_batches()) + 1)).astype(np.uint8)
+    # Every task sends on a table of its own, so there is only one task for each core.
+    lines = _lines(texts.coalesce(texts.sparkSession.sparkContext.defaultParallelism))
+    words = lines.select(F.explode(F.split("text", " ")).alias("word")).where(F.octet_length("word") > 0)
+    with settings(texts.sparkSession, _ROOM_FOR_COUNTERS):
+        counted = words.groupBy(_counter(F.xxhash64("word")).alias("counter")).count().toArrow()
+    counts = np.zeros(_COUNTERS, np.int64)
+    counts[counted["counter"].to_numpy()] = counted["count"].to_numpy()
+    return (2 * np.log2(counts + 1)).astype(np.uint8)
 
 
 def line_sketches(texts: DataFrame, rarity: np.ndarray, percent: int) -> DataFrame:
-    """Each line with words: its ``place``, its text's ``digest`` and what the filters need of it."""
-    shared = texts.sparkSession.sparkContext.broadcast(rarity)
+    """The first copy of each line with words: its ``place`` and what the filters need of it.
 
-    def sketch(batches: Batches) -> Batches:
-        for batch in text_slices(batches, _SLICE_BYTES):
-            yield _sketched(batch, shared.value, percent)
+    A token is 32 bits of a word's hash, below its class of rarity. Each word flips one of a line's 128
+    parity bits.
+    """
 
-    schema = StructType([texts.schema["row_key"], *StructType.fromDDL(_SKETCH)])
-    lines = texts.mapInArrow(sketch, schema)
-    return lines.withColumn("place", F.struct("row_key", "number")).drop("row_key", "number")
+    def token(word: Column) -> Column:
+        rank = F.shiftleft(F.col("rarity")[_counter(word)].cast("long"), 32)
+        # Spark sorts an array faster if it knows that no element is null.
+        return F.coalesce(rank.bitwiseOR(F.shiftrightunsigned(word, 32)), F.lit(0))
+
+    # A literal would bloat every plan. A subquery that is used just once is not copied into the rows.
+    table = texts.sparkSession.createDataFrame(pa.table({"rarity": [rarity.astype(np.int8)]})).scalar()
+    lines = _hashed(_first_copies(_lines(texts).where(F.ltrim("text") != "")))
+    length = F.expr(f"int(bigint(size(words)) * {100 - percent} div 100) + 1")
+    return lines.withColumn("rarity", table).select(
+        "place",
+        F.size("words").alias("size"),
+        F.slice(F.sort_array(F.transform("words", token)), 1, length).alias("prefix"),
+        _parity("low").alias("low_parity"),
+        _parity("high").alias("high_parity"),
+    )
 
 
 def plausible_entries(lines: DataFrame, percent: int) -> DataFrame:
     """The prefix entries that pass the filters with some other entry, which few do.
 
-    ``crowd`` counts those of the same token. Entries travel packed, to buckets of a bounded size. A hot
-    token would overfill its bucket, so its entries are all returned without meeting.
+    ``rest`` counts a line's words from the ``token`` on, and ``crowd`` the returned entries of that token.
+    A hot token would overfill its task, so its entries are all returned without meeting.
     """
     exploded = lines.select("*", F.posexplode("prefix").alias("position", "token"))
-    entries = exploded.withColumn("rest", F.col("size") - F.col("position")).select(*_ENTRY.names)
-    hot = hot_keys(entries, "token")
-    total = lines.agg(F.sum(F.size("prefix"))).first()[0] or 0
-    buckets = max(total // _ENTRIES_PER_BUCKET, shuffle_partitions(lines.sparkSession))
-
-    def pack(batches: Batches) -> Batches:
-        for batch in batches:
-            found = _entries_of(batch)
-            yield _packed(found[~np.isin(found["token"], hot)], buckets)
-
-    def sift(bucket: pa.Table) -> pa.Table:
-        found = np.frombuffer(b"".join(bucket["entries"].to_pylist()), _ENTRY)
-        passing = _with_partner(found, percent)
-        crowds = np.unique_counts(passing["token"]).counts
-        columns = {name: np.ascontiguousarray(passing[name]) for name in _ENTRY.names}
-        return pa.table(columns | {"crowd": np.repeat(crowds, crowds)})
-
-    packed = lines.drop("place").mapInArrow(pack, "bucket long, entries binary")
-    schema = StructType([*entries.schema, *StructType.fromDDL("crowd long")])
-    sifted = packed.groupBy("bucket").applyInArrow(sift, schema)
-    if not hot:
-        return sifted
-    unsifted = entries.where(among("token", hot))
-    return sifted.unionByName(with_group_totals(unsifted, "token", "line", crowd=(F.sum, F.lit(1))))
+    rest = (F.col("size") - F.col("position")).alias("rest")
+    return split_by_heat(
+        exploded.select("token", "line", "size", rest, "low_parity", "high_parity"),
+        "token",
+        usual=lambda entries: _with_partner(entries, percent),
+        hot=lambda entries: with_group_totals(entries, "token", "line", crowd=(F.sum, F.lit(1))),
+    )
+
+
+def entries_may_match(percent: int) -> Column:
+    """``may_match`` as the condition of a join of entries ``a`` and ``b``."""
+    differing = "bit_count(a.low_parity ^ b.low_parity) + bit_count(a.high_parity ^ b.high_parity)"
+    figures = ("a.size", "b.size", "least(a.rest, b.rest)", differing)
+    return may_match(*(F.expr(figure).cast("long") for figure in figures), percent)
 
 
 def may_match(size, other_size, least_rest, differing_bits, percent: int):
-    """The length, positional and bitmap filters on two entries of one token, as arrays or columns.
+    """The length, positional and bitmap filters on two entries of one token, as numbers or columns.
 
     Similar sets share at least percent / (100 + percent) of the sum of their sizes. If this is the
     first word that they share, they share no more than either has left. And every bit in which
@@ -138,119 +110,70 @@ def may_match(size, other_size, least_rest, differing_bits, percent: int):
     )
 
 
-class _Words:
-    """The words of some texts as spans of their bytes, each with its hash and its counter."""
-
-    def __init__(self, texts: pa.Array):
-        self.texts = texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-        self._data = b" ".join([b"", *self.texts, b" " * 8])
-        codes = np.frombuffer(self._data, np.uint8)
-        is_space = (codes == 0x20) | (codes - 0x09 <= 0x0D - 0x09)
-        edges = np.flatnonzero(is_space[1:] != is_space[:-1])
-        self._starts, self._lengths = edges[::2] + 1, edges[1::2] - edges[::2]
-        text_starts = offsets_of(pc.binary_length(texts).to_numpy() + 1)
-        self.per_text = np.diff(np.searchsorted(self._starts, text_starts))
-        self.hashes = self._hashed()
-        self.counters = self.hashes.view(np.int64) & (_COUNTERS - 1)
-
-    def _hashed(self) -> np.ndarray:
-        """Nearly all words are covered by their first and last eight bytes, read as two numbers."""
-        starts, lengths = self._starts, self._lengths
-        eights = np.ndarray(len(self._data) - 7, "<u8", self._data, strides=1)
-        values = eights[starts] << (8 * np.maximum(8 - lengths, 0)).view(np.uint64)
-        longer = np.flatnonzero(lengths > 8)
-        values[longer] = scramble(values[longer]) + eights[starts[longer] + lengths[longer] - 8]
-        longest = longer[lengths[longer] > 16]
-        spans = zip(starts[longest].tolist(), lengths[longest].tolist())
-        values[longest] = [xxhash.xxh3_64_intdigest(self._data[at : at + size]) for at, size in spans]
-        return chain(scramble(values), lengths.view(np.uint64))
-
-
-def _sketched(batch: pa.RecordBatch, rarity: np.ndarray, percent: int) -> pa.RecordBatch:
-    """A token is 32 bits of a word's hash. Each word flips one of a line's 128 parity bits."""
-    split = pc.split_pattern(batch["text"], "\n")
-    words, lines_per_text = _Words(split.flatten()), split.value_lengths().to_numpy()
-    filled = np.flatnonzero(words.per_text)
-    tokens, sizes = _ordered_tokens(words, rarity)
-    starts = offsets_of(sizes)[:-1]
-    lengths = sizes * (100 - percent) // 100 + 1
-    prefixes = tokens[np.repeat(starts, lengths) + positions_in_runs(lengths)]
-    flips = np.int64(1) << (tokens & 63)
-    high_parity = np.bitwise_xor.reduceat(flips * (tokens < 0), starts)
-    return pa.record_batch(
-        {
-            "row_key": batch["row_key"].take(np.repeat(np.arange(len(batch)), lines_per_text)[filled]),
-            "number": positions_in_runs(lines_per_text)[filled].astype(np.int32),
-            "digest": pa.array([sha256(line).digest()[:16] for line in words.texts[filled]], pa.binary()),
-            "size": sizes.astype(np.int32),
-            "prefix": pa.ListArray.from_arrays(offsets_of(lengths), prefixes),
-            "low_parity": np.bitwise_xor.reduceat(flips, starts) ^ high_parity,
-            "high_parity": high_parity,
-        }
-    )
+def with_plain_spaces(text: Column) -> Column:
+    """A text whose only white space is spaces and line feeds.
 
+    Splitting at one character is faster than at a pattern, and so is searching bytes.
+    """
+    others = reduce(or_, (text.cast("binary").contains(F.lit(bytes([code]))) for code in b"\t\v\f\r"))
+    return F.when(others, F.regexp_replace(text, r"[\x09\x0B-\x0D]", " ")).otherwise(text)
 
-def _ordered_tokens(words: _Words, rarity: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For the texts that have words: a token for each distinct word, rarest first, and their number."""
-    counts = words.per_text[words.per_text > 0]
-    keys = rarity[words.counters].astype(np.uint64) << 57 | words.hashes >> 7
-    offsets = offsets_of(counts)
-    for start, end in pairwise(offsets.tolist()):
-        keys[start:end].sort()
-    is_new = np.ones(len(keys), bool)
-    is_new[1:] = keys[1:] != keys[:-1]
-    is_new[offsets[:-1]] = True
-    return keys[is_new].astype(np.int32), np.add.reduceat(is_new, offsets[:-1])
 
+def _lines(texts: DataFrame) -> DataFrame:
+    lines = F.posexplode(F.split(with_plain_spaces(F.col("text")), "\n")).alias("number", "text")
+    return texts.select("row_key", lines).select(F.struct("row_key", "number").alias("place"), "text")
 
-def _entries_of(lines: pa.RecordBatch) -> np.ndarray:
-    lengths = lines["prefix"].value_lengths().to_numpy()
-    entries = np.empty(lengths.sum(), _ENTRY)
-    for name in ("line", "size", "low_parity", "high_parity"):
-        entries[name] = np.repeat(lines[name].to_numpy(), lengths)
-    entries["token"] = lines["prefix"].flatten().to_numpy()
-    entries["rest"] = entries["size"] - positions_in_runs(lengths)
-    return entries
 
+def _first_copies(lines: DataFrame) -> DataFrame:
+    """The first of the lines with one text. A task sends on only its own first, and sorts by a hash."""
+    hashed = lines.withColumn("hash", F.xxhash64("text"))
+    return top_per_group(hashed, ["hash", "text"], ["place"], 1, "copy").select(*lines.columns)
 
-def _packed(entries: np.ndarray, buckets: int) -> pa.RecordBatch:
-    bucket = entries["token"].astype(np.int64) % buckets
-    order = np.argsort(bucket)
-    starts = np.flatnonzero(np.diff(bucket[order], prepend=-1))
-    parts = [part.tobytes() for part in np.split(entries.take(order), starts)[1:]]
-    return pa.record_batch({"bucket": bucket[order[starts]], "entries": pa.array(parts, pa.binary())})
 
+def _hashed(lines: DataFrame) -> DataFrame:
+    """The hashes of each line's distinct ``words``; ``low`` has the negative ones and ``high`` the rest.
 
-def _with_partner(entries: np.ndarray, percent: int) -> np.ndarray:
+    Sorting a zero between the two is faster than filtering twice.
+    """
+    hashes = F.transform(F.split("text", " "), lambda word: F.xxhash64(word))
+    distinct = F.array_except(F.concat(hashes, F.array(F.lit(0))), F.array(F.xxhash64(F.lit(""))))
+    zero = F.array_position("hashes", 0).cast("int")
+    parts = F.struct(
+        F.array_remove("hashes", 0).alias("words"),
+        F.slice("hashes", 1, zero - 1).alias("low"),
+        F.slice("hashes", zero + 1, F.size("hashes")).alias("high"),
+    )
+    # As a generator's output the arrays are made by compiled code, as inside transform() they are not.
+    ordered = lines.select("place", F.sort_array(distinct).alias("hashes"))
+    return ordered.select("place", F.inline(F.array(parts)))
+
+
+def _parity(words: str) -> Column:
+    flips = F.lit(np.int64(1) << np.arange(64))
+    return F.aggregate(
+        words, F.lit(0).cast("long"), lambda bits, word: bits.bitwiseXOR(flips[word.bitwiseAND(63)])
+    )
+
+
+def _with_partner(entries: DataFrame, percent: int) -> DataFrame:
     """The entries that may match another. Each stops at its first partner, so no crowd is expanded.
 
-    In the order of token and size, an entry looks ahead as far as the positional filter allows. If it
-    finds nobody, its partner can only be an entry behind it that did find somebody.
+    The entries of a token are cut into bands of size, and two meet in the band of the longer line. So an
+    entry takes a ``seat`` in its own band, and in those above as far as the positional filter allows.
     """
-    keys = entries["token"].astype(np.int64) << 32 | entries["size"]
-    order = np.argsort(keys)
-    keys = keys[order]
-    size, rest, low, high = (
-        entries[name].astype(np.int64)[order] for name in ("size", "rest", "low_parity", "high_parity")
-    )
-    found = np.zeros(len(keys), bool)
-
-    def seek(seekers: np.ndarray, partners: np.ndarray, at: np.ndarray, end: np.ndarray) -> None:
-        while len(going := np.flatnonzero((at < end) & ~found[seekers])):
-            seekers, at, end = seekers[going], at[going], end[going]
-            a, b = seekers, partners[at]
-            differing = _set_bits(low[a] ^ low[b]) + _set_bits(high[a] ^ high[b])
-            found[a] = may_match(size[a], size[b], np.minimum(rest[a], rest[b]), differing, percent)
-            at += 1
-
-    everyone, token_key = np.arange(len(keys)), keys - size
-    longest = np.clip((100 + percent) * rest // percent - size, 0, 2**31)
-    seek(everyone, everyone, everyone + 1, np.searchsorted(keys, token_key + longest, "right"))
-    alone, paired = np.flatnonzero(~found), np.flatnonzero(found)
-    shortest = (token_key + size * percent // 100)[alone]
-    seek(alone, paired, np.searchsorted(keys[paired], shortest), np.searchsorted(paired, alone))
-    return entries[order[found]]
-
-
-def _set_bits(values: np.ndarray) -> np.ndarray:
-    return np.bitwise_count(values.view(np.uint64)).astype(np.int64)
+
+    def seat(size: Column) -> Column:
+        return F.shiftleft("token", 16) + F.floor(F.sqrt(F.sqrt(size)) * (percent / 25))
+
+    longest = F.expr(f"greatest(size, bigint(rest) * {100 + percent} div {percent} - size)")
+    seats = F.explode(F.sequence(seat(F.col("size")), seat(longest)))
+    seated = entries.withColumn("seat", seats).drop("token")
+    meet = F.expr("a.seat = b.seat") & entries_may_match(percent) & F.expr("a.line != b.line")
+    passing = seated.alias("a").join(seated.alias("b").hint("merge"), meet, "semi")
+    found = passing.withColumn("token", F.shiftright("seat", 16)).select(*entries.columns)
+    crowd = F.count("*").over(Window.partitionBy("token"))
+    return found.repartition("token").distinct().withColumn("crowd", crowd)
+
+
+def _counter(word: Column) -> Column:
+    return word.bitwiseAND(_COUNTERS - 1)

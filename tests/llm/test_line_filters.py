@@ -28,6 +28,12 @@ def test_words_are_counted_over_all_tasks(spark):
     assert sorted(rarity[np.flatnonzero(rarity)]) == [2, 16]
 
 
+def test_the_rarity_table_is_neither_in_the_plan_nor_in_the_rows(spark, capsys):
+    sketches_of(spark, ["one line"]).explain()
+    plan = capsys.readouterr().out
+    assert "Subquery" in plan and " AS rarity" not in plan and len(plan) < 50_000
+
+
 def test_words_that_differ_in_any_one_byte_are_told_apart(spark):
     stems = ["x" * length for length in range(26)]
     alike = [stem[:at] + odd + stem[at:] for stem in stems for at in range(26) for odd in "xy\0é"]
